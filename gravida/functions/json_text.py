@@ -1,0 +1,40 @@
+"""Reading members out of JSON text that may be malformed."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def parse_document(text: str) -> Column:
+    """The text column as a variant, or null unless it is exactly one valid JSON value.
+
+    Spark's parsers stop after the first value and overlook anything behind it. So the text is
+    parsed inside an array, followed by its own hash: only valid text leaves the hash in second
+    place.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    array = F.try_parse_json(sealed)
+    intact = F.try_variant_get(array, "$[1]", "bigint") == seal
+    return F.when(intact, F.try_variant_get(array, "$[0]", "variant"))
+
+
+def member_as_json(document: str, text: str, path: str) -> Column:
+    """A member as compact JSON: strings keep their quotes, and JSON null reads ``null``.
+
+    ``document`` is the column that ``parse_document`` made from the column ``text``.
+    """
+    member = F.to_json(F.try_variant_get(document, path, "variant"))
+    return F.when(_needs_source(member), F.get_json_object(text, path)).otherwise(member)
+
+
+def member_as_text(document: str, text: str, path: str) -> Column:
+    """A member as plain text: strings are decoded, JSON null is null, the rest is compact JSON."""
+    member = F.try_variant_get(document, path, "string")
+    return F.when(_needs_source(member), F.get_json_object(text, path)).otherwise(member)
+
+
+def _needs_source(member: Column) -> Column:
+    """A variant sorts members and shortens 1.0 to 1, so such values are read from the text."""
+    return member.rlike(r"^[-0-9\[{]")
