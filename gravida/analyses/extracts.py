@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravida.functions.clinical import has_gdm, is_set
-from gravida.functions.json_text import member_as_json, member_as_text, parse_document
 from gravida.functions.seeded import draw, pad_with_random_digits
+from gravida.operators.json_members import with_json_members
 from gravida.operators.ordered import page, with_row_number
 from gravida.sources.schemas import CHANGE_FEED, PARTICIPANT_ID
 from gravida.sources.tables import read_table
@@ -109,12 +109,13 @@ def intake_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A record that is not valid JSON as a whole gives nulls.
     """
-    records = read_table(spark, data_dir, "screening").withColumn("intake", parse_document("info"))
-    return records.select(
-        PARTICIPANT_ID,
-        member_as_json("intake", "info", "$.name").alias("participant_name"),
-        member_as_text("intake", "info", "$.address.city").alias("city_name"),
+    records = with_json_members(
+        read_table(spark, data_dir, "screening"),
+        "info",
+        as_json={"participant_name": "name"},
+        as_text={"city_name": "address.city"},
     )
+    return records.select(PARTICIPANT_ID, "participant_name", "city_name")
 
 
 def _sample(participants: DataFrame, size: int, seed: int) -> DataFrame:

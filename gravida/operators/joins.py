@@ -17,8 +17,13 @@ from gravida.session import shuffle_width
 
 SAMPLE_FRACTION = 0.01
 
-# A key with fewer rows than this is never worth splitting.
+# Slices are dealt to tasks by hash, which evens out only if there are several for each.
+SLICES_PER_TASK = 8
+
+# A key is split only if it has this many rows in all, and in each slice. The second bounds the
+# cost of copying its partner to every slice.
 HOT_KEY_ROWS = 10_000
+MIN_SLICE_ROWS = 25
 
 # Rows from each side that meet in one tile of a many-to-many join.
 TILE_ROWS = 2_000
@@ -40,10 +45,11 @@ def find_hot_keys(rows: DataFrame, key: str) -> list[int]:
     It returns no more of them than a shuffle has tasks, so a key that is left out is either small
     or holds less than one task's share of the rows.
     """
+    tasks = shuffle_width(rows.sparkSession)
+    worth_splitting = max(HOT_KEY_ROWS, tasks * SLICES_PER_TASK * MIN_SLICE_ROWS) * SAMPLE_FRACTION
     sample = rows.select(F.xxhash64(key).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy("hash").count().where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-    hottest = counts.orderBy(F.desc("count")).limit(shuffle_width(rows.sparkSession))
-    return [row["hash"] for row in hottest.collect()]
+    counts = sample.groupBy("hash").count().where(F.col("count") >= worth_splitting)
+    return [row["hash"] for row in counts.orderBy(F.desc("count")).limit(tasks).collect()]
 
 
 def lookup(
@@ -70,7 +76,7 @@ def lookup(
         table = table.withColumn(_MATCH, F.struct(key)).drop(key)
     if hot_keys := find_hot_keys(rows if keys_from is None else keys_from, key):
         is_hot = hashes_to_any(on, hot_keys)
-        slices = F.when(is_hot, shuffle_width(rows.sparkSession)).otherwise(1)
+        slices = F.when(is_hot, shuffle_width(rows.sparkSession) * SLICES_PER_TASK).otherwise(1)
         rows = rows.withColumn(_SLICE, _deal(rows.columns, slices))
         table = table.withColumn(_SLICE, _every(slices))
         on.append(_SLICE)

@@ -12,20 +12,24 @@ it. Rows that tie stay in one range, so end the order with a unique column if ti
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from gravida.operators.joins import hashes_to_any, lookup
+from gravida.operators.stacking import single_row
 from gravida.session import shuffle_width
 
+# Ranges are dealt to tasks by hash, which evens out only if there are several for each.
 RANGES_PER_TASK = 4
+MIN_RANGES = 128
 SAMPLES_PER_RANGE = 8
 
-# The most values that are ranked by searching a list of them, which travels with every task.
-MAX_LISTED_VALUES = 10_000
+# The most different values whose ranks are broadcast.
+MAX_BROADCAST_RANKS = 10_000
 
 # The deepest position that a page is served from by a top-k, which ends in a single task.
 MAX_TOP_K = 10_000
@@ -33,6 +37,8 @@ MAX_TOP_K = 10_000
 _KEY = "_key"
 _RANGE = "_range"
 _CARRY = "_carry"
+_POSITION = "_position"
+_VALUE = "_value"
 
 _FULL_PRECISION = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
@@ -61,35 +67,25 @@ def scan_in_order(
     """
     totals, previous = totals or {}, previous or {}
     key = _sort_key(order_by, group_by)
-    splits = _sample_split_points(rows if keys_from is None else keys_from, key)
+    sample = _sample_keys(rows if keys_from is None else keys_from, key)
     is_split = F.lit(True)
     if group_by:
-        # A group without a split point lies in one range, and needs no search and no summary.
-        is_split = hashes_to_any(group_by, [point["group"] for point in splits.keys])
-    range_number = F.when(is_split, splits.count_below(key)).otherwise(0)
-
-    split_rows = rows.where(is_split).withColumns({_KEY: key, _RANGE: range_number})
-    carries = _summaries_of_earlier_ranges(split_rows, group_by, totals, previous)
-    carry = F.col(_CARRY)
-    same_range = [carry[name].eqNullSafe(F.col(name)) for name in (_RANGE, *group_by)]
+        sample, large_groups = _keep_large_groups(sample)
+        is_split = hashes_to_any(group_by, large_groups)
+    split_points = sample[::SAMPLES_PER_RANGE]
+    ranged = _with_range(rows.withColumn(_KEY, key), split_points)
 
     within = Window.partitionBy(_RANGE, *group_by).orderBy(*_ascending(order_by))
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = {"_position": F.row_number().over(within)}
-    local |= {name: F.sum(source).over(so_far) for name, source in totals.items()}
-    local |= {name: F.lag(source).over(within) for name, source in previous.items()}
-
-    position = F.col("_position")
-    whole = {number: F.zeroifnull(carry["_rows"]) + position} if number else {}
-    whole |= {name: F.zeroifnull(carry[name]) + F.zeroifnull(name) for name in totals}
-    whole |= {name: F.when(position == 1, carry[name]).otherwise(F.col(name)) for name in previous}
-    return (
-        rows.withColumn(_RANGE, range_number)
-        .withColumns(local)
-        .join(F.broadcast(carries), same_range, "left")
-        .withColumns(whole)
-        .drop(_RANGE, _CARRY, "_position")
-    )
+    columns = {_POSITION: F.row_number().over(within).cast("bigint")}
+    columns |= {name: F.zeroifnull(F.sum(source).over(so_far)) for name, source in totals.items()}
+    columns |= {name: F.lag(source).over(within) for name, source in previous.items()}
+    scanned = ranged.withColumns(columns)
+    if split_points:
+        carries = _summaries_of_earlier_ranges(ranged.where(is_split), group_by, totals, previous)
+        scanned = _continue_from(carries, scanned, group_by, totals, previous)
+    scanned = scanned.withColumnRenamed(_POSITION, number) if number else scanned
+    return scanned.drop(_KEY, _RANGE, _CARRY, _POSITION)
 
 
 def with_row_number(
@@ -102,16 +98,20 @@ def with_row_number(
 def with_dense_rank(rows: DataFrame, order_by: Order, name: str) -> DataFrame:
     """Rank all rows from 1. Ties share a rank and no rank is skipped.
 
-    With few different values each row finds its rank in their sorted list, and no row is shuffled.
-    With many, the values are numbered like any table and joined back.
+    Only the different values are ranked. If they prove few, their ranks are broadcast and no row
+    is shuffled. Otherwise they are numbered like any table and joined back.
     """
-    key = _sort_key(order_by)
-    values = rows.select(key.alias(_KEY)).distinct()
-    listed = _SortedKeys.gather(values.limit(MAX_LISTED_VALUES + 1))
-    if len(listed.keys) <= MAX_LISTED_VALUES:
-        return rows.withColumn(name, listed.count_below(key).cast("bigint") + 1)
-    ranks = with_row_number(values, [_KEY], name)
-    return lookup(rows.withColumn(_KEY, key), ranks, _KEY).select(*rows.columns, name)
+    keyed = rows.withColumn(_VALUE, _sort_key(order_by))
+    values = keyed.select(_VALUE).distinct()
+    lowest = _fetch_lowest(values.toDF(_KEY), MAX_BROADCAST_RANKS + 1)
+    if len(lowest) > MAX_BROADCAST_RANKS:
+        ranked = lookup(keyed, with_row_number(values, [_VALUE], name), _VALUE)
+    else:
+        listed = F.posexplode(_as_array(lowest, values.schema[_VALUE].dataType))
+        ranks = single_row(rows.sparkSession).select(listed.alias("_index", _VALUE))
+        rank = F.col("_index").cast("bigint") + 1
+        ranked = keyed.join(F.broadcast(ranks), _VALUE).withColumn(name, rank)
+    return ranked.select(*rows.columns, name)
 
 
 def page(rows: DataFrame, order_by: Order, name: str, *, size: int, offset: int) -> DataFrame:
@@ -128,33 +128,6 @@ def page(rows: DataFrame, order_by: Order, name: str, *, size: int, offset: int)
     return numbered.where(F.col(name).between(offset + 1, last))
 
 
-@dataclass(frozen=True)
-class _SortedKeys:
-    """A short sorted list of sort keys, both as Python values and as an array constant."""
-
-    keys: list[dict]
-    array: Column
-
-    @classmethod
-    def gather(cls, few_keys: DataFrame, keep_every: int = 1) -> _SortedKeys:
-        """Fetch a frame of bounded size. One JSON text carries keys of any type there and back."""
-        in_order = F.sort_array(F.collect_list(_KEY))
-        kept = few_keys.agg(F.filter(in_order, lambda _, i: (i + 1) % keep_every == 0).alias(_KEY))
-        text = kept.select(F.to_json(_KEY, _FULL_PRECISION)).first()[0]
-        array = F.from_json(F.lit(text), kept.schema[_KEY].dataType, _FULL_PRECISION)
-        return cls(json.loads(text), array)
-
-    def count_below(self, key: Column) -> Column:
-        """How many of the keys sort before ``key``, by binary search."""
-        strides = [1 << power for power in reversed(range(max(len(self.keys), 1).bit_length()))]
-
-        def advance(count: Column, stride: Column) -> Column:
-            further = count + stride
-            return F.when(F.get(self.array, further - 1) < key, further).otherwise(count)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-
 def _ascending(order_by: Order) -> list[Column]:
     return [F.asc_nulls_last(column) for column in order_by]
 
@@ -168,13 +141,23 @@ def _sort_key(order_by: Order, group_by: Sequence[str] = ()) -> Column:
     return F.struct(*fields)
 
 
-def _sample_split_points(rows: DataFrame, key: Column) -> _SortedKeys:
-    """Keys that cut the order into ranges of similar size, found in one pass.
+def _fetch_lowest(keys: DataFrame, limit: int) -> list[str]:
+    """The first ``limit`` sort keys in order, as JSON, which carries any type there and back."""
+    lowest = keys.orderBy(_KEY).limit(limit).select(F.to_json(_KEY, _FULL_PRECISION))
+    return [text for (text,) in lowest.collect()]
+
+
+def _as_array(keys: Sequence[str], kind: DataType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(kind), _FULL_PRECISION)
+
 
-    Keys are hashed into a fixed number of slots and each slot keeps the key with the least hash.
-    That is a uniform sample whose size depends on the shuffle width and not on the data.
+def _sample_keys(rows: DataFrame, key: Column) -> list[str]:
+    """A sorted uniform sample of the keys, whose size follows the shuffle width and not the data.
+
+    It takes one pass: keys are hashed into slots, and each slot keeps the key with the least hash.
     """
-    slots = shuffle_width(rows.sparkSession) * RANGES_PER_TASK * SAMPLES_PER_RANGE
+    ranges = max(shuffle_width(rows.sparkSession) * RANGES_PER_TASK, MIN_RANGES)
+    slots = ranges * SAMPLES_PER_RANGE
     fields = rows.select(key.alias(_KEY)).select(f"{_KEY}.*")
     # Field by field, because an aggregate that holds a struct makes Spark sort its input.
     winners = ", ".join(f"min_by({name}, _hash) AS {name}" for name in fields.columns)
@@ -183,7 +166,32 @@ def _sample_split_points(rows: DataFrame, key: Column) -> _SortedKeys:
         .groupBy(F.pmod("_hash", F.lit(slots)))
         .agg(F.expr(f"struct({winners})").alias(_KEY))
     )
-    return _SortedKeys.gather(sample, keep_every=SAMPLES_PER_RANGE)
+    return _fetch_lowest(sample, slots)
+
+
+def _keep_large_groups(sample: list[str]) -> tuple[list[str], set[int]]:
+    """The sampled keys and the hashes of the groups that fill more than a range.
+
+    Keys sort by group first, so every other group then lies in a single range.
+    """
+    groups = [json.loads(key)["group"] for key in sample]
+    large = {group for group, count in Counter(groups).items() if count > SAMPLES_PER_RANGE}
+    return [key for key, group in zip(sample, groups) if group in large], large
+
+
+def _with_range(keyed: DataFrame, split_points: Sequence[str]) -> DataFrame:
+    """Add the number of split points below each row's key, by binary search.
+
+    Each step is a projection of its own, which keeps the search in generated code.
+    """
+    kind = keyed.schema[_KEY].dataType
+    ranged = keyed.withColumn(_RANGE, F.lit(0))
+    for remaining in reversed(range(len(split_points).bit_length())):
+        stride = 2**remaining
+        pivots = _as_array(split_points[stride - 1 :: 2 * stride], kind)
+        is_above = F.get(pivots, F.col(_RANGE)) < F.col(_KEY)
+        ranged = ranged.withColumn(_RANGE, 2 * F.col(_RANGE) + F.when(is_above, 1).otherwise(0))
+    return ranged
 
 
 def _summaries_of_earlier_ranges(
@@ -207,3 +215,19 @@ def _summaries_of_earlier_ranges(
     carried = [F.sum(name).over(earlier).alias(name) for name in ("_rows", *totals)]
     carried += [F.lag(name).over(in_order).alias(name) for name in previous]
     return summaries.select(F.struct(_RANGE, *group_by, *carried).alias(_CARRY))
+
+
+def _continue_from(
+    carries: DataFrame,
+    scanned: DataFrame,
+    group_by: Sequence[str],
+    totals: Iterable[str],
+    previous: Iterable[str],
+) -> DataFrame:
+    """Turn results within a range into results over the whole order."""
+    carry, position = F.col(_CARRY), F.col(_POSITION)
+    same_range = [carry[name].eqNullSafe(F.col(name)) for name in (_RANGE, *group_by)]
+    whole = {_POSITION: F.zeroifnull(carry["_rows"]) + position}
+    whole |= {name: F.zeroifnull(carry[name]) + F.col(name) for name in totals}
+    whole |= {name: F.when(position == 1, carry[name]).otherwise(F.col(name)) for name in previous}
+    return scanned.join(F.broadcast(carries), same_range, "left").withColumns(whole)

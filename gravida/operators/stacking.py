@@ -27,9 +27,14 @@ def aggregates_as_rows(
     return wide.unpivot([], None, label, value)
 
 
+def single_row(spark: SparkSession) -> DataFrame:
+    """One row without columns, to select constants from."""
+    return spark.range(1, numPartitions=1).select()
+
+
 def values_as_rows(
     spark: SparkSession, values: Mapping[str, object], label: str, value: str, kind: str
 ) -> DataFrame:
     """A row for each of a few named values. Unlike ``createDataFrame``, it needs no Python task."""
     constants = [F.lit(constant).cast(kind).alias(name) for name, constant in values.items()]
-    return spark.range(1, numPartitions=1).select(*constants).unpivot([], None, label, value)
+    return single_row(spark).select(*constants).unpivot([], None, label, value)
