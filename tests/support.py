@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -12,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gravida.equivalent_sql import equivalent_sql
@@ -30,15 +32,20 @@ class Study:
         """Deliver one more file of a table. Columns that a record leaves out are null."""
         records = list(records)
         assert {column for record in records for column in record} <= set(SCHEMAS[table].names)
-        return self.add_file(table, pa.Table.from_pylist(records, to_arrow_schema(SCHEMAS[table])))
+        return self._add_file(table, pa.Table.from_pylist(records, to_arrow_schema(SCHEMAS[table])))
 
     def add_rows(self, table: str, columns: str, *values: Sequence) -> Study:
         """Like ``add``, from tuples of the participant's id and the space-separated columns."""
         names = ["participant_id", *columns.split()]
         return self.add(table, [dict(zip(names, row, strict=True)) for row in values])
 
-    def add_file(self, table: str, contents: pa.Table) -> Study:
-        """Deliver a file as it is."""
+    def replace(self, table: str, contents: pa.Table) -> Study:
+        """Let a table consist of one file with any columns."""
+        for file in Path(self.path, f"{table}.parquet").iterdir():
+            file.unlink()
+        return self._add_file(table, contents)
+
+    def _add_file(self, table: str, contents: pa.Table) -> Study:
         folder = Path(self.path, f"{table}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         pq.write_table(contents, folder / f"{uuid.uuid4().hex}.parquet")
@@ -103,6 +110,12 @@ def plan_of(frame: DataFrame) -> str:
     return explain(frame._jdf.queryExecution(), "formatted")
 
 
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of a frame's rows that the busiest task of its last stage produces."""
+    tasks = frame.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+    return max(Counter(tasks).values()) / len(tasks)
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     return [(field.name, field.type) for field in table.schema]
 
