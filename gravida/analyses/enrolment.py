@@ -30,6 +30,16 @@ def admissions_by_month(spark: SparkSession, data_dir: str, *, year: int = 2015)
     )
 
 
+def admissions_in_month(spark: SparkSession, data_dir: str, *, month: int = 5) -> DataFrame:
+    """The number of consent forms signed in one calendar month of each year, to compare seasons."""
+    return (
+        read_table(spark, data_dir, "documentation_track")
+        .where(F.month(SIGNED) == month)
+        .groupBy(F.year(SIGNED).alias("year_signed"))
+        .agg(F.count("*").alias("participant_count"))
+    )
+
+
 def signings_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different participants signed on each weekday. Undated forms have a null name."""
     return (

@@ -6,8 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravida.functions.clinical import has_gdm, is_anemic, is_set
-from gravida.functions.numeric import correlation, percent_change, percent_change_sql
-from gravida.operators.joins import lookup
+from gravida.functions.numeric import (
+    correlation,
+    percent_change,
+    percent_change_sql,
+    round_statistic,
+)
+from gravida.operators.joins import with_group_aggregates
 from gravida.sources.schemas import PARTICIPANT_ID
 from gravida.sources.tables import read_table
 from gravida.sources.views import View
@@ -52,7 +57,7 @@ def kidney_marker_rise(spark: SparkSession, data_dir: str, *, above: float = 20)
 
 def creatinine_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample standard deviation of urine creatinine at visit 1, outliers included."""
-    spread = F.round(F.stddev_samp("u_creatinine_v1"), 2).alias("stddev_u_creatinine_v1")
+    spread = round_statistic(F.stddev_samp("u_creatinine_v1"), 2).alias("stddev_u_creatinine_v1")
     return read_table(spark, data_dir, "kidney_function").agg(spread)
 
 
@@ -85,7 +90,7 @@ def vitd_gdm_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_table(spark, data_dir, "biomarkers")
         .join(read_table(spark, data_dir, "glucose_tests"), PARTICIPANT_ID)
-        .agg(F.round(coefficient, 5).alias("correlation"))
+        .agg(round_statistic(coefficient, 5).alias("correlation"))
     )
 
 
@@ -99,15 +104,14 @@ def gdm_with_anemia(spark: SparkSession, data_dir: str) -> DataFrame:
 def hemoglobin_change_by_ethnicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each participant's haemoglobin change beside the mean change of their ethnic group.
 
-    Whole numbers are rounded with halves to even. One group holds most of the cohort, so the means
-    are aggregated and joined back instead of being taken over a window.
+    Whole numbers are rounded with halves to even. A missing ethnicity is a group of its own.
     """
     groups = read_table(spark, data_dir, "demographics").select(PARTICIPANT_ID, "ethnicity")
     readings = read_table(spark, data_dir, "biomarkers").select(PARTICIPANT_ID, "hb_v1", "hb_v3")
     change = F.col("hb_v3") - F.col("hb_v1")
     measured = groups.join(readings.where(change.isNotNull()), PARTICIPANT_ID)
-    means = measured.groupBy("ethnicity").agg(F.avg(change).alias("group_mean_change"))
-    return lookup(measured, means, "ethnicity", nulls_match=True, keys_from=groups).select(
+    mean = {"group_mean_change": F.avg(change)}
+    return with_group_aggregates(measured, "ethnicity", mean, keys_from=groups).select(
         *measured.columns,
         F.rint(change).try_cast("int").alias("hb_change"),
         "group_mean_change",

@@ -64,15 +64,19 @@ def arterial_pressure_distribution(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-def arterial_pressure_per_visit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MAP at each visit that has both pressures: diastolic plus a truncated third of the gap.
+def arterial_pressure_per_visit(
+    spark: SparkSession, data_dir: str, *, exact: bool = False
+) -> DataFrame:
+    """MAP at each visit that has both pressures: diastolic plus a third of the gap to systolic.
 
-    Swapped readings have a negative gap, and can give one more than ``arterial_pressures`` does.
+    The third is truncated unless ``exact``. Swapped readings have a negative gap, so they can give
+    one more than ``arterial_pressures`` does.
     """
 
     def bedside_map(visit: str) -> Column:
-        gap = _systolic(visit) - _diastolic(visit)
-        return (_diastolic(visit) + whole_quotient(gap, 3)).cast("int").alias(f"map_{visit}")
+        low, gap = _diastolic(visit), _systolic(visit) - _diastolic(visit)
+        pressure = low + gap / 3 if exact else (low + whole_quotient(gap, 3)).cast("int")
+        return pressure.alias(f"map_{visit}")
 
     readings = read_table(spark, data_dir, "vital_signs")
     return readings.select(PARTICIPANT_ID, *[bedside_map(visit) for visit in VISITS])

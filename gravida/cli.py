@@ -12,6 +12,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from gravida.analyses.infants import birth_outcomes_of
+from gravida.maintenance.backfills import impute_ages
 from gravida.plans import catalog
 from gravida.plans.refresh import study_tables_refresh
 from gravida.plans.report import study_report_run
@@ -20,6 +22,9 @@ from gravida.sources.store import output_table
 
 JOBS = (study_tables_refresh, study_report_run, *catalog.STUDY_QUESTIONS, *catalog.OTHER_JOBS)
 
+# These answer to their arguments or to the clock, and so have no fixed result of their own.
+TOOLS = (catalog.run_sql, birth_outcomes_of, impute_ages)
+
 _OPTION_STYLES = {
     "bool": {"action": argparse.BooleanOptionalAction},
     "int": {"type": int},
@@ -34,21 +39,16 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="gravida", description="Run a job of the GDM study.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in (*JOBS, *TOOLS):
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         command.add_argument("--input", required=True, help="folder with the study's tables")
         command.add_argument("--output", help="folder to store in; leave it out for a trial run")
         command.add_argument("--show", type=int, default=100, help="number of rows to print")
-        for name, parameter in inspect.signature(job).parameters.items():
+        for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in _OPTION_STYLES:
-                command.add_argument(
-                    f"--{name.replace('_', '-')}",
-                    default=parameter.default,
-                    help="default: %(default)s",
-                    **_OPTION_STYLES[parameter.annotation],
-                )
+                _add_option(command, parameter)
     return parser
 
 
@@ -70,3 +70,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("gravida").setLevel(logging.INFO)
     job, data_dir, output_dir, show = map(options.pop, ("job", "input", "output", "show"))
     run_job(job, data_dir, output_dir, **options).show(show, truncate=60)
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    settings = {"default": parameter.default, "help": "default: %(default)s"}
+    if parameter.default is parameter.empty:
+        settings = {"required": True}
+    flag = f"--{parameter.name.replace('_', '-')}"
+    command.add_argument(flag, **settings, **_OPTION_STYLES[parameter.annotation])

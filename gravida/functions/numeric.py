@@ -69,6 +69,11 @@ def percent_change(before: str, after: str, places: int = 2) -> Column:
     return F.expr(percent_change_sql(before, after, places))
 
 
+def round_statistic(value: Column, places: int) -> Column:
+    """Round a figure that only doubles can give, without letting their noise decide a half."""
+    return F.round(F.round(value, 12), places)
+
+
 def correlation(x: Column, y: Column) -> Column:
     """Aggregate: the Pearson coefficient over complete pairs, or null if a side is constant.
 

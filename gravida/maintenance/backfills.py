@@ -6,6 +6,7 @@ A column that is there already is replaced, so a job can run on its own output.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,12 +54,14 @@ def with_imputed_age(
     return aged.withColumn("birth_year", year - F.col("age"))
 
 
-def with_therapy_prediction(glucose_tests: DataFrame) -> DataFrame:
+def with_therapy_prediction(
+    glucose_tests: DataFrame, drugs: Sequence[str] = THERAPY_DRUGS
+) -> DataFrame:
     """Add ``therapy_prediction``: on therapy, in need of it because HbA1c rose, or neither.
 
     The study counts a missing HbA1c as 0, so the reading after a gap looks like a rise.
     """
-    takes_drug = F.trim(DRUG).rlike(rf"(?i)\A({'|'.join(THERAPY_DRUGS)})\z")
+    takes_drug = F.trim(DRUG).rlike(rf"(?i)\A({'|'.join(map(re.escape, drugs))})\z")
     first, second, third = (F.zeroifnull(reading) for reading in HBA1C_READINGS)
     hba1c_rose = (second > first) | (third > second)
     prediction = (
@@ -83,25 +86,36 @@ def high_risk_backfill(
     return stored.select(PARTICIPANT_ID, *risk_factors, "high_risk_pregnancy")
 
 
-def impute_age_birth_year(
+def impute_ages(
     spark: SparkSession,
     data_dir: str,
     *,
     output_dir: str | None = None,
     seed: int = 0,
-    as_of_year: int | None = STUDY_YEAR,
+    as_of_year: int | None = None,
 ) -> DataFrame:
-    """Store demographics with a random age and birth year. ``as_of_year=None`` means this year."""
+    """Store demographics with a random age and its birth year, by default as of this year."""
     aged = with_imputed_age(read_checked(spark, data_dir, "demographics"), seed, as_of_year)
     stored = output_table(spark, output_dir, "demographics_with_age").replace(aged)
     return stored.select(PARTICIPANT_ID, "age_above_30", "age", "birth_year")
 
 
+def impute_age_birth_year(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, seed: int = 0
+) -> DataFrame:
+    """Run ``impute_ages`` as of the study year, so that the result does not move with the clock."""
+    return impute_ages(spark, data_dir, output_dir=output_dir, seed=seed, as_of_year=STUDY_YEAR)
+
+
 def therapy_prediction_backfill(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    drugs: Sequence[str] = THERAPY_DRUGS,
 ) -> DataFrame:
     """Store the glucose tests with a column that says who is on therapy and who may need it."""
-    predicted = with_therapy_prediction(read_checked(spark, data_dir, "glucose_tests"))
+    predicted = with_therapy_prediction(read_checked(spark, data_dir, "glucose_tests"), drugs)
     stored = output_table(spark, output_dir, "glucose_tests_with_therapy").replace(predicted)
     return stored.select(
         PARTICIPANT_ID, "glucose_lowering_therapy", DRUG, *HBA1C_READINGS, "therapy_prediction"

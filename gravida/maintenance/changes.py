@@ -16,7 +16,7 @@ from gravida.operators.change_feed import (
     writes_row,
 )
 from gravida.operators.diff import row_changes
-from gravida.operators.edits import insert_rows, with_serial_ids
+from gravida.operators.edits import as_rows_of, with_serial_ids
 from gravida.operators.ordered import scan_in_order, with_row_number
 from gravida.operators.stacking import stack
 from gravida.sources.schemas import CHANGE_FEED, PARTICIPANT_ID
@@ -98,22 +98,26 @@ def enrol_with_serial_ids(
 ) -> DataFrame:
     """Store demographics plus the feed's inserts that still need an id, each under the next one.
 
-    Ids continue above every id that either input mentions. A later run into the same folder goes
-    on from the stored table, so those enrolled before keep their ids and are not enrolled again.
+    Ids continue above every id that either input mentions. A later run into the same folder only
+    appends to the stored table, so those enrolled before keep their ids and are not enrolled again.
     """
+    demographics = read_checked(spark, data_dir, "demographics")
     feed = read_checked(spark, data_dir, CHANGE_FEED)
-    table = output_table(spark, output_dir, "demographics_enrolled")
-    cohort = table.read() if table.exists() else read_checked(spark, data_dir, "demographics")
-    if SOURCE_CHANGE_ID not in cohort.columns:
-        cohort = cohort.withColumn(SOURCE_CHANGE_ID, F.lit(None).cast("bigint"))
-
     needs_id = is_op(INSERT) & writes_row() & F.col(PARTICIPANT_ID).isNull()
     requests = feed.where(needs_id).select("new_row.*", F.col(CHANGE_ID).alias(SOURCE_CHANGE_ID))
-    served = cohort.where(F.col(SOURCE_CHANGE_ID).isNotNull())
-    waiting = requests.distinct().join(served, SOURCE_CHANGE_ID, "left_anti")
-    taken = stack(frame.select(PARTICIPANT_ID) for frame in (cohort, feed))
-    enrolled = with_serial_ids(waiting, PARTICIPANT_ID, [SOURCE_CHANGE_ID], taken)
-    return table.replace(insert_rows(cohort, enrolled))
+
+    table = output_table(spark, output_dir, "demographics_enrolled")
+    with table.new_version(keep_parts=True) as version:
+        if not version.locations():
+            # Stacking on no requests adds their source_change_id column, unless it is there.
+            version.write(stack([demographics, requests.limit(0)]))
+        cohort = version.read()
+        served = cohort.where(F.col(SOURCE_CHANGE_ID).isNotNull())
+        waiting = requests.distinct().join(served, SOURCE_CHANGE_ID, "left_anti")
+        taken = stack(frame.select(PARTICIPANT_ID) for frame in (cohort, demographics, feed))
+        enrolled = with_serial_ids(waiting, PARTICIPANT_ID, [SOURCE_CHANGE_ID], taken)
+        version.append(as_rows_of(cohort, enrolled))
+    return version.read()
 
 
 def bmi_change_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,24 +20,30 @@ BIRTH_WEIGHT_BANDS = RangeLayout(
 
 BY_ETHNICITY = HashLayout("ethnicity")
 
+SOURCE_ROWS = "source_rows"
+
 
 def write_birth_weight_bands(version: Version, infant_outcomes: DataFrame) -> None:
     """Write each participant and weight once, under its band, and quarantine the other rows.
 
-    A quarantine row stands for ``refused_rows`` equal input rows. Rows without a weight are
-    skipped, so stored, refused and skipped rows add up to the input.
+    Stored rows say how many ``source_rows`` they stand for, and quarantine rows how many
+    ``refused_rows``. Rows without a weight are skipped, and the three kinds add up to the input.
     """
     key = [PARTICIPANT_ID, "birth_weight"]
-    weighed = infant_outcomes.where(F.col("birth_weight").isNotNull())
-    pairs = weighed.groupBy(*key).count().withColumn(BAND, BIRTH_WEIGHT_BANDS.band())
-    fits = F.col(BAND).isNotNull()
-    refused = pairs.select(
-        *key,
-        F.when(fits, "repeated_key").otherwise("weight_outside_bands").alias("reason"),
-        (F.col("count") - fits.cast("int")).alias("refused_rows"),
+    pairs = (
+        infant_outcomes.where(F.col("birth_weight").isNotNull())
+        .groupBy(*key)
+        .agg(F.count("*").alias(SOURCE_ROWS))
+        .withColumn(BAND, BIRTH_WEIGHT_BANDS.band())
     )
-    version.write(pairs.where(fits).drop("count"), partition_by=[BAND])
-    version.write(refused.where(F.col("refused_rows") > 0), QUARANTINE)
+    version.write(pairs.where(F.col(BAND).isNotNull()), partition_by=[BAND])
+
+    # The repeats come from what was written, so only the few stray weights are shuffled again.
+    copies = F.col(SOURCE_ROWS)
+    repeats = version.read().where(copies > 1).select(*key, (copies - 1).alias("refused_rows"))
+    strays = pairs.where(F.col(BAND).isNull()).select(*key, copies.alias("refused_rows"))
+    refused = stack_labelled({"repeated_key": repeats, "weight_outside_bands": strays}, "reason")
+    version.write(refused.select(*key, "reason", "refused_rows"), QUARANTINE)
 
 
 def birth_weight_partition_load(
@@ -46,7 +52,7 @@ def birth_weight_partition_load(
     """Store the birth weights in five bands. Refused rows do not stop the load."""
     table = output_table(spark, output_dir, "birth_weight_bands")
     _load_birth_weights(data_dir, table)
-    return table.read()
+    return table.read().drop(SOURCE_ROWS)
 
 
 def birth_weight_range_read(
@@ -64,7 +70,7 @@ def birth_weight_range_read(
     table = output_table(spark, output_dir, "birth_weight_bands")
     if not table.exists():
         _load_birth_weights(data_dir, table)
-    return BIRTH_WEIGHT_BANDS.read_range(table, low, high)
+    return BIRTH_WEIGHT_BANDS.read_range(table, low, high).drop(SOURCE_ROWS)
 
 
 def ethnicity_layout_counts(

@@ -29,6 +29,9 @@ WEIGHT = "participants"
 # Every fifth id is held out for testing.
 TEST_EVERY = 5
 
+# There are at most some 600,000 profiles, so more tasks would only slow each iteration down.
+TRAINING_TASKS = 4
+
 # Just enough of a penalty to keep the fit finite in a small cohort.
 RIDGE = 1e-4
 
@@ -78,6 +81,7 @@ def gdm_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         cohort.where(labelled)
         .groupBy("data_split", LABEL, *FEATURES)
         .agg(F.count("*").alias(WEIGHT))
+        .repartition(TRAINING_TASKS, *FEATURES)
         .persist()
     )
     try:

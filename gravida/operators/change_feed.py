@@ -97,7 +97,7 @@ def live_rows(states: DataFrame) -> DataFrame:
 
 
 def merge_changes(table: DataFrame, feed: DataFrame) -> DataFrame:
-    """The table after the feed. Each participant's latest applied change sets or removes the row."""
+    """The table after the feed: a participant's latest applied change sets or removes the row."""
     return live_rows(overlay_states(states_of_table(table), states_of_changes(feed)))
 
 

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from gravida.operators.ordered import Order, with_row_number
 
 
-def insert_rows(
+def as_rows_of(
     table: DataFrame, new_rows: DataFrame, defaults: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Append rows by column name. A column they omit takes its default, or else null."""
+    """Shape rows for insertion into ``table``. A column they omit takes its default, or null."""
     if unknown := [name for name in new_rows.columns if name not in table.columns]:
         raise ValueError(f"The table has no columns {unknown}")
     given = {**(defaults or {}), **{name: F.col(name) for name in new_rows.columns}}
     values = [given.get(c.name, F.lit(None)).cast(c.dataType).alias(c.name) for c in table.schema]
-    return table.unionByName(new_rows.select(*values))
+    return new_rows.select(*values)
 
 
 def with_serial_ids(new_rows: DataFrame, name: str, order_by: Order, taken: DataFrame) -> DataFrame:

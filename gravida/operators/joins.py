@@ -2,54 +2,38 @@
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which
 rules out joining to an aggregate, and it weighs a partition by its input, not by the pairs it will
-produce. These joins split hot keys themselves. They force no broadcast: Spark picks one where it
-finds a side small enough.
+produce. So these joins split hot keys themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gravida.operators.stacking import stack
 from gravida.session import shuffle_width
 
 SAMPLE_FRACTION = 0.01
 
+# A key with fewer rows than this is never worth splitting.
+HOT_KEY_ROWS = 10_000
+
 # Slices are dealt to tasks by hash, which evens out only if there are several for each.
 SLICES_PER_TASK = 8
 
-# A key is split only if it has this many rows in all, and in each slice. The second bounds the
-# cost of copying its partner to every slice.
-HOT_KEY_ROWS = 10_000
-MIN_SLICE_ROWS = 25
+# Aggregates are broadcast for up to this many groups, whose keys take up to this many bytes.
+MAX_BROADCAST_GROUPS = 100_000
+MAX_BROADCAST_KEY_BYTES = 8 * 2**20
 
 # Rows from each side that meet in one tile of a many-to-many join.
 TILE_ROWS = 2_000
 
 _SLICE = "_slice"
-_MATCH = "_match"
-
-
-def hashes_to_any(columns: Iterable[str], hashes: Iterable[int]) -> Column:
-    """Whether the ``xxhash64`` of the columns is among ``hashes``. Null keys hash like others."""
-    listed = ", ".join(f"{value}L" for value in sorted(set(hashes)))
-    quoted = ", ".join(f"`{column}`" for column in columns)
-    return F.expr(f"xxhash64({quoted}) IN ({listed})") if listed else F.lit(False)
-
-
-def find_hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """The hashes of the most frequent keys, estimated from a sample of the key column.
-
-    It returns no more of them than a shuffle has tasks, so a key that is left out is either small
-    or holds less than one task's share of the rows.
-    """
-    tasks = shuffle_width(rows.sparkSession)
-    worth_splitting = max(HOT_KEY_ROWS, tasks * SLICES_PER_TASK * MIN_SLICE_ROWS) * SAMPLE_FRACTION
-    sample = rows.select(F.xxhash64(key).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy("hash").count().where(F.col("count") >= worth_splitting)
-    return [row["hash"] for row in counts.orderBy(F.desc("count")).limit(tasks).collect()]
+_GROUP = "_group"
 
 
 def lookup(
@@ -58,29 +42,48 @@ def lookup(
     key: str,
     how: str = "inner",
     *,
-    nulls_match: bool = False,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with one row per key.
 
-    The rows of a hot key are dealt over all tasks, and its table row is copied to each. Which
-    keys count as hot affects the speed only, never the result. If ``rows`` is costly to compute,
+    The rows of a hot key are dealt into slices, and its table row is copied to each. Which keys
+    count as hot affects the speed only, never the result. If ``rows`` is costly to compute,
     ``keys_from`` names a cheaper frame with the same skew to find them in.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps rows of its left side only, so it cannot be {how!r}")
-    on = [key]
-    if nulls_match:
-        on = [_MATCH]
-        rows = rows.withColumn(_MATCH, F.struct(key))
-        table = table.withColumn(_MATCH, F.struct(key)).drop(key)
-    if hot_keys := find_hot_keys(rows if keys_from is None else keys_from, key):
-        is_hot = hashes_to_any(on, hot_keys)
-        slices = F.when(is_hot, shuffle_width(rows.sparkSession) * SLICES_PER_TASK).otherwise(1)
-        rows = rows.withColumn(_SLICE, _deal(rows.columns, slices))
-        table = table.withColumn(_SLICE, _every(slices))
-        on.append(_SLICE)
-    return rows.join(table, on, how).drop(_SLICE, _MATCH)
+    hot_keys = find_hot_keys(rows if keys_from is None else keys_from, key)
+    if not hot_keys:
+        return rows.join(table, key, how)
+    choices = [F.when(hashes_to_any([key], hashes), count) for count, hashes in hot_keys.items()]
+    slices = F.coalesce(*choices, F.lit(1))
+    dealt = rows.withColumn(_SLICE, _deal(rows.columns, slices))
+    return dealt.join(table.withColumn(_SLICE, _every(slices)), [key, _SLICE], how).drop(_SLICE)
+
+
+def with_group_aggregates(
+    rows: DataFrame,
+    key: str,
+    aggregates: Mapping[str, Column],
+    *,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Put aggregates of each row's group beside it, as a window would. Null is a group too.
+
+    If the groups prove few, as they do for dates and labels, the aggregates are broadcast and no
+    row is shuffled. Otherwise they are looked up. ``keys_from`` may name a cheaper frame that holds
+    all keys of ``rows``.
+    """
+    group = F.struct(key).alias(_GROUP)
+    keys = (rows if keys_from is None else keys_from).select(group)
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    per_group = rows.groupBy(key).agg(*named).select(group, *aggregates)
+    grouped = rows.select("*", group)
+    if _fit_in_broadcast(keys):
+        joined = grouped.join(F.broadcast(per_group), _GROUP)
+    else:
+        joined = lookup(grouped, per_group, _GROUP, keys_from=keys)
+    return joined.drop(_GROUP)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -89,22 +92,57 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     The pairs of each key form a grid, which is cut into tiles of about ``TILE_ROWS`` a side. The
     tiles are spread over all tasks, so no task holds or pairs up a whole key.
     """
-
-    def slices_per_key(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(key).agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias(name))
-
-    grid = slices_per_key(left, "_height").join(slices_per_key(right, "_width"), key)
-    height, width = F.col("_height"), F.col("_width")
-    left_tiles = lookup(left, grid, key).select(
+    is_left, height, width = F.col("_is_left"), F.col("_height"), F.col("_width")
+    sides = [left.withColumn("_is_left", F.lit(True)), right.withColumn("_is_left", F.lit(False))]
+    grid = {
+        "_height": F.ceil(F.count_if(is_left) / TILE_ROWS).cast("int"),
+        "_width": F.ceil(F.count_if(~is_left) / TILE_ROWS).cast("int"),
+    }
+    paired = with_group_aggregates(stack(sides), key, grid).where((height > 0) & (width > 0))
+    left_tiles = paired.where(is_left).select(
         *left.columns, _deal(left.columns, height).alias("_y"), _every(width).alias("_x")
     )
-    right_tiles = lookup(right, grid, key).select(
+    right_tiles = paired.where(~is_left).select(
         *right.columns, _every(height).alias("_y"), _deal(right.columns, width).alias("_x")
     )
+    # Spark goes by the size of the input. Left to itself, it would merge the tasks, or broadcast
+    # a side without regard to its copies.
     tile = [key, "_y", "_x"]
-    # An explicit task count keeps Spark from merging partitions that look small by their input.
     spread = left_tiles.repartition(shuffle_width(left.sparkSession), *tile)
-    return spread.join(right_tiles, tile).drop("_y", "_x")
+    return spread.join(right_tiles.hint("merge"), tile).drop("_y", "_x")
+
+
+def find_hot_keys(rows: DataFrame, key: str) -> dict[int, list[int]]:
+    """The hashes of the keys worth splitting, by their number of slices, found in a sample.
+
+    A key gets slices in proportion to its share of the rows, so all keys together get a few per
+    task, whatever the size of the data. It looks at as many keys as a shuffle has tasks; any other
+    key holds less than one task's share.
+    """
+    tasks = shuffle_width(rows.sparkSession)
+    sample = rows.select(F.xxhash64(key).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
+    large = sample.rollup("hash").count().where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
+    counts = dict(large.orderBy(F.desc("count")).limit(tasks + 1).collect())
+    total = counts.pop(None, 0)
+    hot_keys = defaultdict(list)
+    for key_hash, count in counts.items():
+        deserved = count / total * tasks * SLICES_PER_TASK
+        if deserved > 1:
+            hot_keys[2 ** math.ceil(math.log2(deserved))].append(key_hash)
+    return dict(hot_keys)
+
+
+def hashes_to_any(columns: Iterable[str], hashes: Iterable[int]) -> Column:
+    """Whether the ``xxhash64`` of the columns is among ``hashes``. Null keys hash like others."""
+    listed = ", ".join(f"{value}L" for value in sorted(hashes))
+    quoted = ", ".join(f"`{column}`" for column in columns)
+    return F.expr(f"xxhash64({quoted}) IN ({listed})") if listed else F.lit(False)
+
+
+def _fit_in_broadcast(keys: DataFrame) -> bool:
+    key_bytes = F.zeroifnull(F.sum(F.octet_length(F.col(_GROUP).cast("string"))))
+    groups, size = keys.distinct().agg(F.count("*"), key_bytes).first()
+    return groups <= MAX_BROADCAST_GROUPS and size <= MAX_BROADCAST_KEY_BYTES
 
 
 def _deal(columns: Iterable[str], slices: Column) -> Column:

@@ -5,8 +5,10 @@ Here the order is first cut into ranges at sampled split points. The window runs
 and a summary of the earlier ranges (their row count, totals and last values) is added afterwards.
 
 A row's range follows from its values alone, so nothing has to be cached or checkpointed, and a
-rerun task gives the same answer. Orders are ascending with nulls last; negate a number to reverse
-it. Rows that tie stay in one range, so end the order with a unique column if ties can be large.
+rerun task gives the same answer. The input is read more than once, so it must not be random.
+
+Orders are ascending with nulls last; negate a number to reverse it. Rows that tie stay in one
+range, so end the order with a unique column if ties can be large.
 """
 
 from __future__ import annotations
@@ -23,16 +25,18 @@ from gravida.operators.joins import hashes_to_any, lookup
 from gravida.operators.stacking import single_row
 from gravida.session import shuffle_width
 
-# Ranges are dealt to tasks by hash, which evens out only if there are several for each.
-RANGES_PER_TASK = 4
-MIN_RANGES = 128
-SAMPLES_PER_RANGE = 8
+# Ranges vary in size and are dealt to tasks by hash, so they even out only with several for each.
+RANGES_PER_TASK = 8
+MIN_RANGES = 250
+
+# A group that is sampled less often than this is small enough for one task.
+LARGE_GROUP_SAMPLES = 4
 
 # The most different values whose ranks are broadcast.
 MAX_BROADCAST_RANKS = 10_000
 
 # The deepest position that a page is served from by a top-k, which ends in a single task.
-MAX_TOP_K = 10_000
+MAX_TOP_K = 1_000
 
 _KEY = "_key"
 _RANGE = "_range"
@@ -67,12 +71,11 @@ def scan_in_order(
     """
     totals, previous = totals or {}, previous or {}
     key = _sort_key(order_by, group_by)
-    sample = _sample_keys(rows if keys_from is None else keys_from, key)
+    split_points = _sample_keys(rows if keys_from is None else keys_from, key)
     is_split = F.lit(True)
     if group_by:
-        sample, large_groups = _keep_large_groups(sample)
+        split_points, large_groups = _keep_large_groups(split_points)
         is_split = hashes_to_any(group_by, large_groups)
-    split_points = sample[::SAMPLES_PER_RANGE]
     ranged = _with_range(rows.withColumn(_KEY, key), split_points)
 
     within = Window.partitionBy(_RANGE, *group_by).orderBy(*_ascending(order_by))
@@ -103,11 +106,12 @@ def with_dense_rank(rows: DataFrame, order_by: Order, name: str) -> DataFrame:
     """
     keyed = rows.withColumn(_VALUE, _sort_key(order_by))
     values = keyed.select(_VALUE).distinct()
-    lowest = _fetch_lowest(values.toDF(_KEY), MAX_BROADCAST_RANKS + 1)
-    if len(lowest) > MAX_BROADCAST_RANKS:
+    too_many = MAX_BROADCAST_RANKS + 1
+    fetched = _fetch_sorted(values.toDF(_KEY).limit(too_many), at_most=too_many)
+    if len(fetched) == too_many:
         ranked = lookup(keyed, with_row_number(values, [_VALUE], name), _VALUE)
     else:
-        listed = F.posexplode(_as_array(lowest, values.schema[_VALUE].dataType))
+        listed = F.posexplode(_as_array(fetched, values.schema[_VALUE].dataType))
         ranks = single_row(rows.sparkSession).select(listed.alias("_index", _VALUE))
         rank = F.col("_index").cast("bigint") + 1
         ranked = keyed.join(F.broadcast(ranks), _VALUE).withColumn(name, rank)
@@ -141,10 +145,10 @@ def _sort_key(order_by: Order, group_by: Sequence[str] = ()) -> Column:
     return F.struct(*fields)
 
 
-def _fetch_lowest(keys: DataFrame, limit: int) -> list[str]:
-    """The first ``limit`` sort keys in order, as JSON, which carries any type there and back."""
-    lowest = keys.orderBy(_KEY).limit(limit).select(F.to_json(_KEY, _FULL_PRECISION))
-    return [text for (text,) in lowest.collect()]
+def _fetch_sorted(keys: DataFrame, at_most: int) -> list[str]:
+    """A bounded number of sort keys in order, as JSON, which carries any type there and back."""
+    in_order = keys.orderBy(_KEY).limit(at_most).select(F.to_json(_KEY, _FULL_PRECISION))
+    return [text for (text,) in in_order.collect()]
 
 
 def _as_array(keys: Sequence[str], kind: DataType) -> Column:
@@ -156,8 +160,7 @@ def _sample_keys(rows: DataFrame, key: Column) -> list[str]:
 
     It takes one pass: keys are hashed into slots, and each slot keeps the key with the least hash.
     """
-    ranges = max(shuffle_width(rows.sparkSession) * RANGES_PER_TASK, MIN_RANGES)
-    slots = ranges * SAMPLES_PER_RANGE
+    slots = max(shuffle_width(rows.sparkSession) * RANGES_PER_TASK, MIN_RANGES)
     fields = rows.select(key.alias(_KEY)).select(f"{_KEY}.*")
     # Field by field, because an aggregate that holds a struct makes Spark sort its input.
     winners = ", ".join(f"min_by({name}, _hash) AS {name}" for name in fields.columns)
@@ -166,7 +169,7 @@ def _sample_keys(rows: DataFrame, key: Column) -> list[str]:
         .groupBy(F.pmod("_hash", F.lit(slots)))
         .agg(F.expr(f"struct({winners})").alias(_KEY))
     )
-    return _fetch_lowest(sample, slots)
+    return _fetch_sorted(sample, at_most=slots)
 
 
 def _keep_large_groups(sample: list[str]) -> tuple[list[str], set[int]]:
@@ -175,7 +178,7 @@ def _keep_large_groups(sample: list[str]) -> tuple[list[str], set[int]]:
     Keys sort by group first, so every other group then lies in a single range.
     """
     groups = [json.loads(key)["group"] for key in sample]
-    large = {group for group, count in Counter(groups).items() if count > SAMPLES_PER_RANGE}
+    large = {group for group, count in Counter(groups).items() if count >= LARGE_GROUP_SAMPLES}
     return [key for key, group in zip(sample, groups) if group in large], large
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gravida.analyses import (
     cohort,
@@ -30,6 +30,8 @@ from gravida.maintenance import (
 from gravida.models import adjusted_odds, risk_scores
 from gravida.quality import constraints, keys, statistics
 from gravida.session import map_concurrently
+from gravida.sources.schemas import CHANGE_FEED, CLINICAL_TABLES
+from gravida.sources.tables import read_table
 from gravida.streaming import audit, duplicate_guard, risk_flag, upsert
 
 SHARED_VIEWS = (
@@ -61,6 +63,7 @@ STUDY_QUESTIONS = (
     due_dates.shared_edd,
     due_dates.weekend_edd,
     enrolment.admissions_by_month,
+    enrolment.admissions_in_month,
     enrolment.busiest_signing_day,
     enrolment.latest_consent_forms,
     enrolment.signings_by_weekday,
@@ -160,3 +163,11 @@ OTHER_JOBS = (
 def register_shared_views(spark: SparkSession, data_dir: str) -> None:
     """Define all of the study's views and table functions in this session."""
     map_concurrently(spark, lambda view: view.register(spark, data_dir), SHARED_VIEWS)
+
+
+def run_sql(spark: SparkSession, data_dir: str, *, statement: str) -> DataFrame:
+    """Answer a question of your own, in Spark SQL over the tables and the shared views."""
+    for name in (*CLINICAL_TABLES, CHANGE_FEED):
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    register_shared_views(spark, data_dir)
+    return spark.sql(statement)

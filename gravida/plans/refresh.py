@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,12 +38,13 @@ def study_tables_refresh(
     *,
     output_dir: str | None = None,
     seed: int = 0,
-    as_of_year: int = backfills.STUDY_YEAR,
+    as_of_year: int | None = None,
 ) -> DataFrame:
     """Clean, merge, derive and store the study's tables, and count what each output holds.
 
     All inputs are checked before anything is written. An output whose input files and options are
     unchanged is kept, so a run that stopped goes on where it was and a second run does nothing.
+    Birth years are as of the current year unless ``as_of_year`` names another.
     """
     steps = [
         Step("body_compositions", ["body_compositions"], cleaning.write_without_repeats),
@@ -50,7 +52,7 @@ def study_tables_refresh(
             "demographics",
             ["demographics", CHANGE_FEED],
             _write_demographics,
-            {"seed": seed, "as_of_year": as_of_year},
+            {"seed": seed, "as_of_year": as_of_year or date.today().year},
         ),
         Step("glucose_tests", ["glucose_tests"], _write_glucose_tests),
         Step("gdm_patients_list", ["glucose_tests"], _write_gdm_patients),

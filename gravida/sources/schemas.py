@@ -153,6 +153,16 @@ DERIVED_COLUMNS = {
 }
 
 
+class SchemaMismatchError(ValueError):
+    """Rows do not have the columns and types that were declared for their table."""
+
+
+def require_schema(expected: T.StructType, found: T.StructType, table: str) -> None:
+    """Stop with a list of the differences unless ``found`` has the expected columns and types."""
+    if differences := schema_differences(expected, found):
+        raise SchemaMismatchError(f"{table}: {'; '.join(differences)}")
+
+
 def schema_differences(expected: T.StructType, found: T.StructType) -> list[str]:
     """Describe each column that is on one side only or differs in type.
 

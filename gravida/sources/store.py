@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from gravida.session import map_concurrently
 from gravida.sources.files import Folder, scratch_folder
+from gravida.sources.schemas import require_schema
 
 log = logging.getLogger(__name__)
 
@@ -86,6 +87,7 @@ class Version:
         """Add rows to an unpartitioned part, creating it if need be."""
         if part not in self.schemas:
             self.clear(rows.schema, part)
+        require_schema(self._schema(part), rows.schema, self.path)
         folders = self.folders[part]
         writes = 1
         folders[self._write_folder(rows, part)] = writes
@@ -98,8 +100,11 @@ class Version:
         """Add rows to several parts, side by side."""
         map_concurrently(self.spark, lambda part: self.append(parts[part], part), parts)
 
-    def _read_folders(self, part: str, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(self.schemas[part]))
+    def _schema(self, part: str) -> StructType:
+        return StructType.fromJson(self.schemas[part])
+
+    def _read_folders(self, part: str, folders: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema(part))
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
     def _write_folder(self, rows: DataFrame, part: str, partition_by: Sequence[str] = ()) -> str:

@@ -9,11 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gravida.session import map_concurrently
-from gravida.sources.schemas import DERIVED_COLUMNS, SCHEMAS, schema_differences
-
-
-class SchemaMismatchError(ValueError):
-    """A stored table does not have its declared columns and types."""
+from gravida.sources.schemas import DERIVED_COLUMNS, SCHEMAS, require_schema
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,8 +31,7 @@ def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     stored = spark.read.parquet(table_path(data_dir, name))
     derived = DERIVED_COLUMNS.get(name, ())
     delivered = StructType([field for field in stored.schema if field.name not in derived])
-    if differences := schema_differences(SCHEMAS[name], delivered):
-        raise SchemaMismatchError(f"{name}: {'; '.join(differences)}")
+    require_schema(SCHEMAS[name], delivered, name)
     return stored
 
 
@@ -63,8 +58,9 @@ def stream_table(
     read_checked(spark, data_dir, name)
     # The file source takes a plain path for a folder. A glob matches a single file as well.
     file_or_folder = table_path(data_dir, "{" + name + "}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(file_or_folder)
+    # By default it would also skip a new file that is dated a week before the newest one.
+    options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "365000d"}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(file_or_folder)
 
 
 def stored_row_id() -> Column:

@@ -2,6 +2,7 @@
 
 Each catches up with the feed and stops, and keeps its checkpoint beside its table. Run it again
 with the same ``output_dir``, on a schedule or after a failure, and it goes on where it was.
+With ``poll_seconds`` it keeps running instead, and looks for new files that often.
 
 None uses a watermark: a repeated delivery or a reused id must be recognised however late it comes.
 What has to be remembered is kept in the output table itself, and not in executor state.

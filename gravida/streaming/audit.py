@@ -9,9 +9,10 @@ from gravida.operators.change_feed import refused_changes
 from gravida.sources.store import QUARANTINE, ROWS, Version, output_table
 from gravida.streaming.feed import (
     BYTES_PER_BATCH,
-    catch_up_in_versions,
     not_yet_stored,
+    run_stream,
     stream_feed,
+    version_per_batch,
 )
 
 
@@ -27,8 +28,10 @@ def stream_change_audit(
     *,
     output_dir: str | None = None,
     bytes_per_batch: int = BYTES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Append one audit row for each applied change, however late or often it is delivered."""
+    feed = stream_feed(spark, data_dir, bytes_per_batch)
     table = output_table(spark, output_dir, "streamed_audit")
-    catch_up_in_versions(stream_feed(spark, data_dir, bytes_per_batch), table, audit_batch)
+    run_stream(version_per_batch(feed, table, audit_batch), table.path, poll_seconds)
     return table.read()

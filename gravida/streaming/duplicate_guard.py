@@ -14,34 +14,39 @@ from pyspark.sql import functions as F
 from gravida.maintenance.guards import duplicate_notice
 from gravida.operators.change_feed import CHANGE_ID, INSERT, applied_changes, is_op
 from gravida.operators.joins import lookup
+from gravida.operators.stacking import stack
 from gravida.sources.schemas import PARTICIPANT_ID
 from gravida.sources.store import Version, output_table
 from gravida.sources.tables import read_checked
 from gravida.streaming.feed import (
     BYTES_PER_BATCH,
-    catch_up_in_versions,
     not_yet_stored,
+    run_stream,
     stream_feed,
+    version_per_batch,
 )
 
 
 def guard_batch(version: Version, inserts: DataFrame, demographics: DataFrame) -> None:
     """Append a batch's new attempts. The first for an id that is still free is accepted."""
-    attempts = not_yet_stored(inserts.distinct(), version)
-    stored = demographics.select(PARTICIPANT_ID, F.lit(True).alias("already_stored"))
-    claims = (
-        inserts.groupBy(PARTICIPANT_ID)
-        .agg(F.min(CHANGE_ID).alias("first_attempt"))
-        .join(stored, PARTICIPANT_ID, "left")
-        .fillna({"already_stored": False})
-    )
-    is_duplicate = F.col("already_stored") | (F.col(CHANGE_ID) != F.col("first_attempt"))
+    holders = [demographics.select(PARTICIPANT_ID, F.lit(True).alias("is_stored"))]
     if version.locations():
         accepted = version.read().where(F.col("notice").isNull())
-        taken = accepted.select(PARTICIPANT_ID, F.lit(True).alias("accepted_before"))
-        claims = claims.join(taken, PARTICIPANT_ID, "left")
-        is_duplicate |= F.col("accepted_before")
+        holders.append(accepted.select(PARTICIPANT_ID, F.lit(False).alias("is_stored")))
+    asked = inserts.select(PARTICIPANT_ID, CHANGE_ID)
+    # Narrowed to the batch's ids first, so that a small batch does not shuffle the whole cohort.
+    held = stack(holders).join(asked.select(PARTICIPANT_ID).distinct(), PARTICIPANT_ID, "left_semi")
+    claims = (
+        stack([asked, held])
+        .groupBy(PARTICIPANT_ID)
+        .agg(
+            F.when(F.count("is_stored") == 0, F.min(CHANGE_ID)).alias("winner"),
+            (F.count_if("is_stored") > 0).alias("already_stored"),
+        )
+    )
+    attempts = not_yet_stored(inserts.distinct(), version)
     decided = lookup(attempts, claims, PARTICIPANT_ID, keys_from=inserts)
+    is_duplicate = ~F.col(CHANGE_ID).eqNullSafe(F.col("winner"))
     notice = F.when(is_duplicate, duplicate_notice()).alias("notice")
     version.append(decided.select(*inserts.columns, "already_stored", notice))
 
@@ -52,6 +57,7 @@ def stream_duplicate_guard(
     *,
     output_dir: str | None = None,
     bytes_per_batch: int = BYTES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Watch arriving inserts, and count the accepted and duplicate attempts for each id.
 
@@ -61,7 +67,8 @@ def stream_duplicate_guard(
     changes = applied_changes(stream_feed(spark, data_dir, bytes_per_batch))
     inserts = changes.where(is_op(INSERT)).select(CHANGE_ID, PARTICIPANT_ID, "new_row.*")
     table = output_table(spark, output_dir, "insert_attempts")
-    catch_up_in_versions(inserts, table, partial(guard_batch, demographics=demographics))
+    writer = version_per_batch(inserts, table, partial(guard_batch, demographics=demographics))
+    run_stream(writer, table.path, poll_seconds)
     return (
         table.read()
         .groupBy(PARTICIPANT_ID)

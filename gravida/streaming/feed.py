@@ -22,20 +22,23 @@ def stream_feed(spark: SparkSession, data_dir: str, bytes_per_batch: int) -> Dat
     return stream_table(spark, data_dir, CHANGE_FEED, bytes_per_batch=bytes_per_batch)
 
 
-def catch_up(writer: DataStreamWriter, table_path: str) -> None:
-    """Process all that has arrived since the last run, and wait until that is done."""
-    writer = writer.option("checkpointLocation", f"{table_path}/_checkpoint")
-    query = writer.trigger(availableNow=True).start()
+def run_stream(writer: DataStreamWriter, table_path: str, poll_seconds: int | None) -> None:
+    """Process what has arrived since the last run. With ``poll_seconds``, go on until stopped."""
+    if poll_seconds is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
+    query = writer.option("checkpointLocation", f"{table_path}/_checkpoint").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def catch_up_in_versions(
+def version_per_batch(
     stream: DataFrame, table: StoredTable, add_batch: Callable[[Version, DataFrame], None]
-) -> None:
-    """Catch up, publishing one version of ``table`` per batch, so readers see only whole batches.
+) -> DataStreamWriter:
+    """A writer that publishes a version of ``table`` per batch, so readers see only whole batches.
 
     Spark replays a batch if the job stopped between that publication and its own checkpoint, so
     ``add_batch`` must change nothing when it sees the same rows again.
@@ -46,17 +49,18 @@ def catch_up_in_versions(
             add_batch(version, batch)
             version.facts["batch_id"] = batch_id
 
-    catch_up(stream.writeStream.foreachBatch(publish), table.path)
+    return stream.writeStream.foreachBatch(publish)
 
 
 def not_yet_stored(changes: DataFrame, version: Version, part: str = ROWS) -> DataFrame:
     """The changes whose id a part does not hold yet.
 
-    Ids are log positions, so older files end below a batch's least id. Filtering by it lets
-    Parquet skip them, and the work follows how late changes come, not how long the history is.
+    Ids are log positions, so older files end below a batch's least id, and filtering by it lets
+    Parquet skip them. The ids in the other files are narrowed to the batch's before the anti-join,
+    so a small batch does not shuffle them.
     """
     if not version.locations(part):
         return changes
     oldest = changes.agg(F.min(CHANGE_ID)).first()[0]
-    stored = version.read(part).where(F.col(CHANGE_ID) >= oldest)
-    return changes.join(stored, CHANGE_ID, "left_anti")
+    stored = version.read(part).select(CHANGE_ID).where(F.col(CHANGE_ID) >= oldest)
+    return changes.join(stored.join(changes, CHANGE_ID, "left_semi"), CHANGE_ID, "left_anti")

@@ -8,7 +8,7 @@ from gravida.maintenance.backfills import with_high_risk_flag
 from gravida.operators.change_feed import CHANGE_ID, writes_row
 from gravida.sources.files import scratch_folder
 from gravida.sources.schemas import PARTICIPANT_ID
-from gravida.streaming.feed import BYTES_PER_BATCH, catch_up, stream_feed
+from gravida.streaming.feed import BYTES_PER_BATCH, run_stream, stream_feed
 
 
 def stream_high_risk_flag(
@@ -17,6 +17,7 @@ def stream_high_risk_flag(
     *,
     output_dir: str | None = None,
     bytes_per_batch: int = BYTES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Land every delivered insert and update in ``flagged_rows``, with its flag filled in.
 
@@ -26,7 +27,7 @@ def stream_high_risk_flag(
     written = stream_feed(spark, data_dir, bytes_per_batch).where(writes_row())
     flagged = with_high_risk_flag(written.select(CHANGE_ID, PARTICIPANT_ID, "new_row.*"))
     path = f"{output_dir or scratch_folder(spark)}/flagged_rows"
-    catch_up(flagged.writeStream.format("parquet").option("path", path), path)
+    run_stream(flagged.writeStream.format("parquet").option("path", path), path, poll_seconds)
     landed = spark.read.schema(flagged.schema).parquet(path)
     return landed.select(
         CHANGE_ID, PARTICIPANT_ID, "age_above_30", "smoking", "highrisk", "high_risk_pregnancy"

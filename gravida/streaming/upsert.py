@@ -15,9 +15,10 @@ from gravida.sources.store import QUARANTINE, StoredTable, Version, output_table
 from gravida.sources.tables import read_checked
 from gravida.streaming.feed import (
     BYTES_PER_BATCH,
-    catch_up_in_versions,
     not_yet_stored,
+    run_stream,
     stream_feed,
+    version_per_batch,
 )
 
 SETTLED = "settled"
@@ -56,13 +57,14 @@ def stream_demographics_upsert(
     *,
     output_dir: str | None = None,
     bytes_per_batch: int = BYTES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep ``streamed_demographics`` current. The first run starts it as a copy of demographics."""
     feed = stream_feed(spark, data_dir, bytes_per_batch)
     table = output_table(spark, output_dir, "streamed_demographics")
     if not table.exists():
         start_table(table, read_checked(spark, data_dir, "demographics"))
-    catch_up_in_versions(feed, table, upsert_batch)
+    run_stream(version_per_batch(feed, table, upsert_batch), table.path, poll_seconds)
     return current_rows(table)
 
 

@@ -3,6 +3,8 @@
 import logging
 from decimal import Decimal
 
+import pytest
+
 from gravida.analyses import follow_up, glucose, labs, medication, vitals
 from tests.support import rows
 
@@ -114,6 +116,8 @@ def test_arterial_pressure_truncates_toward_diastolic(spark, study):
 
     per_visit = vitals.arterial_pressure_per_visit(spark, study.path)
     assert rows(per_visit) == [(1, 100, 117), (2, 93, None)]
+    exact = rows(vitals.arterial_pressure_per_visit(spark, study.path, exact=True))
+    assert exact[0] == pytest.approx((1, 302 / 3, 349 / 3))
     assert rows(vitals.arterial_pressure_distribution(spark, study.path)) == [
         ("both", "NORMAL", "HIGH", 1),
         ("visit_1", "NORMAL", None, 1),

@@ -10,7 +10,8 @@ from tests.support import Study, change, rows
 
 
 def test_bmi_categories_come_lightest_first(spark, study):
-    study.add_rows("demographics", "bmi_kgm2_v1", *enumerate([30.0, 25.0, 24.999, 18.5, 18.4, None]))
+    readings = [30.0, 25.0, 24.999, 18.5, 18.4, None]
+    study.add_rows("demographics", "bmi_kgm2_v1", *enumerate(readings))
     assert cohort.bmi_categories(spark, study.path).collect() == [
         ("Underweight", 1),
         ("Normal weight", 2),

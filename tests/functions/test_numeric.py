@@ -86,3 +86,8 @@ def test_correlation_uses_complete_pairs_only(spark):
 def test_correlation_with_a_constant_is_null(spark):
     table = spark.range(1000, numPartitions=7).withColumn("constant", F.lit(0.1))
     assert table.agg(numeric.correlation(F.col("constant"), F.col("id"))).first()[0] is None
+
+
+def test_noise_does_not_decide_the_half_of_a_statistic(spark):
+    spread = numeric.round_statistic(F.stddev_samp("x"), 2)
+    assert evaluate(spark, spread, "x double", (2.0,), (2.005,), (2.01,)) == [0.01]

@@ -56,7 +56,11 @@ def test_every_birth_weight_is_stored_refused_or_skipped(spark, study, output_di
     for _ in range(2):
         stored = partitioned.birth_weight_partition_load(spark, study.path, output_dir=output_dir)
 
-    assert rows(stored) == [(1, 1, "very_low_bw"), (1, 2.5, "normal_bw"), (5, 0, "extremely_low_bw")]
+    assert rows(stored) == [
+        (1, 1.0, "very_low_bw"),
+        (1, 2.5, "normal_bw"),
+        (5, 0.0, "extremely_low_bw"),
+    ]
     assert rows(output_table(spark, output_dir, "birth_weight_bands").read(QUARANTINE)) == [
         (1, 1.0, "repeated_key", 2),
         (2, 6.0, "weight_outside_bands", 2),

@@ -11,14 +11,14 @@ def table(spark):
 
 
 def test_insert_fills_omitted_columns(spark, table):
-    inserted = edits.insert_rows(table, spark.range(9, 10), defaults={"b": F.lit(7)})
+    inserted = edits.as_rows_of(table, spark.range(9, 10), defaults={"b": F.lit(7)})
     assert inserted.dtypes == table.dtypes
-    assert rows(inserted) == [*rows(table), (9, None, 7)]
+    assert rows(inserted) == [(9, None, 7)]
 
 
 def test_insert_refuses_unknown_columns(spark, table):
     with pytest.raises(ValueError, match="typo"):
-        edits.insert_rows(table, spark.range(1).toDF("typo"))
+        edits.as_rows_of(table, spark.range(1).toDF("typo"))
 
 
 def test_serial_ids_continue_after_the_greatest(spark, table):

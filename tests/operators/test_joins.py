@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gravida.operators import joins
-from tests.support import in_order, largest_task_share, rows
+from tests.support import in_order, largest_task_share, plan_of, rows
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
@@ -29,23 +29,35 @@ def test_lookup_equals_a_plain_join(skewed, names, how):
     assert tally(joins.lookup(skewed, names, "key", how)) == tally(skewed.join(names, "key", how))
 
 
-def test_lookup_can_match_nulls(skewed, names):
-    plain = skewed.join(names, skewed["key"].eqNullSafe(names["key"])).drop(names["key"])
-    assert tally(joins.lookup(skewed, names, "key", nulls_match=True)) == tally(plain)
-
-
-@pytest.mark.parametrize("nulls_match", [False, True])
-def test_lookup_spreads_exact_copies_of_a_hot_key(skewed, names, nulls_match):
+def test_lookup_spreads_exact_copies_of_a_hot_key(skewed, names):
     copies = skewed.where("key = 0")
     assert largest_task_share(copies.join(names, "key")) == 1
-    assert largest_task_share(joins.lookup(copies, names, "key", nulls_match=nulls_match)) < 0.25
+    assert largest_task_share(joins.lookup(copies, names, "key")) < 0.25
+
+
+def test_slices_follow_the_share_of_a_key_and_not_its_size(spark, skewed):
+    def keys_by_slices(table):
+        return {slices: len(keys) for slices, keys in joins.find_hot_keys(table, "key").items()}
+
+    assert sum(keys_by_slices(skewed).values()) == 3
+    assert keys_by_slices(spark.range(100_000).toDF("key")) == {}
+    one_and_many = spark.range(2_000_000).selectExpr("if(id % 3 = 0, -1, id % 29) AS key")
+    assert keys_by_slices(one_and_many) == {32: 1, 2: 7}
+
 
+@pytest.mark.parametrize("exceeded", [None, "MAX_BROADCAST_GROUPS", "MAX_BROADCAST_KEY_BYTES"])
+def test_group_aggregates_equal_a_window_and_are_broadcast_only_if_small(
+    skewed, monkeypatch, exceeded
+):
+    if exceeded:
+        monkeypatch.setattr(joins, exceeded, 0)
+    size = {"size": F.count("*")}
+    counted = joins.with_group_aggregates(skewed, "key", size)
 
-def test_hot_keys_are_found_and_bounded(spark, skewed):
-    assert len(joins.find_hot_keys(skewed, "key")) == 3
-    assert joins.find_hot_keys(spark.range(100_000), "id") == []
-    many_large = spark.range(1_000_000).select((F.col("id") % 40).alias("key"))
-    assert len(joins.find_hot_keys(many_large, "key")) == 8
+    assert ("Broadcast" in plan_of(counted)) == (exceeded is None)
+    assert tally(counted) == tally(skewed.selectExpr("key", "count(*) OVER (PARTITION BY key) n"))
+    nulls = skewed.where("key IS NULL")
+    assert largest_task_share(joins.with_group_aggregates(nulls, "key", size)) < 0.25
 
 
 def test_lookup_refuses_to_keep_the_copied_side(skewed, names):

@@ -1,4 +1,4 @@
-"""The sketches keep their error bounds on more values than they can hold, merged from many tasks."""
+"""The sketches keep their error bounds on more values than they can hold, over many tasks."""
 
 import numpy as np
 import pytest

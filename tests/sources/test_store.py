@@ -5,6 +5,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from gravida.sources import store
+from gravida.sources.schemas import SchemaMismatchError
 from gravida.sources.store import StoredTable
 from tests.support import rows
 
@@ -66,6 +67,12 @@ def test_appends_are_merged_into_few_folders(spark, table, monkeypatch):
     assert sorted(table.current().folders["rows"].values()) == [1, 3, 9]
 
 
+def test_rows_with_other_columns_cannot_be_appended(spark, table):
+    table.replace(spark.range(1))
+    with pytest.raises(SchemaMismatchError), table.new_version(keep_parts=True) as version:
+        version.append(spark.range(1).toDF("renamed"))
+
+
 def test_empty_tables_keep_their_columns(spark, table):
     nothing = spark.range(0).selectExpr("id", "'x' AS band")
     stored = table.replace(nothing, partition_by=["band"])

@@ -1,6 +1,7 @@
 import pytest
 
 from gravida.sources import tables
+from gravida.sources.schemas import SchemaMismatchError
 from tests.support import rows
 
 
@@ -14,7 +15,7 @@ from tests.support import rows
 )
 def test_a_schema_mismatch_is_named(spark, tmp_path, schema, complaint):
     spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/screening.parquet")
-    with pytest.raises(tables.SchemaMismatchError, match=complaint):
+    with pytest.raises(SchemaMismatchError, match=complaint):
         tables.read_checked(spark, str(tmp_path), "screening")
 
 

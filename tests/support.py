@@ -48,7 +48,9 @@ class Study:
     def _add_file(self, table: str, contents: pa.Table) -> Study:
         folder = Path(self.path, f"{table}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(contents, folder / f"{uuid.uuid4().hex}.parquet")
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        pq.write_table(contents, folder / ".incoming")
+        (folder / ".incoming").rename(folder / f"{uuid.uuid4().hex}.parquet")
         return self
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from gravida.cli import JOBS
 from gravida.equivalent_sql import equivalent_sql
-from gravida.operators import joins
+from gravida.operators import joins, ordered
 from tests.support import assert_matches_sql
 
 STATED = [job for job in JOBS if equivalent_sql(job)]
@@ -22,8 +22,10 @@ def test_on_the_sample_tables(spark, sample, query):
 def test_on_awkward_rows_planned_as_if_large(spark, awkward, query, monkeypatch):
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
-    monkeypatch.setattr(joins, "MIN_SLICE_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_GROUPS", 3)
     monkeypatch.setattr(joins, "TILE_ROWS", 7)
+    monkeypatch.setattr(ordered, "MAX_BROADCAST_RANKS", 3)
+    monkeypatch.setattr(ordered, "MAX_TOP_K", 3)
     assert_matches_sql(query(spark, awkward), query, awkward)
 
 

@@ -4,8 +4,8 @@ import pyarrow as pa
 import pytest
 
 from gravida.quality import constraints, keys, statistics
+from gravida.sources.schemas import SchemaMismatchError
 from gravida.sources.store import output_table
-from gravida.sources.tables import SchemaMismatchError
 from tests.support import rows, sql_rows
 
 

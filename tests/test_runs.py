@@ -11,9 +11,8 @@ from gravida.equivalent_sql import equivalent_sql
 from gravida.plans import catalog, refresh
 from gravida.plans.refresh import study_tables_refresh
 from gravida.plans.report import study_report_run
-from gravida.sources.schemas import CHANGE_FEED
+from gravida.sources.schemas import CHANGE_FEED, SchemaMismatchError
 from gravida.sources.store import QUARANTINE, output_table
-from gravida.sources.tables import SchemaMismatchError
 from tests.support import assert_matches_sql, change, rows
 
 
@@ -106,6 +105,14 @@ def test_the_command_line_passes_options_and_stores_an_analysis(spark, study, ou
     assert rows(output_table(spark, output_dir, "participant_id_range").read()) == [(2,), (3,)]
 
 
+def test_own_sql_sees_the_tables_and_the_views(spark, study, capsys):
+    study.add_rows("demographics", "smoking", (1, "Ex"))
+    study.add_rows("pregnancy_info", "gestational_age_v1", (1, "12+3"))
+    statement = "SELECT smoking || gestational_days FROM demographics NATURAL JOIN gestational_days"
+    cli.main(["run_sql", "--input", study.path, "--statement", statement])
+    assert "Ex87" in capsys.readouterr().out
+
+
 def test_every_job_has_help():
     overview = cli.build_parser().format_help()
     assert all(job.__name__ in overview for job in cli.JOBS)
