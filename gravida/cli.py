@@ -43,7 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        command.add_argument("--input", required=True, help="folder with the study's tables")
+        command.add_argument("--input", required=True, help="data folders, separated by commas")
         command.add_argument("--output", help="folder to store in; leave it out for a trial run")
         command.add_argument("--show", type=int, default=100, help="number of rows to print")
         for parameter in inspect.signature(job).parameters.values():

@@ -82,4 +82,5 @@ def correlation(x: Column, y: Column) -> Column:
     """
     x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y))))
+    coefficient = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    return F.when(both_vary & ~F.isnan(coefficient), coefficient)

@@ -1,6 +1,9 @@
 """Jobs that clean, change, copy and store tables.
 
-None alters its input folder. Each publishes a new version of its own table in ``output_dir`` and
-returns rows read back from it. Without an ``output_dir`` it is a trial run, whose output lasts as
-long as the application.
+None alters delivered files. Each publishes a new version of a table in ``output_dir`` and returns
+rows read back from it. Without an ``output_dir`` it is a trial run, whose output lasts as long as
+the application.
+
+A job starts from its input alone. To edit a stored table further, and so keep what earlier jobs did
+to it, make the output folder the first input: ``job(spark, "TABLES,DATA", output_dir="TABLES")``.
 """

@@ -81,7 +81,7 @@ def high_risk_backfill(
 ) -> DataFrame:
     """Store demographics with a flag for pregnancies at high risk."""
     flagged = with_high_risk_flag(read_checked(spark, data_dir, "demographics"), smoking_labels)
-    stored = output_table(spark, output_dir, "demographics_with_risk").replace(flagged)
+    stored = output_table(spark, output_dir, "demographics").replace(flagged)
     risk_factors = ["ethnicity", "age_above_30", "smoking", "alcohol_intake", "highrisk"]
     return stored.select(PARTICIPANT_ID, *risk_factors, "high_risk_pregnancy")
 
@@ -96,7 +96,7 @@ def impute_ages(
 ) -> DataFrame:
     """Store demographics with a random age and its birth year, by default as of this year."""
     aged = with_imputed_age(read_checked(spark, data_dir, "demographics"), seed, as_of_year)
-    stored = output_table(spark, output_dir, "demographics_with_age").replace(aged)
+    stored = output_table(spark, output_dir, "demographics").replace(aged)
     return stored.select(PARTICIPANT_ID, "age_above_30", "age", "birth_year")
 
 
@@ -116,7 +116,7 @@ def therapy_prediction_backfill(
 ) -> DataFrame:
     """Store the glucose tests with a column that says who is on therapy and who may need it."""
     predicted = with_therapy_prediction(read_checked(spark, data_dir, "glucose_tests"), drugs)
-    stored = output_table(spark, output_dir, "glucose_tests_with_therapy").replace(predicted)
+    stored = output_table(spark, output_dir, "glucose_tests").replace(predicted)
     return stored.select(
         PARTICIPANT_ID, "glucose_lowering_therapy", DRUG, *HBA1C_READINGS, "therapy_prediction"
     )

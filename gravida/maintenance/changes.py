@@ -72,10 +72,13 @@ def demographics_audit_log(
 def demographics_merge_changes(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store demographics as the feed leaves it, in one version with its audit and quarantine."""
+    """Store demographics as the feed leaves it, in one version with its audit and quarantine.
+
+    Derived columns would not fit the changed rows, so they are dropped. Backfill them afterwards.
+    """
     feed = read_checked(spark, data_dir, CHANGE_FEED)
     merged = merge_changes(read_checked(spark, data_dir, "demographics"), feed)
-    with output_table(spark, output_dir, "demographics_merged").new_version() as version:
+    with output_table(spark, output_dir, "demographics").new_version() as version:
         version.write_parts(
             {ROWS: merged, AUDIT: audit_rows(feed), QUARANTINE: refused_changes(feed)}
         )

@@ -42,7 +42,7 @@ def medication_fill_unknown(
 ) -> DataFrame:
     """Store the glucose tests with missing drugs named, and record ``updated_rows``."""
     tests = read_checked(spark, data_dir, "glucose_tests")
-    with output_table(spark, output_dir, "glucose_tests_filled").new_version() as version:
+    with output_table(spark, output_dir, "glucose_tests").new_version() as version:
         version.write(with_unknown_drugs_named(tests))
         version.facts["updated_rows"] = tests.where(F.col(DRUG).isNull()).count()
     return version.read()

@@ -102,7 +102,8 @@ def decrementing_series(
     """Store, for each user in ``events``, a balance that opens at ``start`` and falls by each one.
 
     An event's value is rounded to hundredths, and counts 0 if it is missing or not finite. Events
-    take effect in time order, undated ones last. Step 0 is the opening balance.
+    take effect in time order, undated ones last. Step 0 is the opening balance. A value too large
+    for the balance to hold stops the job.
     """
     size = F.coalesce(F.col("value").cast(_AMOUNT), F.lit(0).cast(_AMOUNT))
     events = read_checked(spark, data_dir, "events").select(

@@ -60,11 +60,13 @@ def table_statistics(
     """
     statistics = _for_each_table(spark, data_dir, tables, profile.exact_statistics)
     now = datetime.now(UTC)
-    with output_table(spark, output_dir, STATISTICS).new_version(keep_parts=True) as history:
-        for name in tables:
-            log.info("Statistics of %s last gathered: %s", name, history.facts.get(name, "never"))
-            history.facts[name] = now.isoformat()
+    table = output_table(spark, output_dir, STATISTICS)
+    last_gathered = table.current().facts
+    for name in tables:
+        log.info("Statistics of %s last gathered: %s", name, last_gathered.get(name, "never"))
+    with table.new_version(keep_parts=True) as history:
         history.append(statistics.withColumn(GATHERED_AT, F.lit(now)))
+        history.facts = last_gathered | dict.fromkeys(tables, now.isoformat())
     return history.read().where(F.col(GATHERED_AT) == now).drop(GATHERED_AT)
 
 

@@ -19,6 +19,10 @@ class Folder:
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether anything lies at the path."""
+        return self._fs.exists(self._path)
+
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob, sorted. An absent folder has none."""
         return [status.getPath().getName() for status in self._matches(pattern)]

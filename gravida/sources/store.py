@@ -58,6 +58,10 @@ class Version:
         """The Parquet folders of a part, for other tools to read. Empty if nothing was written."""
         return [f"{self.path}/{folder}" for folder in self.folders.get(part, ())]
 
+    def glob(self, part: str = ROWS) -> str:
+        """The same folders as one path pattern."""
+        return f"{self.path}/{{{','.join(self.folders[part])}}}"
+
     def read(self, part: str = ROWS) -> DataFrame:
         """The rows of a part."""
         if part not in self.schemas:
@@ -139,19 +143,20 @@ class StoredTable:
     def new_version(self, *, keep_parts: bool = False) -> Iterator[Version]:
         """Prepare the next version, and publish it if the block ends without an error.
 
-        It starts out empty, or as a copy of the current version with ``keep_parts``.
+        It starts out empty, or with the parts of the current version. It never inherits facts.
         """
         current = self.current()
-        draft = current if keep_parts else Version(self.spark, self.path)
-        draft.number = current.number + 1
+        draft = Version(self.spark, self.path, current.number + 1)
+        if keep_parts:
+            draft.schemas, draft.folders = current.schemas, current.folders
         yield draft
         state = {key: getattr(draft, key) for key in ("number", "schemas", "folders", "facts")}
         self._versions.add_text(f"{draft.number:010d}.json", json.dumps(state))
         log.info("Published version %d of %s %s", draft.number, self.path, draft.facts or "")
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Publish ``rows`` as the whole table, and return them as read back from storage."""
-        with self.new_version() as version:
+        """Publish ``rows`` in place of the table's, and read them back. Its other parts stay."""
+        with self.new_version(keep_parts=True) as version:
             version.write(rows, partition_by=partition_by)
         return version.read()
 

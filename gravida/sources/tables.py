@@ -1,4 +1,9 @@
-"""Readers for a data folder, which holds each table as a Parquet file or folder NAME.parquet."""
+"""Readers for the tables in a data folder.
+
+A table is either delivered, as a Parquet file or folder ``NAME.parquet``, or stored by a job as
+``NAME``. ``data_dir`` may list several folders, separated by commas, and the first that has a table
+provides it. So ``"TABLES,DATA"`` reads what the jobs have cleaned, and the rest as delivered.
+"""
 
 from __future__ import annotations
 
@@ -9,17 +14,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gravida.session import map_concurrently
+from gravida.sources.files import Folder
 from gravida.sources.schemas import DERIVED_COLUMNS, SCHEMAS, require_schema
+from gravida.sources.store import StoredTable
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies in a data folder."""
-    return f"{data_dir}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path or glob of a table's files. In one folder, a stored table hides a delivered one."""
+    for folder in str(data_dir).split(","):
+        stored = StoredTable(spark, f"{folder}/{name}").current()
+        if stored.locations():
+            return stored.glob()
+        if Folder(spark, f"{folder}/{name}.parquet").exists():
+            return f"{folder}/{name}.parquet"
+    raise FileNotFoundError(f"There is no table {name} in {data_dir}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema. No file is opened until an action runs."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
 
 
 def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,7 +41,7 @@ def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Jobs that store something read this way, because under a declared schema alone a lost column
     reads as nulls and a new one is dropped.
     """
-    stored = spark.read.parquet(table_path(data_dir, name))
+    stored = spark.read.parquet(table_path(spark, data_dir, name))
     derived = DERIVED_COLUMNS.get(name, ())
     delivered = StructType([field for field in stored.schema if field.name not in derived])
     require_schema(SCHEMAS[name], delivered, name)
@@ -47,7 +60,7 @@ def read_all_as_stored(
     spark: SparkSession, data_dir: str, names: Sequence[str]
 ) -> dict[str, DataFrame]:
     """Several tables by name with whatever columns their files hold, for profiling."""
-    paths = [table_path(data_dir, name) for name in names]
+    paths = [table_path(spark, data_dir, name) for name in names]
     return dict(zip(names, map_concurrently(spark, lambda path: spark.read.parquet(path), paths)))
 
 
@@ -56,8 +69,8 @@ def stream_table(
 ) -> DataFrame:
     """A table's files as a stream, after checking them against the declared schema."""
     read_checked(spark, data_dir, name)
-    # The file source takes a plain path for a folder. A glob matches a single file as well.
-    file_or_folder = table_path(data_dir, "{" + name + "}")
+    # The file source takes a plain path for a folder. An empty glob lets a file match too.
+    file_or_folder = table_path(spark, data_dir, name) + "{}"
     # By default it would also skip a new file that is dated a week before the newest one.
     options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "365000d"}
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(file_or_folder)
@@ -74,6 +87,7 @@ def stored_row_id() -> Column:
 
 def fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
     """A digest of the paths, sizes and times of the tables' files. It reads no contents."""
-    files = spark.read.format("binaryFile").load([table_path(data_dir, name) for name in names])
+    paths = [table_path(spark, data_dir, name) for name in names]
+    files = spark.read.format("binaryFile").load(paths)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return files.agg(F.hex(F.coalesce(digest, F.lit(0)))).first()[0]

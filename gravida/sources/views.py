@@ -2,25 +2,29 @@
 
 Views and table functions are defined as SQL text over the tables' paths. Spark resolves such text
 anew on every use and so sees files that arrived since, whereas a view made from a DataFrame keeps
-the file listing it was made with.
+the file listing it was made with. A new version of a stored table has a new path, so a view over
+one has to be registered again to see it.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gravida.sources.files import scratch_folder
-from gravida.sources.schemas import SCHEMAS
 from gravida.sources.store import output_table
 from gravida.sources.tables import table_path
 
 
-def _bind_tables(query: str, data_dir: str) -> str:
-    paths = {name: table_path(data_dir, name).replace("`", "``") for name in SCHEMAS}
-    return query.format_map({name: f"parquet.`{path}`" for name, path in paths.items()})
+def _bind_tables(query: str, spark: SparkSession, data_dir: str) -> str:
+    def files(placeholder: re.Match) -> str:
+        path = table_path(spark, data_dir, placeholder[1])
+        return f"parquet.`{path.replace('`', '``')}`"
+
+    return re.sub(r"\{([a-z_]+)\}", files, query)
 
 
 @dataclass(frozen=True)
@@ -32,7 +36,7 @@ class View:
 
     def register(self, spark: SparkSession, data_dir: str) -> None:
         """Define the view in this session, over the tables in ``data_dir``."""
-        query = _bind_tables(self.query, data_dir)
+        query = _bind_tables(self.query, spark, data_dir)
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {self.name} AS {query}")
 
     def open(self, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +57,7 @@ class TableFunction:
         """Define the function in this session, over the tables in ``data_dir``."""
         spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {self.name}({self.parameters}) "
-            f"RETURNS TABLE RETURN {_bind_tables(self.query, data_dir)}"
+            f"RETURNS TABLE RETURN {_bind_tables(self.query, spark, data_dir)}"
         )
 
 

@@ -39,7 +39,7 @@ def test_the_merged_table_is_not_published_without_its_audit(spark, study, outpu
         return changes.demographics_merge_changes(spark, study.path, output_dir=output_dir)
 
     def stored():
-        version = output_table(spark, output_dir, "demographics_merged").current()
+        version = output_table(spark, output_dir, "demographics").current()
         return rows(version.read(), "last_change_id"), rows(version.read("audit"), "change_id")
 
     study.add(CHANGE_FEED, [change(1, 7, "INSERT")])

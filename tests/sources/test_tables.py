@@ -2,6 +2,7 @@ import pytest
 
 from gravida.sources import tables
 from gravida.sources.schemas import SchemaMismatchError
+from gravida.sources.store import output_table
 from tests.support import rows
 
 
@@ -36,3 +37,21 @@ def test_the_fingerprint_follows_the_files_of_the_named_tables(spark, study):
     assert fingerprint() == before
     study.add("screening", [])
     assert fingerprint() != before
+
+
+def test_a_stored_table_is_read_from_all_its_current_folders(spark, study, output_dir):
+    study.add_rows("screening", "", (1,))
+    delivered = tables.read_table(spark, study.path, "screening")
+    stored = output_table(spark, output_dir, "screening")
+    stored.replace(delivered)
+    with stored.new_version() as version:
+        for key in (2, 3):
+            version.append(delivered.replace(1, key))
+
+    def ids(data_dir):
+        return rows(tables.read_checked(spark, data_dir, "screening"), "participant_id")
+
+    assert ids(f"{output_dir},{study.path}") == [(2,), (3,)]
+    assert ids(f"{study.path},{output_dir}") == [(1,)]
+    with pytest.raises(FileNotFoundError, match="biomarkers"):
+        tables.read_table(spark, output_dir, "biomarkers")

@@ -1,17 +1,33 @@
 """Every query that SQL can state returns what DuckDB gets from that SQL."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gravida.cli import JOBS
 from gravida.equivalent_sql import equivalent_sql
 from gravida.operators import joins, ordered
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 STATED = [job for job in JOBS if equivalent_sql(job)]
 
 each_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 @each_query
 def test_on_the_sample_tables(spark, sample, query):
     assert_matches_sql(query(spark, sample), query, sample)
@@ -19,14 +35,18 @@ def test_on_the_sample_tables(spark, sample, query):
 
 @each_query
 @pytest.mark.usefixtures("without_broadcasts")
-def test_on_awkward_rows_planned_as_if_large(spark, awkward, query, monkeypatch):
+def test_on_awkward_rows_planned_as_if_large(spark, awkward, query, monkeypatch, written_plans):
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
     monkeypatch.setattr(joins, "MAX_BROADCAST_GROUPS", 3)
     monkeypatch.setattr(joins, "TILE_ROWS", 7)
     monkeypatch.setattr(ordered, "MAX_BROADCAST_RANKS", 3)
     monkeypatch.setattr(ordered, "MAX_TOP_K", 3)
-    assert_matches_sql(query(spark, awkward), query, awkward)
+    result = query(spark, awkward)
+
+    assert_matches_sql(result, query, awkward)
+    for plan in [*written_plans, plan_of(result)]:
+        assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
 
 
 @each_query

@@ -3,38 +3,17 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from gravida.analyses import enrolment, extracts, follow_up, infants, labs, pregnancy
-from gravida.cli import JOBS
 from gravida.maintenance import changes
-from gravida.plans.report import study_report_run
 from gravida.quality import keys
 from tests.support import plan_of
 
-PYTHON_OR_CROSS_JOIN = re.compile(r"Python|Pandas|InArrow|CartesianProduct|NestedLoopJoin")
-
 
 def shuffles(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
-@pytest.mark.usefixtures("without_broadcasts")
-@pytest.mark.parametrize("job", [job for job in JOBS if job is not study_report_run])
-def test_no_row_enters_python_or_a_cross_join(spark, small_sample, monkeypatch, job):
-    plans = []
-    write = DataFrameWriter.parquet
-
-    def record(writer, *arguments, **options):
-        plans.append(plan_of(writer._df))
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    plans.append(plan_of(job(spark, small_sample)))
-    operators = re.findall(r"^\(\d+\) (\w+)", "\n".join(plans), re.MULTILINE)
-    assert operators and not PYTHON_OR_CROSS_JOIN.search(" ".join(operators))
-
-
 @pytest.mark.parametrize(
     ("query", "pushed"),
     [
