@@ -37,7 +37,9 @@ def calcium_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     A first reading of 0 gives a null change. The rows are also offered as the view
     ``calcium_trend``.
     """
-    return CALCIUM_TREND.open(spark, data_dir).orderBy(F.asc_nulls_last("calcium_change_percent"))
+    # With the id in the order, the sort can spread a very common change over several tasks.
+    order = [F.asc_nulls_last("calcium_change_percent"), PARTICIPANT_ID]
+    return CALCIUM_TREND.open(spark, data_dir).orderBy(*order)
 
 
 def kidney_marker_rise(spark: SparkSession, data_dir: str, *, above: float = 20) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravida.operators.stacking import stack_labelled
+from gravida.session import map_concurrently, shuffle_width
+from gravida.sources.buckets import write_bucketed
 from gravida.sources.layouts import BAND, HashLayout, RangeLayout
-from gravida.sources.schemas import PARTICIPANT_ID
+from gravida.sources.schemas import PARTICIPANT_ID, SINGLE_ROW_TABLES
 from gravida.sources.store import QUARANTINE, StoredTable, Version, output_table
-from gravida.sources.tables import read_checked
+from gravida.sources.tables import read_all_checked, read_checked
 
 # The clinical birth weight bands, and their edges in kg.
 BIRTH_WEIGHT_BANDS = RangeLayout(
@@ -84,6 +86,25 @@ def ethnicity_layout_counts(
     return groups.agg(F.count("*").alias("participant_count"))
 
 
+def participant_bucket_layout(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Store the tables with one row per participant in matching buckets, and count their rows.
+
+    Nearly every question joins these tables by participant. Read from ``output_dir``, they join
+    without a shuffle, so this one pays for all that follow. Tables that repeat participants are
+    left out, since a hot id would swamp its bucket. The default is a bucket per shuffle task.
+    """
+    tables = read_all_checked(spark, data_dir, SINGLE_ROW_TABLES)
+
+    def store(name: str) -> DataFrame:
+        with output_table(spark, output_dir, name).new_version(keep_parts=True) as version:
+            write_bucketed(version, tables[name], buckets or shuffle_width(spark))
+        return version.read().agg(F.count("*").alias("row_count"))
+
+    return stack_labelled(dict(zip(tables, map_concurrently(spark, store, tables))), "table_name")
+
+
 def _load_birth_weights(data_dir: str, table: StoredTable) -> None:
     infants = read_checked(table.spark, data_dir, "infant_outcomes")
     with table.new_version() as version:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gravida.analyses.vitals import ranked_arterial_pressures
 from gravida.functions.clinical import has_gdm
 from gravida.operators.ordered import scan_in_order
-from gravida.sources.schemas import CLINICAL_TABLES, PARTICIPANT_ID, REPEATING_TABLES
+from gravida.sources.schemas import CLINICAL_TABLES, PARTICIPANT_ID, SINGLE_ROW_TABLES
 from gravida.sources.store import output_table
 from gravida.sources.tables import read_all_checked, read_checked, stored_row_id
 from gravida.sources.views import MaterializedView
@@ -89,7 +89,7 @@ def participant_wide_record(
             infant_count=F.count("*"),
         ),
     ]
-    records, *details = [tables[name] for name in CLINICAL_TABLES if name not in REPEATING_TABLES]
+    records, *details = [tables[name] for name in SINGLE_ROW_TABLES]
     for other in [*details, *summaries]:
         records = records.join(other, PARTICIPANT_ID, "left")
     records = records.drop("info").fillna({"infant_count": 0})

@@ -146,6 +146,7 @@ OTHER_JOBS = (
     partitioned.birth_weight_partition_load,
     partitioned.birth_weight_range_read,
     partitioned.ethnicity_layout_counts,
+    partitioned.participant_bucket_layout,
     risk_flag.stream_high_risk_flag,
     risk_scores.gdm_risk_scores,
     statistics.common_value_estimates,

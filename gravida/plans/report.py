@@ -23,7 +23,8 @@ def study_report_run(
     """Store the answer to each study question under its name, and list how many rows each has.
 
     It checks the tables and defines the shared views first. Answers already stored for the same
-    input files are kept, so a run that stopped goes on where it was.
+    input files are kept, so a run that stopped goes on where it was. Answers that are tables of
+    the study, such as the GDM patient list, come from ``study_tables_refresh`` instead.
 
     Participants due on consecutive days are counted in ``due_date_load``. Their pairs grow with
     the square of the cohort, so they are written out only with ``list_pairs``.

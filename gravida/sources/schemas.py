@@ -118,8 +118,9 @@ _CLINICAL_SCHEMAS = {
 
 CLINICAL_TABLES = tuple(_CLINICAL_SCHEMAS)
 
-# Clinical tables that can hold any number of rows for one participant. The others hold one.
+# Clinical tables that can hold any number of rows for a participant, and those that hold one.
 REPEATING_TABLES = ("body_compositions", "documentation_track", "vital_signs", "infant_outcomes")
+SINGLE_ROW_TABLES = tuple(name for name in CLINICAL_TABLES if name not in REPEATING_TABLES)
 
 CHANGE_FEED = "demographics_changes"
 

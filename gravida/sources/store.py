@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -62,11 +62,15 @@ class Version:
         """The same folders as one path pattern."""
         return f"{self.path}/{{{','.join(self.folders[part])}}}"
 
-    def read(self, part: str = ROWS) -> DataFrame:
-        """The rows of a part."""
+    def schema(self, part: str = ROWS) -> StructType:
+        """The columns of a part."""
         if part not in self.schemas:
             raise FileNotFoundError(f"{self.path} has no published part {part!r}")
-        return self._read_folders(part, self.folders[part])
+        return StructType.fromJson(self.schemas[part])
+
+    def read(self, part: str = ROWS) -> DataFrame:
+        """The rows of a part."""
+        return self.spark.read.schema(self.schema(part)).parquet(*self.locations(part))
 
     def size_in_bytes(self, part: str = ROWS) -> int:
         """How much storage a part takes."""
@@ -77,11 +81,15 @@ class Version:
         self.schemas[part] = schema.jsonValue()
         self.folders[part] = {}
 
+    def reserve_folder(self, schema: StructType, part: str = ROWS) -> str:
+        """Let a part consist of one fresh folder, and return its path for the caller to fill."""
+        self.clear(schema, part)
+        return self._add_folder(part, writes=1)
+
     def write(self, rows: DataFrame, part: str = ROWS, partition_by: Sequence[str] = ()) -> None:
         """Replace the rows of a part."""
-        folder = self._write_folder(rows, part, partition_by)
-        self.schemas[part] = rows.schema.jsonValue()
-        self.folders[part] = {folder: 1}
+        path = self.reserve_folder(rows.schema, part)
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
 
     def write_parts(self, parts: Mapping[str, DataFrame]) -> None:
         """Replace several parts, side by side."""
@@ -91,30 +99,23 @@ class Version:
         """Add rows to an unpartitioned part, creating it if need be."""
         if part not in self.schemas:
             self.clear(rows.schema, part)
-        require_schema(self._schema(part), rows.schema, self.path)
-        folders = self.folders[part]
-        writes = 1
-        folders[self._write_folder(rows, part)] = writes
+        require_schema(self.schema(part), rows.schema, self.path)
+        folders, writes = self.folders[part], 1
+        rows.write.parquet(self._add_folder(part, writes))
         while len(peers := [f for f in folders if folders[f] == writes]) >= FOLDERS_PER_MERGE:
-            merged = self._write_folder(self._read_folders(part, peers), part)
+            paths = [f"{self.path}/{peer}" for peer in peers]
             writes = sum(folders.pop(peer) for peer in peers)
-            folders[merged] = writes
+            merged = self.spark.read.schema(self.schema(part)).parquet(*paths)
+            merged.write.parquet(self._add_folder(part, writes))
 
     def append_parts(self, parts: Mapping[str, DataFrame]) -> None:
         """Add rows to several parts, side by side."""
         map_concurrently(self.spark, lambda part: self.append(parts[part], part), parts)
 
-    def _schema(self, part: str) -> StructType:
-        return StructType.fromJson(self.schemas[part])
-
-    def _read_folders(self, part: str, folders: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema(part))
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
-
-    def _write_folder(self, rows: DataFrame, part: str, partition_by: Sequence[str] = ()) -> str:
+    def _add_folder(self, part: str, writes: int) -> str:
         folder = f"{part}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
-        return folder
+        self.folders[part][folder] = writes
+        return f"{self.path}/{folder}"
 
 
 class StoredTable:

@@ -8,31 +8,51 @@ provides it. So ``"TABLES,DATA"`` reads what the jobs have cleaned, and the rest
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gravida.session import map_concurrently
+from gravida.sources.buckets import enter_in_catalog
 from gravida.sources.files import Folder
 from gravida.sources.schemas import DERIVED_COLUMNS, SCHEMAS, require_schema
 from gravida.sources.store import StoredTable
 
 
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """The path or glob of a table's files. In one folder, a stored table hides a delivered one."""
+@dataclass(frozen=True)
+class Location:
+    """Where a table is: the path or glob of its files and, if it is bucketed, its catalog name."""
+
+    path: str
+    catalog_name: str | None = None
+
+    def in_sql(self) -> str:
+        """What to write after FROM to read the table with the columns it is stored with."""
+        return self.catalog_name or f"parquet.`{self.path.replace('`', '``')}`"
+
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        """The table with the given columns, or else with those it is stored with."""
+        if self.catalog_name:
+            return spark.table(self.catalog_name).select(schema.names if schema else "*")
+        return spark.read.load(self.path, "parquet", schema)
+
+
+def locate(spark: SparkSession, data_dir: str, name: str) -> Location:
+    """Find a table. Within one folder, a stored table hides a delivered one."""
     for folder in str(data_dir).split(","):
         stored = StoredTable(spark, f"{folder}/{name}").current()
         if stored.locations():
-            return stored.glob()
-        if Folder(spark, f"{folder}/{name}.parquet").exists():
-            return f"{folder}/{name}.parquet"
+            return Location(stored.glob(), enter_in_catalog(stored))
+        if Folder(spark, delivered := f"{folder}/{name}.parquet").exists():
+            return Location(delivered)
     raise FileNotFoundError(f"There is no table {name} in {data_dir}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared schema. No file is opened until an action runs."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
+    """A table under its declared schema. No data file is opened until an action runs."""
+    return locate(spark, data_dir, name).read(spark, SCHEMAS[name])
 
 
 def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,7 +61,7 @@ def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Jobs that store something read this way, because under a declared schema alone a lost column
     reads as nulls and a new one is dropped.
     """
-    stored = spark.read.parquet(table_path(spark, data_dir, name))
+    stored = locate(spark, data_dir, name).read(spark)
     derived = DERIVED_COLUMNS.get(name, ())
     delivered = StructType([field for field in stored.schema if field.name not in derived])
     require_schema(SCHEMAS[name], delivered, name)
@@ -60,8 +80,8 @@ def read_all_as_stored(
     spark: SparkSession, data_dir: str, names: Sequence[str]
 ) -> dict[str, DataFrame]:
     """Several tables by name with whatever columns their files hold, for profiling."""
-    paths = [table_path(spark, data_dir, name) for name in names]
-    return dict(zip(names, map_concurrently(spark, lambda path: spark.read.parquet(path), paths)))
+    tables = map_concurrently(spark, lambda name: locate(spark, data_dir, name).read(spark), names)
+    return dict(zip(names, tables))
 
 
 def stream_table(
@@ -70,7 +90,7 @@ def stream_table(
     """A table's files as a stream, after checking them against the declared schema."""
     read_checked(spark, data_dir, name)
     # The file source takes a plain path for a folder. An empty glob lets a file match too.
-    file_or_folder = table_path(spark, data_dir, name) + "{}"
+    file_or_folder = locate(spark, data_dir, name).path + "{}"
     # By default it would also skip a new file that is dated a week before the newest one.
     options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "365000d"}
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(file_or_folder)
@@ -87,7 +107,7 @@ def stored_row_id() -> Column:
 
 def fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
     """A digest of the paths, sizes and times of the tables' files. It reads no contents."""
-    paths = [table_path(spark, data_dir, name) for name in names]
-    files = spark.read.format("binaryFile").load(paths)
+    paths = [locate(spark, data_dir, name).path for name in names]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return files.agg(F.hex(F.coalesce(digest, F.lit(0)))).first()[0]

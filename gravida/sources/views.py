@@ -16,15 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gravida.sources.files import scratch_folder
 from gravida.sources.store import output_table
-from gravida.sources.tables import table_path
+from gravida.sources.tables import locate
 
 
 def _bind_tables(query: str, spark: SparkSession, data_dir: str) -> str:
-    def files(placeholder: re.Match) -> str:
-        path = table_path(spark, data_dir, placeholder[1])
-        return f"parquet.`{path.replace('`', '``')}`"
-
-    return re.sub(r"\{([a-z_]+)\}", files, query)
+    return re.sub(r"\{([a-z_]+)\}", lambda name: locate(spark, data_dir, name[1]).in_sql(), query)
 
 
 @dataclass(frozen=True)
