@@ -1,6 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer.
 
-They go through the session's Hadoop file systems, so they reach whatever Spark can write to.
+They go through the application's Hadoop configuration, and so reach the same storage as Spark.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from gravida.session import build_session
 from tests.awkward_study import fill_with_awkward_rows
-from tests.support import Study
+from tests.support import Study, shuffled_joins
 
 
 @pytest.fixture(scope="session")
@@ -28,16 +28,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def without_broadcasts(spark) -> Iterator[None]:
-    """Plan joins as for tables too large to broadcast, and keep their partitions apart."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with shuffled_joins(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -5,14 +5,15 @@ from __future__ import annotations
 import math
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -106,6 +107,22 @@ def assert_matches_sql(result: DataFrame, query, data_dir: str) -> None:
         assert found == wanted or all(map(_is_close, found, wanted)), f"{found} is not {wanted}"
 
 
+@contextmanager
+def shuffled_joins(spark: SparkSession) -> Iterator[None]:
+    """Plan joins as for tables too large to broadcast, and keep their partitions apart."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan, with the details of its scans."""
     explain = frame.sparkSession._jvm.PythonSQLUtils.explainString

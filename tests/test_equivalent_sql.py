@@ -1,57 +1,65 @@
 """Every query that SQL can state returns what DuckDB gets from that SQL."""
 
 import re
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from gravida.cli import JOBS
 from gravida.equivalent_sql import equivalent_sql
 from gravida.operators import joins, ordered
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, shuffled_joins
 
 STATED = [job for job in JOBS if equivalent_sql(job)]
 
-each_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 
+def assert_no_python_or_cross_join(frame: DataFrame) -> None:
+    assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoopJoin", plan_of(frame))
 
-@pytest.fixture
-def written_plans(monkeypatch) -> list[str]:
-    """The plans of all that is written during the test."""
-    plans, write = [], DataFrameWriter.parquet
 
-    def record(writer, *arguments, **options):
-        plans.append(plan_of(writer._df))
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    return plans
-
-
-@each_query
-def test_on_the_sample_tables(spark, sample, query):
-    assert_matches_sql(query(spark, sample), query, sample)
-
-
-@each_query
-@pytest.mark.usefixtures("without_broadcasts")
-def test_on_awkward_rows_planned_as_if_large(spark, awkward, query, monkeypatch, written_plans):
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_GROUPS", 3)
-    monkeypatch.setattr(joins, "TILE_ROWS", 7)
-    monkeypatch.setattr(ordered, "MAX_BROADCAST_RANKS", 3)
-    monkeypatch.setattr(ordered, "MAX_TOP_K", 3)
-    result = query(spark, awkward)
-
-    assert_matches_sql(result, query, awkward)
-    for plan in [*written_plans, plan_of(result)]:
-        assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
+@contextmanager
+def planned_as_if_large(spark) -> Iterator[None]:
+    """Make small tables take the paths of large ones, and check the plan of each write."""
+    write = DataFrameWriter.parquet
 
+    def check_and_write(writer, *arguments, **options):
+        assert_no_python_or_cross_join(writer._df)
+        write(writer, *arguments, **options)
 
-@each_query
-def test_on_empty_tables(spark, empty, query):
-    assert_matches_sql(query(spark, empty), query, empty)
+    with pytest.MonkeyPatch.context() as patch, shuffled_joins(spark):
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        patch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+        patch.setattr(joins, "HOT_KEY_ROWS", 10)
+        patch.setattr(joins, "MAX_BROADCAST_GROUPS", 3)
+        patch.setattr(joins, "TILE_ROWS", 7)
+        patch.setattr(ordered, "MAX_BROADCAST_RANKS", 3)
+        patch.setattr(ordered, "MAX_TOP_K", 3)
+        yield
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark):
+    """The outcome for each selected query on one data set. They run side by side to save time."""
+    data_dir = request.getfixturevalue(request.param)
+
+    def compare(query):
+        result = query(spark, data_dir)
+        assert_no_python_or_cross_join(result)
+        assert_matches_sql(result, query, data_dir)
+
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    selected = {test.callspec.params["query"] for test in tests}
+    planning = planned_as_if_large(spark) if request.param == "awkward" else nullcontext()
+    with planning, ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(compare, query) for query in STATED if query in selected}
+
+
+@pytest.mark.parametrize("query", STATED)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
 
 
 def test_only_random_learned_and_estimated_results_lack_sql():
