@@ -28,7 +28,7 @@ SOURCE_CHANGE_ID = "source_change_id"
 
 
 def audit_rows(feed: DataFrame) -> DataFrame:
-    """One audit row for each applied change, however often it was delivered.
+    """One audit row for each delivery of an applied change. Repeated deliveries give copies.
 
     An insert logs the new values and a delete the old ones. An update logs the old values with
     the new BMI. A change that its sender did not date takes its time of arrival.
@@ -39,7 +39,7 @@ def audit_rows(feed: DataFrame) -> DataFrame:
         return F.when(is_op(*new_for), new).otherwise(old)
 
     operation = F.when(is_op(INSERT), "Insert").when(is_op(UPDATE), "Update").otherwise("Delete")
-    deliveries = applied_changes(feed).select(
+    return applied_changes(feed).select(
         CHANGE_ID,
         PARTICIPANT_ID,
         logged("ethnicity", INSERT).alias("ethnicity"),
@@ -49,13 +49,12 @@ def audit_rows(feed: DataFrame) -> DataFrame:
         operation.alias("operation"),
         F.coalesce("changed_at", "received_at").alias("changed_date"),
     )
-    return deliveries.distinct()
 
 
 def audit_log(feed: DataFrame) -> DataFrame:
-    """The audit rows behind a ``log_id`` that counts them from 1 in the order of the changes."""
+    """Each change's audit row once, behind a ``log_id`` that counts from 1 in their order."""
     rows = audit_rows(feed)
-    numbered = with_row_number(rows, [CHANGE_ID], "log_id", keys_from=feed)
+    numbered = with_row_number(rows, [CHANGE_ID], "log_id", drop_copies=True)
     return numbered.select("log_id", *rows.columns)
 
 
@@ -80,7 +79,7 @@ def demographics_merge_changes(
     merged = merge_changes(read_checked(spark, data_dir, "demographics"), feed)
     with output_table(spark, output_dir, "demographics").new_version() as version:
         version.write_parts(
-            {ROWS: merged, AUDIT: audit_rows(feed), QUARANTINE: refused_changes(feed)}
+            {ROWS: merged, AUDIT: audit_rows(feed).distinct(), QUARANTINE: refused_changes(feed)}
         )
     return version.read()
 
@@ -134,12 +133,12 @@ def bmi_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(CHANGE_ID, PARTICIPANT_ID, F.col("new_row.bmi_kgm2_v1").alias("bmi"))
     )
     versions = scan_in_order(
-        deliveries.distinct(),
+        deliveries,
         [CHANGE_ID],
         group_by=[PARTICIPANT_ID],
         number="version_number",
         previous={"previous_bmi": "bmi"},
-        keys_from=deliveries,
+        drop_copies=True,
     )
     change = (F.col("bmi") - F.col("previous_bmi")).alias("bmi_change")
     return versions.select(

@@ -63,11 +63,11 @@ def duplicate_insert_check(spark: SparkSession, data_dir: str) -> DataFrame:
         PARTICIPANT_ID, CHANGE_ID, is_op(INSERT).alias("inserts"), (~is_op(DELETE)).alias("exists")
     )
     steps = scan_in_order(
-        stack([stored, changes.distinct()]),
+        stack([stored, changes]),
         [F.col(CHANGE_ID).isNotNull(), CHANGE_ID],
         group_by=[PARTICIPANT_ID],
         previous={"existed": "exists"},
-        keys_from=changes,
+        drop_copies=True,
     )
     is_duplicate = F.col("existed").eqNullSafe(True)
     return steps.where("inserts").select(

@@ -33,7 +33,10 @@ def is_op(*operations: str) -> Column:
 
 def writes_row() -> Column:
     """Whether a change is an insert or update that carries its new row."""
-    return is_op(INSERT, UPDATE) & F.col("new_row").isNotNull()
+    # The second test adds no rows. But unless a query uses one of a struct's fields, Spark reads
+    # all of them, long texts included, just to see whether the struct is null.
+    has_new_row = F.col("new_row").isNotNull() | F.col("new_row.bmi_kgm2_v1").eqNullSafe(0)
+    return is_op(INSERT, UPDATE) & has_new_row
 
 
 def is_view_delete() -> Column:

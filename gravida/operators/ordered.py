@@ -41,6 +41,7 @@ MAX_TOP_K = 1_000
 _KEY = "_key"
 _RANGE = "_range"
 _CARRY = "_carry"
+_IS_FIRST = "_is_first"
 _POSITION = "_position"
 _VALUE = "_value"
 
@@ -60,42 +61,51 @@ def scan_in_order(
     number: str | None = None,
     totals: Mapping[str, str] | None = None,
     previous: Mapping[str, str] | None = None,
-    keys_from: DataFrame | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add columns that depend on the earlier rows of the table, or of the row's group.
 
     ``number`` names a column for the row's position, from 1. ``totals`` maps new columns to the
     column they sum up to this row, counting null as 0. ``previous`` maps new columns to the column
-    whose preceding value they hold. If ``rows`` is costly to compute, ``keys_from`` names a
-    cheaper frame with the same keys to take the split points from.
+    whose preceding value they hold.
+
+    If rows tie only where they are exact copies, ``drop_copies`` keeps one of each. That takes one
+    shuffle less than a ``distinct`` beforehand.
     """
     totals, previous = totals or {}, previous or {}
     key = _sort_key(order_by, group_by)
-    split_points = _sample_keys(rows if keys_from is None else keys_from, key)
-    is_split = F.lit(True)
+    split_points, is_split = _sample_keys(rows, key), F.lit(True)
+    if drop_copies and _has_hot_key(split_points, shuffle_width(rows.sparkSession)):
+        rows = rows.distinct()
     if group_by:
         split_points, large_groups = _keep_large_groups(split_points)
         is_split = hashes_to_any(group_by, large_groups)
     ranged = _with_range(rows.withColumn(_KEY, key), split_points)
+    split_rows = ranged.where(is_split)
 
     within = Window.partitionBy(_RANGE, *group_by).orderBy(*_ascending(order_by))
+    position = F.row_number().over(within)
+    if drop_copies:
+        split_rows = split_rows.dropDuplicates([_KEY, *group_by])
+        ranged = ranged.withColumn(_IS_FIRST, position == F.rank().over(within)).where(_IS_FIRST)
+
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    columns = {_POSITION: F.row_number().over(within).cast("bigint")}
+    columns = {_POSITION: position.cast("bigint")}
     columns |= {name: F.zeroifnull(F.sum(source).over(so_far)) for name, source in totals.items()}
     columns |= {name: F.lag(source).over(within) for name, source in previous.items()}
     scanned = ranged.withColumns(columns)
     if split_points:
-        carries = _summaries_of_earlier_ranges(ranged.where(is_split), group_by, totals, previous)
+        carries = _summaries_of_earlier_ranges(split_rows, group_by, totals, previous)
         scanned = _continue_from(carries, scanned, group_by, totals, previous)
     scanned = scanned.withColumnRenamed(_POSITION, number) if number else scanned
-    return scanned.drop(_KEY, _RANGE, _CARRY, _POSITION)
+    return scanned.drop(_KEY, _RANGE, _IS_FIRST, _CARRY, _POSITION)
 
 
 def with_row_number(
-    rows: DataFrame, order_by: Order, name: str, *, keys_from: DataFrame | None = None
+    rows: DataFrame, order_by: Order, name: str, *, drop_copies: bool = False
 ) -> DataFrame:
     """Number all rows from 1, without gaps or ties."""
-    return scan_in_order(rows, order_by, number=name, keys_from=keys_from)
+    return scan_in_order(rows, order_by, number=name, drop_copies=drop_copies)
 
 
 def with_dense_rank(rows: DataFrame, order_by: Order, name: str) -> DataFrame:
@@ -159,6 +169,7 @@ def _sample_keys(rows: DataFrame, key: Column) -> list[str]:
     """A sorted uniform sample of the keys, whose size follows the shuffle width and not the data.
 
     It takes one pass: keys are hashed into slots, and each slot keeps the key with the least hash.
+    Each key comes with a last field ``slot_rows``, the number of rows that fell into its slot.
     """
     slots = max(shuffle_width(rows.sparkSession) * RANGES_PER_TASK, MIN_RANGES)
     fields = rows.select(key.alias(_KEY)).select(f"{_KEY}.*")
@@ -167,11 +178,17 @@ def _sample_keys(rows: DataFrame, key: Column) -> list[str]:
     sample = (
         fields.withColumn("_hash", F.xxhash64(*fields.columns))
         .groupBy(F.pmod("_hash", F.lit(slots)))
-        .agg(F.expr(f"struct({winners})").alias(_KEY))
+        .agg(F.expr(f"struct({winners}, count(*) AS slot_rows)").alias(_KEY))
     )
     return _fetch_sorted(sample, at_most=slots)
 
 
+def _has_hot_key(sample: list[str], tasks: int) -> bool:
+    """Whether copies of one key would fill a task, and so must be combined before the shuffle."""
+    slot_rows = [json.loads(key)["slot_rows"] for key in sample]
+    return max(slot_rows, default=0) > sum(slot_rows) / tasks
+
+
 def _keep_large_groups(sample: list[str]) -> tuple[list[str], set[int]]:
     """The sampled keys and the hashes of the groups that fill more than a range.
 

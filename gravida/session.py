@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -42,6 +42,11 @@ def map_concurrently(
     Results come in the order of ``items``. Every action is allowed to end before the first
     failure is raised. The threads inherit the caller's job group, so cancelling still works.
     """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        wait(futures)
+    finally:
+        # Only after an interrupt is anything left to cancel.
+        pool.shutdown(cancel_futures=True)
     return [future.result() for future in futures]

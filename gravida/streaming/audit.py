@@ -18,7 +18,7 @@ from gravida.streaming.feed import (
 
 def audit_batch(version: Version, batch: DataFrame) -> None:
     """Append a batch's applied changes to the audit rows and its others to the quarantine."""
-    parts = {ROWS: audit_rows(batch), QUARANTINE: refused_changes(batch)}
+    parts = {ROWS: audit_rows(batch).distinct(), QUARANTINE: refused_changes(batch)}
     version.append_parts({part: not_yet_stored(parts[part], version, part) for part in parts})
 
 

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -45,13 +46,35 @@ def test_scan_equals_a_walk_through_the_rows(table, records, group_by):
 
 
 @pytest.mark.parametrize("sampled", ["false", "id < 40", "owner = 'hot' AND at IS NULL"])
-def test_a_misleading_sample_does_not_change_the_result(table, records, sampled):
-    keys = table.where(sampled).withColumn("id", F.col("id") * 3)
-    scanned = ordered.scan_in_order(table, ["at", "id"], group_by=["owner"], keys_from=keys, **SCAN)
+def test_a_misleading_sample_does_not_change_the_result(table, records, monkeypatch, sampled):
+    keys, sample = table.where(sampled).withColumn("id", F.col("id") * 3), ordered._sample_keys
+    monkeypatch.setattr(ordered, "_sample_keys", lambda _, key: sample(keys, key))
+    scanned = ordered.scan_in_order(table, ["at", "id"], group_by=["owner"], **SCAN)
     expected = in_order(scan_by_hand(records, grouped=True))
     assert rows(scanned, "owner at id amount n total before") == expected
 
 
+@pytest.mark.parametrize("group_by", [[], ["owner"]])
+@pytest.mark.parametrize("copies", ["1 + id % 3", "if(id = 7, 1500, 1)"])
+def test_dropped_copies_count_once(table, records, group_by, copies):
+    repeated = table.selectExpr("*", f"explode(sequence(1, {copies})) AS copy").drop("copy")
+    scanned = ordered.scan_in_order(
+        repeated, ["at", "id"], group_by=group_by, drop_copies=True, **SCAN
+    )
+    expected = in_order(scan_by_hand(records, grouped=bool(group_by)))
+    assert rows(scanned, "owner at id amount n total before") == expected
+
+
+@pytest.mark.parametrize(
+    ("key", "combined_first"),
+    [("id div 2", False), ("if(id % 3 = 0, 0, id)", True), ("id % 2", True)],
+)
+def test_only_hot_copies_are_combined_before_the_shuffle(spark, key, combined_first):
+    table = spark.range(30_000).selectExpr(f"{key} AS key", f"string({key}) AS payload")
+    plan = plan_of(ordered.with_row_number(table, ["key"], "n", drop_copies=True))
+    assert bool(re.search(r"Keys .*payload", plan)) == combined_first
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("group_by", [[], ["owner"]])
 def test_no_task_gets_a_whole_hot_group(spark, group_by):

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from gravida.analyses import enrolment, extracts, follow_up, infants, labs, pregnancy
-from gravida.maintenance import changes
+from gravida.maintenance import changes, guards
 from gravida.quality import keys
 from tests.support import plan_of
 
@@ -33,12 +33,10 @@ def test_a_single_lookup_filters_all_four_scans(spark, small_sample):
     assert plan.count("EqualTo(participant_id,7)") == 4
 
 
-def test_only_the_needed_field_of_a_struct_is_read(spark, small_sample):
-    read = re.findall(r"ReadSchema: (.*)", plan_of(changes.bmi_change_history(spark, small_sample)))
-    assert set(read) == {
-        "struct<change_id:bigint,participant_id:bigint,op:string,"
-        "new_row:struct<bmi_kgm2_v1:double>>"
-    }
+@pytest.mark.parametrize("query", [changes.bmi_change_history, guards.duplicate_insert_check])
+def test_only_one_field_of_the_row_structs_is_read(spark, small_sample, query):
+    read = re.findall(r"(\w+_row):struct<(.*?)>", plan_of(query(spark, small_sample)))
+    assert set(read) == {("new_row", "bmi_kgm2_v1:double")}
 
 
 @pytest.mark.usefixtures("without_broadcasts")
