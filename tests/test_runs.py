@@ -113,6 +113,9 @@ def test_own_sql_sees_the_tables_and_the_views(spark, study, capsys):
     assert "Ex87" in capsys.readouterr().out
 
 
-def test_every_job_has_help():
+def test_every_job_is_in_the_help_and_the_documentation():
     overview = cli.build_parser().format_help()
-    assert all(job.__name__ in overview for job in cli.JOBS)
+    documentation = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    for job in (*cli.JOBS, *cli.TOOLS):
+        assert job.__name__ in overview
+        assert f"| `{job.__name__}` |" in documentation
