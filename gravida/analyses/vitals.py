@@ -103,6 +103,7 @@ def preeclampsia_crosstab(
     ``unmeasured`` to see them apart.
     """
     systolic, diastolic = _systolic("v3"), _diastolic("v3")
+    # The blood pressure stages in mmHg, worst first. Either pressure is enough to reach one.
     stage = (
         F.when(systolic.isNull() & diastolic.isNull(), unmeasured)
         .when((systolic > 180) | (diastolic > 120), "5. Hypertension_crisis")

@@ -24,6 +24,10 @@ BY_ETHNICITY = HashLayout("ethnicity")
 
 SOURCE_ROWS = "source_rows"
 
+# The number of buckets follows the cohort, from this minimum up to the shuffle width.
+PARTICIPANTS_PER_BUCKET = 500_000
+MIN_BUCKETS = 8
+
 
 def write_birth_weight_bands(version: Version, infant_outcomes: DataFrame) -> None:
     """Write each participant and weight once, under its band, and quarantine the other rows.
@@ -93,13 +97,16 @@ def participant_bucket_layout(
 
     Nearly every question joins these tables by participant. Read from ``output_dir``, they join
     without a shuffle, so this one pays for all that follow. Tables that repeat participants are
-    left out, since a hot id would swamp its bucket. The default is a bucket per shuffle task.
+    left out, since a hot id would swamp its bucket.
     """
     tables = read_all_checked(spark, data_dir, SINGLE_ROW_TABLES)
+    if buckets is None:
+        filled = tables["demographics"].count() // PARTICIPANTS_PER_BUCKET
+        buckets = min(max(filled, MIN_BUCKETS), shuffle_width(spark))
 
     def store(name: str) -> DataFrame:
         with output_table(spark, output_dir, name).new_version(keep_parts=True) as version:
-            write_bucketed(version, tables[name], buckets or shuffle_width(spark))
+            write_bucketed(version, tables[name], buckets)
         return version.read().agg(F.count("*").alias("row_count"))
 
     return stack_labelled(dict(zip(tables, map_concurrently(spark, store, tables))), "table_name")

@@ -190,7 +190,7 @@ def _has_hot_key(sample: list[str], tasks: int) -> bool:
 
 
 def _keep_large_groups(sample: list[str]) -> tuple[list[str], set[int]]:
-    """The sampled keys and the hashes of the groups that fill more than a range.
+    """The sampled keys and the hashes of the groups that fill several ranges.
 
     Keys sort by group first, so every other group then lies in a single range.
     """
