@@ -49,11 +49,15 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        """Add a text file, as ``add_bytes`` does."""
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, contents: bytes) -> None:
         """Add a file that appears whole or not at all. Refuses a name that is taken."""
         hidden = self._new_path(self._path, f".{uuid.uuid4().hex}")
         stream = self._fs.create(hidden, False)
         try:
-            stream.write(text.encode())
+            stream.write(contents)
         finally:
             stream.close()
         target = self._new_path(self._path, name)
