@@ -9,11 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravida.llm.bpe import Vocabulary, with_decoded_text, with_token_ids
+from gravida.llm.decontamination import with_contamination
 from gravida.llm.documents import whole_text
 from gravida.llm.language_id import train_language_models, with_language
+from gravida.llm.language_model import train_language_model, with_model_scores
+from gravida.llm.licenses import with_licenses
 from gravida.llm.line_dedup import remove_repeated_lines
+from gravida.llm.near_duplicates import with_similarity_class
 from gravida.llm.repeated_substrings import remove_repeated_substrings
-from gravida.sources.files import Folder
+from gravida.llm.warc import page_id_of, page_records, read_archives, write_archives
+from gravida.sources.files import Folder, scratch_folder
 
 # Spark gives a core no split of its own for less input than this.
 MIN_SPLIT_BYTES = 4 * 2**20
@@ -28,6 +33,13 @@ def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return table
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, with up to one edit in ten."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    flagged = with_contamination(read_texts(spark, data_dir), benchmark)
+    return flagged.select("doc_id", "contaminated", "n_items", "edit_rate")
+
+
 def repeated_substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur more than once."""
     cut = remove_repeated_substrings(read_texts(spark, data_dir))
@@ -48,6 +60,46 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str, *, output_dir: str = "") -> DataFrame:
+    """Archive the pages with equal payloads stored once, and describe each record as read back."""
+    folder = f"{output_dir or scratch_folder(spark)}/archives"
+    write_archives(page_records(spark.read.parquet(f"{data_dir}/pages.parquet")), folder)
+    headers = F.col("headers")
+    is_response = headers["WARC-Type"] == "response"
+    sent_bytes = F.regexp_extract(F.col("http_head").cast("string"), r"Content-Length: (\d+)", 1)
+    sent_digest = F.substring_index(headers["WARC-Payload-Digest"], ":", -1)
+    last_chunks = read_archives(spark, folder).where("is_last")
+    return last_chunks.select(
+        page_id_of(F.col("record_id")).alias("page_id"),
+        F.when(is_response, F.col("stored_bytes")).otherwise(sent_bytes.cast("long")).alias("payload_bytes"),
+        F.when(is_response, F.col("running_sha256")).otherwise(sent_digest).alias("payload_digest"),
+        headers["WARC-Type"].alias("record_type"),
+        page_id_of(headers["WARC-Refers-To"]).alias("refers_to"),
+        (F.col("chunk_number") + 1).alias("n_chunks"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class and links of each document, at a Jaccard similarity of 0.8 over five words."""
+    return with_similarity_class(read_texts(spark, data_dir)).select("doc_id", "class_id", "n_links")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of each document, with a seventh of them held out from training."""
+    docs, held_out = read_texts(spark, data_dir), _in_fold(2, of=7)
+    model = train_language_model(docs.where(~held_out))
+    return with_model_scores(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.total_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three or more lines that came earlier in the corpus."""
     cleaned = remove_repeated_lines(read_texts(spark, data_dir))
@@ -67,6 +119,24 @@ def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_file: str
     )
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and the confidence of its surest detection."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return with_licenses(read_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.start").cast("long").alias("first_word"),
+        F.array_max("mentions.start").cast("long").alias("last_word"),
+        listed(F.col("mentions.label")).alias("base_labels"),
+        listed(F.concat("mentions.label", "detections.label")).alias("labels"),
+        F.zeroifnull(F.array_max("detections.confidence")).alias("score"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document is in one of several folds. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
