@@ -11,10 +11,13 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
+import sys
 from array import array
 from collections.abc import Callable, Hashable
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field, replace
+from functools import cache, cached_property
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from gravida.llm.arrays import offsets_of
 from gravida.llm.documents import valid_text, with_fields
@@ -38,13 +42,27 @@ LONGEST_MEMO_WORD = 32
 _ROOT = 0
 
 
+@cache
+def _too_recent_letters() -> str:
+    """Letters and digits of a later Unicode version than the ``tokenizers`` library knows."""
+    points = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+    unknown_here = points[~np.strings.isalnum(points.view("U1"))].tobytes()
+    recent = regex.findall(r"[\p{L}\p{N}]", unknown_here.decode("utf-32-le", "ignore"))
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    return "".join(letter for letter in recent if len(split(f"!{letter}")) == 1)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each id, the merges as ids (left, right, result), and the added tokens."""
+    """The bytes of each id, the merges as ids (left, right, result), and the added tokens.
+
+    ``not_letters`` are split off like punctuation, whatever Unicode now says of them.
+    """
 
     tokens: list[bytes]
     merges: list[tuple[int, int, int]]
     added: dict[str, int]
+    not_letters: str = field(default_factory=_too_recent_letters)
 
     @classmethod
     def from_file(cls, path: str | None = None) -> Vocabulary:
@@ -81,7 +99,10 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self._added = vocabulary.added
         longest_first = sorted(self._added, key=len, reverse=True)
-        self._split_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._split_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        # The single range rules out nearly every character before the long list is tried.
+        listed = vocabulary.not_letters + chr(sys.maxunicode)
+        self._not_letter = re.compile(f"[{min(listed)}-{max(listed)}](?<=[{listed}])")
         self._merges = vocabulary.merges
         self._lengths = [len(token) for token in vocabulary.tokens]
         self._size = len(vocabulary.tokens)
@@ -106,9 +127,17 @@ class Encoder:
             if number % 2:
                 packed.append(array("i", [self._added[part]]).tobytes())
             else:
-                packed += map(self._words.__getitem__, WORD.findall(part, concurrent=False))
+                packed += map(self._words.__getitem__, self._split_words(part))
         return np.frombuffer(b"".join(packed), np.int32)
 
+    def _split_words(self, text: str) -> list[str]:
+        masked, replaced = self._not_letter.subn("!", text)
+        words = WORD.findall(masked, concurrent=False)
+        if not replaced:
+            return words
+        ends = [0, *accumulate(map(len, words))]
+        return [text[start:end] for start, end in zip(ends, ends[1:])]
+
     def _encode_word(self, word: str) -> bytes:
         steps, endings, compatible, size = self._steps, self._endings, self._compatible, self._size
         last, state = [None], _ROOT
@@ -161,7 +190,8 @@ class Encoder:
 def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, which are none for a null or empty text. Nothing is shuffled."""
     prepare_workers(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    # A fresh copy leaves behind an encoder that the caller may have built.
+    shared = docs.sparkSession.sparkContext.broadcast(replace(vocabulary))
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
