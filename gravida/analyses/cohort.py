@@ -10,27 +10,27 @@ from gravida.functions.labels import label_by_cuts
 from gravida.functions.numeric import mean_reading, percentage
 from gravida.operators.joins import lookup
 from gravida.sources.schemas import PARTICIPANT_ID
-from gravida.sources.tables import read_table
+from gravida.sources.tables import Folders, read_table
 
 # The standard body mass index categories, and the values at which the next one starts.
 BMI_CATEGORIES = ("Underweight", "Normal weight", "Overweight", "Obese")
 BMI_CUTS = (18.5, HIGH_BMI, 30)
 
 
-def ethnicity_age_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ethnicity_age_counts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Participants by ethnicity and age band. An unknown age counts as 'Below 30'."""
     band = F.when(is_set("age_above_30"), "Above 30").otherwise("Below 30").alias("age_criteria")
     groups = read_table(spark, data_dir, "demographics").groupBy("ethnicity", band)
     return groups.agg(F.count("*").alias("participant_count"))
 
 
-def ethnicity_gdm_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ethnicity_gdm_counts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Participants with and without GDM in each ethnic group."""
     groups = _with_diagnosis(spark, data_dir).groupBy("ethnicity", gdm_status().alias("gdm_status"))
     return groups.agg(F.count("*").alias("participant_count"))
 
 
-def gdm_prevalence_by_ethnicity(spark: SparkSession, data_dir: str) -> DataFrame:
+def gdm_prevalence_by_ethnicity(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """GDM cases in each ethnic group, also as a percentage of its members with a diagnosis."""
     groups = _with_diagnosis(spark, data_dir).groupBy("ethnicity")
     return groups.agg(
@@ -40,7 +40,7 @@ def gdm_prevalence_by_ethnicity(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def bmi_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def bmi_categories(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Participants in each first-visit BMI category, from the lightest category up."""
     category = label_by_cuts("bmi_kgm2_v1", BMI_CUTS, BMI_CATEGORIES).alias("bmi_category")
     return (
@@ -52,7 +52,7 @@ def bmi_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def counselling_weight_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def counselling_weight_change(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Mean weight change with and without nutritional counselling, each weighing counted once."""
     change, counselling = "weight_change_percent", "nutritional_counselling"
     recorded = read_table(spark, data_dir, "body_compositions").where(F.col(change).isNotNull())
@@ -68,7 +68,7 @@ def counselling_weight_change(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def second_tallest(spark: SparkSession, data_dir: str, *, rank: int = 2) -> DataFrame:
+def second_tallest(spark: SparkSession, data_dir: Folders, *, rank: int = 2) -> DataFrame:
     """All participants who have the second greatest height, or that of another ``rank``.
 
     Finding that one height and filtering by it spares ranking the whole table.
@@ -81,7 +81,7 @@ def second_tallest(spark: SparkSession, data_dir: str, *, rank: int = 2) -> Data
     )
 
 
-def highest_bmi_v3(spark: SparkSession, data_dir: str) -> DataFrame:
+def highest_bmi_v3(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The participant with the highest whole-number BMI at visit 3. Ties go to the lowest id."""
     heaviest = (
         read_table(spark, data_dir, "body_compositions")
@@ -99,6 +99,6 @@ def highest_bmi_v3(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+def _with_diagnosis(spark: SparkSession, data_dir: Folders) -> DataFrame:
     diagnosed = read_table(spark, data_dir, "glucose_tests").where(is_known("diagnosed_gdm"))
     return read_table(spark, data_dir, "demographics").join(diagnosed, PARTICIPANT_ID)

@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from gravida.functions.dates import in_year, weekday_name
 from gravida.operators.edits import keep_last
 from gravida.sources.schemas import PARTICIPANT_ID
-from gravida.sources.tables import read_table
+from gravida.sources.tables import Folders, read_table
 
 SIGNED = "date_form_signed"
 
 
-def signups_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def signups_by_year(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The number of consent forms signed in each year. Undated forms make a row of their own."""
     forms = read_table(spark, data_dir, "documentation_track")
     by_year = forms.groupBy(F.year(SIGNED).alias("year_signed"))
     return by_year.agg(F.count("*").alias("participant_count"))
 
 
-def admissions_by_month(spark: SparkSession, data_dir: str, *, year: int = 2015) -> DataFrame:
+def admissions_by_month(spark: SparkSession, data_dir: Folders, *, year: int = 2015) -> DataFrame:
     """The number of consent forms signed in each month of one year."""
     return (
         read_table(spark, data_dir, "documentation_track")
@@ -30,7 +30,7 @@ def admissions_by_month(spark: SparkSession, data_dir: str, *, year: int = 2015)
     )
 
 
-def admissions_in_month(spark: SparkSession, data_dir: str, *, month: int = 5) -> DataFrame:
+def admissions_in_month(spark: SparkSession, data_dir: Folders, *, month: int = 5) -> DataFrame:
     """The number of consent forms signed in one calendar month of each year, to compare seasons."""
     return (
         read_table(spark, data_dir, "documentation_track")
@@ -40,7 +40,7 @@ def admissions_in_month(spark: SparkSession, data_dir: str, *, month: int = 5) -
     )
 
 
-def signings_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def signings_by_weekday(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """How many different participants signed on each weekday. Undated forms have a null name."""
     return (
         read_table(spark, data_dir, "documentation_track")
@@ -50,13 +50,13 @@ def signings_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def busiest_signing_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def busiest_signing_day(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The weekday on which the most different participants signed. Ties go to the first name."""
     busiest_first = [F.desc("unique_participants"), F.asc_nulls_last("day_of_the_week")]
     return signings_by_weekday(spark, data_dir).orderBy(*busiest_first).limit(1)
 
 
-def latest_consent_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_consent_forms(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The form in force for each participant: the last signed, then the latest ultrasound date."""
     forms = read_table(spark, data_dir, "documentation_track")
     return keep_last(forms, [PARTICIPANT_ID], [SIGNED, "us_edd"])

@@ -10,7 +10,7 @@ from gravida.functions.seeded import draw, pad_with_random_digits
 from gravida.operators.json_members import with_json_members
 from gravida.operators.ordered import page, with_row_number
 from gravida.sources.schemas import CHANGE_FEED, PARTICIPANT_ID
-from gravida.sources.tables import read_table
+from gravida.sources.tables import Folders, read_table
 from gravida.sources.views import View
 
 # The columns are listed, so that one added to demographics is not disclosed by accident.
@@ -26,7 +26,7 @@ RESTRICTED_EXTRACT = View(
 )
 
 
-def restricted_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def restricted_extract(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The first 100 participants without their ethnicity, as the view ``restricted_extract``.
 
     This redacts. Keeping a reader away from the table itself is up to the storage's permissions.
@@ -34,13 +34,13 @@ def restricted_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return RESTRICTED_EXTRACT.open(spark, data_dir)
 
 
-def last_participant(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_participant(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The most recently enrolled participant. Ids rise with enrolment."""
     return read_table(spark, data_dir, "demographics").orderBy(F.desc(PARTICIPANT_ID)).limit(1)
 
 
 def participant_id_range(
-    spark: SparkSession, data_dir: str, *, low: int = 100, high: int = 200
+    spark: SparkSession, data_dir: Folders, *, low: int = 100, high: int = 200
 ) -> DataFrame:
     """The ids in use from ``low`` to ``high``, both included, in ascending order."""
     ids = read_table(spark, data_dir, "demographics").select(PARTICIPANT_ID)
@@ -48,7 +48,7 @@ def participant_id_range(
 
 
 def participant_page(
-    spark: SparkSession, data_dir: str, *, size: int = 100, offset: int = 200
+    spark: SparkSession, data_dir: Folders, *, size: int = 100, offset: int = 200
 ) -> DataFrame:
     """One page of the cohort by rising BMI. The id settles ties, so pages never overlap."""
     columns = [PARTICIPANT_ID, "ethnicity", "bmi_kgm2_v1"]
@@ -57,7 +57,7 @@ def participant_page(
     return rows.select("row_position", *columns)
 
 
-def odd_position_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def odd_position_rows(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Every other participant in id order: a systematic half of the cohort, whatever the gaps."""
     cohort = read_table(spark, data_dir, "demographics")
     numbered = with_row_number(cohort, [PARTICIPANT_ID], "odd_row_number")
@@ -65,7 +65,7 @@ def odd_position_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_high_risk_sample(
-    spark: SparkSession, data_dir: str, *, size: int = 10, seed: int = 0
+    spark: SparkSession, data_dir: Folders, *, size: int = 10, seed: int = 0
 ) -> DataFrame:
     """A uniform sample of the participants flagged high-risk. Each seed draws afresh."""
     eligible = read_table(spark, data_dir, "demographics").where(is_set("highrisk"))
@@ -73,7 +73,7 @@ def random_high_risk_sample(
 
 
 def random_gdm_sample(
-    spark: SparkSession, data_dir: str, *, size: int = 10, seed: int = 0
+    spark: SparkSession, data_dir: Folders, *, size: int = 10, seed: int = 0
 ) -> DataFrame:
     """A uniform sample of the GDM patients, for spot checks. Each seed draws afresh."""
     patients = read_table(spark, data_dir, "glucose_tests").where(has_gdm())
@@ -82,7 +82,7 @@ def random_gdm_sample(
 
 
 def participant_codes(
-    spark: SparkSession, data_dir: str, *, width: int = 16, seed: int = 0
+    spark: SparkSession, data_dir: Folders, *, width: int = 16, seed: int = 0
 ) -> DataFrame:
     """A fixed-width code for each enrolled participant: the id, padded with random digits.
 
@@ -104,7 +104,7 @@ def participant_codes(
     return coded.withColumn("characters_added", F.zeroifnull(added))
 
 
-def intake_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def intake_json_fields(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The name, still as JSON, and the city, as plain text, from each JSON intake record.
 
     A record that is not valid JSON as a whole gives nulls.

@@ -12,7 +12,7 @@ from gravida.functions.labels import labels_that_hold
 from gravida.operators.joins import lookup
 from gravida.operators.stacking import stack
 from gravida.sources.schemas import PARTICIPANT_ID, REPEATING_TABLES
-from gravida.sources.tables import read_table
+from gravida.sources.tables import Folders, read_table
 
 # The measures taken at both visits 1 and 3, by the table that holds their _v1 and _v3 columns.
 REPEATED_MEASURES = {
@@ -24,7 +24,7 @@ REPEATED_MEASURES = {
 }
 
 
-def participant_alert_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def participant_alert_list(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Everyone who meets a screening rule, with their alerts in alphabetical order.
 
     The tables are stacked and grouped instead of joined, so repeated rows cannot multiply.
@@ -63,7 +63,7 @@ def participant_alert_list(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def visit_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_change_summary(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """How complete each repeated measure is and how it moved from visit 1 to 3, by GDM status.
 
     Exact copies of a row count once. Percent changes leave out pairs that start from 0.

@@ -11,7 +11,7 @@ from gravida.functions.clinical import has_gdm, is_set
 from gravida.functions.numeric import mean_across, ratio
 from gravida.operators.stacking import aggregates_as_rows
 from gravida.sources.schemas import PARTICIPANT_ID
-from gravida.sources.tables import read_table
+from gravida.sources.tables import Folders, read_table
 from gravida.sources.views import TableFunction, View
 
 log = logging.getLogger(__name__)
@@ -60,14 +60,14 @@ HBA1C_UNIT_CONVERSION = TableFunction(
 )
 
 
-def gdm_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def gdm_counts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """How many participants have GDM and how many do not. Unknown diagnoses count in neither."""
     counts = {"GDM": F.count_if(has_gdm()), "NON GDM": F.count_if(F.col("diagnosed_gdm") == 0)}
     tests = read_table(spark, data_dir, "glucose_tests")
     return aggregates_as_rows(tests, counts, "category", "participant_count")
 
 
-def hba1c_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+def hba1c_progression(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The course of each GDM patient's HbA1c, also offered as the view ``hba1c_progression``.
 
     The latest follow-up reading is set against the lowest one before it, so a fall with a partial
@@ -76,13 +76,13 @@ def hba1c_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     return HBA1C_PROGRESSION.open(spark, data_dir)
 
 
-def hba1c_progression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def hba1c_progression_summary(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The number of GDM patients with each HbA1c course, rarest first."""
     courses = hba1c_progression(spark, data_dir).groupBy("status")
     return courses.agg(F.count("*").alias("participant_count")).orderBy("participant_count")
 
 
-def hba1c_unit_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def hba1c_unit_conversion(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """First-visit HbA1c in IFCC and DCCT units, and whether it needs attention.
 
     SQL can call it as the table function ``hba1c_unit_conversion()``.
@@ -91,7 +91,7 @@ def hba1c_unit_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM {HBA1C_UNIT_CONVERSION.name}()")
 
 
-def hba1c_high_ogtt(spark: SparkSession, data_dir: str) -> DataFrame:
+def hba1c_high_ogtt(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The extremes and mean of third-visit HbA1c where the lab marked the OGTT high."""
     marked_high = read_table(spark, data_dir, "glucose_tests").where(is_set("ogtt_high_10"))
     return marked_high.agg(
@@ -101,7 +101,7 @@ def hba1c_high_ogtt(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ogtt_screen(spark: SparkSession, data_dir: str, *, threshold: float = 7.78) -> DataFrame:
+def ogtt_screen(spark: SparkSession, data_dir: Folders, *, threshold: float = 7.78) -> DataFrame:
     """Mark participants whose rounded mean OGTT reading is above ``threshold`` as suspected.
 
     Only complete tests are screened. A warning is logged if there is none.

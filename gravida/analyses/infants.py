@@ -16,7 +16,7 @@ from gravida.functions.numeric import ratio
 from gravida.operators.joins import lookup
 from gravida.operators.ordered import with_row_number
 from gravida.sources.schemas import PARTICIPANT_ID
-from gravida.sources.tables import read_table, stored_row_id
+from gravida.sources.tables import Folders, read_table, stored_row_id
 from gravida.sources.views import TableFunction
 
 COMPLICATIONS = ("birth_injury_fracture", "fetal_hypoglycaemia", "fetal_jaundice")
@@ -49,13 +49,13 @@ BIRTH_OUTCOMES = TableFunction(
 )
 
 
-def newborn_attention(spark: SparkSession, data_dir: str) -> DataFrame:
+def newborn_attention(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Newborns with a low Apgar score or a low birth weight, who may need care at once."""
     at_risk = read_table(spark, data_dir, "infant_outcomes").where(newborn_needs_attention())
     return at_risk.select(PARTICIPANT_ID, "apgar_1_min", "apgar_3_min", "birth_weight")
 
 
-def apgar_recovery_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def apgar_recovery_order(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Infants who went from a critical to a normal Apgar score, numbered from 1.
 
     The worst start comes first, then the best recovery, then the mother's id.
@@ -77,7 +77,7 @@ def apgar_recovery_order(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def infant_composite_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def infant_composite_score(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The mean number of warning signs and complications per infant, with and without GDM.
 
     Complication codes are added as stored, and any recorded diagnosis but 1 counts as without.
@@ -98,7 +98,7 @@ def infant_composite_score(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gdm_birth_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def gdm_birth_outcomes(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Past and current GDM status with the birth outcome, for each infant of a GDM patient.
 
     It also defines the table function ``birth_outcomes(id)``, which looks up any one participant.
@@ -115,7 +115,7 @@ def gdm_birth_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(infants, mothers, PARTICIPANT_ID).selectExpr(*_OUTCOME_COLUMNS)
 
 
-def birth_outcomes_of(spark: SparkSession, data_dir: str, *, participant_id: int) -> DataFrame:
+def birth_outcomes_of(spark: SparkSession, data_dir: Folders, *, participant_id: int) -> DataFrame:
     """The columns of ``gdm_birth_outcomes`` for one participant, whatever the diagnosis."""
     BIRTH_OUTCOMES.register(spark, data_dir)
     return spark.sql(f"SELECT * FROM {BIRTH_OUTCOMES.name}(?)", [participant_id])

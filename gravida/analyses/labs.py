@@ -14,7 +14,7 @@ from gravida.functions.numeric import (
 )
 from gravida.operators.joins import with_group_aggregates
 from gravida.sources.schemas import PARTICIPANT_ID
-from gravida.sources.tables import read_table
+from gravida.sources.tables import Folders, read_table
 from gravida.sources.views import View
 
 # The normal range of the change in the liver enzyme ALT, in percent, ends included.
@@ -31,7 +31,7 @@ CALCIUM_TREND = View(
 )
 
 
-def calcium_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def calcium_trend(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """How calcium changed in GDM patients with both readings, from the greatest fall upward.
 
     A first reading of 0 gives a null change. The rows are also offered as the view
@@ -42,7 +42,7 @@ def calcium_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return CALCIUM_TREND.open(spark, data_dir).orderBy(*order)
 
 
-def kidney_marker_rise(spark: SparkSession, data_dir: str, *, above: float = 20) -> DataFrame:
+def kidney_marker_rise(spark: SparkSession, data_dir: Folders, *, above: float = 20) -> DataFrame:
     """Participants whose creatinine and urine albumin both rose by more than ``above`` percent.
 
     The albumin change is rounded before it is compared, like the creatinine change from the lab.
@@ -57,13 +57,13 @@ def kidney_marker_rise(spark: SparkSession, data_dir: str, *, above: float = 20)
     )
 
 
-def creatinine_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
+def creatinine_stddev(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The sample standard deviation of urine creatinine at visit 1, outliers included."""
     spread = round_statistic(F.stddev_samp("u_creatinine_v1"), 2).alias("stddev_u_creatinine_v1")
     return read_table(spark, data_dir, "kidney_function").agg(spread)
 
 
-def abnormal_alt(spark: SparkSession, data_dir: str) -> DataFrame:
+def abnormal_alt(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Participants on vitamin D supplements whose ALT change is outside the normal range."""
     abnormal = ~F.col("alt_change_percent").between(*NORMAL_ALT_CHANGE)
     return (
@@ -79,14 +79,14 @@ def vitd_more_than_halved() -> Column:
     return ((first > 0) & (doubled_last < first)) | ((first < 0) & (doubled_last > first))
 
 
-def vitd_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+def vitd_drop(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Participants whose vitamin D fell by more than half, with the drop in percent."""
     drop = (-percent_change("vitd_v1", "vitd_v3")).alias("percentage_drop")
     halved = read_table(spark, data_dir, "biomarkers").where(vitd_more_than_halved())
     return halved.select(PARTICIPANT_ID, "vitd_v1", "vitd_v3", drop)
 
 
-def vitd_gdm_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def vitd_gdm_correlation(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The Pearson coefficient of the vitamin D deficiency and GDM codes, as they are stored."""
     coefficient = correlation(F.col("diagnosed_with_vitd_deficiency"), F.col("diagnosed_gdm"))
     return (
@@ -96,14 +96,14 @@ def vitd_gdm_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gdm_with_anemia(spark: SparkSession, data_dir: str) -> DataFrame:
+def gdm_with_anemia(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The number of GDM patients who were anaemic at either visit."""
     anemic = read_table(spark, data_dir, "biomarkers").where(is_anemic())
     patients = read_table(spark, data_dir, "glucose_tests").where(has_gdm())
     return anemic.join(patients, PARTICIPANT_ID).agg(F.count("*").alias("participant_count"))
 
 
-def hemoglobin_change_by_ethnicity(spark: SparkSession, data_dir: str) -> DataFrame:
+def hemoglobin_change_by_ethnicity(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each participant's haemoglobin change beside the mean change of their ethnic group.
 
     Whole numbers are rounded with halves to even. A missing ethnicity is a group of its own.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gravida.functions.clinical import has_gdm
 from gravida.functions.numeric import percentage, ratio, whole_quotient
 from gravida.operators.stacking import aggregates_as_rows
-from gravida.sources.tables import read_table
+from gravida.sources.tables import Folders, read_table
 
 DRUG = "insulin_metformin"
 UNKNOWN_DRUG = "Unknown"
@@ -26,7 +26,7 @@ REGIMEN_SPELLINGS = {
 
 def medication_mix(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     spellings: Mapping[str, Sequence[str]] = REGIMEN_SPELLINGS,
 ) -> DataFrame:
@@ -42,7 +42,7 @@ def medication_mix(
     return aggregates_as_rows(patients, shares, "medication_type", "percentage")
 
 
-def insulin_use_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def insulin_use_shares(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Three measures of insulin use.
 
     ``any_insulin_pct`` is the share of GDM patients whose entry mentions insulin at all.
@@ -59,7 +59,7 @@ def insulin_use_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medication_letter_position(
-    spark: SparkSession, data_dir: str, *, letter: str = "n"
+    spark: SparkSession, data_dir: Folders, *, letter: str = "n"
 ) -> DataFrame:
     """Each distinct drug entry, with the place of its first ``letter`` in either case, or 0.
 
@@ -72,7 +72,7 @@ def medication_letter_position(
     return entries.withColumn("letter_position", F.instr(folded, letter.lower()))
 
 
-def medication_initial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def medication_initial_counts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The number of participants by the first character of their drug entry, as it was typed.
 
     Missing and empty entries are counted together as 'Unknown'.

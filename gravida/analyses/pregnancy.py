@@ -9,7 +9,7 @@ from gravida.functions.clinical import gdm_status, has_gdm, is_known, is_set
 from gravida.functions.dates import in_year
 from gravida.functions.numeric import mean_reading, percentage
 from gravida.sources.schemas import PARTICIPANT_ID, SCHEMAS
-from gravida.sources.tables import read_table
+from gravida.sources.tables import Folders, read_table
 from gravida.sources.views import View
 
 FULL_TERM_WEEKS = 40
@@ -47,7 +47,7 @@ _LABELLED_COLUMNS = ", ".join(
 EDD_METHOD_LABELS = View("edd_method_labels", f"SELECT {_LABELLED_COLUMNS} FROM {{pregnancy_info}}")
 
 
-def gestational_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def gestational_days(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Gestational age written as ``weeks+days``, in days. Also the view ``gestational_days``.
 
     The days may be left out, and missing text counts as 0. Text that is not made of plain whole
@@ -56,12 +56,12 @@ def gestational_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return GESTATIONAL_DAYS.open(spark, data_dir)
 
 
-def edd_method_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def edd_method_labels(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Pregnancy records with the dating method spelt out. Also the view ``edd_method_labels``."""
     return EDD_METHOD_LABELS.open(spark, data_dir)
 
 
-def post_term_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_term_days(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Pregnancies that ran past full term, with the delay in whole days, halves to even."""
     weeks = F.col("ga_delivery")
     delay = F.rint((weeks - FULL_TERM_WEEKS) * 7).try_cast("bigint").alias("days_delayed")
@@ -69,7 +69,7 @@ def post_term_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.select(PARTICIPANT_ID, weeks, delay)
 
 
-def delivery_age_by_gdm(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_age_by_gdm(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Mean gestational age at delivery, with and without GDM."""
     diagnosed = read_table(spark, data_dir, "glucose_tests").where(is_known("diagnosed_gdm"))
     return (
@@ -80,7 +80,7 @@ def delivery_age_by_gdm(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def miscarriage_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def miscarriage_exposure(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Among participants who miscarried, the shares who were and were not smoking or drinking.
 
     Someone whose exposure is unknown counts in the total but in neither share.
@@ -102,7 +102,7 @@ def miscarriage_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def caesarean_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def caesarean_share(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Caesareans with and without GDM, both as a percentage of the whole cohort.
 
     A missing diagnosis counts as without. See ``caesarean_rate_by_gdm`` to compare the groups.
@@ -115,7 +115,7 @@ def caesarean_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def caesarean_rate_by_gdm(spark: SparkSession, data_dir: str) -> DataFrame:
+def caesarean_rate_by_gdm(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The caesarean rate within each diagnosis group, where diagnosis and delivery are known."""
     return (
         _deliveries(spark, data_dir)
@@ -129,7 +129,7 @@ def caesarean_rate_by_gdm(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def common_anesthesia(spark: SparkSession, data_dir: str) -> DataFrame:
+def common_anesthesia(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The most frequent anaesthesia entry other than 'No'. Ties go to the first in text order."""
     return (
         read_table(spark, data_dir, "maternal_health_info")
@@ -142,7 +142,7 @@ def common_anesthesia(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def year_ethnicity_cohort(
-    spark: SparkSession, data_dir: str, *, year: int = 2015, ethnicity: str = "White"
+    spark: SparkSession, data_dir: Folders, *, year: int = 2015, ethnicity: str = "White"
 ) -> DataFrame:
     """The full pregnancy and demographic records of one ethnic group due in one year."""
     due = read_table(spark, data_dir, "pregnancy_info").where(in_year("edd_v1", year))
@@ -150,6 +150,6 @@ def year_ethnicity_cohort(
     return due.join(group, PARTICIPANT_ID)
 
 
-def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def _deliveries(spark: SparkSession, data_dir: Folders) -> DataFrame:
     diagnoses = read_table(spark, data_dir, "glucose_tests")
     return read_table(spark, data_dir, "maternal_health_info").join(diagnoses, PARTICIPANT_ID)

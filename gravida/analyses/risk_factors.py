@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gravida.functions.clinical import has_gdm, has_high_bmi, is_known, is_set
 from gravida.functions.numeric import correlation, percentage, ratio
 from gravida.sources.schemas import PARTICIPANT_ID
-from gravida.sources.tables import read_table
+from gravida.sources.tables import Folders, read_table
 
 MEASURED_FACTORS = ("height_m", "bmi_kgm2_v1")
 FLAG_FACTORS = (
@@ -21,7 +21,7 @@ FLAG_FACTORS = (
 )
 
 
-def gdm_risk_factor_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def gdm_risk_factor_shares(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """How common age over 30, high BMI, family history and high risk are among GDM patients.
 
     ``cohort_gdm_over_30_pct`` alone is a share of the whole cohort. The last two columns count
@@ -44,7 +44,7 @@ def gdm_risk_factor_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gdm_factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def gdm_factor_correlations(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Eight candidate factors, ranked by how strongly each correlates with the GDM diagnosis.
 
     Each factor uses every diagnosed participant who has a usable value for it. All eight come from

@@ -15,7 +15,7 @@ from gravida.functions.numeric import whole_quotient
 from gravida.operators.joins import lookup
 from gravida.operators.ordered import with_dense_rank
 from gravida.sources.schemas import PARTICIPANT_ID
-from gravida.sources.tables import read_table
+from gravida.sources.tables import Folders, read_table
 
 VISITS = ("v1", "v3")
 
@@ -47,7 +47,7 @@ def ranked_arterial_pressures(vital_signs: DataFrame) -> DataFrame:
     return with_dense_rank(arterial_pressures(vital_signs), [-mean_map], "map_rank")
 
 
-def arterial_pressure_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def arterial_pressure_distribution(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Complete readings counted by MAP category at visit 1, at visit 3, and at both together."""
     first, third = "category_v1", "category_v3"
     pairs = arterial_pressures(read_table(spark, data_dir, "vital_signs")).groupBy(first, third)
@@ -65,7 +65,7 @@ def arterial_pressure_distribution(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def arterial_pressure_per_visit(
-    spark: SparkSession, data_dir: str, *, exact: bool = False
+    spark: SparkSession, data_dir: Folders, *, exact: bool = False
 ) -> DataFrame:
     """MAP at each visit that has both pressures: diastolic plus a third of the gap to systolic.
 
@@ -83,7 +83,7 @@ def arterial_pressure_per_visit(
 
 
 def pulse_outliers(
-    spark: SparkSession, data_dir: str, *, tolerance: int = PULSE_TOLERANCE
+    spark: SparkSession, data_dir: Folders, *, tolerance: int = PULSE_TOLERANCE
 ) -> DataFrame:
     """All readings of the participants whose pulse ever moved by more than ``tolerance`` beats."""
     readings = read_table(spark, data_dir, "vital_signs")
@@ -95,7 +95,7 @@ def pulse_outliers(
 
 
 def preeclampsia_crosstab(
-    spark: SparkSession, data_dir: str, *, unmeasured: str = "1. Normal"
+    spark: SparkSession, data_dir: Folders, *, unmeasured: str = "1. Normal"
 ) -> DataFrame:
     """Readings with and without pre-eclampsia in each third-visit blood pressure stage.
 

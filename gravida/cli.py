@@ -1,4 +1,4 @@
-"""The command line: ``python -m gravida JOB --input DIR [--output DIR] [options]``.
+"""The command line: ``python -m gravida JOB --input DIR... [--output DIR] [options]``.
 
 Every job is a subcommand, and its keyword arguments are its options.
 """
@@ -19,6 +19,7 @@ from gravida.plans.refresh import study_tables_refresh
 from gravida.plans.report import study_report_run
 from gravida.session import build_session
 from gravida.sources.store import output_table
+from gravida.sources.tables import Folders
 
 JOBS = (study_tables_refresh, study_report_run, *catalog.STUDY_QUESTIONS, *catalog.OTHER_JOBS)
 
@@ -43,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        command.add_argument("--input", required=True, help="data folders, separated by commas")
+        command.add_argument("--input", required=True, nargs="+", help="data folders, in order")
         command.add_argument("--output", help="folder to store in; leave it out for a trial run")
         command.add_argument("--show", type=int, default=100, help="number of rows to print")
         for parameter in inspect.signature(job).parameters.values():
@@ -53,7 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run_job(
-    job: Callable[..., DataFrame], data_dir: str, output_dir: str | None, **options
+    job: Callable[..., DataFrame], data_dir: Folders, output_dir: str | None, **options
 ) -> DataFrame:
     """Run a job. The result of one that stores nothing itself is stored under the job's name."""
     spark = build_session()

@@ -17,7 +17,7 @@ from gravida.functions.clinical import HIGH_RISK_SMOKING, is_high_risk_pregnancy
 from gravida.functions.seeded import random_integer
 from gravida.sources.schemas import PARTICIPANT_ID
 from gravida.sources.store import output_table
-from gravida.sources.tables import read_checked
+from gravida.sources.tables import Folders, read_checked
 
 # The year that the study's tables are stated as of.
 STUDY_YEAR = 2025
@@ -74,7 +74,7 @@ def with_therapy_prediction(
 
 def high_risk_backfill(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     output_dir: str | None = None,
     smoking_labels: Sequence[str] = HIGH_RISK_SMOKING,
@@ -88,7 +88,7 @@ def high_risk_backfill(
 
 def impute_ages(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     output_dir: str | None = None,
     seed: int = 0,
@@ -101,7 +101,7 @@ def impute_ages(
 
 
 def impute_age_birth_year(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, seed: int = 0
+    spark: SparkSession, data_dir: Folders, *, output_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
     """Run ``impute_ages`` as of the study year, so that the result does not move with the clock."""
     return impute_ages(spark, data_dir, output_dir=output_dir, seed=seed, as_of_year=STUDY_YEAR)
@@ -109,7 +109,7 @@ def impute_age_birth_year(
 
 def therapy_prediction_backfill(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     output_dir: str | None = None,
     drugs: Sequence[str] = THERAPY_DRUGS,

@@ -13,7 +13,7 @@ from gravida.operators.diff import have_same_rows, row_changes
 from gravida.operators.ordered import with_row_number
 from gravida.sources.schemas import CHANGE_FEED, PARTICIPANT_ID, schema_differences
 from gravida.sources.store import StoredTable, Version, output_table
-from gravida.sources.tables import read_checked, stored_row_id
+from gravida.sources.tables import Folders, read_checked, stored_row_id
 from gravida.sources.views import session_copy
 
 log = logging.getLogger(__name__)
@@ -74,7 +74,7 @@ def write_in_batches(version: Version, source: DataFrame, batch_size: int = BATC
 
 
 def demographics_backup_diff(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, output_dir: str | None = None
 ) -> DataFrame:
     """Back up demographics, apply the change feed to the base table, and list how they differ."""
     demographics = read_checked(spark, data_dir, "demographics")
@@ -85,7 +85,7 @@ def demographics_backup_diff(
 
 
 def documentation_session_backup(
-    spark: SparkSession, data_dir: str, *, source: str = "documentation_track"
+    spark: SparkSession, data_dir: Folders, *, source: str = "documentation_track"
 ) -> DataFrame:
     """Freeze a table as the view ``<source>_backup``, which only this session sees."""
     return session_copy(read_checked(spark, data_dir, source), f"{source}_backup")
@@ -93,7 +93,7 @@ def documentation_session_backup(
 
 def infant_batch_load(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     output_dir: str | None = None,
     source: str = "infant_outcomes",

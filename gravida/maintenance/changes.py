@@ -21,7 +21,7 @@ from gravida.operators.ordered import scan_in_order, with_row_number
 from gravida.operators.stacking import stack
 from gravida.sources.schemas import CHANGE_FEED, PARTICIPANT_ID
 from gravida.sources.store import QUARANTINE, ROWS, output_table
-from gravida.sources.tables import read_checked, read_table
+from gravida.sources.tables import Folders, read_checked, read_table
 
 AUDIT = "audit"
 SOURCE_CHANGE_ID = "source_change_id"
@@ -59,7 +59,7 @@ def audit_log(feed: DataFrame) -> DataFrame:
 
 
 def demographics_audit_log(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store the numbered audit table of the feed, with the refused changes as its quarantine."""
     feed = read_checked(spark, data_dir, CHANGE_FEED)
@@ -69,7 +69,7 @@ def demographics_audit_log(
 
 
 def demographics_merge_changes(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store demographics as the feed leaves it, in one version with its audit and quarantine.
 
@@ -84,7 +84,7 @@ def demographics_merge_changes(
     return version.read()
 
 
-def demographics_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def demographics_net_changes(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The shortest feed with the same effect as the whole one, for passing on to a copy.
 
     It has at most one change per participant, and none for a row that ended as it began. Inserts
@@ -96,7 +96,7 @@ def demographics_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrol_with_serial_ids(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store demographics plus the feed's inserts that still need an id, each under the next one.
 
@@ -122,7 +122,7 @@ def enrol_with_serial_ids(
     return version.read()
 
 
-def bmi_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def bmi_change_history(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each BMI that the feed wrote for a participant, numbered and beside the one before it.
 
     Deletes do not break a history.

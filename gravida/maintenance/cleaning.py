@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gravida.analyses.medication import DRUG, UNKNOWN_DRUG
 from gravida.operators.edits import delete_rows, update_rows
 from gravida.sources.store import Version, output_table
-from gravida.sources.tables import read_checked
+from gravida.sources.tables import Folders, read_checked
 
 IMPLAUSIBLE_VITALS = (
     "systolic_bp_v1 < diastolic_bp_v1 OR pulse_v1 = 0 OR "
@@ -28,7 +28,7 @@ def with_unknown_drugs_named(glucose_tests: DataFrame) -> DataFrame:
 
 
 def body_composition_dedup(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store the body compositions without repeated rows. Differing weighings all stay."""
     weighings = read_checked(spark, data_dir, "body_compositions")
@@ -38,7 +38,7 @@ def body_composition_dedup(
 
 
 def medication_fill_unknown(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store the glucose tests with missing drugs named, and record ``updated_rows``."""
     tests = read_checked(spark, data_dir, "glucose_tests")
@@ -50,7 +50,7 @@ def medication_fill_unknown(
 
 def implausible_vitals_delete(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     output_dir: str | None = None,
     condition: str = IMPLAUSIBLE_VITALS,

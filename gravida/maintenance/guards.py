@@ -17,7 +17,7 @@ from gravida.operators.joins import lookup
 from gravida.operators.ordered import scan_in_order
 from gravida.operators.stacking import stack
 from gravida.sources.schemas import CHANGE_FEED, PARTICIPANT_ID
-from gravida.sources.tables import read_table
+from gravida.sources.tables import Folders, read_table
 from gravida.sources.views import View
 
 PROTECTED_VIEW = View(
@@ -34,7 +34,7 @@ def duplicate_notice() -> Column:
     return F.concat(F.lit(DUPLICATE_NOTICE), F.col(PARTICIPANT_ID).cast("string"))
 
 
-def view_delete_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_delete_guard(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """A notice for each delete that was sent through ``vw_participant_ethnicity`` and hit a row.
 
     It defines that view as well. No job applies such deletes, so the rows stay.
@@ -50,7 +50,7 @@ def view_delete_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def duplicate_insert_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_insert_check(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each applied insert, and whether its participant existed at that point of the feed.
 
     A participant's stored row is put in front of their changes as one more step that leaves them

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from gravida.operators.stacking import stack_labelled
 from gravida.session import map_concurrently, shuffle_width
-from gravida.sources.buckets import write_bucketed
 from gravida.sources.layouts import BAND, HashLayout, RangeLayout
 from gravida.sources.schemas import PARTICIPANT_ID, SINGLE_ROW_TABLES
-from gravida.sources.store import QUARANTINE, StoredTable, Version, output_table
-from gravida.sources.tables import read_all_checked, read_checked
+from gravida.sources.store import QUARANTINE, ROWS, StoredTable, Version, output_table
+from gravida.sources.tables import Folders, read_all_checked, read_checked
 
 # The clinical birth weight bands, and their edges in kg.
 BIRTH_WEIGHT_BANDS = RangeLayout(
@@ -53,7 +52,7 @@ def write_birth_weight_bands(version: Version, infant_outcomes: DataFrame) -> No
 
 
 def birth_weight_partition_load(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store the birth weights in five bands. Refused rows do not stop the load."""
     table = output_table(spark, output_dir, "birth_weight_bands")
@@ -63,7 +62,7 @@ def birth_weight_partition_load(
 
 def birth_weight_range_read(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     output_dir: str | None = None,
     low: float = 0,
@@ -80,7 +79,11 @@ def birth_weight_range_read(
 
 
 def ethnicity_layout_counts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, ethnicity: str = "Asian"
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    output_dir: str | None = None,
+    ethnicity: str = "Asian",
 ) -> DataFrame:
     """Store demographics by ethnicity, then count all groups and, from its own folder, one."""
     table = output_table(spark, output_dir, "demographics_by_ethnicity")
@@ -90,29 +93,38 @@ def ethnicity_layout_counts(
     return groups.agg(F.count("*").alias("participant_count"))
 
 
+def buckets_for(participants: DataFrame) -> int:
+    """A number of buckets that suits a table with one row per participant."""
+    filled = participants.count() // PARTICIPANTS_PER_BUCKET
+    return min(max(filled, MIN_BUCKETS), shuffle_width(participants.sparkSession))
+
+
 def participant_bucket_layout(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, buckets: int | None = None
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    output_dir: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Store the tables with one row per participant in matching buckets, and count their rows.
 
     Nearly every question joins these tables by participant. Read from ``output_dir``, they join
-    without a shuffle, so this one pays for all that follow. Tables that repeat participants are
-    left out, since a hot id would swamp its bucket.
+    without a shuffle, so this one pays for all that follow. Later edits keep the buckets. Tables
+    that repeat participants are left out, since a hot id would swamp its bucket.
     """
     tables = read_all_checked(spark, data_dir, SINGLE_ROW_TABLES)
-    if buckets is None:
-        filled = tables["demographics"].count() // PARTICIPANTS_PER_BUCKET
-        buckets = min(max(filled, MIN_BUCKETS), shuffle_width(spark))
+    buckets = buckets or buckets_for(tables["demographics"])
 
     def store(name: str) -> DataFrame:
         with output_table(spark, output_dir, name).new_version(keep_parts=True) as version:
-            write_bucketed(version, tables[name], buckets)
+            version.buckets[ROWS] = buckets
+            version.write(tables[name])
         return version.read().agg(F.count("*").alias("row_count"))
 
     return stack_labelled(dict(zip(tables, map_concurrently(spark, store, tables))), "table_name")
 
 
-def _load_birth_weights(data_dir: str, table: StoredTable) -> None:
+def _load_birth_weights(data_dir: Folders, table: StoredTable) -> None:
     infants = read_checked(table.spark, data_dir, "infant_outcomes")
     with table.new_version() as version:
         write_birth_weight_bands(version, infants)

@@ -10,7 +10,7 @@ from gravida.functions.clinical import has_gdm
 from gravida.operators.ordered import scan_in_order
 from gravida.sources.schemas import CLINICAL_TABLES, PARTICIPANT_ID, SINGLE_ROW_TABLES
 from gravida.sources.store import output_table
-from gravida.sources.tables import read_all_checked, read_checked, stored_row_id
+from gravida.sources.tables import Folders, read_all_checked, read_checked, stored_row_id
 from gravida.sources.views import MaterializedView
 
 _AMOUNT = "decimal(38,2)"
@@ -22,7 +22,7 @@ def gdm_patients(glucose_tests: DataFrame) -> DataFrame:
 
 
 def gdm_patient_list(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None
 ) -> MaterializedView:
     """The stored list of GDM patients, named ``gdm_patients_list``."""
     return MaterializedView(
@@ -34,7 +34,7 @@ def gdm_patient_list(
 
 
 def map_analysis(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None
 ) -> MaterializedView:
     """The stored ranking of mean arterial pressures, named ``map_analysis``."""
     return MaterializedView(
@@ -46,7 +46,7 @@ def map_analysis(
 
 
 def gdm_patient_list_refresh(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, output_dir: str | None = None
 ) -> DataFrame:
     """Open the stored list of GDM patients, building it if need be, and then refresh it."""
     patients = gdm_patient_list(spark, data_dir, output_dir)
@@ -55,14 +55,14 @@ def gdm_patient_list_refresh(
 
 
 def arterial_pressure_ranking(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store MAP, its category and a cohort-wide rank for every complete set of readings."""
     return map_analysis(spark, data_dir, output_dir).refresh()
 
 
 def participant_wide_record(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store one analysis record per participant, drawn from all clinical tables.
 
@@ -97,7 +97,7 @@ def participant_wide_record(
 
 
 def decrementing_series(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, start: int = 50
+    spark: SparkSession, data_dir: Folders, *, output_dir: str | None = None, start: int = 50
 ) -> DataFrame:
     """Store, for each user in ``events``, a balance that opens at ``start`` and falls by each one.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gravida.functions.clinical import has_gdm, has_high_bmi, is_known
 from gravida.operators.stacking import values_as_rows
 from gravida.sources.schemas import PARTICIPANT_ID
-from gravida.sources.tables import read_table
+from gravida.sources.tables import Folders, read_table
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ MAX_STEPS = 200
 TOLERANCE = 1e-9
 
 
-def gdm_adjusted_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+def gdm_adjusted_odds(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The odds ratio of GDM for each factor, from participants with all factors known.
 
     It logs whether the fit converged. If the data admit no unique finite fit, the ratios are null.

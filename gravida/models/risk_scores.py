@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gravida.functions.clinical import is_known, is_set
 from gravida.sources.schemas import PARTICIPANT_ID
-from gravida.sources.tables import read_table
+from gravida.sources.tables import Folders, read_table
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +66,7 @@ class RiskModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
-def gdm_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def gdm_risk_scores(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Score every participant with a glucose test, and log the ROC area on the held-out ones."""
     labelled = is_known(LABEL)
     held_out = F.col(PARTICIPANT_ID) % TEST_EVERY == 0

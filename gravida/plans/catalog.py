@@ -31,7 +31,7 @@ from gravida.models import adjusted_odds, risk_scores
 from gravida.quality import constraints, keys, statistics
 from gravida.session import map_concurrently
 from gravida.sources.schemas import CHANGE_FEED, CLINICAL_TABLES
-from gravida.sources.tables import read_table
+from gravida.sources.tables import Folders, read_table
 from gravida.streaming import audit, duplicate_guard, risk_flag, upsert
 
 SHARED_VIEWS = (
@@ -161,12 +161,12 @@ OTHER_JOBS = (
 )
 
 
-def register_shared_views(spark: SparkSession, data_dir: str) -> None:
+def register_shared_views(spark: SparkSession, data_dir: Folders) -> None:
     """Define all of the study's views and table functions in this session."""
     map_concurrently(spark, lambda view: view.register(spark, data_dir), SHARED_VIEWS)
 
 
-def run_sql(spark: SparkSession, data_dir: str, *, statement: str) -> DataFrame:
+def run_sql(spark: SparkSession, data_dir: Folders, *, statement: str) -> DataFrame:
     """Answer a question of your own, in Spark SQL over the tables and the shared views."""
     for name in (*CLINICAL_TABLES, CHANGE_FEED):
         read_table(spark, data_dir, name).createOrReplaceTempView(name)

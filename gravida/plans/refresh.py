@@ -19,7 +19,7 @@ from gravida.session import map_concurrently
 from gravida.sources.files import scratch_folder
 from gravida.sources.schemas import CHANGE_FEED, PARTICIPANT_ID
 from gravida.sources.store import QUARANTINE, ROWS, Version, output_table
-from gravida.sources.tables import fingerprint, read_all_checked
+from gravida.sources.tables import Folders, fingerprint, read_all_checked
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class Step:
 
 def study_tables_refresh(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     output_dir: str | None = None,
     seed: int = 0,
@@ -71,7 +71,7 @@ def study_tables_refresh(
 
 
 def run_steps(
-    spark: SparkSession, data_dir: str, output_dir: str, steps: Sequence[Step]
+    spark: SparkSession, data_dir: Folders, output_dir: str, steps: Sequence[Step]
 ) -> dict[str, Version]:
     """Bring each step's table up to date. Steps read inputs only, so they run side by side."""
     # Taken before the inputs are listed for reading: a file that lands in between then makes the

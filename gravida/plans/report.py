@@ -14,11 +14,15 @@ from gravida.session import map_concurrently
 from gravida.sources.files import scratch_folder
 from gravida.sources.schemas import CLINICAL_TABLES
 from gravida.sources.store import Version, output_table
-from gravida.sources.tables import fingerprint, read_all_checked
+from gravida.sources.tables import Folders, fingerprint, read_all_checked
 
 
 def study_report_run(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, list_pairs: bool = False
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    output_dir: str | None = None,
+    list_pairs: bool = False,
 ) -> DataFrame:
     """Store the answer to each study question under its name, and list how many rows each has.
 

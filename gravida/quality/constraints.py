@@ -12,7 +12,7 @@ from gravida.operators.stacking import stack_labelled
 from gravida.session import map_concurrently
 from gravida.sources.schemas import CHANGE_FEED, CLINICAL_TABLES, PARTICIPANT_ID
 from gravida.sources.store import output_table
-from gravida.sources.tables import read_all_checked, stored_row_id
+from gravida.sources.tables import Folders, read_all_checked, stored_row_id
 
 DEMOGRAPHIC_FLAGS = (
     "age_above_30",
@@ -50,7 +50,7 @@ def rules_for(table: str) -> list[Rule]:
 
 
 def cohort_constraint_check(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, output_dir: str | None = None
 ) -> DataFrame:
     """Count the rows that break each rule, and store them in ``constraint_quarantine``.
 

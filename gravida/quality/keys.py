@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from gravida.operators.stacking import stack_labelled
 from gravida.sources.schemas import CHANGE_FEED, CLINICAL_TABLES, PARTICIPANT_ID
-from gravida.sources.tables import read_all_as_stored, read_table
+from gravida.sources.tables import Folders, read_all_as_stored, read_table
 
 
-def duplicate_participant_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_participant_report(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The ids that have more than one row in a clinical table, whether the rows differ or not."""
     return (
         _ids_by_table(spark, data_dir)
@@ -20,7 +20,7 @@ def duplicate_participant_report(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def missing_and_orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_and_orphan_records(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Participants whom a clinical table lacks, and ids in it that demographics lacks.
 
     One grouping counts each id's rows in all tables, in place of an outer join per table.
@@ -37,7 +37,7 @@ def missing_and_orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def participant_key_coverage(
-    spark: SparkSession, data_dir: str, *, column: str = PARTICIPANT_ID
+    spark: SparkSession, data_dir: Folders, *, column: str = PARTICIPANT_ID
 ) -> DataFrame:
     """For each table that holds ``column``: its position, and how many rows and values it has."""
 
@@ -57,7 +57,7 @@ def participant_key_coverage(
     return stack_labelled(holders, "table_name")
 
 
-def _ids_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def _ids_by_table(spark: SparkSession, data_dir: Folders) -> DataFrame:
     tables = {name: read_table(spark, data_dir, name) for name in CLINICAL_TABLES}
     ids = {name: table.select(PARTICIPANT_ID) for name, table in tables.items()}
     return stack_labelled(ids, "table_name")

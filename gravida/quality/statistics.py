@@ -14,7 +14,7 @@ from gravida.operators import profile
 from gravida.operators.stacking import stack_labelled
 from gravida.sources.schemas import CHANGE_FEED, CLINICAL_TABLES, PARTICIPANT_ID
 from gravida.sources.store import output_table
-from gravida.sources.tables import read_all_as_stored, read_table
+from gravida.sources.tables import Folders, read_all_as_stored, read_table
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ STATISTICS = "table_statistics"
 GATHERED_AT = "gathered_at"
 
 
-def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_dictionary(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each clinical table's columns and types, its number of rows and its number of null cells."""
 
     def describe(table: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_statistics(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     output_dir: str | None = None,
     tables: Sequence[str] = PROFILED_TABLES,
@@ -78,13 +78,13 @@ def statistics_last_gathered(
     return {name: datetime.fromisoformat(times[name]) if name in times else None for name in tables}
 
 
-def distinct_count_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_count_estimates(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The estimated number of different values in each column, without shuffling the values."""
     tables = (*PROFILED_TABLES, CHANGE_FEED)
     return _for_each_table(spark, data_dir, tables, profile.estimate_distinct_counts)
 
 
-def histogram_bound_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def histogram_bound_estimates(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Estimated bounds that cut each measurement column into a hundred equally filled bins."""
 
     def bounds(table: DataFrame) -> DataFrame:
@@ -93,7 +93,9 @@ def histogram_bound_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each_table(spark, data_dir, PROFILED_TABLES, bounds)
 
 
-def common_value_estimates(spark: SparkSession, data_dir: str, *, share: float = 0.01) -> DataFrame:
+def common_value_estimates(
+    spark: SparkSession, data_dir: Folders, *, share: float = 0.01
+) -> DataFrame:
     """The values that fill at least ``share`` of a watched column: main spellings and hot keys."""
     common = {
         name: profile.estimate_common_values(read_table(spark, data_dir, name), columns, share)
@@ -104,7 +106,7 @@ def common_value_estimates(spark: SparkSession, data_dir: str, *, share: float =
 
 def _for_each_table(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     names: Sequence[str],
     summarise: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:

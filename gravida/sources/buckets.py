@@ -1,42 +1,53 @@
-"""Stored tables that are bucketed by participant, so that joining them takes no shuffle.
+"""Parquet folders that are bucketed by participant, so that joining them takes no shuffle.
 
-Spark knows of buckets only through its catalog. So each bucketed version is entered there as an
-external table, named after its folder, by the session that writes it and by any that reads it.
+Spark knows of buckets only through its catalog. So a folder is entered there as an external table
+just long enough to write it, or to plan a read of it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gravida.sources.files import Folder
 from gravida.sources.schemas import PARTICIPANT_ID
-from gravida.sources.store import Version
 
-BUCKETS = "buckets"
+log = logging.getLogger(__name__)
 
 
-def write_bucketed(version: Version, rows: DataFrame, buckets: int) -> None:
-    """Replace a version's rows with one sorted file per bucket."""
-    version.reserve_folder(rows.schema)
-    version.facts[BUCKETS] = buckets
-    name, location = _name_and_location(version)
+def write_bucketed(rows: DataFrame, path: str, buckets: int) -> None:
+    """Write one sorted file per bucket into a new folder."""
     writer = rows.repartition(buckets, PARTICIPANT_ID).write.format("parquet")
-    writer.bucketBy(buckets, PARTICIPANT_ID).sortBy(PARTICIPANT_ID).saveAsTable(name, path=location)
-
-
-def enter_in_catalog(version: Version) -> str | None:
-    """The name under which Spark reads a version by its buckets, or None if it has none."""
-    if BUCKETS not in version.facts:
-        return None
-    name, location = _name_and_location(version)
-    version.spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {name} ({version.schema().toDDL()}) USING parquet
-            CLUSTERED BY ({PARTICIPANT_ID}) SORTED BY ({PARTICIPANT_ID})
-            INTO {version.facts[BUCKETS]} BUCKETS LOCATION {location!r}"""
-    )
-    return name
-
-
-def _name_and_location(version: Version) -> tuple[str, str]:
-    (folder,) = version.locations()
-    return f"default.gravida_{folder.rpartition('-')[2]}", Folder(version.spark, folder).full_path()
+    writer = writer.bucketBy(buckets, PARTICIPANT_ID).sortBy(PARTICIPANT_ID)
+    with _passing_name(rows.sparkSession) as name:
+        writer.saveAsTable(name, path=Folder(rows.sparkSession, path).full_path())
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: StructType, buckets: int) -> DataFrame:
+    """Read a folder by its buckets, or as plain Parquet if the catalog may not be written."""
+    try:
+        with _passing_name(spark) as name:
+            spark.sql(
+                f"""CREATE TABLE {name} ({schema.toDDL()}) USING parquet
+                    CLUSTERED BY ({PARTICIPANT_ID}) SORTED BY ({PARTICIPANT_ID})
+                    INTO {buckets} BUCKETS LOCATION {Folder(spark, path).full_path()!r}"""
+            )
+            return spark.table(name)
+    except AnalysisException as refusal:
+        log.warning("Reading %s without its buckets: %s", path, refusal)
+        return spark.read.schema(schema).parquet(path)
+
+
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    name = f"gravida_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

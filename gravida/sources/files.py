@@ -7,9 +7,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from threading import Lock
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+_scratch_roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_scratch_lock = Lock()
+
 
 class Folder:
     """A folder on shared storage."""
@@ -64,11 +70,21 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(hidden, target):
             raise FileExistsError(target.toString())
 
-    def new_temporary_folder(self) -> str:
-        """Create a subfolder with a fresh name, which goes away when the application ends."""
+    def new_temporary_folder(self, context: SparkContext) -> str:
+        """Create a subfolder with a fresh name, which goes away when Spark is stopped or exits."""
         created = self._new_path(self._path, f"gravida-{uuid.uuid4().hex}")
         self._fs.mkdirs(created)
         self._fs.deleteOnExit(created)
+        stop = context.stop
+
+        def remove_and_stop() -> None:
+            try:
+                self._fs.delete(created, True)
+            finally:
+                stop()
+
+        # PySpark offers no hook for the end of a session.
+        context.stop = remove_and_stop
         return created.toString()
 
     def _matches(self, pattern: str):
@@ -76,16 +92,24 @@ class Folder:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that outlives lost executors but not the application.
+    """The path of a fresh folder that outlives lost executors but not the session.
 
     It lies in the shared folder that the cluster names in ``spark.checkpoint.dir``. Only a local
-    session, whose executors share one disk, may do without that setting.
+    session, whose executors share one disk, may do without that setting: it uses Spark's local
+    folder.
     """
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="gravida-"))
-        shared = context.getCheckpointDir()
-    return Folder(spark, shared).new_temporary_folder()
+    with _scratch_lock:
+        if context not in _scratch_roots:
+            shared = Folder(spark, _shared_folder(spark))
+            _scratch_roots[context] = shared.new_temporary_folder(context)
+        return f"{_scratch_roots[context]}/{uuid.uuid4().hex}"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    return spark.conf.get("spark.local.dir", tempfile.gettempdir()).split(",")[0]

@@ -52,8 +52,9 @@ class HashLayout:
     buckets: int = 64
 
     def write(self, rows: DataFrame, table: StoredTable) -> DataFrame:
-        """Store ``rows`` and read them back. Nothing is shuffled, so no value can be too common."""
-        bucketed = rows.withColumn(BUCKET, self._bucket(F.col(self.column)))
+        """Store ``rows`` and read them back. A bucket gets one file, or several if it is large."""
+        bucket = self._bucket(F.col(self.column))
+        bucketed = rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
         stored = table.replace(bucketed.sortWithinPartitions(BUCKET, self.column), [BUCKET])
         return stored.drop(BUCKET)
 

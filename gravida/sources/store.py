@@ -18,15 +18,17 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gravida.session import map_concurrently
+from gravida.sources.buckets import read_bucketed, write_bucketed
 from gravida.sources.files import Folder, scratch_folder
 from gravida.sources.schemas import require_schema
 
@@ -39,12 +41,16 @@ QUARANTINE = "quarantine"
 # appended to n times has about log(n) folders and each row was rewritten about log(n) times.
 FOLDERS_PER_MERGE = 16
 
+# These are called with each version that this application publishes.
+PUBLICATION_LISTENERS: list[Callable[[Version], None]] = []
+
 
 @dataclass
 class Version:
     """One state of a stored table: its rows, companion parts such as an audit, and job facts.
 
     ``folders`` maps each part to its folders, and each folder to the number of writes it holds.
+    ``buckets`` gives the number of buckets of each part that is laid out by participant.
     """
 
     spark: SparkSession
@@ -52,6 +58,7 @@ class Version:
     number: int = 0
     schemas: dict[str, dict] = field(default_factory=dict)
     folders: dict[str, dict[str, int]] = field(default_factory=dict)
+    buckets: dict[str, int] = field(default_factory=dict)
     facts: dict[str, Any] = field(default_factory=dict)
 
     def locations(self, part: str = ROWS) -> list[str]:
@@ -70,7 +77,18 @@ class Version:
 
     def read(self, part: str = ROWS) -> DataFrame:
         """The rows of a part."""
-        return self.spark.read.schema(self.schema(part)).parquet(*self.locations(part))
+        return self._read_folders(self.locations(part), part)
+
+    def read_partitions(self, part: str, column: str, values: Iterable[int]) -> DataFrame:
+        """Some partitions of a part, without their ``column``. The others are not even listed."""
+        wanted = {f"{column}={value}" for value in values}
+        paths = [
+            f"{folder}/{name}"
+            for folder in self.locations(part)
+            for name in wanted.intersection(Folder(self.spark, folder).names(f"{column}=*"))
+        ]
+        others = StructType([field for field in self.schema(part) if field.name != column])
+        return self.spark.read.schema(others).parquet(*paths)
 
     def size_in_bytes(self, part: str = ROWS) -> int:
         """How much storage a part takes."""
@@ -81,41 +99,51 @@ class Version:
         self.schemas[part] = schema.jsonValue()
         self.folders[part] = {}
 
-    def reserve_folder(self, schema: StructType, part: str = ROWS) -> str:
-        """Let a part consist of one fresh folder, and return its path for the caller to fill."""
-        self.clear(schema, part)
-        return self._add_folder(part, writes=1)
-
     def write(self, rows: DataFrame, part: str = ROWS, partition_by: Sequence[str] = ()) -> None:
-        """Replace the rows of a part."""
-        path = self.reserve_folder(rows.schema, part)
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+        """Replace the rows of a part. One that has buckets keeps them."""
+        self.clear(rows.schema, part)
+        self._add_folder(rows, part, partition_by, writes=1)
 
     def write_parts(self, parts: Mapping[str, DataFrame]) -> None:
         """Replace several parts, side by side."""
         map_concurrently(self.spark, lambda part: self.write(parts[part], part), parts)
 
-    def append(self, rows: DataFrame, part: str = ROWS) -> None:
-        """Add rows to an unpartitioned part, creating it if need be."""
+    def append(self, rows: DataFrame, part: str = ROWS, partition_by: Sequence[str] = ()) -> None:
+        """Add rows to a part, creating it if need be. One that has buckets is rewritten."""
         if part not in self.schemas:
             self.clear(rows.schema, part)
         require_schema(self.schema(part), rows.schema, self.path)
+        if part in self.buckets:
+            self.write(self.read(part).unionByName(rows), part)
+            return
         folders, writes = self.folders[part], 1
-        rows.write.parquet(self._add_folder(part, writes))
+        self._add_folder(rows, part, partition_by, writes)
         while len(peers := [f for f in folders if folders[f] == writes]) >= FOLDERS_PER_MERGE:
-            paths = [f"{self.path}/{peer}" for peer in peers]
+            merged = self._read_folders([f"{self.path}/{peer}" for peer in peers], part)
             writes = sum(folders.pop(peer) for peer in peers)
-            merged = self.spark.read.schema(self.schema(part)).parquet(*paths)
-            merged.write.parquet(self._add_folder(part, writes))
+            self._add_folder(merged.hint("rebalance", *partition_by), part, partition_by, writes)
 
     def append_parts(self, parts: Mapping[str, DataFrame]) -> None:
         """Add rows to several parts, side by side."""
         map_concurrently(self.spark, lambda part: self.append(parts[part], part), parts)
 
-    def _add_folder(self, part: str, writes: int) -> str:
+    def _read_folders(self, paths: Sequence[str], part: str) -> DataFrame:
+        schema = self.schema(part)
+        if paths and part in self.buckets:
+            return read_bucketed(self.spark, *paths, schema, self.buckets[part])
+        # One by one, because Spark finds partition columns below a single root only.
+        reads = [self.spark.read.schema(schema).parquet(path) for path in paths]
+        return reduce(DataFrame.union, reads or [self.spark.read.schema(schema).parquet()])
+
+    def _add_folder(
+        self, rows: DataFrame, part: str, partition_by: Sequence[str], writes: int
+    ) -> None:
         folder = f"{part}-{uuid.uuid4().hex}"
         self.folders[part][folder] = writes
-        return f"{self.path}/{folder}"
+        if part in self.buckets:
+            write_bucketed(rows, f"{self.path}/{folder}", self.buckets[part])
+        else:
+            rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
 
 
 class StoredTable:
@@ -144,16 +172,19 @@ class StoredTable:
     def new_version(self, *, keep_parts: bool = False) -> Iterator[Version]:
         """Prepare the next version, and publish it if the block ends without an error.
 
-        It starts out empty, or with the parts of the current version. It never inherits facts.
+        It starts out empty, or with the parts of the current version. It always inherits the
+        buckets, and never the facts.
         """
         current = self.current()
-        draft = Version(self.spark, self.path, current.number + 1)
+        draft = Version(self.spark, self.path, current.number + 1, buckets=current.buckets)
         if keep_parts:
             draft.schemas, draft.folders = current.schemas, current.folders
         yield draft
-        state = {key: getattr(draft, key) for key in ("number", "schemas", "folders", "facts")}
+        state = {key: value for key, value in vars(draft).items() if key not in ("spark", "path")}
         self._versions.add_text(f"{draft.number:010d}.json", json.dumps(state))
         log.info("Published version %d of %s %s", draft.number, self.path, draft.facts or "")
+        for listener in PUBLICATION_LISTENERS:
+            listener(draft)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish ``rows`` in place of the table's, and read them back. Its other parts stay."""

@@ -1,12 +1,13 @@
 """Readers for the tables in a data folder.
 
 A table is either delivered, as a Parquet file or folder ``NAME.parquet``, or stored by a job as
-``NAME``. ``data_dir`` may list several folders, separated by commas, and the first that has a table
-provides it. So ``"TABLES,DATA"`` reads what the jobs have cleaned, and the rest as delivered.
+``NAME``. ``data_dir`` may be a list of folders, and the first that has a table provides it. So
+``["TABLES", "DATA"]`` reads what the jobs have cleaned, and the rest as delivered.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,51 +16,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gravida.session import map_concurrently
-from gravida.sources.buckets import enter_in_catalog
 from gravida.sources.files import Folder
 from gravida.sources.schemas import DERIVED_COLUMNS, SCHEMAS, require_schema
-from gravida.sources.store import StoredTable
+from gravida.sources.store import StoredTable, Version
+
+Folders = str | Sequence[str]
 
 
 @dataclass(frozen=True)
 class Location:
-    """Where a table is: the path or glob of its files and, if it is bucketed, its catalog name."""
+    """Where a table is: the path or glob of its files and, if a job stored it, its version."""
 
     path: str
-    catalog_name: str | None = None
-
-    def in_sql(self) -> str:
-        """What to write after FROM to read the table with the columns it is stored with."""
-        return self.catalog_name or f"parquet.`{self.path.replace('`', '``')}`"
+    version: Version | None = None
 
-    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        """The table with the given columns, or else with those it is stored with."""
-        if self.catalog_name:
-            return spark.table(self.catalog_name).select(schema.names if schema else "*")
-        return spark.read.load(self.path, "parquet", schema)
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table with the columns it is stored with."""
+        return self.version.read() if self.version else spark.read.parquet(self.path)
 
 
-def locate(spark: SparkSession, data_dir: str, name: str) -> Location:
+def locate(spark: SparkSession, data_dir: Folders, name: str) -> Location:
     """Find a table. Within one folder, a stored table hides a delivered one."""
-    for folder in str(data_dir).split(","):
+    for folder in folders_in(data_dir):
         stored = StoredTable(spark, f"{folder}/{name}").current()
         if stored.locations():
-            return Location(stored.glob(), enter_in_catalog(stored))
+            return Location(stored.glob(), stored)
         if Folder(spark, delivered := f"{folder}/{name}.parquet").exists():
             return Location(delivered)
     raise FileNotFoundError(f"There is no table {name} in {data_dir}")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared schema. No data file is opened until an action runs."""
-    return locate(spark, data_dir, name).read(spark, SCHEMAS[name])
+def folders_in(data_dir: Folders) -> list[str]:
+    """One folder or several, as a list."""
+    return [*map(str, [data_dir] if isinstance(data_dir, str | os.PathLike) else data_dir)]
+
+
+def read_table(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
+    """The declared columns of a table. It stops if one is missing or has another type."""
+    stored, declared = locate(spark, data_dir, name).read(spark), SCHEMAS[name]
+    present = StructType([field for field in stored.schema if field.name in declared.names])
+    require_schema(declared, present, name)
+    return stored if stored.columns == declared.names else stored.select(declared.names)
 
 
-def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_checked(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
     """A table as stored, after checking it against its declared schema.
 
-    Jobs that store something read this way, because under a declared schema alone a lost column
-    reads as nulls and a new one is dropped.
+    Jobs that store a table's rows read this way. It keeps the columns that other jobs derived, and
+    stops at an unknown one, which would otherwise be lost.
     """
     stored = locate(spark, data_dir, name).read(spark)
     derived = DERIVED_COLUMNS.get(name, ())
@@ -69,7 +73,7 @@ def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_all_checked(
-    spark: SparkSession, data_dir: str, names: Sequence[str]
+    spark: SparkSession, data_dir: Folders, names: Sequence[str]
 ) -> dict[str, DataFrame]:
     """Several tables by name, all checked before any is used."""
     tables = map_concurrently(spark, lambda name: read_checked(spark, data_dir, name), names)
@@ -77,7 +81,7 @@ def read_all_checked(
 
 
 def read_all_as_stored(
-    spark: SparkSession, data_dir: str, names: Sequence[str]
+    spark: SparkSession, data_dir: Folders, names: Sequence[str]
 ) -> dict[str, DataFrame]:
     """Several tables by name with whatever columns their files hold, for profiling."""
     tables = map_concurrently(spark, lambda name: locate(spark, data_dir, name).read(spark), names)
@@ -85,7 +89,7 @@ def read_all_as_stored(
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, *, bytes_per_batch: int
+    spark: SparkSession, data_dir: Folders, name: str, *, bytes_per_batch: int
 ) -> DataFrame:
     """A table's files as a stream, after checking them against the declared schema."""
     read_checked(spark, data_dir, name)
@@ -105,7 +109,7 @@ def stored_row_id() -> Column:
     return F.expr("shiftright(xxhash64(_metadata.file_path), 1) + _metadata.row_index")
 
 
-def fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+def fingerprint(spark: SparkSession, data_dir: Folders, names: Sequence[str]) -> str:
     """A digest of the paths, sizes and times of the tables' files. It reads no contents."""
     paths = [locate(spark, data_dir, name).path for name in names]
     files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)

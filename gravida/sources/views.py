@@ -1,26 +1,33 @@
 """Queries and copies that other queries can use by name.
 
-Views and table functions are defined as SQL text over the tables' paths. Spark resolves such text
-anew on every use and so sees files that arrived since, whereas a view made from a DataFrame keeps
-the file listing it was made with. A new version of a stored table has a new path, so a view over
-one has to be registered again to see it.
+Views and table functions are defined as SQL text over the paths of delivered tables. Spark resolves
+such text anew on every use, and so sees files that arrived since. A stored table is bound to its
+current version, and whenever this application publishes another, the views over it are defined
+again. After another application has published, register them again to follow it.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gravida.sources.files import scratch_folder
-from gravida.sources.store import output_table
-from gravida.sources.tables import locate
+from gravida.sources.files import Folder
+from gravida.sources.schemas import SchemaMismatchError
+from gravida.sources.scratch import stored
+from gravida.sources.store import PUBLICATION_LISTENERS, Version, output_table
+from gravida.sources.tables import Folders, folders_in, locate, read_table
 
+log = logging.getLogger(__name__)
 
-def _bind_tables(query: str, spark: SparkSession, data_dir: str) -> str:
-    return re.sub(r"\{([a-z_]+)\}", lambda name: locate(spark, data_dir, name[1]).in_sql(), query)
+_TABLE = re.compile(r"\{([a-z_]+)\}")
+
+_registered: WeakKeyDictionary[SparkSession, dict[View | TableFunction, Folders]]
+_registered = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -30,12 +37,15 @@ class View:
     name: str
     query: str
 
-    def register(self, spark: SparkSession, data_dir: str) -> None:
+    def register(self, spark: SparkSession, data_dir: Folders) -> None:
         """Define the view in this session, over the tables in ``data_dir``."""
-        query = _bind_tables(self.query, spark, data_dir)
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {self.name} AS {query}")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {self.name} AS {_bind(self, spark, data_dir)}")
+
+    def drop(self, spark: SparkSession) -> None:
+        """Remove the view from this session."""
+        spark.catalog.dropTempView(self.name)
 
-    def open(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def open(self, spark: SparkSession, data_dir: Folders) -> DataFrame:
         """Define the view and return its rows."""
         self.register(spark, data_dir)
         return spark.table(self.name)
@@ -49,13 +59,17 @@ class TableFunction:
     parameters: str
     query: str
 
-    def register(self, spark: SparkSession, data_dir: str) -> None:
+    def register(self, spark: SparkSession, data_dir: Folders) -> None:
         """Define the function in this session, over the tables in ``data_dir``."""
         spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {self.name}({self.parameters}) "
-            f"RETURNS TABLE RETURN {_bind_tables(self.query, spark, data_dir)}"
+            f"RETURNS TABLE RETURN {_bind(self, spark, data_dir)}"
         )
 
+    def drop(self, spark: SparkSession) -> None:
+        """Remove the function from this session."""
+        spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {self.name}")
+
 
 class MaterializedView:
     """A query's stored result. Reads, also by name, stay stale until it is refreshed."""
@@ -86,8 +100,41 @@ class MaterializedView:
 
 def session_copy(rows: DataFrame, name: str) -> DataFrame:
     """Freeze ``rows`` under a name that only this session sees and that ends with it."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/{name}"
-    rows.write.parquet(path)
-    spark.read.schema(rows.schema).parquet(path).createOrReplaceTempView(name)
-    return spark.table(name)
+    stored(rows).createOrReplaceTempView(name)
+    return rows.sparkSession.table(name)
+
+
+def _bind(view: View | TableFunction, spark: SparkSession, data_dir: Folders) -> str:
+    """A view's query over checked tables. The view is noted, so that it can follow them."""
+
+    def in_sql(table: str) -> str:
+        location, rows = locate(spark, data_dir, table), read_table(spark, data_dir, table)
+        if not location.version:
+            return f"parquet.`{location.path.replace('`', '``')}`"
+        rows.createOrReplaceTempView(source := f"_{table}_for_{view.name}")
+        return source
+
+    query = _TABLE.sub(lambda table: in_sql(table[1]), view.query)
+    _registered.setdefault(spark, {})[view] = data_dir
+    return query
+
+
+def _follow(version: Version) -> None:
+    """Define the views over a table again. One that no longer fits is dropped, not left stale."""
+    table, path = version.path.rpartition("/")[2], Folder(version.spark, version.path).full_path()
+
+    def reads_it(view: View | TableFunction, data_dir: Folders) -> bool:
+        places = (Folder(version.spark, f"{folder}/{table}") for folder in folders_in(data_dir))
+        return table in _TABLE.findall(view.query) and path in map(Folder.full_path, places)
+
+    for spark, views in list(_registered.items()):
+        for view, data_dir in list(views.items()):
+            if spark.sparkContext is version.spark.sparkContext and reads_it(view, data_dir):
+                try:
+                    view.register(spark, data_dir)
+                except SchemaMismatchError as mismatch:
+                    log.warning("Dropped %s: %s", view.name, mismatch)
+                    view.drop(spark)
+
+
+PUBLICATION_LISTENERS.append(_follow)

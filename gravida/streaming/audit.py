@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gravida.maintenance.changes import audit_rows
 from gravida.operators.change_feed import refused_changes
 from gravida.sources.store import QUARANTINE, ROWS, Version, output_table
+from gravida.sources.tables import Folders
 from gravida.streaming.feed import (
     BYTES_PER_BATCH,
     not_yet_stored,
@@ -24,7 +25,7 @@ def audit_batch(version: Version, batch: DataFrame) -> None:
 
 def stream_change_audit(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     output_dir: str | None = None,
     bytes_per_batch: int = BYTES_PER_BATCH,

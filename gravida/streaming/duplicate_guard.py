@@ -17,7 +17,7 @@ from gravida.operators.joins import lookup
 from gravida.operators.stacking import stack
 from gravida.sources.schemas import PARTICIPANT_ID
 from gravida.sources.store import Version, output_table
-from gravida.sources.tables import read_checked
+from gravida.sources.tables import Folders, read_checked
 from gravida.streaming.feed import (
     BYTES_PER_BATCH,
     not_yet_stored,
@@ -53,7 +53,7 @@ def guard_batch(version: Version, inserts: DataFrame, demographics: DataFrame) -
 
 def stream_duplicate_guard(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     output_dir: str | None = None,
     bytes_per_batch: int = BYTES_PER_BATCH,

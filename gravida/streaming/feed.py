@@ -11,13 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from gravida.operators.change_feed import CHANGE_ID
 from gravida.sources.schemas import CHANGE_FEED
 from gravida.sources.store import ROWS, StoredTable, Version
-from gravida.sources.tables import stream_table
+from gravida.sources.tables import Folders, stream_table
 
 # A backlog is taken in batches of about this size, so that a failure loses little work.
 BYTES_PER_BATCH = 64 * 2**30
 
 
-def stream_feed(spark: SparkSession, data_dir: str, bytes_per_batch: int) -> DataFrame:
+def stream_feed(spark: SparkSession, data_dir: Folders, bytes_per_batch: int) -> DataFrame:
     """The change feed as a stream."""
     return stream_table(spark, data_dir, CHANGE_FEED, bytes_per_batch=bytes_per_batch)
 

@@ -8,12 +8,13 @@ from gravida.maintenance.backfills import with_high_risk_flag
 from gravida.operators.change_feed import CHANGE_ID, writes_row
 from gravida.sources.files import scratch_folder
 from gravida.sources.schemas import PARTICIPANT_ID
+from gravida.sources.tables import Folders
 from gravida.streaming.feed import BYTES_PER_BATCH, run_stream, stream_feed
 
 
 def stream_high_risk_flag(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     output_dir: str | None = None,
     bytes_per_batch: int = BYTES_PER_BATCH,

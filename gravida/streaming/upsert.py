@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gravida.operators import change_feed
 from gravida.sources.store import QUARANTINE, StoredTable, Version, output_table
-from gravida.sources.tables import read_checked
+from gravida.sources.tables import Folders, read_checked
 from gravida.streaming.feed import (
     BYTES_PER_BATCH,
     not_yet_stored,
@@ -53,7 +53,7 @@ def upsert_batch(version: Version, batch: DataFrame) -> None:
 
 def stream_demographics_upsert(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     output_dir: str | None = None,
     bytes_per_batch: int = BYTES_PER_BATCH,

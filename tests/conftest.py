@@ -16,6 +16,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             # Thousands of tiny jobs spend their time compiling, so compile quickly and only once.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",

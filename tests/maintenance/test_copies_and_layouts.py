@@ -6,7 +6,7 @@ import pytest
 from gravida.analyses.labs import calcium_trend
 from gravida.analyses.pregnancy import year_ethnicity_cohort
 from gravida.analyses.risk_factors import gdm_factor_correlations
-from gravida.maintenance import backups, partitioned, stored_results
+from gravida.maintenance import backfills, backups, partitioned, stored_results
 from gravida.sources.store import QUARANTINE, StoredTable, Version, output_table
 from gravida.sources.tables import read_table
 from tests.support import assert_matches_sql, plan_of, rows
@@ -81,15 +81,15 @@ def test_every_birth_weight_is_stored_refused_or_skipped(spark, study, output_di
 def test_bucketed_tables_give_the_same_answers_without_shuffling(spark, awkward, output_dir):
     folder = f"{output_dir}/the team's tables"
     partitioned.participant_bucket_layout(spark, awkward, output_dir=folder, buckets=5)
-    # A later application starts with a catalog that has not heard of them.
-    for entry in spark.catalog.listTables(pattern="gravida_*"):
-        spark.sql(f"DROP TABLE {entry.name}")
+    for backfill in (backfills.high_risk_backfill, backfills.therapy_prediction_backfill):
+        backfill(spark, [folder, awkward], output_dir=folder)
 
     for query in (year_ethnicity_cohort, gdm_factor_correlations, calcium_trend):
         assert "hashpartitioning(participant_id" in plan_of(query(spark, awkward))
-        result = query(spark, f"{folder},{awkward}")
+        result = query(spark, [folder, awkward])
         assert "hashpartitioning(participant_id" not in plan_of(result)
         assert_matches_sql(result, query, awkward)
+    assert spark.catalog.listTables(pattern="gravida_*") == []
 
 
 def test_the_patient_list_changes_only_on_refresh(spark, study, output_dir):

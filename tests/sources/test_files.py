@@ -19,6 +19,15 @@ def test_text_files_are_added_once(spark, output_dir):
     assert folder.read_text("2.txt") == "größe 2.txt"
 
 
+def test_a_temporary_folder_goes_when_spark_stops(spark, tmp_path):
+    context = Mock()
+    stop = context.stop
+    Folder(spark, Folder(spark, str(tmp_path)).new_temporary_folder(context)).add_text("copy", "")
+    (tmp_path / "other").touch()
+    context.stop()
+    assert stop.called and [path.name for path in tmp_path.iterdir()] == ["other"]
+
+
 def test_scratch_folders_are_fresh_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -1,9 +1,11 @@
+import pyarrow as pa
 import pytest
 
+from gravida.analyses.glucose import gdm_counts, hba1c_progression
 from gravida.sources import tables
 from gravida.sources.schemas import SchemaMismatchError
 from gravida.sources.store import output_table
-from tests.support import rows
+from tests.support import Study, rows
 
 
 @pytest.mark.parametrize(
@@ -20,6 +22,21 @@ def test_a_schema_mismatch_is_named(spark, tmp_path, schema, complaint):
         tables.read_checked(spark, str(tmp_path), "screening")
 
 
+@pytest.mark.parametrize("analysis", [gdm_counts, hba1c_progression])
+def test_a_missing_column_stops_a_single_analysis(spark, study, analysis):
+    study.replace("glucose_tests", pa.table({"participant_id": [1], "gdm": [1]}))
+    with pytest.raises(SchemaMismatchError, match="diagnosed_gdm is missing"):
+        analysis(spark, study.path)
+
+
+def test_a_folder_may_have_a_comma_in_its_name(spark, tmp_path):
+    study = Study(tmp_path / "north, south").add_rows("glucose_tests", "diagnosed_gdm", (1, 1))
+    assert hba1c_progression(spark, study.path).count() == 1
+    delivered = tables.read_table(spark, study.path, "glucose_tests")
+    output_table(spark, study.path, "glucose_tests").replace(delivered.union(delivered))
+    assert hba1c_progression(spark, study.path).count() == 2
+
+
 def test_stored_row_ids_tell_copies_apart_and_do_not_change(spark, study):
     for _ in range(2):
         study.add("screening", [{"participant_id": 1}] * 50)
@@ -51,7 +68,7 @@ def test_a_stored_table_is_read_from_all_its_current_folders(spark, study, outpu
     def ids(data_dir):
         return rows(tables.read_checked(spark, data_dir, "screening"), "participant_id")
 
-    assert ids(f"{output_dir},{study.path}") == [(2,), (3,)]
-    assert ids(f"{study.path},{output_dir}") == [(1,)]
+    assert ids([output_dir, study.path]) == [(2,), (3,)]
+    assert ids([study.path, output_dir]) == [(1,)]
     with pytest.raises(FileNotFoundError, match="biomarkers"):
         tables.read_table(spark, output_dir, "biomarkers")

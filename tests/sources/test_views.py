@@ -1,22 +1,29 @@
 import pytest
 
 from gravida.plans import catalog
+from gravida.sources.store import output_table
+from gravida.sources.tables import read_table
 from gravida.sources.views import MaterializedView, session_copy
 from tests.support import rows
 
+VIEWED_TABLES = (
+    "glucose_tests",
+    "biomarkers",
+    "demographics",
+    "pregnancy_info",
+    "infant_outcomes",
+    "screening",
+)
+
 
 def enrol_patient(study, participant_id):
     study.add_rows("glucose_tests", "diagnosed_gdm", (participant_id, 1))
     study.add_rows("biomarkers", "calcium_v1 calcium_v3", (participant_id, 2.0, 2.5))
-    for name in ("demographics", "pregnancy_info", "infant_outcomes", "screening"):
+    for name in VIEWED_TABLES[2:]:
         study.add_rows(name, "", (participant_id,))
 
 
-def test_shared_views_and_functions_see_files_that_arrive_later(spark, study):
-    enrol_patient(study, 1)
-    catalog.register_shared_views(spark, study.path)
-    enrol_patient(study, 2)
-
+def assert_all_views_show(spark, ids):
     for source in (
         "calcium_trend",
         "edd_method_labels",
@@ -27,7 +34,30 @@ def test_shared_views_and_functions_see_files_that_arrive_later(spark, study):
         "vw_participant_ethnicity",
         "range(5), LATERAL birth_outcomes(id)",
     ):
-        assert rows(spark.sql(f"SELECT participant_id FROM {source}")) == [(1,), (2,)], source
+        assert rows(spark.sql(f"SELECT participant_id FROM {source}")) == [*zip(ids)], source
+
+
+def test_shared_views_and_functions_see_files_that_arrive_later(spark, study):
+    enrol_patient(study, 1)
+    catalog.register_shared_views(spark, study.path)
+    enrol_patient(study, 2)
+    assert_all_views_show(spark, [1, 2])
+
+
+def test_shared_views_and_functions_follow_each_published_version(spark, study, output_dir):
+    for participant_id in (1, 2):
+        enrol_patient(study, participant_id)
+    reader = spark.newSession()
+    catalog.register_shared_views(reader, [output_dir, study.path])
+    for kept in (1, 2):
+        for name in VIEWED_TABLES:
+            delivered = read_table(spark, study.path, name)
+            remaining = delivered.where(f"participant_id = {kept}")
+            output_table(spark, output_dir, name).replace(remaining)
+        assert_all_views_show(reader, [kept])
+
+    output_table(spark, output_dir, "biomarkers").replace(spark.range(1))
+    assert not reader.catalog.tableExists("calcium_trend")
 
 
 def test_a_materialized_view_is_stale_until_refreshed(spark, output_dir):
