@@ -2,22 +2,22 @@
 
 Readings are stored as doubles but were written down as decimals. A change from 1.6 to 1.61 is
 exactly 0.625 percent, yet in doubles it may land on either side of that half. So these functions
-calculate in decimals, round halves away from zero, and return doubles. Readings that the decimal
-type cannot hold are calculated in doubles instead, and a zero divisor gives null.
+calculate with all the decimal digits of each reading, round once with halves away from zero, and
+return doubles. A zero divisor gives null.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Narrow enough that Spark keeps at least 13 decimal places in the quotients below.
-_EXACT_READING = "DECIMAL(20, 10)"
 _EXACT_COUNT = "DECIMAL(19, 0)"
+_EXACT_TOTAL = "DECIMAL(30, 0)"
+
+# This holds a double's 17 digits from 1e-8 on, and ends where doubles no longer have hundredths.
+_EXACT_READING = "DECIMAL(38, 24)"
 
 
 def ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
@@ -38,30 +38,45 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.nullif(F.lit(divisor), F.lit(0)))
 
 
+def exact_product(first: Column, second: Column) -> Column:
+    """The product of two counts. An overflow is an error, whatever the session's ANSI mode."""
+    return F.coalesce(F.try_multiply(first, second), F.raise_error("A count exceeds 64 bits"))
+
+
+def pair_count(members: Column) -> Column:
+    """How many pairs a group has. The even factor is halved first, so that nothing overflows."""
+    return exact_product(whole_quotient(members, 2), members - 1 + members % 2)
+
+
 def mean_reading(column: str, places: int = 2) -> Column:
     """Aggregate: the rounded mean of a column's non-null readings."""
-    exact = F.col(column).try_cast(_EXACT_READING)
-    exact_mean = F.round(F.try_divide(F.sum(exact), F.count(exact)), places).cast("double")
-    all_fit = F.count(exact) == F.count(column)
-    return F.when(all_fit, exact_mean).otherwise(F.round(F.avg(column), places))
+    return _rounded_mean(*map(F.sum, _summands(column)), F.count(column), places)
 
 
 def mean_across(columns: Sequence[str], places: int = 2) -> Column:
     """The rounded mean of several readings in one row, or null if any is missing."""
-    readings = [F.col(column) for column in columns]
-    exact_total = reduce(add, [reading.try_cast(_EXACT_READING) for reading in readings])
-    exact_mean = F.round(exact_total / len(columns), places).cast("double")
-    return F.coalesce(exact_mean, F.round(reduce(add, readings) / len(columns), places))
+    totals = [sum(rest, first) for first, *rest in zip(*map(_summands, columns))]
+    return _rounded_mean(*totals, F.lit(len(columns)), places)
 
 
 def percent_change_sql(before: str, after: str, places: int = 2) -> str:
-    """``percent_change`` as SQL text, for use in views."""
-    old, new = (f"try_cast({column} AS {_EXACT_READING})" for column in (before, after))
-    return f"""CASE
-        WHEN double({old}) = {before} AND double({new}) = {after}
-        THEN double(round(try_divide(100 * ({new} - {old}), {old}), {places}))
-        ELSE round(100 * try_divide({after} - {before}, {before}), {places})
-    END"""
+    """``percent_change`` as SQL text, for use in views.
+
+    Both readings have their decimal point moved until the first is near 1, so their size does not
+    matter. Only a change by a factor of a billion or more is left to doubles.
+    """
+
+    def rescaled(column: str) -> str:
+        digits, exponent = (f"split_part(string({column}), 'E', {part})" for part in (1, 2))
+        lowered = f"zeroifnull(try_cast({exponent} AS INT)) - try_cast(log10(abs({before})) AS INT)"
+        return f"try_cast(concat({digits}, 'E', {lowered}) AS DECIMAL(30, 21))"
+
+    old, new = rescaled(before), rescaled(after)
+    halves = f"(({new} - {old}) * {200 * 10**places}) div {old}"
+    return f"""coalesce(
+        round({halves} / 2) / {10**places},
+        round(100 * try_divide({after} - {before}, {before}), {places})
+    )"""
 
 
 def percent_change(before: str, after: str, places: int = 2) -> Column:
@@ -84,3 +99,30 @@ def correlation(x: Column, y: Column) -> Column:
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     coefficient = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
     return F.when(both_vary & ~F.isnan(coefficient), coefficient)
+
+
+def _summands(column: str) -> tuple[Column, Column, Column]:
+    """A reading as its whole part and its fraction, or else as a double too large to have one.
+
+    Apart, the first two can be summed over any number of rows without losing a digit.
+    """
+    exact = F.col(column).try_cast(_EXACT_READING)
+    vast = F.when(exact.isNull(), F.col(column)).otherwise(0.0)
+    whole, fraction = _whole_and_fraction(F.coalesce(exact, F.lit(0).cast(_EXACT_READING)))
+    return whole.cast(_EXACT_COUNT), fraction, vast
+
+
+def _whole_and_fraction(value: Column) -> tuple[Column, Column]:
+    return value.cast("bigint"), value % 1
+
+
+def _rounded_mean(
+    whole: Column, fraction: Column, vast: Column, count: Column, places: int
+) -> Column:
+    """Round through the total in whole halves of the last place, which is all that decides it."""
+    carried, rest = _whole_and_fraction(fraction)
+    per_unit = 2 * 10**places
+    halves = (whole + carried).cast(_EXACT_TOTAL) * per_unit
+    at_least, at_most = halves + F.floor(rest * per_unit), halves + F.ceil(rest * per_unit)
+    away_from_zero = F.when(at_least >= 0, at_least + count).otherwise(at_most - count)
+    return whole_quotient(away_from_zero, 2 * count) / 10**places + F.try_divide(vast, count)

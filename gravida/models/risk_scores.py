@@ -1,8 +1,7 @@
 """Each participant's risk of GDM, learned from what is known at the first visit.
 
-The model is a logistic regression. Its inputs are flags and rounded, clipped readings, so however
-large the cohort is, it falls into a bounded number of different profiles. One pass counts those,
-and training and evaluation then iterate over the weighted profiles instead of the cohort.
+The model is a logistic regression on flags and on the readings as they were taken. Participants
+with equal inputs are counted as one weighted profile, which changes nothing but the cost.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gravida.functions.clinical import is_known, is_set
 from gravida.sources.schemas import PARTICIPANT_ID
+from gravida.sources.scratch import stored
 from gravida.sources.tables import Folders, read_table
 
 log = logging.getLogger(__name__)
@@ -29,9 +29,6 @@ WEIGHT = "participants"
 # Every fifth id is held out for testing.
 TEST_EVERY = 5
 
-# There are at most some 600,000 profiles, so more tasks would only slow each iteration down.
-TRAINING_TASKS = 4
-
 # Just enough of a penalty to keep the fit finite in a small cohort.
 RIDGE = 1e-4
 
@@ -41,14 +38,17 @@ COEFFICIENT_PLACES = 6
 
 @dataclass(frozen=True)
 class Reading:
-    """How a measurement enters the model: its plausible range, and its value when missing."""
+    """How a measurement enters the model: as its distance from the typical value.
+
+    Beyond ``spread`` the distance grows only logarithmically, so that a mistyped reading cannot
+    dominate the fit. A missing or non-finite reading counts as typical.
+    """
 
-    low: float
     typical: float
-    high: float
+    spread: float
 
 
-READINGS = {"bmi_kgm2_v1": Reading(14, 25, 55), "hba1c_v1": Reading(20, 33, 60)}
+READINGS = {"bmi_kgm2_v1": Reading(25, 30), "hba1c_v1": Reading(33, 30)}
 FLAGS = ("age_above_30", "family_history", "highrisk", "previous_gdm")
 FEATURES = (*READINGS, *FLAGS, *[f"{flag}_unknown" for flag in FLAGS])
 
@@ -77,18 +77,10 @@ def gdm_risk_scores(spark: SparkSession, data_dir: Folders) -> DataFrame:
         .join(read_table(spark, data_dir, "screening"), PARTICIPANT_ID, "left")
         .select(PARTICIPANT_ID, split.alias("data_split"), LABEL, *_features())
     )
-    profiles = (
-        cohort.where(labelled)
-        .groupBy("data_split", LABEL, *FEATURES)
-        .agg(F.count("*").alias(WEIGHT))
-        .repartition(TRAINING_TASKS, *FEATURES)
-        .persist()
-    )
-    try:
-        model = train(profiles.where(F.col("data_split") == "train"))
-        area = roc_area(model, profiles.where(F.col("data_split") == "test"))
-    finally:
-        profiles.unpersist()
+    alike = cohort.where(labelled).groupBy("data_split", LABEL, *FEATURES)
+    profiles = stored(alike.agg(F.count("*").alias(WEIGHT)))
+    model = train(profiles.where(F.col("data_split") == "train"))
+    area = roc_area(model, profiles.where(F.col("data_split") == "test"))
     log.info("Area under the ROC curve on the test rows: %s", area)
     return cohort.select(PARTICIPANT_ID, "data_split", LABEL, model.risk().alias("risk"))
 
@@ -117,9 +109,8 @@ def roc_area(model: RiskModel, profiles: DataFrame) -> float | None:
 def _features() -> list[Column]:
     features = []
     for name, reading in READINGS.items():
-        value = F.coalesce(F.rint(name), F.lit(reading.typical))
-        clipped = F.least(F.greatest(value, F.lit(reading.low)), F.lit(reading.high))
-        features.append((clipped - reading.typical).alias(name))
+        distance = F.asinh((F.col(name) - float(reading.typical)) / reading.spread)
+        features.append(F.when(F.abs(distance) < math.inf, distance).otherwise(0.0).alias(name))
     for flag in FLAGS:
         features.append(F.when(is_set(flag), 1).otherwise(0).alias(flag))
         features.append(F.when(is_known(flag), 0).otherwise(1).alias(f"{flag}_unknown"))

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 _SEALED = "_sealed"
 
+# From the end of the last match, all up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
+_SURROGATE_PAIR = r"\\uD[89AB]..\\uD[C-F].."
+
 
 def with_json_members(
     rows: DataFrame, text: str, *, as_json: Mapping[str, str], as_text: Mapping[str, str]
@@ -28,18 +32,36 @@ def with_json_members(
     def member(path: str, kind: str) -> Column:
         return F.when(is_valid, F.try_variant_get(_SEALED, f"$[0].{path}", kind))
 
-    def as_written(name: str, path: str) -> Column:
-        """A variant sorts members and shortens 1.0 to 1, so such values are read from the text."""
-        is_number_or_nested = F.col(name).substr(1, 1).isin(*"-0123456789[{")
-        original = F.get_json_object(text, f"$.{path}")
-        return F.when(is_number_or_nested, original).otherwise(F.col(name))
-
-    members = {name: F.to_json(member(path, "variant")) for name, path in as_json.items()}
-    members |= {name: member(path, "string") for name, path in as_text.items()}
-    paths = {**as_json, **as_text}
-    return (
-        rows.withColumn(_SEALED, F.try_parse_json(sealed))
-        .withColumns(members)
-        .withColumns({name: as_written(name, path) for name, path in paths.items()})
-        .drop(_SEALED)
+    def read(path: str, plain: Column) -> Column:
+        """A variant sorts members and reformats numbers, so such values are taken from the text."""
+        is_plain = F.schema_of_variant(member(path, "variant")).isin("STRING", "BOOLEAN", "VOID")
+        return F.when(is_plain, plain).when(~is_plain, _as_written(text, path))
+
+    members = {
+        name: read(path, F.to_json(member(path, "variant"))) for name, path in as_json.items()
+    }
+    members |= {name: read(path, member(path, "string")) for name, path in as_text.items()}
+    return rows.withColumn(_SEALED, F.try_parse_json(sealed)).withColumns(members).drop(_SEALED)
+
+
+def _as_written(text: str, path: str) -> Column:
+    """A member of valid JSON without white space, but with its numbers exactly as they stand.
+
+    Spark would pass them through doubles, so they travel as strings marked with the text's hash.
+    """
+    mark, quote = F.concat(F.lit("#"), F.xxhash64(text).cast("string"), F.lit(";")), F.lit('"')
+    opening, closing = F.concat(quote, mark), F.concat(mark, quote)
+    quoted = F.regexp_replace(
+        text, F.lit(_NEXT_NUMBER), F.concat(F.lit("$1"), opening, F.lit("$2"), closing)
     )
+    found = F.get_json_object(quoted, f"$.{path}")
+    for wrapping in (opening, closing, mark):
+        found = F.replace(found, wrapping)
+
+    def unescaped(piece: Column) -> Column:
+        character = F.decode(F.unhex(F.replace(piece, F.lit(r"\u"))), "UTF-16BE")
+        return F.when(piece.rlike(_SURROGATE_PAIR), character).otherwise(piece)
+
+    # Spark's writer escapes characters beyond U+FFFF, which JSON does not require.
+    pieces = F.regexp_extract_all(found, F.lit(rf"{_SURROGATE_PAIR}|\\.|[^\\]+"), 0)
+    return F.array_join(F.transform(pieces, unescaped), "")

@@ -4,6 +4,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gravida.functions import numeric
@@ -29,6 +30,12 @@ def test_percent_change_equals_exact_arithmetic(spark):
     assert found == [by_hand(change) for change in exact]
 
 
+def test_percent_change_keeps_every_digit_at_any_size(spark):
+    pairs = [(1.6e-30, 1.61e-30), (1.6e30, 1.61e30), (1.6, 1.60999999999999), (-0.16, -0.159)]
+    found = evaluate(spark, numeric.percent_change("a", "b"), "a double, b double", *pairs)
+    assert found == [0.63, 0.63, 0.62, -0.63]
+
+
 def test_percent_change_of_odd_readings(spark):
     pairs = [(0.0, 1.0), (None, 1.0), (1.0, None), (2e300, 3e300), (1.5e-10, 3e-10)]
     found = evaluate(spark, numeric.percent_change("a", "b"), "a double, b double", *pairs)
@@ -42,6 +49,11 @@ def test_percent_change_of_odd_readings(spark):
         ([-1.0, -1.01], -1.01),
         ([0.1, 0.7, 0.3, 0.04], 0.29),
         ([4e15, 2.0], 2e15 + 1),
+        ([39.00499999999], 39.0),
+        ([0.01, -1e-20], 0.0),
+        ([1e10, -1e10, 3.015], 1.01),
+        ([1e300, -1e300, 3.015], 1.01),
+        ([math.inf, 1.0], math.inf),
         ([None], None),
     ],
 )
@@ -56,6 +68,23 @@ def test_mean_across_needs_every_reading(spark):
     assert found == [7.79, 7.78, None, 1e15]
 
 
+def test_means_equal_exact_arithmetic_on_and_beside_halves(spark):
+    rng, nudges = random.Random(0), [0, 0, 0, 1e-11, -1e-11, 1e-15]
+    values = [
+        [rng.randrange(-2000, 2000) * 5 / 1000 + rng.choice(nudges) for _ in range(3)]
+        for _ in range(3000)
+    ]
+    found = evaluate(spark, numeric.mean_across("abc"), "a double, b double, c double", *values)
+    assert found == [by_hand(sum(Fraction(str(x)) for x in row) / 3) for row in values]
+
+
+def test_a_pair_count_is_exact_or_an_error(spark):
+    sizes, pairs = [0, 1, 2, 5, 3_500_000_000, 4_000_000_001], numeric.pair_count(F.col("n"))
+    assert evaluate(spark, pairs, "n long", *zip(sizes)) == [math.comb(n, 2) for n in sizes]
+    with pytest.raises(PySparkException, match="64 bits"):
+        evaluate(spark, pairs, "n long", (5_000_000_000,))
+
+
 def test_ratio_rounds_halves_away_from_zero(spark):
     values = [(1, 8), (-1, 8), (201, 200), (1, 0), (10**12 + 5 * 10**9 - 1, 10**12)]
     found = evaluate(spark, numeric.ratio(F.col("n"), F.col("d")), "n long, d long", *values)

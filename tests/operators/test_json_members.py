@@ -10,6 +10,11 @@ CASES = {
     '{"name": "null", "address": {"city": "null"}}': ('"null"', "null"),
     '{"name": "12", "address": {"city": "{12 💊"}}': ('"12"', "{12 💊"),
     '{"name": 1.0, "address": {"city": -12}}': ("1.0", "-12"),
+    '{"name": 12345678901234567890.123456789}': ("12345678901234567890.123456789", None),
+    '{"name": 1e400, "address": {"city": -0.10E-2}}': ("1e400", "-0.10E-2"),
+    '{"name": {"first": "𠮷田", "2": [1.50, "3 #4;"]}}': ('{"first":"𠮷田","2":[1.50,"3 #4;"]}', None),
+    r'{"name": ["𠮷", "\\uD842\\uDFB7 \" 5"]}': (r'["𠮷","\\uD842\\uDFB7 \" 5"]', None),
+    '{"notes": ["' + '\\n", "' * 50_000 + '"], "name": 7}': ("7", None),
     '{"name": true, "address": {"city": false}}': ("true", "false"),
     '{"name": {"z": 1, "a": [ ]}, "address": {"city": [1, "b"]}}': ('{"z":1,"a":[]}', '[1,"b"]'),
     '{"Name": "Ann", "kin": {"name": "Bo", "address": {"city": "Oslo"}}}': (None, None),
