@@ -40,10 +40,10 @@ BIRTH_OUTCOMES = TableFunction(
     "mother_id BIGINT",
     f"""
     SELECT {", ".join(_OUTCOME_COLUMNS)}
-    FROM {{infant_outcomes}}
-    JOIN {{glucose_tests}} USING (participant_id)
+    FROM {{glucose_tests}}
     JOIN {{pregnancy_info}} USING (participant_id)
     JOIN {{screening}} USING (participant_id)
+    JOIN {{infant_outcomes}} USING (participant_id)
     WHERE participant_id = mother_id
     """,
 )
@@ -105,17 +105,29 @@ def gdm_birth_outcomes(spark: SparkSession, data_dir: Folders) -> DataFrame:
     SQL can call that for each of its rows: ``FROM cohort, LATERAL birth_outcomes(cohort.id)``.
     """
     BIRTH_OUTCOMES.register(spark, data_dir)
-    mothers = (
-        read_table(spark, data_dir, "glucose_tests")
-        .where(has_gdm())
-        .join(read_table(spark, data_dir, "pregnancy_info"), PARTICIPANT_ID)
-        .join(read_table(spark, data_dir, "screening"), PARTICIPANT_ID)
-    )
-    infants = read_table(spark, data_dir, "infant_outcomes")
-    return lookup(infants, mothers, PARTICIPANT_ID).selectExpr(*_OUTCOME_COLUMNS)
+    patients = read_table(spark, data_dir, "glucose_tests").where(has_gdm())
+    return _birth_outcomes(patients, data_dir)
+
+
+def birth_outcomes_for(participants: DataFrame, data_dir: Folders) -> DataFrame:
+    """What ``birth_outcomes(id)`` gives for each distinct ``participant_id`` of a frame.
+
+    A mother with very many rows is spread over the tasks, whatever the session's settings.
+    """
+    tests = read_table(participants.sparkSession, data_dir, "glucose_tests")
+    ids = participants.select(PARTICIPANT_ID).distinct()
+    return _birth_outcomes(tests.join(ids, PARTICIPANT_ID, "left_semi"), data_dir)
 
 
 def birth_outcomes_of(spark: SparkSession, data_dir: Folders, *, participant_id: int) -> DataFrame:
     """The columns of ``gdm_birth_outcomes`` for one participant, whatever the diagnosis."""
     BIRTH_OUTCOMES.register(spark, data_dir)
     return spark.sql(f"SELECT * FROM {BIRTH_OUTCOMES.name}(?)", [participant_id])
+
+
+def _birth_outcomes(glucose_tests: DataFrame, data_dir: Folders) -> DataFrame:
+    spark, mothers = glucose_tests.sparkSession, glucose_tests
+    for name in ("pregnancy_info", "screening"):
+        mothers = mothers.join(read_table(spark, data_dir, name), PARTICIPANT_ID)
+    infants = read_table(spark, data_dir, "infant_outcomes")
+    return lookup(infants, mothers, PARTICIPANT_ID).selectExpr(*_OUTCOME_COLUMNS)

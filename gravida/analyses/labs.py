@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gravida.functions.clinical import has_gdm, is_anemic, is_set
+from gravida.functions.clinical import has_gdm, is_anemic, is_known, is_set
 from gravida.functions.numeric import (
     correlation,
     percent_change,
@@ -14,6 +16,7 @@ from gravida.functions.numeric import (
 )
 from gravida.operators.joins import with_group_aggregates
 from gravida.sources.schemas import PARTICIPANT_ID
+from gravida.sources.scratch import stored
 from gravida.sources.tables import Folders, read_table
 from gravida.sources.views import View
 
@@ -73,6 +76,22 @@ def abnormal_alt(spark: SparkSession, data_dir: Folders) -> DataFrame:
     )
 
 
+def vitd_deficiency_liver_review(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Everyone diagnosed with vitamin D deficiency, with the status of their ALT change."""
+    change, (low, high) = F.col("alt_change_percent"), NORMAL_ALT_CHANGE
+    status = (
+        F.when(change.isNull() | F.isnan(change), "unmeasured")
+        .when(change < low, "abnormal_low")
+        .when(change > high, "abnormal_high")
+        .otherwise("normal")
+    )
+    return (
+        read_table(spark, data_dir, "biomarkers")
+        .where(is_set("diagnosed_with_vitd_deficiency"))
+        .select(PARTICIPANT_ID, change, status.alias("alt_status"), "vitd_supplements")
+    )
+
+
 def vitd_more_than_halved() -> Column:
     """Whether vitamin D dropped by over 50 percent. Doubling is exact, so nothing is rounded."""
     first, doubled_last = F.col("vitd_v1"), 2 * F.col("vitd_v3")
@@ -96,6 +115,28 @@ def vitd_gdm_correlation(spark: SparkSession, data_dir: Folders) -> DataFrame:
     )
 
 
+def vitd_levels_by_gdm(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Mean vitamin D with and without GDM at visits 1 and 3, and its correlation with GDM.
+
+    Each visit uses everyone with a known diagnosis and a finite level at that visit.
+    """
+
+    def at(visit: int) -> Column:
+        measured = F.col(f"vitd_v{visit}")
+        level = F.when(F.abs(measured) < math.inf, measured)
+        groups = {"gdm": F.when(has_gdm(), level), "non_gdm": F.when(~has_gdm(), level)}
+        return F.struct(
+            F.lit(visit).alias("visit"),
+            *[F.count(levels).alias(f"{group}_count") for group, levels in groups.items()],
+            *[F.avg(levels).alias(f"{group}_mean_level") for group, levels in groups.items()],
+            round_statistic(correlation(level, F.col("diagnosed_gdm")), 5).alias("correlation"),
+        )
+
+    diagnosed = read_table(spark, data_dir, "glucose_tests").where(is_known("diagnosed_gdm"))
+    cohort = read_table(spark, data_dir, "biomarkers").join(diagnosed, PARTICIPANT_ID)
+    return cohort.agg(F.array(at(1), at(3)).alias("visits")).select(F.inline("visits"))
+
+
 def gdm_with_anemia(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The number of GDM patients who were anaemic at either visit."""
     anemic = read_table(spark, data_dir, "biomarkers").where(is_anemic())
@@ -111,9 +152,9 @@ def hemoglobin_change_by_ethnicity(spark: SparkSession, data_dir: Folders) -> Da
     groups = read_table(spark, data_dir, "demographics").select(PARTICIPANT_ID, "ethnicity")
     readings = read_table(spark, data_dir, "biomarkers").select(PARTICIPANT_ID, "hb_v1", "hb_v3")
     change = F.col("hb_v3") - F.col("hb_v1")
-    measured = groups.join(readings.where(change.isNotNull()), PARTICIPANT_ID)
+    measured = stored(groups.join(readings.where(change.isNotNull()), PARTICIPANT_ID))
     mean = {"group_mean_change": F.avg(change)}
-    return with_group_aggregates(measured, "ethnicity", mean, keys_from=groups).select(
+    return with_group_aggregates(measured, "ethnicity", mean).select(
         *measured.columns,
         F.rint(change).try_cast("int").alias("hb_change"),
         "group_mean_change",

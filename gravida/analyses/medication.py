@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from gravida.functions.clinical import has_gdm
 from gravida.functions.numeric import percentage, ratio, whole_quotient
+from gravida.operators.ordered import scan_in_order
 from gravida.operators.stacking import aggregates_as_rows
+from gravida.sources.schemas import PARTICIPANT_ID
+from gravida.sources.scratch import stored
 from gravida.sources.tables import Folders, read_table
 
 DRUG = "insulin_metformin"
@@ -52,12 +55,34 @@ def insulin_use_shares(spark: SparkSession, data_dir: Folders) -> DataFrame:
     drug = F.col(DRUG)
     insulin_only = ratio(100 * F.count_if(drug == "Insulin"), F.count_if(has_gdm()), places=0)
     return read_table(spark, data_dir, "glucose_tests").agg(
-        percentage(drug.rlike("(?i)insulin"), among=has_gdm()).alias("any_insulin_pct"),
+        percentage(_mentions_insulin(), among=has_gdm()).alias("any_insulin_pct"),
         insulin_only.cast("bigint").alias("insulin_only_pct"),
         F.count_if(drug.substr(1, 1).isin("i", "I")).alias("initial_i_count"),
     )
 
 
+def cumulative_insulin_share(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """The running percentage of GDM patients on insulin, by the month of their first consent form.
+
+    Patients without a dated form come last, so the last row is the share among all of them.
+    """
+    first_month = F.trunc(F.min("date_form_signed"), "month").alias("enrolment_month")
+    forms = read_table(spark, data_dir, "documentation_track")
+    months = (
+        read_table(spark, data_dir, "glucose_tests")
+        .where(has_gdm())
+        .join(forms.groupBy(PARTICIPANT_ID).agg(first_month), PARTICIPANT_ID, "left")
+        .groupBy("enrolment_month")
+        .agg(
+            F.count("*").alias("case_count"), F.count_if(_mentions_insulin()).alias("insulin_count")
+        )
+    )
+    totals = {"cumulative_cases": "case_count", "cumulative_insulin": "insulin_count"}
+    running = scan_in_order(stored(months), ["enrolment_month"], totals=totals)
+    share = ratio(100 * F.col("cumulative_insulin"), F.col("cumulative_cases"))
+    return running.withColumn("cumulative_insulin_pct", share)
+
+
 def medication_letter_position(
     spark: SparkSession, data_dir: Folders, *, letter: str = "n"
 ) -> DataFrame:
@@ -82,5 +107,9 @@ def medication_initial_counts(spark: SparkSession, data_dir: Folders) -> DataFra
     return by_initial.agg(F.count("*").alias("participant_count"))
 
 
+def _mentions_insulin() -> Column:
+    return F.col(DRUG).rlike("(?i)insulin")
+
+
 def _or_unknown(text: Column) -> Column:
     return F.when(text != "", text).otherwise(UNKNOWN_DRUG)

@@ -44,6 +44,37 @@ def gdm_risk_factor_shares(spark: SparkSession, data_dir: Folders) -> DataFrame:
     )
 
 
+def gdm_own_and_family_history(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """The proportions of GDM patients who had it before, have it in the family, both or either.
+
+    Only a recorded yes is a history, so patients without a screening still count.
+    """
+    own, family = (is_set(flag).eqNullSafe(True) for flag in ("previous_gdm", "family_history"))
+    groups = {
+        "own_only": own & ~family,
+        "family_only": ~own & family,
+        "both": own & family,
+        "neither": ~own & ~family,
+        "either": own | family,
+    }
+    shares = [
+        F.struct(
+            F.lit(name).alias("history_group"),
+            F.count_if(belongs).alias("case_count"),
+            ratio(F.count_if(belongs), F.count("*")).alias("proportion"),
+        )
+        for name, belongs in groups.items()
+    ]
+    return (
+        read_table(spark, data_dir, "glucose_tests")
+        .where(has_gdm())
+        .join(read_table(spark, data_dir, "demographics"), PARTICIPANT_ID)
+        .join(read_table(spark, data_dir, "screening").where(own), PARTICIPANT_ID, "left")
+        .agg(F.array(*shares).alias("shares"))
+        .select(F.inline("shares"))
+    )
+
+
 def gdm_factor_correlations(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Eight candidate factors, ranked by how strongly each correlates with the GDM diagnosis.
 

@@ -14,8 +14,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gravida.operators.stacking import stack
+from gravida.operators.stacking import stack_labelled
 from gravida.session import shuffle_width
+from gravida.sources.scratch import stored
 
 SAMPLE_FRACTION = 0.01
 
@@ -92,17 +93,21 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     The pairs of each key form a grid, which is cut into tiles of about ``TILE_ROWS`` a side. The
     tiles are spread over all tasks, so no task holds or pairs up a whole key.
     """
-    is_left, height, width = F.col("_is_left"), F.col("_height"), F.col("_width")
-    sides = [left.withColumn("_is_left", F.lit(True)), right.withColumn("_is_left", F.lit(False))]
-    grid = {
-        "_height": F.ceil(F.count_if(is_left) / TILE_ROWS).cast("int"),
-        "_width": F.ceil(F.count_if(~is_left) / TILE_ROWS).cast("int"),
-    }
-    paired = with_group_aggregates(stack(sides), key, grid).where((height > 0) & (width > 0))
-    left_tiles = paired.where(is_left).select(
+    is_left, height, width = F.col("_side") == "left", F.col("_height"), F.col("_width")
+    keys = stack_labelled({"left": left.select(key), "right": right.select(key)}, "_side")
+    grids = keys.groupBy(key).agg(
+        F.ceil(F.count_if(is_left) / TILE_ROWS).cast("int").alias("_height"),
+        F.ceil(F.count_if(~is_left) / TILE_ROWS).cast("int").alias("_width"),
+    )
+    grids = stored(grids.where((height > 0) & (width > 0)))
+    if _fit_in_broadcast(grids.select(F.struct(key).alias(_GROUP))):
+        tall, wide = (side.join(F.broadcast(grids), key) for side in (left, right))
+    else:
+        tall, wide = (lookup(side, grids, key) for side in (left, right))
+    left_tiles = tall.select(
         *left.columns, _deal(left.columns, height).alias("_y"), _every(width).alias("_x")
     )
-    right_tiles = paired.where(~is_left).select(
+    right_tiles = wide.select(
         *right.columns, _every(height).alias("_y"), _deal(right.columns, width).alias("_x")
     )
     # Spark goes by the size of the input. Left to itself, it would merge the tasks, or broadcast
