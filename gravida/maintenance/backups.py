@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from gravida.functions.numeric import whole_quotient
 from gravida.operators.change_feed import DELETE, INSERT, LAST_CHANGE_ID, is_op, merge_changes
-from gravida.operators.diff import have_same_rows, row_changes
+from gravida.operators.diff import column_differences, have_same_rows, row_changes
 from gravida.operators.ordered import with_row_number
 from gravida.sources.schemas import CHANGE_FEED, PARTICIPANT_ID, schema_differences
+from gravida.sources.scratch import stored
 from gravida.sources.store import StoredTable, Version, output_table
 from gravida.sources.tables import Folders, read_checked, stored_row_id
 from gravida.sources.views import session_copy
@@ -19,6 +20,7 @@ from gravida.sources.views import session_copy
 log = logging.getLogger(__name__)
 
 BATCHES = "batches"
+COLUMN_DIFFERENCES = "column_differences"
 BATCH_SIZE = 100
 
 
@@ -76,11 +78,18 @@ def write_in_batches(version: Version, source: DataFrame, batch_size: int = BATC
 def demographics_backup_diff(
     spark: SparkSession, data_dir: Folders, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Back up demographics, apply the change feed to the base table, and list how they differ."""
+    """Back up demographics, apply the change feed to the base table, and list how they differ.
+
+    How their columns differ is stored with the backup, as its part ``column_differences``.
+    """
     demographics = read_checked(spark, data_dir, "demographics")
     feed = read_checked(spark, data_dir, CHANGE_FEED)
-    backup = back_up(demographics, output_table(spark, output_dir, "demographics_backup"))
-    base = merge_changes(demographics, feed).drop(LAST_CHANGE_ID)
+    table = output_table(spark, output_dir, "demographics_backup")
+    backup = back_up(demographics, table)
+    base = stored(merge_changes(demographics, feed).drop(LAST_CHANGE_ID))
+    with table.new_version(keep_parts=True) as version:
+        version.write(column_differences(base, backup, PARTICIPANT_ID), COLUMN_DIFFERENCES)
+        version.facts["verified"] = True
     return backup_differences(base, backup, PARTICIPANT_ID)
 
 

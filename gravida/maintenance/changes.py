@@ -8,30 +8,45 @@ from pyspark.sql import functions as F
 from gravida.operators.change_feed import (
     CHANGE_ID,
     INSERT,
+    LAST_CHANGE_ID,
     UPDATE,
     applied_changes,
     is_op,
+    latest_states,
+    live_rows,
     merge_changes,
+    overlay_states,
     refused_changes,
+    states_of_changes,
+    states_of_table,
+    without_known,
     writes_row,
 )
 from gravida.operators.diff import row_changes
-from gravida.operators.edits import as_rows_of, with_serial_ids
+from gravida.operators.edits import as_rows_of, require_new_keys, with_serial_ids
 from gravida.operators.ordered import scan_in_order, with_row_number
 from gravida.operators.stacking import stack
+from gravida.session import map_concurrently
 from gravida.sources.schemas import CHANGE_FEED, PARTICIPANT_ID
-from gravida.sources.store import QUARANTINE, ROWS, output_table
-from gravida.sources.tables import Folders, read_checked, read_table
+from gravida.sources.scratch import stored
+from gravida.sources.store import QUARANTINE, ROWS, Version, output_table
+from gravida.sources.tables import Folders, is_provided_by, read_checked, read_table
 
+# Parts of the stored demographics: audit rows, the same numbered, the last change of each deleted
+# participant, and the id that each request for one was given.
 AUDIT = "audit"
+AUDIT_LOG = "audit_log"
+DELETED = "deleted"
+ENROLLED = "enrolled"
+
 SOURCE_CHANGE_ID = "source_change_id"
 
 
-def audit_rows(feed: DataFrame) -> DataFrame:
-    """One audit row for each delivery of an applied change. Repeated deliveries give copies.
+def audited_values() -> list[Column]:
+    """What an audit keeps of a change with an ``op``, an ``old_row`` and a ``new_row``.
 
     An insert logs the new values and a delete the old ones. An update logs the old values with
-    the new BMI. A change that its sender did not date takes its time of arrival.
+    the new BMI.
     """
 
     def logged(column: str, *new_for: str) -> Column:
@@ -39,23 +54,46 @@ def audit_rows(feed: DataFrame) -> DataFrame:
         return F.when(is_op(*new_for), new).otherwise(old)
 
     operation = F.when(is_op(INSERT), "Insert").when(is_op(UPDATE), "Update").otherwise("Delete")
-    return applied_changes(feed).select(
-        CHANGE_ID,
-        PARTICIPANT_ID,
+    return [
         logged("ethnicity", INSERT).alias("ethnicity"),
         logged("age_above_30", INSERT).alias("age_above_30"),
         logged("height_m", INSERT).try_cast("decimal(10,2)").alias("height_m"),
         logged("bmi_kgm2_v1", INSERT, UPDATE).try_cast("decimal(10,2)").alias("bmi_kgm2_v1"),
         operation.alias("operation"),
-        F.coalesce("changed_at", "received_at").alias("changed_date"),
-    )
+    ]
+
+
+def audit_rows(feed: DataFrame) -> DataFrame:
+    """One audit row for each delivery of an applied change. Repeated deliveries give copies.
+
+    A change that its sender did not date takes its time of arrival.
+    """
+    changed_date = F.coalesce("changed_at", "received_at").alias("changed_date")
+    return applied_changes(feed).select(CHANGE_ID, PARTICIPANT_ID, *audited_values(), changed_date)
 
 
-def audit_log(feed: DataFrame) -> DataFrame:
-    """Each change's audit row once, behind a ``log_id`` that counts from 1 in their order."""
-    rows = audit_rows(feed)
-    numbered = with_row_number(rows, [CHANGE_ID], "log_id", drop_copies=True)
-    return numbered.select("log_id", *rows.columns)
+def audit_log(feed: DataFrame, after: int = 0) -> DataFrame:
+    """Each change's audit row once, behind a ``log_id`` that counts on from ``after`` in order."""
+    rows = stored(audit_rows(feed).distinct())
+    numbered = with_row_number(rows, [CHANGE_ID], "log_id")
+    return numbered.select((F.col("log_id") + after).alias("log_id"), *rows.columns)
+
+
+def stored_states(version: Version) -> DataFrame:
+    """The state of each participant that a version holds, or knows to be deleted."""
+    live = states_of_table(version.read())
+    if not version.locations(DELETED):
+        return live
+    # Another job may have written a deleted participant anew.
+    deleted = version.read(DELETED)
+    returned = live.select(PARTICIPANT_ID).join(deleted, PARTICIPANT_ID, "left_semi")
+    return stack([live, deleted.join(returned, PARTICIPANT_ID, "left_anti")])
+
+
+def merged_parts(settled: DataFrame, arriving: DataFrame) -> dict[str, DataFrame]:
+    """The rows that two sets of states lead to, and the deletions that late changes must obey."""
+    states = overlay_states(settled, stored(latest_states(arriving)))
+    return {ROWS: live_rows(states), DELETED: states.where("details IS NULL").drop("details")}
 
 
 def demographics_audit_log(
@@ -73,17 +111,39 @@ def demographics_merge_changes(
 ) -> DataFrame:
     """Store demographics as the feed leaves it, in one version with its audit and quarantine.
 
-    Derived columns would not fit the changed rows, so they are dropped. Backfill them afterwards.
+    Runs into the same folder build on each other: a feed merged in pieces, in any order, leaves
+    what one whole merge would. Derived columns would not fit the changed rows, so they are
+    dropped. Backfill them afterwards.
     """
     feed = read_checked(spark, data_dir, CHANGE_FEED)
-    merged = merge_changes(read_checked(spark, data_dir, "demographics"), feed)
-    with output_table(spark, output_dir, "demographics").new_version() as version:
-        version.write_parts(
-            {ROWS: merged, AUDIT: audit_rows(feed).distinct(), QUARANTINE: refused_changes(feed)}
-        )
+    demographics = read_checked(spark, data_dir, "demographics")
+    table = output_table(spark, output_dir, "demographics")
+    before, arriving = table.current(), states_of_changes(feed)
+    if is_provided_by(table, data_dir):
+        settled = stored_states(before)
+    else:
+        settled = states_of_table(demographics)
+        if before.locations(DELETED):
+            merged_before = states_of_table(before.read()).dropna(subset=LAST_CHANGE_ID)
+            arriving = stack([arriving, merged_before, before.read(DELETED)])
+
+    logs = {AUDIT: audit_rows(feed).distinct(), QUARANTINE: refused_changes(feed)}
+    with table.new_version(keep_parts=True) as version:
+        steps = [
+            lambda: version.write_parts(merged_parts(settled, arriving)),
+            lambda: version.append_parts({p: not_yet_in(before, p, logs[p]) for p in logs}),
+        ]
+        map_concurrently(spark, lambda step: step(), steps)
     return version.read()
 
 
+def not_yet_in(version: Version, part: str, changes: DataFrame) -> DataFrame:
+    """The changes whose id a part does not hold, if it exists at all."""
+    if not version.locations(part):
+        return changes
+    return without_known(changes, version.read(part).select(CHANGE_ID))
+
+
 def demographics_net_changes(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The shortest feed with the same effect as the whole one, for passing on to a copy.
 
@@ -100,25 +160,34 @@ def enrol_with_serial_ids(
 ) -> DataFrame:
     """Store demographics plus the feed's inserts that still need an id, each under the next one.
 
-    Ids continue above every id that either input mentions. A later run into the same folder only
-    appends to the stored table, so those enrolled before keep their ids and are not enrolled again.
+    Ids continue above every id that either input mentions or an earlier run gave. Such a run's
+    participants keep their ids and are not enrolled again, and the other rows are taken afresh
+    from the input. If that holds an id which was given out here, the job stops.
     """
     demographics = read_checked(spark, data_dir, "demographics")
     feed = read_checked(spark, data_dir, CHANGE_FEED)
     needs_id = is_op(INSERT) & writes_row() & F.col(PARTICIPANT_ID).isNull()
     requests = feed.where(needs_id).select("new_row.*", F.col(CHANGE_ID).alias(SOURCE_CHANGE_ID))
-
-    table = output_table(spark, output_dir, "demographics_enrolled")
+    # Stacking on no requests adds their source_change_id column, unless it is there.
+    cohort, waiting = stack([demographics, requests.limit(0)]), requests.distinct()
+
+    table = output_table(spark, output_dir, "demographics")
+    before = table.current()
+    if before.locations(ENROLLED):
+        given = before.read(ENROLLED)
+        waiting = waiting.join(given, SOURCE_CHANGE_ID, "left_anti")
+        if not is_provided_by(table, data_dir):
+            delivered = cohort.join(given, given.columns, "left_anti")
+            require_new_keys(delivered, given, PARTICIPANT_ID)
+            earlier = before.read().drop(SOURCE_CHANGE_ID).join(given, PARTICIPANT_ID)
+            cohort = stack([delivered, earlier]).select(cohort.columns)
+
+    remembered = [before.read(part) for part in (ROWS, ENROLLED, DELETED) if before.locations(part)]
+    taken = stack(frame.select(PARTICIPANT_ID) for frame in (demographics, feed, *remembered))
+    enrolled = stored(with_serial_ids(stored(waiting), PARTICIPANT_ID, [SOURCE_CHANGE_ID], taken))
     with table.new_version(keep_parts=True) as version:
-        if not version.locations():
-            # Stacking on no requests adds their source_change_id column, unless it is there.
-            version.write(stack([demographics, requests.limit(0)]))
-        cohort = version.read()
-        served = cohort.where(F.col(SOURCE_CHANGE_ID).isNotNull())
-        waiting = requests.distinct().join(served, SOURCE_CHANGE_ID, "left_anti")
-        taken = stack(frame.select(PARTICIPANT_ID) for frame in (cohort, demographics, feed))
-        enrolled = with_serial_ids(waiting, PARTICIPANT_ID, [SOURCE_CHANGE_ID], taken)
-        version.append(as_rows_of(cohort, enrolled))
+        version.write(cohort.union(as_rows_of(cohort, enrolled)))
+        version.append(enrolled.select(PARTICIPANT_ID, SOURCE_CHANGE_ID), ENROLLED)
     return version.read()
 
 
@@ -133,7 +202,7 @@ def bmi_change_history(spark: SparkSession, data_dir: Folders) -> DataFrame:
         .select(CHANGE_ID, PARTICIPANT_ID, F.col("new_row.bmi_kgm2_v1").alias("bmi"))
     )
     versions = scan_in_order(
-        deliveries,
+        stored(deliveries),
         [CHANGE_ID],
         group_by=[PARTICIPANT_ID],
         number="version_number",

@@ -17,6 +17,7 @@ from gravida.operators.joins import lookup
 from gravida.operators.ordered import scan_in_order
 from gravida.operators.stacking import stack
 from gravida.sources.schemas import CHANGE_FEED, PARTICIPANT_ID
+from gravida.sources.scratch import stored
 from gravida.sources.tables import Folders, read_table
 from gravida.sources.views import View
 
@@ -56,14 +57,16 @@ def duplicate_insert_check(spark: SparkSession, data_dir: Folders) -> DataFrame:
     A participant's stored row is put in front of their changes as one more step that leaves them
     existing. An insert is then a duplicate exactly if the step before it did so.
     """
-    stored = read_table(spark, data_dir, "demographics").select(
+    existing = read_table(spark, data_dir, "demographics").select(
         PARTICIPANT_ID, F.lit(True).alias("exists")
     )
     changes = applied_changes(read_table(spark, data_dir, CHANGE_FEED)).select(
         PARTICIPANT_ID, CHANGE_ID, is_op(INSERT).alias("inserts"), (~is_op(DELETE)).alias("exists")
     )
+    everyone = stack([existing, stored(changes)])
+    inserted = everyone.where("inserts").select(PARTICIPANT_ID).distinct()
     steps = scan_in_order(
-        stack([stored, changes]),
+        stored(lookup(everyone, inserted, PARTICIPANT_ID, "left_semi")),
         [F.col(CHANGE_ID).isNotNull(), CHANGE_ID],
         group_by=[PARTICIPANT_ID],
         previous={"existed": "exists"},

@@ -60,6 +60,15 @@ def refused_changes(feed: DataFrame) -> DataFrame:
     return feed.where(~_applies().eqNullSafe(True)).distinct().withColumn("reason", reason)
 
 
+def without_known(changes: DataFrame, known: DataFrame) -> DataFrame:
+    """The changes whose id is not in ``known``.
+
+    The known ids are narrowed to the changes' first, so that a few changes do not shuffle them.
+    """
+    ids = changes.select(CHANGE_ID).distinct()
+    return changes.join(known.join(ids, CHANGE_ID, "left_semi"), CHANGE_ID, "left_anti")
+
+
 def states_of_table(table: DataFrame) -> DataFrame:
     """A table's rows as states. Rows that no change has written yet lose to every change."""
     tracked = LAST_CHANGE_ID in table.columns

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from gravida.functions.labels import labels_that_hold
 from gravida.operators.change_feed import DELETE, INSERT, UPDATE
@@ -29,7 +30,7 @@ def row_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
 
     Each has the key, ``op``, the structs ``old_row`` and ``new_row``, and for updates the
     comma-separated ``changed_columns``. Null equals only null. Only columns that both sides have
-    with the same type are compared; ``schema_differences`` tells about the others.
+    with the same type are compared; ``column_differences`` tells about the others.
     """
     shared = [name for name, kind in before.dtypes if name != key and (name, kind) in after.dtypes]
     old, new = F.col("old_row"), F.col("new_row")
@@ -42,3 +43,38 @@ def row_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     return both.where(~old.eqNullSafe(new)).select(
         key, op.alias("op"), old, new, changed_columns.alias("changed_columns")
     )
+
+
+def column_differences(base: DataFrame, backup: DataFrame, key: str) -> DataFrame:
+    """For each column of a keyed table or its backup: both types, and both numbers of values.
+
+    Where both have the column, ``changed_values`` counts the keys in both whose values differ.
+    Null equals only null. Across types, numbers are compared as numbers and all else as text.
+    """
+    sides = {"backup": backup, "base": base}
+    types = {side: dict(table.dtypes) for side, table in sides.items()}
+    packed = [table.select(key, F.struct("*").alias(side)) for side, table in sides.items()]
+    in_both, no_count = F.isnotnull("backup") & F.isnotnull("base"), F.lit(None).cast("bigint")
+
+    def describe(name: str) -> Column:
+        values = {side: F.col(side)[name] for side in sides if name in types[side]}
+        if lacking := sides.keys() - values.keys():
+            difference, changed = f"missing_from_{lacking.pop()}", no_count
+        else:
+            kinds = [table.schema[name].dataType for table in sides.values()]
+            same = types["backup"][name] == types["base"][name]
+            comparable = same or all(isinstance(kind, NumericType) for kind in kinds)
+            old, new = (value if comparable else value.cast("string") for value in values.values())
+            difference = "same_type" if same else "type_differs"
+            changed = F.count_if(in_both & ~old.eqNullSafe(new))
+        counts = {side: F.count(values[side]) if side in values else no_count for side in sides}
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            *[F.lit(types[side].get(name)).cast("string").alias(f"{side}_type") for side in sides],
+            F.lit(difference).alias("difference"),
+            *[count.alias(f"{side}_values") for side, count in counts.items()],
+            changed.alias("changed_values"),
+        )
+
+    columns = F.array(*map(describe, types["backup"] | types["base"])).alias("columns")
+    return packed[0].join(packed[1], key, "full").agg(columns).select(F.inline("columns"))

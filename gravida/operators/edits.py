@@ -10,6 +10,18 @@ from pyspark.sql import functions as F
 from gravida.operators.ordered import Order, with_row_number
 
 
+class DuplicateKeyError(ValueError):
+    """New rows would give a table the same key twice, or a null one."""
+
+
+def require_new_keys(table: DataFrame, new_rows: DataFrame, key: str) -> None:
+    """Stop unless each new row has a key of its own, which the table does not hold."""
+    keys = new_rows.groupBy(key).count()
+    unfit = keys.where(F.col(key).isNull() | (F.col("count") > 1)).select(key)
+    if clashes := unfit.union(table.select(key).join(keys, key, "left_semi")).take(5):
+        raise DuplicateKeyError(f"{key} is taken, repeated or null: {[row[0] for row in clashes]}")
+
+
 def as_rows_of(
     table: DataFrame, new_rows: DataFrame, defaults: Mapping[str, Column] | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gravida.analyses.vitals import ranked_arterial_pressures
 from gravida.maintenance import backfills, backups, changes, cleaning, partitioned, stored_results
-from gravida.operators.change_feed import merge_changes, refused_changes
+from gravida.operators import change_feed
 from gravida.operators.stacking import stack_labelled
 from gravida.plans.resume import build_once
 from gravida.session import map_concurrently
@@ -62,7 +62,7 @@ def study_tables_refresh(
     ]
     versions = run_steps(spark, data_dir, output_dir or scratch_folder(spark), steps)
     outputs = {name: version.read() for name, version in versions.items()}
-    outputs["demographics_audit"] = versions["demographics"].read(changes.AUDIT)
+    outputs["demographics_audit"] = versions["demographics"].read(changes.AUDIT_LOG)
     sizes = [
         F.count("*").alias("row_count"),
         F.count_distinct(PARTICIPANT_ID).alias("participant_count"),
@@ -97,12 +97,15 @@ def _write_demographics(
     version: Version, demographics: DataFrame, feed: DataFrame, *, seed: int, as_of_year: int
 ) -> None:
     """Merge first and derive afterwards, so that the derived columns fit the changed rows."""
-    aged = backfills.with_imputed_age(merge_changes(demographics, feed), seed, as_of_year)
+    given, arriving = change_feed.states_of_table(demographics), change_feed.states_of_changes(feed)
+    merged = changes.merged_parts(given, arriving)
+    aged = backfills.with_imputed_age(merged[ROWS], seed, as_of_year)
     version.write_parts(
         {
+            **merged,
             ROWS: backfills.with_high_risk_flag(aged),
-            changes.AUDIT: changes.audit_log(feed),
-            QUARANTINE: refused_changes(feed),
+            changes.AUDIT_LOG: changes.audit_log(feed),
+            QUARANTINE: change_feed.refused_changes(feed),
         }
     )
 

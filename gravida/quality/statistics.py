@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from gravida.operators import profile
-from gravida.operators.stacking import stack_labelled
+from gravida.operators.stacking import stack_labelled, values_as_rows
 from gravida.sources.schemas import CHANGE_FEED, CLINICAL_TABLES, PARTICIPANT_ID
 from gravida.sources.store import output_table
 from gravida.sources.tables import Folders, read_all_as_stored, read_table
@@ -29,6 +29,7 @@ WATCHED_COLUMNS = {
 
 STATISTICS = "table_statistics"
 GATHERED_AT = "gathered_at"
+LAST_GATHERED = "last_gathered"
 
 
 def data_dictionary(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -56,7 +57,8 @@ def table_statistics(
 ) -> DataFrame:
     """Gather exact statistics for every column, and add them to a stored history with the time.
 
-    It logs when each table's statistics were gathered before, or that they never were.
+    It logs when each table's statistics were gathered before, or that they never were. The part
+    ``last_gathered`` has the latest time for every clinical table, or null.
     """
     statistics = _for_each_table(spark, data_dir, tables, profile.exact_statistics)
     now = datetime.now(UTC)
@@ -67,6 +69,9 @@ def table_statistics(
     with table.new_version(keep_parts=True) as history:
         history.append(statistics.withColumn(GATHERED_AT, F.lit(now)))
         history.facts = last_gathered | dict.fromkeys(tables, now.isoformat())
+        times = dict.fromkeys(CLINICAL_TABLES) | history.facts
+        latest = values_as_rows(spark, times, "table_name", GATHERED_AT, "timestamp")
+        history.write(latest, LAST_GATHERED)
     return history.read().where(F.col(GATHERED_AT) == now).drop(GATHERED_AT)
 
 

@@ -46,6 +46,12 @@ def locate(spark: SparkSession, data_dir: Folders, name: str) -> Location:
     raise FileNotFoundError(f"There is no table {name} in {data_dir}")
 
 
+def is_provided_by(table: StoredTable, data_dir: Folders) -> bool:
+    """Whether reading a stored table's name from ``data_dir`` gives that very table."""
+    found = locate(table.spark, data_dir, table.path.rpartition("/")[2]).version
+    return found is not None and found.folders == table.current().folders
+
+
 def folders_in(data_dir: Folders) -> list[str]:
     """One folder or several, as a list."""
     return [*map(str, [data_dir] if isinstance(data_dir, str | os.PathLike) else data_dir)]

@@ -1,3 +1,4 @@
+import random
 from datetime import datetime
 from decimal import Decimal
 
@@ -6,9 +7,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from gravida.maintenance import changes, guards
+from gravida.operators.change_feed import refused_changes
+from gravida.operators.edits import DuplicateKeyError
 from gravida.sources.schemas import CHANGE_FEED
 from gravida.sources.store import QUARANTINE, output_table
-from tests.support import change, rows
+from gravida.sources.tables import read_table
+from tests.awkward_study import awkward_changes
+from tests.support import Study, assert_matches_sql, change, rows
 
 
 def test_the_audit_logs_old_and_new_values_and_a_rerun_adds_nothing(spark, study, output_dir):
@@ -54,6 +59,45 @@ def test_the_merged_table_is_not_published_without_its_audit(spark, study, outpu
     assert stored() == ([(2,)], [(1,), (2,)])
 
 
+@pytest.mark.parametrize("in_place", [False, True])
+def test_a_feed_merged_in_pieces_equals_one_whole_merge(
+    spark, study, tmp_path, output_dir, in_place
+):
+    rng = random.Random(0)
+    feed, people = awkward_changes(rng), [(key, "Never") for key in range(0, 400, 3)]
+    study.add_rows("demographics", "smoking", *people)
+    late_update = [[change(2**40, 999, "DELETE")], [], [change(2**39, 999, "UPDATE")]]
+    for number, special in enumerate(late_update):
+        piece = rng.choices(feed, k=500) + special
+        delivery = Study(tmp_path / str(number)).add_rows("demographics", "smoking", *people)
+        for folder in (delivery, study):
+            folder.add(CHANGE_FEED, piece)
+        folders = [output_dir, delivery.path] if in_place else delivery.path
+        merged = changes.demographics_merge_changes(spark, folders, output_dir=output_dir)
+
+    assert_matches_sql(merged, changes.demographics_merge_changes, study.path)
+    table = output_table(spark, output_dir, "demographics")
+    whole = read_table(spark, study.path, CHANGE_FEED)
+    assert rows(table.read(changes.AUDIT)) == rows(changes.audit_rows(whole).distinct())
+    assert rows(table.read(QUARANTINE), "change_id") == rows(refused_changes(whole), "change_id")
+
+
+def test_a_later_enrolment_takes_up_deliveries_and_stops_at_a_clash(spark, study, output_dir):
+    def enrol(folders):
+        changes.enrol_with_serial_ids(spark, folders, output_dir=output_dir)
+        return rows(read_table(spark, [output_dir, study.path], "demographics"), "participant_id")
+
+    study.add_rows("demographics", "", (5,)).add(CHANGE_FEED, [change(1, None, "INSERT")])
+    assert enrol(study.path) == [(5,), (6,)]
+    study.add_rows("demographics", "", (50,))
+    assert enrol(study.path) == [(5,), (6,), (50,)]
+    study.add(CHANGE_FEED, [change(2, None, "INSERT")])
+    assert enrol([output_dir, study.path]) == [(5,), (6,), (50,), (51,)]
+    study.add_rows("demographics", "", (6,))
+    with pytest.raises(DuplicateKeyError, match=r"\[6\]"):
+        enrol(study.path)
+
+
 def test_enrolled_participants_keep_their_ids(spark, study, output_dir):
     def enrol():
         table = changes.enrol_with_serial_ids(spark, study.path, output_dir=output_dir)

@@ -3,13 +3,34 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gravida.analyses import enrolment, extracts, follow_up, infants, labs, pregnancy
 from gravida.maintenance import changes, guards
 from gravida.quality import keys
+from gravida.sources.schemas import CHANGE_FEED
 from tests.support import plan_of
 
 
+@pytest.fixture
+def plans(spark, monkeypatch) -> list[str]:
+    """The plans of all frames that are written or collected from here on."""
+    seen = []
+
+    def record(owner, action, frame_of):
+        original = getattr(owner, action)
+
+        def recorded(self, *arguments, **options):
+            seen.append(plan_of(frame_of(self)))
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, recorded)
+
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    record(type(spark.range(0)), "collect", lambda frame: frame)
+    return seen
+
+
 def shuffles(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
@@ -34,11 +55,26 @@ def test_a_single_lookup_filters_all_four_scans(spark, small_sample):
 
 
 @pytest.mark.parametrize("query", [changes.bmi_change_history, guards.duplicate_insert_check])
-def test_only_one_field_of_the_row_structs_is_read(spark, small_sample, query):
-    read = re.findall(r"(\w+_row):struct<(.*?)>", plan_of(query(spark, small_sample)))
+def test_only_one_field_of_the_row_structs_is_read(spark, small_sample, plans, query):
+    query(spark, small_sample).collect()
+    read = re.findall(r"(\w+_row):struct<(.*?)>", "".join(plans))
     assert set(read) == {("new_row", "bmi_kgm2_v1:double")}
 
 
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        (changes.bmi_change_history, 1),
+        (guards.duplicate_insert_check, 1),
+        (changes.demographics_audit_log, 2),
+        (changes.demographics_merge_changes, 3),
+    ],
+)
+def test_number_of_scans_of_the_feed(spark, small_sample, plans, job, scans):
+    job(spark, small_sample).collect()
+    assert len(re.findall(rf"Location: .*{CHANGE_FEED}", "".join(plans))) == scans
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize(
     ("query", "expected"),

@@ -57,6 +57,8 @@ def test_statistics_keep_a_history_with_their_times(spark, study, output_dir):
     times = last_gathered()
     assert start < times["biomarkers"] < times["kidney_function"]
     assert times["demographics"] is None
+    stored = output_table(spark, output_dir, "table_statistics").read(statistics.LAST_GATHERED)
+    assert rows(stored.dropna(), "table_name") == [("biomarkers",), ("kidney_function",)]
     history = output_table(spark, output_dir, "table_statistics").read()
     assert rows(history.groupBy("gathered_at").count(), "count") == [(5,), (5,), (10,)]
 
