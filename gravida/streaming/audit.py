@@ -10,17 +10,17 @@ from gravida.sources.store import QUARANTINE, ROWS, Version, output_table
 from gravida.sources.tables import Folders
 from gravida.streaming.feed import (
     BYTES_PER_BATCH,
-    not_yet_stored,
     run_stream,
     stream_feed,
+    take_unseen,
     version_per_batch,
 )
 
 
 def audit_batch(version: Version, batch: DataFrame) -> None:
     """Append a batch's applied changes to the audit rows and its others to the quarantine."""
-    parts = {ROWS: audit_rows(batch).distinct(), QUARANTINE: refused_changes(batch)}
-    version.append_parts({part: not_yet_stored(parts[part], version, part) for part in parts})
+    new = take_unseen(batch, version)
+    version.append_parts({ROWS: audit_rows(new).distinct(), QUARANTINE: refused_changes(new)})
 
 
 def stream_change_audit(

@@ -2,6 +2,10 @@
 
 The table ``insert_attempts`` holds every attempt with its new row. An accepted one has a null
 ``notice``, so accepted ids and notices are committed together and cannot drift apart.
+
+The ids in use are kept apart from the wide rows, in sorted buckets. A small batch reads only the
+pages around its own ids, and a large one is shuffled to the buckets, which stay where they are.
+Newly accepted ids wait in a short list until it is worth folding them in.
 """
 
 from __future__ import annotations
@@ -12,43 +16,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravida.maintenance.guards import duplicate_notice
+from gravida.maintenance.partitioned import buckets_for
 from gravida.operators.change_feed import CHANGE_ID, INSERT, applied_changes, is_op
 from gravida.operators.joins import lookup
 from gravida.operators.stacking import stack
 from gravida.sources.schemas import PARTICIPANT_ID
-from gravida.sources.store import Version, output_table
-from gravida.sources.tables import Folders, read_checked
+from gravida.sources.store import ROWS, Version, output_table
+from gravida.sources.tables import Folders, fingerprint, read_table
 from gravida.streaming.feed import (
     BYTES_PER_BATCH,
-    not_yet_stored,
     run_stream,
     stream_feed,
+    take_unseen,
     version_per_batch,
 )
 
+TAKEN = "taken"
+NEWLY_TAKEN = "newly_taken"
+DEMOGRAPHICS_FILES = "demographics_files"
+
+# Folding when the new ids reach this share of the others keeps its cost per id fixed.
+FOLD_AT_SHARE = 0.05
+
+# Up to this many ids are handed to the Parquet reader, which then skips the pages without them.
+MAX_PUSHED_IDS = 1_000
 
-def guard_batch(version: Version, inserts: DataFrame, demographics: DataFrame) -> None:
+
+def guard_batch(version: Version, batch: DataFrame, data_dir: Folders) -> None:
     """Append a batch's new attempts. The first for an id that is still free is accepted."""
-    holders = [demographics.select(PARTICIPANT_ID, F.lit(True).alias("is_stored"))]
-    if version.locations():
-        accepted = version.read().where(F.col("notice").isNull())
-        holders.append(accepted.select(PARTICIPANT_ID, F.lit(False).alias("is_stored")))
-    asked = inserts.select(PARTICIPANT_ID, CHANGE_ID)
-    # Narrowed to the batch's ids first, so that a small batch does not shuffle the whole cohort.
-    held = stack(holders).join(asked.select(PARTICIPANT_ID).distinct(), PARTICIPANT_ID, "left_semi")
+    _refresh_taken_ids(version, data_dir)
+    inserts = take_unseen(batch, version).select(CHANGE_ID, PARTICIPANT_ID, "new_row.*")
+    held = _holders(version, batch.select(PARTICIPANT_ID).distinct())
     claims = (
-        stack([asked, held])
+        stack([inserts.select(PARTICIPANT_ID, CHANGE_ID), held])
         .groupBy(PARTICIPANT_ID)
         .agg(
             F.when(F.count("is_stored") == 0, F.min(CHANGE_ID)).alias("winner"),
             (F.count_if("is_stored") > 0).alias("already_stored"),
         )
     )
-    attempts = not_yet_stored(inserts.distinct(), version)
-    decided = lookup(attempts, claims, PARTICIPANT_ID, keys_from=inserts)
+    decided = lookup(inserts.distinct(), claims, PARTICIPANT_ID, keys_from=batch)
     is_duplicate = ~F.col(CHANGE_ID).eqNullSafe(F.col("winner"))
     notice = F.when(is_duplicate, duplicate_notice()).alias("notice")
-    version.append(decided.select(*inserts.columns, "already_stored", notice))
+    won = claims.dropna(subset="winner").select(PARTICIPANT_ID, F.lit(False).alias("is_stored"))
+    attempts = decided.select(*inserts.columns, "already_stored", notice)
+    version.append_parts({ROWS: attempts, NEWLY_TAKEN: won})
 
 
 def stream_duplicate_guard(
@@ -62,12 +74,11 @@ def stream_duplicate_guard(
     """Watch arriving inserts, and count the accepted and duplicate attempts for each id.
 
     An id that demographics holds, or that was ever accepted, stays taken: a delete frees none.
+    Demographics that is delivered while the job runs counts from the next batch on.
     """
-    demographics = read_checked(spark, data_dir, "demographics")
-    changes = applied_changes(stream_feed(spark, data_dir, bytes_per_batch))
-    inserts = changes.where(is_op(INSERT)).select(CHANGE_ID, PARTICIPANT_ID, "new_row.*")
+    inserts = applied_changes(stream_feed(spark, data_dir, bytes_per_batch)).where(is_op(INSERT))
     table = output_table(spark, output_dir, "insert_attempts")
-    writer = version_per_batch(inserts, table, partial(guard_batch, demographics=demographics))
+    writer = version_per_batch(inserts, table, partial(guard_batch, data_dir=data_dir))
     run_stream(writer, table.path, poll_seconds)
     return (
         table.read()
@@ -78,3 +89,31 @@ def stream_duplicate_guard(
             F.count("notice").alias("duplicate_count"),
         )
     )
+
+
+def _refresh_taken_ids(version: Version, data_dir: Folders) -> None:
+    """Write the buckets anew if demographics has changed, or if new ids have piled up."""
+    files = fingerprint(version.spark, data_dir, ["demographics"])
+    piled_up = version.size_in_bytes(NEWLY_TAKEN) > FOLD_AT_SHARE * version.size_in_bytes(TAKEN)
+    if version.facts.get(DEMOGRAPHICS_FILES) == files and not piled_up:
+        return
+    holders = {True: read_table(version.spark, data_dir, "demographics")}
+    if version.locations():
+        holders[False] = version.read().where(F.col("notice").isNull())
+    ids = stack(
+        rows.select(PARTICIPANT_ID, F.lit(is_stored).alias("is_stored"))
+        for is_stored, rows in holders.items()
+    )
+    version.buckets[TAKEN] = buckets_for(ids)
+    version.write(ids, TAKEN)
+    version.clear(ids.schema, NEWLY_TAKEN)
+    version.facts[DEMOGRAPHICS_FILES] = files
+
+
+def _holders(version: Version, ids: DataFrame) -> DataFrame:
+    """Those of some ids that are in use, and whether demographics holds them."""
+    parts = [version.read(TAKEN), version.read(NEWLY_TAKEN)]
+    listed = [participant_id for (participant_id,) in ids.take(MAX_PUSHED_IDS + 1)]
+    if len(listed) <= MAX_PUSHED_IDS:
+        return stack(parts).where(F.col(PARTICIPANT_ID).isin(listed))
+    return stack(part.join(ids, PARTICIPANT_ID, "left_semi") for part in parts)

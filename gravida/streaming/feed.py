@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gravida.operators.change_feed import CHANGE_ID
+from gravida.operators.change_feed import CHANGE_ID, without_known
 from gravida.sources.schemas import CHANGE_FEED
-from gravida.sources.store import ROWS, StoredTable, Version
+from gravida.sources.store import StoredTable, Version
 from gravida.sources.tables import Folders, stream_table
 
 # A backlog is taken in batches of about this size, so that a failure loses little work.
 BYTES_PER_BATCH = 64 * 2**30
 
+# The part that holds the id of every change so far, and the column that it is partitioned by.
+SEEN = "seen"
+WEEK = "week"
+
 
 def stream_feed(spark: SparkSession, data_dir: Folders, bytes_per_batch: int) -> DataFrame:
     """The change feed as a stream."""
@@ -46,21 +50,25 @@ def version_per_batch(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with table.new_version(keep_parts=True) as version:
+            version.facts = table.current().facts | {"batch_id": batch_id}
             add_batch(version, batch)
-            version.facts["batch_id"] = batch_id
 
     return stream.writeStream.foreachBatch(publish)
 
 
-def not_yet_stored(changes: DataFrame, version: Version, part: str = ROWS) -> DataFrame:
-    """The changes whose id a part does not hold yet.
+def take_unseen(changes: DataFrame, version: Version) -> DataFrame:
+    """The deliveries of changes that no earlier batch brought. The version notes their ids.
 
-    Ids are log positions, so older files end below a batch's least id, and filtering by it lets
-    Parquet skip them. The ids in the other files are narrowed to the batch's before the anti-join,
-    so a small batch does not shuffle them.
+    The deliveries of a change are exact copies, and so share their time of first arrival. The ids
+    are therefore filed by its week, and a batch opens only the weeks that it has changes of.
     """
-    if not version.locations(part):
-        return changes
-    oldest = changes.agg(F.min(CHANGE_ID)).first()[0]
-    stored = version.read(part).select(CHANGE_ID).where(F.col(CHANGE_ID) >= oldest)
-    return changes.join(stored.join(changes, CHANGE_ID, "left_semi"), CHANGE_ID, "left_anti")
+    if version.locations(SEEN):
+        weeks = [week for (week,) in changes.select(_arrival_week()).distinct().collect()]
+        changes = without_known(changes, version.read_partitions(SEEN, WEEK, weeks))
+    ids = changes.select(CHANGE_ID, _arrival_week()).distinct()
+    version.append(ids.hint("rebalance", WEEK), SEEN, partition_by=[WEEK])
+    return changes
+
+
+def _arrival_week() -> Column:
+    return F.zeroifnull(F.floor(F.unix_date(F.to_date("received_at")) / 7)).alias(WEEK)

@@ -15,9 +15,9 @@ from gravida.sources.store import QUARANTINE, StoredTable, Version, output_table
 from gravida.sources.tables import Folders, read_checked
 from gravida.streaming.feed import (
     BYTES_PER_BATCH,
-    not_yet_stored,
     run_stream,
     stream_feed,
+    take_unseen,
     version_per_batch,
 )
 
@@ -47,7 +47,7 @@ def upsert_batch(version: Version, batch: DataFrame) -> None:
     if version.size_in_bytes(RECENT) > FOLD_AT_SHARE * version.size_in_bytes(SETTLED):
         version.write(_winning_states(version), SETTLED)
         version.clear(states.schema, RECENT)
-    refused = not_yet_stored(change_feed.refused_changes(batch), version, QUARANTINE)
+    refused = take_unseen(change_feed.refused_changes(batch), version)
     version.append_parts({RECENT: states, QUARANTINE: refused})
 
 
