@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 
 from gravida.analyses.infants import birth_outcomes_of
 from gravida.maintenance.backfills import impute_ages
+from gravida.maintenance.history import demographics_as_of
+from gravida.maintenance.statements import edit_demographics
 from gravida.plans import catalog
 from gravida.plans.refresh import study_tables_refresh
 from gravida.plans.report import study_report_run
@@ -24,7 +26,7 @@ from gravida.sources.tables import Folders
 JOBS = (study_tables_refresh, study_report_run, *catalog.STUDY_QUESTIONS, *catalog.OTHER_JOBS)
 
 # These answer to their arguments or to the clock, and so have no fixed result of their own.
-TOOLS = (catalog.run_sql, birth_outcomes_of, impute_ages)
+TOOLS = (catalog.run_sql, birth_outcomes_of, demographics_as_of, edit_demographics, impute_ages)
 
 _OPTION_STYLES = {
     "bool": {"action": argparse.BooleanOptionalAction},

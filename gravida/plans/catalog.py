@@ -14,6 +14,7 @@ from gravida.analyses import (
     infants,
     labs,
     medication,
+    outcome_risks,
     pregnancy,
     risk_factors,
     vitals,
@@ -21,10 +22,15 @@ from gravida.analyses import (
 from gravida.maintenance import (
     backfills,
     backups,
+    cascade,
     changes,
     cleaning,
     guards,
+    history,
+    incremental,
+    migration,
     partitioned,
+    statements,
     stored_results,
 )
 from gravida.models import adjusted_odds, risk_scores
@@ -45,7 +51,7 @@ SHARED_VIEWS = (
     pregnancy.GESTATIONAL_DAYS,
 )
 
-# What the study report holds. These read the clinical tables only, and store nothing themselves.
+# What the study report holds. These read the clinical tables only, and change none of them.
 STUDY_QUESTIONS = (
     adjusted_odds.gdm_adjusted_odds,
     cohort.bmi_categories,
@@ -56,6 +62,7 @@ STUDY_QUESTIONS = (
     cohort.highest_bmi_v3,
     cohort.second_tallest,
     due_dates.conception_dates,
+    due_dates.consecutive_edd_partners,
     due_dates.deliveries_by_month,
     due_dates.due_date_load,
     due_dates.edd_discrepancies,
@@ -89,18 +96,25 @@ STUDY_QUESTIONS = (
     infants.newborn_attention,
     keys.duplicate_participant_report,
     keys.missing_and_orphan_records,
+    keys.participant_key_coverage,
     labs.abnormal_alt,
     labs.calcium_trend,
     labs.creatinine_stddev,
     labs.gdm_with_anemia,
     labs.hemoglobin_change_by_ethnicity,
     labs.kidney_marker_rise,
+    labs.vitd_deficiency_liver_review,
     labs.vitd_drop,
     labs.vitd_gdm_correlation,
+    labs.vitd_levels_by_gdm,
+    medication.cumulative_insulin_share,
     medication.insulin_use_shares,
     medication.medication_initial_counts,
     medication.medication_letter_position,
     medication.medication_mix,
+    outcome_risks.gdm_outcome_risks,
+    partitioned.birth_weight_range_read,
+    partitioned.ethnicity_layout_counts,
     pregnancy.caesarean_rate_by_gdm,
     pregnancy.caesarean_share,
     pregnancy.common_anesthesia,
@@ -111,8 +125,10 @@ STUDY_QUESTIONS = (
     pregnancy.post_term_days,
     pregnancy.year_ethnicity_cohort,
     risk_factors.gdm_factor_correlations,
+    risk_factors.gdm_own_and_family_history,
     risk_factors.gdm_risk_factor_shares,
     statistics.data_dictionary,
+    statistics.table_statistics,
     vitals.arterial_pressure_distribution,
     vitals.arterial_pressure_per_visit,
     vitals.preeclampsia_crosstab,
@@ -127,6 +143,7 @@ OTHER_JOBS = (
     backups.demographics_backup_diff,
     backups.documentation_session_backup,
     backups.infant_batch_load,
+    cascade.cohort_delete_cascade,
     changes.bmi_change_history,
     changes.demographics_audit_log,
     changes.demographics_merge_changes,
@@ -142,17 +159,17 @@ OTHER_JOBS = (
     extracts.participant_page,
     guards.duplicate_insert_check,
     guards.view_delete_guard,
-    keys.participant_key_coverage,
+    history.demographics_version_history,
+    incremental.demographics_incremental_load,
+    migration.demographics_schema_migration,
     partitioned.birth_weight_partition_load,
-    partitioned.birth_weight_range_read,
-    partitioned.ethnicity_layout_counts,
     partitioned.participant_bucket_layout,
     risk_flag.stream_high_risk_flag,
     risk_scores.gdm_risk_scores,
+    statements.demographics_audited_edits,
     statistics.common_value_estimates,
     statistics.distinct_count_estimates,
     statistics.histogram_bound_estimates,
-    statistics.table_statistics,
     stored_results.arterial_pressure_ranking,
     stored_results.decrementing_series,
     stored_results.gdm_patient_list_refresh,

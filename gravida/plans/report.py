@@ -6,7 +6,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gravida.analyses.due_dates import consecutive_edd_pairs
 from gravida.operators.stacking import values_as_rows
 from gravida.plans import catalog
 from gravida.plans.resume import build_once
@@ -18,11 +17,7 @@ from gravida.sources.tables import Folders, fingerprint, read_all_checked
 
 
 def study_report_run(
-    spark: SparkSession,
-    data_dir: Folders,
-    *,
-    output_dir: str | None = None,
-    list_pairs: bool = False,
+    spark: SparkSession, data_dir: Folders, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store the answer to each study question under its name, and list how many rows each has.
 
@@ -30,8 +25,8 @@ def study_report_run(
     input files are kept, so a run that stopped goes on where it was. Answers that are tables of
     the study, such as the GDM patient list, come from ``study_tables_refresh`` instead.
 
-    Participants due on consecutive days are counted in ``due_date_load``. Their pairs grow with
-    the square of the cohort, so they are written out only with ``list_pairs``.
+    Who is due a day before or after whom is stored as ``consecutive_edd_partners``, which holds
+    every pair in at most two rows for each participant.
     """
     inputs = f"files {fingerprint(spark, data_dir, CLINICAL_TABLES)}"
     read_all_checked(spark, data_dir, CLINICAL_TABLES)
@@ -46,6 +41,5 @@ def study_report_run(
         stored = build_once(output_table(spark, folder, question.__name__), inputs, write)
         return question.__name__, stored.facts["row_count"]
 
-    questions = [*catalog.STUDY_QUESTIONS, *([consecutive_edd_pairs] if list_pairs else [])]
-    row_counts = dict(map_concurrently(spark, answer, questions))
+    row_counts = dict(map_concurrently(spark, answer, catalog.STUDY_QUESTIONS))
     return values_as_rows(spark, row_counts, "result_name", "row_count", "bigint")

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from gravida import cli
-from gravida.analyses import glucose, labs
+from gravida.analyses import due_dates, glucose, labs
 from gravida.equivalent_sql import equivalent_sql
 from gravida.plans import catalog, refresh
 from gravida.plans.refresh import study_tables_refresh
@@ -79,6 +79,17 @@ def test_the_report_stores_every_answer(spark, small_sample, output_dir):
         assert answer.count() == row_counts[question.__name__]
         if equivalent_sql(question):
             assert_matches_sql(answer, question, small_sample)
+    assert {
+        "ethnicity_layout_counts",
+        "birth_weight_range_read",
+        "table_statistics",
+    } < {*row_counts}
+
+    partners = output_table(spark, output_dir, "consecutive_edd_partners").read()
+    later = partners.toDF("participant_1", "edd_1", "edd_2").where("edd_2 < edd_1")
+    pairs = later.join(partners.toDF("participant_2", "edd_2", "edd_1"), ["edd_1", "edd_2"])
+    expanded = pairs.select("participant_1", "edd_1", "participant_2", "edd_2")
+    assert_matches_sql(expanded, due_dates.consecutive_edd_pairs, small_sample)
 
 
 def test_a_stopped_report_keeps_its_finished_answers(spark, study, output_dir, monkeypatch):
@@ -87,8 +98,8 @@ def test_a_stopped_report_keeps_its_finished_answers(spark, study, output_dir, m
         study_report_run(spark, study.path, output_dir=output_dir)
 
     monkeypatch.setattr(catalog, "STUDY_QUESTIONS", [glucose.gdm_counts, labs.vitd_drop])
-    report = study_report_run(spark, study.path, output_dir=output_dir, list_pairs=True)
-    assert rows(report) == [("consecutive_edd_pairs", 0), ("gdm_counts", 2), ("vitd_drop", 0)]
+    report = study_report_run(spark, study.path, output_dir=output_dir)
+    assert rows(report) == [("gdm_counts", 2), ("vitd_drop", 0)]
     assert set(version_numbers(spark, output_dir).values()) == {1}
 
 
