@@ -87,9 +87,9 @@ def rows(frame: DataFrame, columns: str = "*") -> list[tuple]:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB, with the tables of a data folder as views."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).to_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
