@@ -12,16 +12,16 @@ from gravida.sources.scratch import stored
 def component_roots(edges: DataFrame) -> DataFrame:
     """Point every ``node`` of the edges at the least one of its component, as its ``parent``.
 
-    Each edge leads from a ``node`` to a lesser ``parent``, and the least node gets no row. In each
-    pass a node's least edge skips to its grandparent, and its other edges move up at both ends,
-    so paths halve. No task ever holds a component.
+    Each edge leads from a ``node`` to a ``parent`` that is not greater, and the least node gets no
+    row. In each pass a node's least edge skips to its grandparent, and its other edges move up at
+    both ends, so paths halve. No task ever holds a component.
     """
+    edges = edges.select("node", "parent").where(F.col("node") != F.col("parent"))
     while True:
         ends = edges.select(F.explode(F.array("node", "parent")).alias("end"), "parent")
-        least = stored(ends.groupBy("end").agg(F.min("parent").alias("least"), F.count("*").alias("size")))
+        least = stored(ends.groupBy("end").agg(F.min("parent"), F.count("*")))
         for end in ("node", "parent"):
-            above = least.select(F.col("end").alias(end), F.col("least").alias(f"above_{end}"), "size")
-            edges = join_groups(edges, above, end).drop("size")
+            edges = join_groups(edges, least.toDF(end, f"above_{end}", "size"), end).drop("size")
         is_least_edge = F.col("parent") == F.col("above_node")
         one = F.when(is_least_edge, F.col("node")).otherwise(F.col("above_node"))
         other = F.col("above_parent")

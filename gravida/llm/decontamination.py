@@ -56,8 +56,8 @@ class PassageIndex:
         slots = self._slots(self.points)[self.firsts[owners] + offsets]
         # Adding a text position to a posting gives the passage and the diagonal of that hit.
         self.postings = ((owners << 32) + self.reach - offsets)[np.argsort(slots)]
-        self.slot_starts = offsets_of(np.bincount(slots, minlength=2**self.slot_bits)).astype(np.int32)
-        self.slot_used = np.diff(self.slot_starts) > 0
+        sizes = np.bincount(slots, minlength=2**self.slot_bits)
+        self.slot_starts, self.slot_used = offsets_of(sizes).astype(np.int32), sizes > 0
 
     def search(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, passage and edit distance of each match in some folded texts."""
@@ -78,7 +78,7 @@ class PassageIndex:
         return (window_hashes(points, self.q) >> np.uint64(64 - self.slot_bits)).view(np.int64)
 
     def _bands(self, points: np.ndarray, first: int, end: int) -> Iterator[np.ndarray]:
-        """The passage and lowest diagonal of the bands that may hold a match starting in a range."""
+        """The passage and lowest diagonal of each band that may hold a match from a range."""
         if end - first <= SCAN_CHARS:
             slots = self._slots(points[first : end + self.reach])
             positions = np.flatnonzero(self.slot_used[slots])

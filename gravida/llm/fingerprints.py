@@ -5,7 +5,7 @@ that repetition counts. For each hash function, the few least of them are put ba
 and hashed as a tuple (Marçais, DeBlasio, Pandey and Kingsford, 2019). Two texts agree in a tuple
 only if they share those k-mers, and in the same order.
 
-The hash functions are rotations of one hash around a ring. Each is a random order of its own
+The hash functions are rotations of one hash around a ring. Each is a random order in its own
 right, yet one sort serves them all. Everything is a column expression, and nothing is shuffled.
 """
 
@@ -70,7 +70,8 @@ def likeness(first: Column, second: Column) -> Column:
         return F.regexp_extract_all(fingerprint, F.lit(f".{{{DIGITS_PER_TUPLE}}}"), 0)
 
     agree = F.zip_with(tuples(first), tuples(second), lambda a, b: a == b)
-    return let(agree, lambda a: F.try_divide(F.array_size(F.filter(a, lambda x: x)), F.array_size(a)))
+    agreeing = F.array_size(F.filter(agree, lambda same: same))
+    return F.try_divide(agreeing * DIGITS_PER_TUPLE, F.length(first))
 
 
 def _ring(kmers: Column) -> Column:

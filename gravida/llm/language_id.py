@@ -123,7 +123,9 @@ def train_language_models(
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order is 0 to {MAX_ORDER}, not {order}")
     sample = _sample(labelled, rows_per_language, chars_per_language)
-    counted = map_batches(sample, partial(_count_grams, order=order), "lang string, gram long, n long")
+    counted = map_batches(
+        sample, partial(_count_grams, order=order), "lang string, gram long, n long"
+    )
     totals = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     table = totals.limit(MAX_MODEL_GRAMS + 1).toArrow()
     if len(table) > MAX_MODEL_GRAMS:
@@ -172,7 +174,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
             texts = chunk["text"].filter(pc.equal(chunk["lang"], lang))
             for grams, _ in _grams(folded(texts, keep_digits=False), order):
                 grams, counts = np.unique(grams, return_counts=True)
-                yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
+                yield pa.record_batch(
+                    {"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts}
+                )
 
 
 def _grams(letters: list[str], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

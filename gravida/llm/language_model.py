@@ -111,8 +111,9 @@ def train_language_model(
     network = LogBilinear(lexicon.masses, context, dimensions)
     lot = F.pmod(F.xxhash64("key"), PASSES[-1].stop)
     for lots in PASSES:
-        network.weights = _averaged_pass(texts.where(lot.between(lots[0], lots[-1])), lexicon, network)
-    return LanguageModel(counts.drop("shape"), int(totals.sum()), int(kinds.sum()), lexicon, network)
+        dealt = texts.where(lot.between(lots[0], lots[-1]))
+        network.weights = _averaged_pass(dealt, lexicon, network)
+    return LanguageModel(counts, int(totals.sum()), int(kinds.sum()), lexicon, network)
 
 
 def with_model_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -129,8 +130,9 @@ def with_model_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "uncommon array<string>",
     )
     scored = stored(scored.dropDuplicates(["key"]))
-    uncommon = lookup(scored.select("key", F.explode("uncommon").alias("token")), model.counts, "token")
-    joined = uncommon.groupBy("key").agg(
+    uncommon = scored.select("key", F.explode("uncommon").alias("token"))
+    counted = lookup(uncommon, model.counts, "token")
+    joined = counted.groupBy("key").agg(
         F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_log_counts")
     )
 
@@ -187,7 +189,9 @@ def _shapes(tokens: pa.Array) -> np.ndarray:
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, 4 * CHUNK_BYTES):
         distinct, ids, _ = _tokens(chunk["text"])
-        yield pa.record_batch({"token": distinct, "shape": _shapes(distinct), "n": np.bincount(ids)})
+        yield pa.record_batch(
+            {"token": distinct, "shape": _shapes(distinct), "n": np.bincount(ids)}
+        )
 
 
 def _train(
@@ -203,7 +207,9 @@ def _train(
     weights, seen = network.trained(examples(), TaskContext.get().partitionId())
     if seen:
         rows = np.arange(len(weights))
-        yield pa.record_batch([rows, np.full_like(rows, seen), *weights.T], names=["row", "seen", *names])
+        yield pa.record_batch(
+            [rows, np.full_like(rows, seen), *weights.T], names=["row", "seen", *names]
+        )
 
 
 def _score(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -224,6 +230,8 @@ def _score(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.
                 "known": words.counts - np.diff(offsets),
                 "log_counts": np.add.reduceat(np.log10(times + 1)[words.ids], starts[:-1]),
                 "log_rest": np.add.reduceat(rest, starts[:-1]),
-                "uncommon": pa.ListArray.from_arrays(offsets, words.distinct.take(words.ids[uncommon])),
+                "uncommon": pa.ListArray.from_arrays(
+                    offsets, words.distinct.take(words.ids[uncommon])
+                ),
             }
         )

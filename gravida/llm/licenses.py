@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gravida.llm.documents import whole_text, with_fields
-from gravida.llm.expressions import count_below, indices, let
+from gravida.llm.expressions import count_below, let
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -84,7 +84,9 @@ def with_licenses(
 
     def scan(spaced: Column, words: Column, present: Column) -> Column:
         def found(rules: Sequence[Rule]) -> Column:
-            return F.when(F.size(present) > 0, _matches(spaced, present, rules)).otherwise(F.array())
+            return F.when(
+                F.size(present) > 0, _matches(spaced, present, rules)
+            ).otherwise(F.array())
 
         return F.struct(
             (F.size(words) - 2).cast("long").alias("n_words"),
@@ -92,15 +94,17 @@ def with_licenses(
             _reported(found(base)).alias("mentions"),
         )
 
-    def gate(spaced: Column, words: Column) -> Column:
-        present = F.array_intersect(words, _constant(keywords, "array<string>"))
-        return let(present, lambda present: scan(spaced, words, present))
+    def gate(spaced: Column) -> Column:
+        def with_keywords(words: Column) -> Column:
+            present = F.array_intersect(words, _constant(keywords, "array<string>"))
+            return let(present, lambda present: scan(spaced, words, present))
+
+        return let(F.split(spaced, " "), with_keywords)
 
     # Each word gets one space on either side, so splitting leaves an empty string at both ends.
     lowered = F.concat(F.lit(" "), F.translate(whole_text(), _UPPER, _UPPER.lower()), F.lit(" "))
     spaced = F.regexp_replace(lowered, SEPARATORS, " ")
-    result = let(spaced, lambda spaced: let(F.split(spaced, " "), lambda words: gate(spaced, words)))
-    return with_fields(docs, result, "n_words", "detections", "mentions")
+    return with_fields(docs, let(spaced, gate), "n_words", "detections", "mentions")
 
 
 def _constant(value: list, data_type: str) -> Column:
@@ -111,14 +115,18 @@ def _constant(value: list, data_type: str) -> Column:
 def _matches(spaced: Column, present: Column, rules: Sequence[Rule]) -> Column:
     """Every place where a rule with a present keyword matches, sorted. Places may overlap."""
     table = _constant(
-        [asdict(rule) | {"pattern": f" (?=({rule.pattern}) )", "turn": n} for n, rule in enumerate(rules)],
+        [
+            asdict(rule) | {"pattern": f" (?=({rule.pattern}) )", "turn": n}
+            for n, rule in enumerate(rules)
+        ],
         "array<struct<label: string, keywords: array<string>, pattern: string, priority: int, "
         "confidence: double, turn: int>>",
     )
 
     def starts(rule: Column) -> Column:
         marked = F.split(F.regexp_replace(spaced, rule["pattern"], F.lit(f" {_MARK}")), " ")
-        return let(marked, lambda w: F.filter(indices(F.size(w) - 1), lambda n: w[n + 1].startswith(_MARK)))
+        numbers = F.transform(marked, lambda word, n: F.when(word.startswith(_MARK), n - 1))
+        return F.filter(numbers, lambda number: number.isNotNull())
 
     def places(rule: Column) -> Column:
         def describe(phrase: Column, start: Column) -> Column:
@@ -149,14 +157,18 @@ def _unsuppressed(found: Column) -> Column:
 
     def standing(starts: Column, longest: Column) -> Column:
         def stands(own: Column) -> Column:
-            first, end = count_below(starts, own["start"] - longest), count_below(starts, own["end"])
+            first, end = count_below(
+                starts, own["start"] - longest
+            ), count_below(starts, own["end"])
             rivals = let(first, lambda first: F.slice(found, first + 1, end - first))
             return own["label"].isNotNull() & ~F.exists(rivals, lambda rival: beats(rival, own))
 
         return F.filter(found, stands)
 
     longest = F.array_max(F.transform(found, lambda one: one["end"] - one["start"]))
-    return let(found["start"], lambda starts: let(longest, lambda longest: standing(starts, longest)))
+    return let(
+        found["start"], lambda starts: let(longest, lambda longest: standing(starts, longest))
+    )
 
 
 def _reported(found: Column) -> Column:

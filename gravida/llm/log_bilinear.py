@@ -42,7 +42,7 @@ class LogBilinear:
 
         self._symbol_shares = frequencies / frequencies.sum()
         self._class_shares = np.bincount(self.class_of, self._symbol_shares)
-        self._log_shares = np.log(np.append(self._symbol_shares, self._class_shares), dtype=np.float32)
+        self._log_shares = np.log([*self._symbol_shares, *self._class_shares], dtype=np.float32)
         # The rows are: symbols as targets, classes, symbols as context, the start, the mixing.
         self._first_class, self._first_input = symbols, len(self._log_shares)
         self._start = self._first_input + symbols
@@ -69,7 +69,8 @@ class LogBilinear:
             logs = _log_softmax_at(class_vectors @ predicted.T, self.class_of[targets])
             ends = offsets_of(np.bincount(classes))
             for number in np.flatnonzero(np.diff(ends)):
-                own, (low, high) = slice(*ends[number : number + 2]), self.class_starts[number : number + 2]
+                own = slice(*ends[number : number + 2])
+                low, high = self.class_starts[number : number + 2]
                 if high - low > 1:
                     scores = self.weights[low:high] @ predicted[own].T
                     logs[own] += _log_softmax_at(scores, targets[own] - low)
@@ -91,7 +92,8 @@ class LogBilinear:
             waiting = np.resize(random.permutation(len(symbols)), whole_groups)
             while len(waiting):
                 rows, waiting = waiting[:batch], waiting[batch:]
-                gradient = self.gradient(weights, contexts.take(rows, axis=0), symbols[rows], random)
+                before = contexts.take(rows, axis=0)
+                gradient = self.gradient(weights, before, symbols[rows], random)
                 squares += np.einsum("ij,ij->i", gradient, gradient)
                 weights += gradient * (rates / np.sqrt(squares))[:, None]
                 batch = min(batch + TOKENS_SHARING_NOISE, LAST_BATCH)

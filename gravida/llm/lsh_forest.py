@@ -85,7 +85,9 @@ class Forest:
         length = F.lit(lengths.tolist())[F.col("tree")]
         prefix = F.substring("label", 1, (1 + length) * SYMBOL.itemsize).alias("prefix")
         entries = accompanied.where(F.col("matched") >= length).select("node", "tree", prefix)
-        shared = entries.groupBy("prefix").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
+        shared = entries.groupBy("prefix").agg(
+            F.min("node").alias("leader"), F.count("*").alias("size")
+        )
         members = join_groups(entries, stored(shared.where(F.col("size") > 1)), "prefix")
         return members.select("node", "tree", "leader"), lengths
 

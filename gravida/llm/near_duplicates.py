@@ -7,6 +7,10 @@ Pairs never become rows. The texts that share a node of the forest with one lead
 and a large team is cut into bounded blocks, every two of which are one task's *tile*. A tile
 returns each text's number of links and one edge for it. A pair that several teams hold counts in
 the one where the search met it first.
+
+Counting the links of n near copies takes n * n comparisons, but finding their class does not. For
+that, only neighbouring blocks are compared at first. The other tiles are then needed just for the
+*strays*, the texts that this left outside the largest class of their team.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gravida.llm.arrays import Words, changes, chunks, offsets_of, ranges, window_hashes, words_of
@@ -27,6 +31,7 @@ from gravida.llm.components import component_roots
 from gravida.llm.documents import KEY_TYPE, attach, document_key, id_of, unused_name, valid_text
 from gravida.llm.execution import join_groups, map_batches
 from gravida.llm.lsh_forest import Forest, first_meeting
+from gravida.operators.stacking import stack
 from gravida.session import shuffle_width
 from gravida.sources.scratch import stored
 
@@ -55,7 +60,8 @@ def with_similarity_class(docs: DataFrame, **options) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """Keep the document with the least id of each class, and one of its rows if they repeat."""
     key = unused_name(docs, "_key")
-    followers = similarity_classes(docs, **options).where(F.col("key") != F.col("root"))
+    classes = similarity_classes(docs, count_links=False, **options)
+    followers = classes.where(F.col("key") != F.col("root"))
     keyed = docs.withColumn(key, document_key())
     kept = keyed.join(followers.select(F.col("key").alias(key)), key, "left_anti")
     return kept.dropDuplicates([key]).drop(key)
@@ -68,14 +74,15 @@ def similarity_classes(
     shingle_words: int = 5,
     target_recall: float = 0.999999,
     forest: Forest = Forest(),
+    count_links: bool = True,
     block_texts: int = BLOCK_TEXTS,
 ) -> DataFrame:
-    """The ``key`` of each document that has links, their number, and the ``root`` of its class.
+    """The ``key`` of each document with words, the ``root`` of its class, and its ``links``.
 
     Words are parted by white space and compared in lower case. A text with fewer than
     ``shingle_words`` is a single shingle, and one without words is similar to nothing. A pair at
     exactly ``threshold`` is linked. No link is false, and ``target_recall`` is the share of true
-    links expected. Counting them takes time in the square of a team's size, spread over its tiles.
+    links expected. Without ``count_links`` the classes are the same, and ``links`` is left out.
     """
     if not (0 < threshold <= 1 and 0 < target_recall < 1 and shingle_words > 0):
         raise ValueError("threshold and target_recall are shares, and shingle_words is positive")
@@ -92,17 +99,24 @@ def similarity_classes(
     distinct = stored(distinct)
 
     members, lengths = forest.shared_nodes(distinct, threshold, target_recall)
+    seats = _in_blocks(members, distinct, block_texts)
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify(tile, forest, lengths, Fraction(str(threshold)), shingle_words)
 
-    tile = ["leader", "low", "high"]
-    tiles = _tiles(members, distinct, texts, block_texts)
-    # Left to itself, Spark would merge tasks by their bytes, which say little of their pairs.
-    spread = tiles.repartition(shuffle_width(docs.sparkSession), *tile).groupBy(*tile)
-    linked = stored(spread.applyInArrow(verify, f"node {KEY_TYPE}, parent {KEY_TYPE}, links long"))
+    def links_in(seats: DataFrame, first: Column, last: Column) -> DataFrame:
+        tiles = _tiles(seats.withColumns({"first": first, "last": last}), distinct, texts)
+        return stored(tiles.applyInArrow(verify, f"node {KEY_TYPE}, parent {KEY_TYPE}, links long"))
+
+    block, top = F.col("block"), F.col("blocks") - 1
+    reach = top if count_links else 1
+    linked = links_in(seats, F.greatest(block - reach, F.lit(0)), F.least(block + reach, top))
+    roots = component_roots(linked)
+    if not count_links and not seats.where(top > reach).isEmpty():
+        parted = _with_strays_apart(seats.where(top > reach), roots, block_texts)
+        more = links_in(parted, -F.col("stray_blocks"), F.when(block < 0, top).otherwise(-1))
+        roots = component_roots(stack([roots, more]))
 
-    roots = component_roots(linked.where(F.col("node") != F.col("parent")).drop("links"))
     per_text = (
         distinct.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(roots, "node", "left")
@@ -113,29 +127,62 @@ def similarity_classes(
             (F.zeroifnull("links") + F.col("size") - 1).alias("links"),
         )
     )
-    per_text = stored(per_text.where(F.col("links") > 0))
-    per_row = join_groups(signed.select("key", "digest"), per_text, "digest")
-    return per_row.select("key", "root", "links").distinct()
+    per_row = join_groups(signed.select("key", "digest"), stored(per_text), "digest")
+    classes = per_row.select("key", "root", "links").distinct()
+    return classes if count_links else classes.drop("links")
 
 
-def _tiles(members: DataFrame, distinct: DataFrame, texts: DataFrame, block_texts: int) -> DataFrame:
-    """Each text of a team with its ``block``, once for every tile from ``low`` to ``high``."""
-    seats = members.groupBy("leader", "node").agg(F.sort_array(F.collect_set("tree")).alias("trees"))
+def _blocks_for(texts: Column, shingles: Column, block_texts: int) -> Column:
+    return F.ceil(F.greatest(texts / block_texts, shingles / BLOCK_SHINGLES))
+
+
+def _in_blocks(members: DataFrame, distinct: DataFrame, block_texts: int) -> DataFrame:
+    """Each text of each team, with the ``trees`` that put it there and one of the ``blocks``."""
+    seats = members.groupBy("leader", "node").agg(F.collect_set("tree").alias("trees"))
     seats = stored(seats.join(distinct.select("node", "shingles"), "node"))
-    blocks = F.greatest(F.count("*") / block_texts, F.sum("shingles") / BLOCK_SHINGLES)
-    teams = seats.groupBy("leader").agg(F.count("*").alias("size"), F.ceil(blocks).alias("blocks"))
-    seat = F.struct("leader", "trees", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
-    per_text = join_groups(seats, stored(teams), "leader").groupBy("node").agg(F.collect_list(seat).alias("seats"))
+    teams = seats.groupBy("leader").agg(
+        F.count("*").alias("size"),
+        _blocks_for(F.count("*"), F.sum("shingles"), block_texts).alias("blocks"),
+    )
+    sized = join_groups(seats, stored(teams), "leader").drop("size")
+    return stored(sized.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")))
+
 
+def _with_strays_apart(seats: DataFrame, roots: DataFrame, block_texts: int) -> DataFrame:
+    """The teams that have strays, with those moved to ``stray_blocks`` numbered from -1 down."""
+    rooted = seats.join(roots, "node", "left").withColumn("root", F.coalesce("parent", "node"))
+    classes = rooted.groupBy("leader", "root").agg(
+        F.count("*").alias("texts"), F.sum("shingles").alias("shingles")
+    )
+    largest = F.max(F.struct("texts", "shingles", "root"))
+    outside = [F.sum(measure) - largest[measure] for measure in ("texts", "shingles")]
+    teams = classes.groupBy("leader").agg(
+        F.sum("texts").alias("size"),
+        largest["root"].alias("main"),
+        _blocks_for(*outside, block_texts).alias("stray_blocks"),
+    )
+    unsettled = join_groups(rooted, stored(teams.where(F.col("stray_blocks") > 0)), "leader")
+    apart = -1 - F.pmod(F.xxhash64("node"), "stray_blocks")
+    block = F.when(F.col("root") == F.col("main"), F.col("block")).otherwise(apart)
+    return unsettled.withColumn("block", block)
+
+
+def _tiles(seats: DataFrame, distinct: DataFrame, texts: DataFrame) -> GroupedData:
+    """Send each text to the tiles of its block with the blocks from ``first`` to ``last``."""
+    seat = F.struct("leader", "trees", "block", "first", "last")
     loaded = (
-        per_text.join(distinct, "node")
+        seats.groupBy("node")
+        .agg(F.collect_list(seat).alias("seats"))
+        .join(distinct, "node")
         .join(texts.withColumnRenamed("key", "node"), "node")
         .dropDuplicates(["node"])
         .select("node", "size", "signature", "text", F.inline("seats"))
+        .withColumn("other", F.explode(F.sequence("first", "last")))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
-    paired = loaded.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    sides = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    return paired.withColumns(sides).drop("blocks", "other")
+    # Left to itself, Spark would merge tasks by their bytes, which say little of their pairs.
+    tile = ["leader", "low", "high"]
+    return loaded.repartition(shuffle_width(seats.sparkSession), *tile).groupBy(*tile)
 
 
 def _words(texts: pa.Array) -> Words:
@@ -151,7 +198,9 @@ def _laid_out(values: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.nd
     return padded, ranges(firsts, shingles), shingles
 
 
-def _sign(batches: Iterator[pa.RecordBatch], forest: Forest, width: int) -> Iterator[pa.RecordBatch]:
+def _sign(
+    batches: Iterator[pa.RecordBatch], forest: Forest, width: int
+) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, CHUNK_BYTES):
         words = _words(chunk["text"])
         if not len(rows := np.flatnonzero(words.counts)):
@@ -159,9 +208,15 @@ def _sign(batches: Iterator[pa.RecordBatch], forest: Forest, width: int) -> Iter
         spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
         padded, starts, shingles = _laid_out(hashes[words.ids], words.counts[rows], width)
-        signatures = forest.signatures(window_hashes(padded, width)[starts], offsets_of(shingles)[:-1])
-        kept = chunk.select(["key", "digest"]).take(rows)
-        yield kept.append_column("shingles", pa.array(shingles)).append_column("signature", signatures)
+        hashes = window_hashes(padded, width)[starts]
+        yield pa.record_batch(
+            {
+                "key": chunk["key"].take(rows),
+                "digest": chunk["digest"].take(rows),
+                "shingles": shingles,
+                "signature": forest.signatures(hashes, offsets_of(shingles)[:-1]),
+            }
+        )
 
 
 def _verify(
@@ -187,8 +242,8 @@ def _verify(
         ones, others = np.append(ones[own], others[own]), np.append(others[own], ones[own])
         np.add.at(links, ones, copies[others])
         parents = _united(parents, ones, others)
-    nodes = texts["node"]
-    return pa.table({"node": nodes, "parent": nodes.take(parents), "links": links}).filter(links > 0)
+    found = {"node": texts["node"], "parent": texts["node"].take(parents), "links": links}
+    return pa.table(found).filter(links > 0)
 
 
 def _united(parents: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -68,10 +68,12 @@ def archive_round_trip(spark: SparkSession, data_dir: str, *, output_dir: str =
     is_response = headers["WARC-Type"] == "response"
     sent_bytes = F.regexp_extract(F.col("http_head").cast("string"), r"Content-Length: (\d+)", 1)
     sent_digest = F.substring_index(headers["WARC-Payload-Digest"], ":", -1)
+    # A response is described by the bytes that were read, and a revisit by what it says was sent.
+    size = F.when(is_response, F.col("stored_bytes")).otherwise(sent_bytes.cast("long"))
     last_chunks = read_archives(spark, folder).where("is_last")
     return last_chunks.select(
         page_id_of(F.col("record_id")).alias("page_id"),
-        F.when(is_response, F.col("stored_bytes")).otherwise(sent_bytes.cast("long")).alias("payload_bytes"),
+        size.alias("payload_bytes"),
         F.when(is_response, F.col("running_sha256")).otherwise(sent_digest).alias("payload_digest"),
         headers["WARC-Type"].alias("record_type"),
         page_id_of(headers["WARC-Refers-To"]).alias("refers_to"),
@@ -81,7 +83,8 @@ def archive_round_trip(spark: SparkSession, data_dir: str, *, output_dir: str =
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class and links of each document, at a Jaccard similarity of 0.8 over five words."""
-    return with_similarity_class(read_texts(spark, data_dir)).select("doc_id", "class_id", "n_links")
+    classified = with_similarity_class(read_texts(spark, data_dir))
+    return classified.select("doc_id", "class_id", "n_links")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,9 @@ def remove_repeated_substrings(
     ``max_anchor_bytes`` bounds the memory of a task and has no effect on the result.
     """
     if not 0 < min_length <= BLOCK_BYTES or max_anchor_bytes > MAX_ANCHOR_BYTES:
-        raise ValueError(f"min_length is 1 to {BLOCK_BYTES}, max_anchor_bytes to {MAX_ANCHOR_BYTES}")
+        raise ValueError(
+            f"min_length is 1 to {BLOCK_BYTES}, max_anchor_bytes to {MAX_ANCHOR_BYTES}"
+        )
     data = whole_text().cast("binary")
     texts = docs.select(document_key(), data.alias("data"), F.lit(1).cast("long").alias("copies"))
     repeats = _repeated_spans(texts, min_length, max(1, min_length // 4), max_anchor_bytes)
@@ -71,7 +73,7 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_length: int, limit: in
         F.sum("copies").alias("copies"), F.count("*").alias("size")
     )
     pieces = pieces.withColumn("piece", _digest("data"))
-    blocks = pieces.where(~F.col("crowded")).repartition(shuffle_width(texts.sparkSession), "anchor")
+    blocks = pieces.where("NOT crowded").repartition(shuffle_width(texts.sparkSession), "anchor")
     found = map_batches(
         blocks.sortWithinPartitions("anchor"),
         partial(_search_blocks, window=window),

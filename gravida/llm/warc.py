@@ -27,7 +27,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain, count, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import quote
@@ -67,6 +67,10 @@ _READ_SCHEMA = pa.schema(
     }
 )
 
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %s\r\n\r\n"
+)
+_ESCAPED_BREAKS = str.maketrans({"\r": "%0D", "\n": "%0A"})
 _END_OF_RECORD = b"\r\n\r\n"
 
 
@@ -89,34 +93,24 @@ def page_records(
         F.coalesce("url", F.lit("about:blank")).alias("url"),
         payload.alias("payload"),
         F.sha2(payload, 256).alias("digest"),
-    ).withColumn("record_id", F.format_string("<urn:page:%s:%016x>", page_id, F.xxhash64("url", "digest")))
-    records = described.join(_revisits(described, min_revisit_bytes), "record_id", "left")
-
-    is_revisit = F.col("origin").isNotNull()
-    fields = {
-        "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
-        "WARC-Date": F.lit(f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"),
-        "WARC-Target-URI": F.col("url"),
-        "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
-        "WARC-Refers-To": F.col("origin"),
-        "WARC-Profile": F.when(is_revisit, REVISIT_PROFILE),
-        "Content-Type": F.lit("application/http; msgtype=response"),
-    }
-    headers = F.map_from_arrays(F.lit(list(fields)), F.array(*fields.values()))
-    status = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
+    )
+    record_id = F.format_string("<urn:page:%s:%016x>", page_id, F.xxhash64("url", "digest"))
+    named = described.withColumn("record_id", record_id)
+    kept = F.when(F.col("origin").isNull(), F.col("payload")).otherwise(F.lit(b""))
+    records = named.join(_revisits(named, min_revisit_bytes), "record_id", "left").select(
+        "record_id",
+        _page_headers(captured_at or datetime.now(UTC)).alias("headers"),
+        F.format_string(_HTTP_HEAD, F.length("payload")).cast("binary").alias("http_head"),
+        F.length(kept).cast("long").alias("stored_bytes"),
+        kept.alias("kept"),
+    )
 
     def cut(data: Column) -> Column:
         numbers = indices(F.greatest(F.ceil(F.length(data) / chunk_bytes), F.lit(1)).cast("int"))
         return F.transform(numbers, lambda n: F.substring(data, n * chunk_bytes + 1, chunk_bytes))
 
-    kept = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
-    return records.select(
-        "record_id",
-        F.map_filter(headers, lambda _, value: value.isNotNull()).alias("headers"),
-        F.concat(F.lit(status), F.length("payload"), F.lit("\r\n\r\n")).cast("binary").alias("http_head"),
-        F.length(kept).cast("long").alias("stored_bytes"),
-        kept.alias("kept"),
-    ).select("*", F.posexplode(let(F.col("kept"), cut)).alias("chunk_number", "data")).select(CHUNK_COLUMNS)
+    chunk = F.posexplode(let(F.col("kept"), cut)).alias("chunk_number", "data")
+    return records.select("*", chunk).select(CHUNK_COLUMNS)
 
 
 def page_id_of(record_id: Column) -> Column:
@@ -136,8 +130,11 @@ def write_archives(
     target = Folder(chunks.sparkSession, folder)
     if target.names("*"):
         raise FileExistsError(f"{folder} is not empty")
-    ordered = chunks.select(CHUNK_COLUMNS).repartition("record_id").sortWithinPartitions(*CHUNK_COLUMNS[:2])
-    write = partial(_write_files, folder=target.full_path(), limit=file_bytes, level=compression_level)
+    dealt = chunks.select(CHUNK_COLUMNS).repartition("record_id")
+    ordered = dealt.sortWithinPartitions("record_id", "chunk_number")
+    write = partial(
+        _write_files, folder=target.full_path(), limit=file_bytes, level=compression_level
+    )
     files = stored(map_batches(ordered, write, "path string, records long"))
     target.add_text("_SUCCESS", "")
     return files
@@ -151,7 +148,9 @@ def read_archives(spark: SparkSession, folder: str, *, chunk_bytes: int = CHUNK_
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}").select("path")
     read = partial(_read_files, chunk_bytes=chunk_bytes)
-    return map_batches(files.repartition(shuffle_width(spark)), read, from_arrow_schema(_READ_SCHEMA))
+    return map_batches(
+        files.repartition(shuffle_width(spark)), read, from_arrow_schema(_READ_SCHEMA)
+    )
 
 
 def write_record(chunks: Iterable[dict], sink: BinaryIO, level: int) -> None:
@@ -159,10 +158,15 @@ def write_record(chunks: Iterable[dict], sink: BinaryIO, level: int) -> None:
     chunks = (next(copies) for _, copies in groupby(chunks, itemgetter("chunk_number")))
     first = next(chunks)
     length = len(first["http_head"]) + first["stored_bytes"]
-    headers = [*first["headers"], ("WARC-Record-ID", first["record_id"]), ("Content-Length", length)]
-    lines = [f"{name}: {value}".replace("\r", "%0D").replace("\n", "%0A") for name, value in headers]
+    headers = [
+        *first["headers"],
+        ("WARC-Record-ID", first["record_id"]),
+        ("Content-Length", length),
+    ]
+    lines = [f"{name}: {value}".translate(_ESCAPED_BREAKS) for name, value in headers]
+    head = "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + first["http_head"]
     member, check = zlib.compressobj(level, wbits=31), _PayloadCheck(first)
-    sink.write(member.compress("\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + first["http_head"]))
+    sink.write(member.compress(head))
     for chunk in chain([first], chunks):
         check.add(chunk["data"])
         sink.write(member.compress(chunk["data"]))
@@ -184,8 +188,12 @@ def read_records(source: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
             check.add(data)
             if (is_last := start + wanted == size) or len(data) < wanted:
                 check.finish()
-            digest = check.sha256.hexdigest()
-            yield record | dict(chunk_number=number, data=data, running_sha256=digest, is_last=is_last)
+            yield record | {
+                "chunk_number": number,
+                "data": data,
+                "running_sha256": check.sha256.hexdigest(),
+                "is_last": is_last,
+            }
 
 
 class _PayloadCheck:
@@ -217,6 +225,21 @@ class _PayloadCheck:
                 raise ValueError(f"Record {name} does not match its digest")
 
 
+def _page_headers(captured_at: datetime) -> Column:
+    is_revisit = F.col("origin").isNotNull()
+    fields = {
+        "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
+        "WARC-Date": F.lit(f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"),
+        "WARC-Target-URI": F.col("url"),
+        "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
+        "WARC-Refers-To": F.col("origin"),
+        "WARC-Profile": F.when(is_revisit, REVISIT_PROFILE),
+        "Content-Type": F.lit("application/http; msgtype=response"),
+    }
+    headers = F.map_from_arrays(F.lit(list(fields)), F.array(*fields.values()))
+    return F.map_filter(headers, lambda _, value: value.isNotNull())
+
+
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     """The ``record_id`` of each revisit with that of its ``origin``. No payload is shuffled."""
     large = pages.where(F.length("payload") >= min_bytes)
@@ -224,7 +247,9 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     earliest = F.min(F.struct(F.col("page_id").isNull(), "page_id", "record_id"))["record_id"]
     groups = digests.groupBy("digest").agg(earliest.alias("origin"), F.count("*").alias("size"))
     copies = join_groups(digests, stored(groups.where(F.col("size") > 1)), "digest")
-    return copies.where(F.col("record_id") != F.col("origin")).select("record_id", "origin").distinct()
+    return copies.where(
+        F.col("record_id") != F.col("origin")
+    ).select("record_id", "origin").distinct()
 
 
 def _open_store(location: str) -> tuple[fs.FileSystem, str]:
@@ -240,8 +265,9 @@ def _write_files(
 ) -> Iterator[pa.RecordBatch]:
     store, root = _open_store(folder)
     store.create_dir(root)
-    records = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("record_id"))
-    for number, first in zip(count(), records):
+    rows = (row for batch in batches for row in batch.to_pylist())
+    records = groupby(rows, itemgetter("record_id"))
+    for number, first in enumerate(records):
         name = f"part-{TaskContext.get().partitionId():05d}-{number:05d}.warc.gz"
         unfinished, written = f"{root}/.{uuid.uuid4().hex}", 0
         with store.open_output_stream(unfinished, buffer_size=BATCH_BYTES) as sink:
@@ -258,7 +284,9 @@ def _read_files(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator
     for location in (path for batch in batches for path in batch["path"].to_pylist()):
         store, path = _open_store(location)
         with store.open_input_stream(path, compression=None) as file:
-            source = gzip.GzipFile(fileobj=file) if path.endswith(".gz") else io.BufferedReader(file)
+            source = gzip.GzipFile(
+                fileobj=file
+            ) if path.endswith(".gz") else io.BufferedReader(file)
             rows, size = [], 0
             for chunk in read_records(source, chunk_bytes):
                 rows.append(chunk | {"path": location})
@@ -282,7 +310,9 @@ def _read_heads(source: BinaryIO) -> dict:
     spelt = {name.lower(): name for name in fields}
     if not {"warc-record-id", "content-length"} <= spelt.keys():
         raise ValueError("A record lacks its id or its length")
-    record_id, length = fields.pop(spelt["warc-record-id"]), int(fields.pop(spelt["content-length"]))
+    record_id, length = fields.pop(spelt["warc-record-id"]), int(
+        fields.pop(spelt["content-length"])
+    )
     head = bytearray()
     if fields.get(spelt.get("content-type"), "").startswith("application/http"):
         while line := source.readline(min(length, MAX_HEAD_BYTES) - len(head)):

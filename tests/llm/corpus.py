@@ -35,7 +35,13 @@ def prose(seed: int, words: int, syllables: str = "ba de ki lo mu na pe ri so tu
 
 def odd_rows(text: str) -> list[tuple]:
     """Odd texts, and ``text`` in a repeated row, under a repeated id and without an id."""
-    special = [(2**40, text), (2**40, text), (2**40, f"{text} and more"), (None, text), (None, None)]
+    special = [
+        (2**40, text),
+        (2**40, text),
+        (2**40, f"{text} and more"),
+        (None, text),
+        (None, None),
+    ]
     return [*enumerate(ODD_TEXTS, -len(ODD_TEXTS)), *special]
 
 

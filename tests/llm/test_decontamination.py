@@ -17,7 +17,9 @@ def fewest_edits(passage, text):
     for row, wanted in enumerate(passage, 1):
         above, costs = costs, [row]
         for column, found in enumerate(text):
-            costs.append(min(above[column] + (found != wanted), above[column + 1] + 1, costs[-1] + 1))
+            costs.append(
+                min(above[column] + (found != wanted), above[column + 1] + 1, costs[-1] + 1)
+            )
     return min(costs)
 
 
@@ -72,10 +74,15 @@ def test_edited_restyled_and_partial_copies_are_caught(spark):
     clean = [(5, spoilt(11)), (6, item[:50]), (7, item[50:]), (8, prose(6, 500))]
     odd = odd_rows(item)
     docs = documents(spark, leaks + clean + odd)
-    flagged = with_contamination(docs, spark.createDataFrame(benchmark, ITEMS), passages_per_block=40)
+    flagged = with_contamination(
+        docs, spark.createDataFrame(benchmark, ITEMS), passages_per_block=40
+    )
     assert unordered(results(flagged, "doc_id contaminated n_items edit_rate")) == unordered(
         [(1, True, 1, 0.0), (2, True, 1, 0.1), (3, True, 1, 0.0), (4, True, 2, 0.0)]
-        + [(n, True, 1, 0.0) if item in (text or "") else (n, False, 0, None) for n, text in clean + odd]
+        + [
+            (n, True, 1, 0.0) if item in (text or "") else (n, False, 0, None)
+            for n, text in clean + odd
+        ]
     )
 
 

@@ -50,10 +50,14 @@ def test_likeness_falls_with_edits_order_and_repetition(spark):
         draw = random.Random(0)
         return ["other" if draw.random() < share else word for word in words]
 
-    halves_swapped, doubled, unrelated = words[1500:] + words[:1500], words * 2, prose(2, 3000).split()
+    halves_swapped, doubled, unrelated = words[1500:] + words[:1500], words * 2, prose(
+        2, 3000
+    ).split()
     variants = [words, replaced(0.02), replaced(0.15), halves_swapped, doubled, unrelated]
     docs = documents(spark, enumerate(map(" ".join, variants)))
-    original, own = (order_minhash(text, tuples=512) for text in (F.lit(" ".join(words)), F.col("text")))
+    original, own = (
+        order_minhash(text, tuples=512) for text in (F.lit(" ".join(words)), F.col("text"))
+    )
     found = [near for _, near in sorted(docs.select("doc_id", likeness(original, own)).collect())]
     assert found == pytest.approx([1, 0.85, 0.32, 0.5, 0.25, 0], abs=0.07)
     assert found[0] == 1

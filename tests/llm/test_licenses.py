@@ -6,12 +6,26 @@ from hypothesis import strategies as st
 
 from gravida.llm.licenses import read_rules, with_licenses
 from gravida.llm.queries import license_labels
-from tests.llm.corpus import as_table, documents, odd_rows, prose, read_rows, results, unordered, write_folder
+from tests.llm.corpus import (
+    as_table,
+    documents,
+    odd_rows,
+    prose,
+    read_rows,
+    results,
+    unordered,
+    write_folder,
+)
 from tests.support import plan_of
 
 RULES = read_rules()
 
-BASE = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+BASE = {
+    "gnu general public license": "gpl",
+    "apache license": "apache",
+    "cc by": "cc-by",
+    "mit license": "mit",
+}
 
 # Made-up notices, and the labels that should stand.
 NOTICES = {
@@ -45,10 +59,14 @@ def brute_force(text):
     def beats(rival, own):
         if rival[3].priority != own[3].priority:
             return rival[3].priority > own[3].priority and rival[0] < own[1] and own[0] < rival[1]
-        return rival[2] < own[2] if rival[:2] == own[:2] else rival[0] <= own[0] and own[1] <= rival[1]
+        return rival[2] < own[2] if rival[
+            :2
+        ] == own[:2] else rival[0] <= own[0] and own[1] <= rival[1]
 
     standing = [own for own in found if not any(beats(rival, own) for rival in found)]
-    return [(rule.label, rule.confidence, start, end) for start, end, _, rule in standing if rule.label]
+    return [
+        (rule.label, rule.confidence, start, end) for start, end, _, rule in standing if rule.label
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +75,9 @@ def examples():
     drawn = []
     phrases = [st.from_regex(re.compile(rule.pattern, re.ASCII), fullmatch=True) for rule in RULES]
 
-    @settings(max_examples=12, derandomize=True, deadline=None, suppress_health_check=list(HealthCheck))
+    @settings(
+        max_examples=12, derandomize=True, deadline=None, suppress_health_check=list(HealthCheck)
+    )
     @given(st.tuples(*phrases))
     def draw(one_for_each_rule):
         drawn.extend(zip(RULES, one_for_each_rule))

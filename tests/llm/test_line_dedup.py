@@ -28,7 +28,9 @@ def test_every_later_run_goes(spark, without_broadcasts, min_lines, gram_lines):
     draw, lines = random.Random(min_lines), ["a", "a", "a", " a\r", "b", "c", "d", "é", "", " "]
     rows = [(n, "\n".join(draw.choices(lines, k=draw.randint(0, 16)))) for n in range(-50, 350)]
     rows.append((400, "\n".join(map(str, [*range(20_000), *range(5_000, 15_000), "end"]))))
-    cleaned = remove_repeated_lines(documents(spark, rows), min_lines=min_lines, gram_lines=gram_lines)
+    cleaned = remove_repeated_lines(
+        documents(spark, rows), min_lines=min_lines, gram_lines=gram_lines
+    )
     found = results(cleaned, "doc_id n_lines n_lines_removed text")
     assert sorted(found) == list(brute_force(rows, min_lines))
 
@@ -49,4 +51,6 @@ def test_an_empty_table(spark):
 def test_the_query_on_the_sample(spark, sample):
     result = repeated_line_removal(spark, sample)
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
-    assert sorted(result.collect()) == list(brute_force(read_rows(sample, "documents", "doc_id text"), 3))
+    assert sorted(result.collect()) == list(
+        brute_force(read_rows(sample, "documents", "doc_id text"), 3)
+    )

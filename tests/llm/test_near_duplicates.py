@@ -32,17 +32,28 @@ def brute_force(rows):
         yield doc_id, min(ids, default=None), len(links[row])
 
 
-def test_a_large_group_a_chain_the_threshold_and_odd_rows(spark, without_broadcasts):
-    draw, base, chain = random.Random(0), prose(1, 120).split(), prose(2, 500).split()
-    numbered = [f"w{n}" for n in range(104)]
+def near_copies(count, replaced_share):
+    draw, base = random.Random(0), prose(1, 120).split()
+    return [
+        (n, " ".join(f"x{n}" if draw.random() < replaced_share else word for word in base))
+        for n in range(count)
+    ]
 
-    def variant():
-        return " ".join(f"x{draw.random()}" if draw.random() < 0.012 else word for word in base)
 
-    rows = [(n, variant()) for n in range(200)]
+def test_a_large_group_a_chain_the_threshold_and_odd_rows(spark, without_broadcasts):
+    chain, numbered = prose(2, 500).split(), [f"w{n}" for n in range(104)]
+    rows = near_copies(200, 0.012)
     rows += [(1000 + n * 7 % 30, " ".join(chain[n * 9 : n * 9 + 104])) for n in range(30)]
-    rows += [(2000 + n, " ".join(part)) for n, part in enumerate([numbered, numbered[:84], numbered[21:]])]
-    rows += [(3000, prose(3, 40_000)), (3001, prose(3, 39_000).upper()), (3002, "a b"), (3003, "A\nb")]
+    rows += [
+        (2000 + n, " ".join(part))
+        for n, part in enumerate([numbered, numbered[:84], numbered[21:]])
+    ]
+    rows += [
+        (3000, prose(3, 40_000)),
+        (3001, prose(3, 39_000).upper()),
+        (3002, "a b"),
+        (3003, "A\nb"),
+    ]
     rows += odd_rows(prose(4, 60))
     classes = with_similarity_class(documents(spark, rows), block_texts=32)
     found = results(classes, "doc_id class_id n_links")
@@ -57,6 +68,12 @@ def test_one_document_of_each_class_stays(spark):
     assert unordered(results(kept, "doc_id text")) == unordered(expected)
 
 
+def test_strays_of_a_large_group_find_their_class_too(spark):
+    rows = near_copies(150, 0.025)
+    kept = drop_near_duplicates(documents(spark, rows), block_texts=4)
+    assert sorted(results(kept, "doc_id")) == sorted({row[1:2] for row in brute_force(rows)})
+
+
 def test_an_empty_table(spark):
     assert with_similarity_class(documents(spark, [])).count() == 0
 
@@ -73,7 +90,9 @@ def test_prefixes_are_shortened_only_as_far_as_the_links_need():
 def test_components_of_a_shuffled_path_and_a_star(spark):
     path = random.Random(0).sample(range(40), 40)
     edges = [*zip(path, path[1:]), *[(500, leaf) for leaf in range(100, 400)]]
-    table = spark.createDataFrame([(max(edge), min(edge)) for edge in edges], "node int, parent int")
+    table = spark.createDataFrame(
+        [(max(edge), min(edge)) for edge in edges], "node int, parent int"
+    )
     expected = [(n, 0) for n in range(1, 40)] + [(n, 100) for n in [*range(101, 400), 500]]
     assert sorted(component_roots(table).collect()) == expected
 

@@ -25,8 +25,12 @@ def test_every_stage_takes_effect(spark, tmp_path, benchmark):
         6: f"{prose(6, 80)} {ITEM}",
         7: prose(7, 80),
     }
-    table = as_table((doc_id, text, None if doc_id == 7 else "aa") for doc_id, text in texts.items())
-    encoded = corpus_pipeline.run(spark, write_folder(tmp_path, documents=table, benchmark=benchmark))
+    table = as_table(
+        (doc_id, text, None if doc_id == 7 else "aa") for doc_id, text in texts.items()
+    )
+    encoded = corpus_pipeline.run(
+        spark, write_folder(tmp_path, documents=table, benchmark=benchmark)
+    )
     decoded = with_decoded_text(encoded, Vocabulary.from_file())
     expected = {1: texts[1], 2: prose(5, 80), 7: texts[7]}
     assert sorted(decoded.select("doc_id", "decoded", "n_chars", "lang").collect()) == [

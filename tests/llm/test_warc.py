@@ -19,7 +19,9 @@ from gravida.llm.warc import (
 )
 from tests.llm.corpus import prose, unordered, write_folder
 
-PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string(), "data": pa.int8()})
+PAGES = pa.schema(
+    {"page_id": pa.int64(), "url": pa.string(), "html": pa.string(), "data": pa.int8()}
+)
 
 
 def pages(*rows):
@@ -49,7 +51,14 @@ def test_equal_payloads_are_stored_once(spark, tmp_path):
     ]
     folder = write_folder(tmp_path, pages=pages(*[row[:3] for row in rows + rows[-2:]]))
     expected = [
-        (page_id, len(data), hashlib.sha256(data).hexdigest(), kind, origin, 3 if page_id == 11 else 1)
+        (
+            page_id,
+            len(data),
+            hashlib.sha256(data).hexdigest(),
+            kind,
+            origin,
+            3 if page_id == 11 else 1,
+        )
         for page_id, _, html, kind, origin in rows
         for data in [(html or "").encode()]
     ]
@@ -62,7 +71,9 @@ def test_no_pages(spark, tmp_path):
 
 def test_chunks_come_back_as_written_with_running_digests(spark, tmp_path):
     texts, folder = [prose(n, n) for n in range(40)], str(tmp_path / "new folder")
-    table = spark.createDataFrame(pages(*[(n, "http://a.example/", text) for n, text in enumerate(texts)]))
+    table = spark.createDataFrame(
+        pages(*[(n, "http://a.example/", text) for n, text in enumerate(texts)])
+    )
     chunks = page_records(table, chunk_bytes=50, captured_at=datetime(2024, 5, 6, tzinfo=UTC))
     files = write_archives(chunks, folder, file_bytes=700).collect()
     assert sum(file.records for file in files) == 40 and max(file.records for file in files) <= 3
@@ -75,7 +86,9 @@ def test_chunks_come_back_as_written_with_running_digests(spark, tmp_path):
         assert chunk.running_sha256 == hashlib.sha256(so_far.encode()).hexdigest()
         assert chunk.is_last == (so_far == text)
     contents = gzip.decompress(next((tmp_path / "new folder").glob("*.warc.gz")).read_bytes())
-    assert contents.startswith(b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Date: 2024-05-06T00:00:00Z\r\n")
+    assert contents.startswith(
+        b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Date: 2024-05-06T00:00:00Z\r\n"
+    )
     with pytest.raises(FileExistsError):
         write_archives(chunks, folder)
 
@@ -84,7 +97,9 @@ def test_a_huge_record_is_never_held_whole():
     size, archive = 2**26, io.BytesIO()
     head = {"record_id": "<urn:x>", "headers": [], "http_head": b"", "stored_bytes": size}
     tracemalloc.start()
-    write_record((head | {"chunk_number": n, "data": bytes(2**16)} for n in range(2**10)), archive, 1)
+    write_record(
+        (head | {"chunk_number": n, "data": bytes(2**16)} for n in range(2**10)), archive, 1
+    )
     archive.seek(0)
     (last,) = [c for c in read_records(gzip.GzipFile(fileobj=archive), 2**16) if c["is_last"]]
     peak = tracemalloc.get_traced_memory()[1]
@@ -94,7 +109,9 @@ def test_a_huge_record_is_never_held_whole():
 
 def test_records_of_other_writers():
     digest = base64.b32encode(hashlib.sha1(b"hello").digest()).decode()
-    data = record(b"hello", f"WARC-Payload-Digest: sha1:{digest}", "Note: one", " two", "Note: three")
+    data = record(
+        b"hello", f"WARC-Payload-Digest: sha1:{digest}", "Note: one", " two", "Note: three"
+    )
     first, second = read_records(io.BytesIO(data), 3)
     assert (first["data"], second["data"]) == (b"hel", b"lo")
     assert dict(first["headers"])["Note"] == "one two, three"
