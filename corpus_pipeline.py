@@ -26,6 +26,8 @@ from gravida.sources.scratch import stored
 
 MIN_LANGUAGE_SCORE = 0.5
 
+_USED_COLUMNS = ("doc_id", "text", "lang", "n_chars")
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, or for which no language is more likely than not.
@@ -34,24 +36,23 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     others get the predicted one.
     """
 
-    def keep(texts: DataFrame) -> DataFrame:
-        predicted = with_language(texts, train_language_models(docs))
+    def keep(docs: DataFrame) -> DataFrame:
+        predicted = with_language(docs, train_language_models(docs))
         sure = predicted.where(F.col("score") > MIN_LANGUAGE_SCORE)
-        return sure.withColumn("row", F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")))
+        return sure.withColumn("lang", F.coalesce("lang", "lang_pred"))
 
-    return _on_texts(docs, keep)
+    return _with_same_columns(docs, keep)
 
 
 def remove_repeated_runs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that came earlier, and drop the documents of which that leaves nothing."""
+    """Delete runs of lines that came earlier, and drop documents of which that leaves nothing."""
 
-    def keep(texts: DataFrame) -> DataFrame:
-        cleaned = remove_repeated_lines(texts)
+    def keep(docs: DataFrame) -> DataFrame:
+        cleaned = remove_repeated_lines(docs)
         left = cleaned.where((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"\S"))
-        row = F.col("row").withField("text", F.col("text"))
-        return left.withColumn("row", row.withField("n_chars", F.length("text").cast("long")))
+        return left.withColumn("n_chars", F.length("text").cast("long"))
 
-    return _on_texts(docs, keep)
+    return _with_same_columns(docs, keep)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,11 +63,13 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the folder's benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _on_texts(docs, lambda texts: with_contamination(texts, benchmark).where("NOT contaminated"))
+    return _with_same_columns(
+        docs, lambda docs: with_contamination(docs, benchmark).where("NOT contaminated")
+    )
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, from which it can be decoded, and add ``n_tokens``."""
+    """Replace each text by its ``token_ids``, and add ``n_tokens``."""
     encoded = with_token_ids(docs, Vocabulary.from_file())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
@@ -81,16 +84,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each is written as Parquet for the next to read."""
+    """Apply all stages to the folder's documents. Each writes Parquet for the next to read."""
     docs = read_texts(spark, sf_dir)
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
 
 
-def _on_texts(docs: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Let ``keep`` work on ids and texts, with each whole ``row`` out of its columns' way."""
-    return keep(docs.select("doc_id", "text", F.struct("*").alias("row"))).select("row.*")
+def _with_same_columns(docs: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``keep`` with all other columns renamed, so that its results cannot replace them."""
+    names = [name if name in _USED_COLUMNS else f"_{n}" for n, name in enumerate(docs.columns)]
+    return keep(docs.toDF(*names)).select(names).toDF(*docs.columns)
 
 
 if __name__ == "__main__":
