@@ -84,9 +84,8 @@ def with_licenses(
 
     def scan(spaced: Column, words: Column, present: Column) -> Column:
         def found(rules: Sequence[Rule]) -> Column:
-            return F.when(
-                F.size(present) > 0, _matches(spaced, present, rules)
-            ).otherwise(F.array())
+            matches = _matches(spaced, present, rules)
+            return F.when(F.size(present) > 0, matches).otherwise(F.array())
 
         return F.struct(
             (F.size(words) - 2).cast("long").alias("n_words"),
@@ -157,9 +156,7 @@ def _unsuppressed(found: Column) -> Column:
 
     def standing(starts: Column, longest: Column) -> Column:
         def stands(own: Column) -> Column:
-            first, end = count_below(
-                starts, own["start"] - longest
-            ), count_below(starts, own["end"])
+            first, end = (count_below(starts, at) for at in (own["start"] - longest, own["end"]))
             rivals = let(first, lambda first: F.slice(found, first + 1, end - first))
             return own["label"].isNotNull() & ~F.exists(rivals, lambda rival: beats(rival, own))
 

@@ -102,7 +102,8 @@ def similarity_classes(
     seats = _in_blocks(members, distinct, block_texts)
 
     def verify(tile: pa.Table) -> pa.Table:
-        return _verify(tile, forest, lengths, Fraction(str(threshold)), shingle_words)
+        exact_threshold = Fraction(threshold).limit_denominator()
+        return _verify(tile, forest, lengths, exact_threshold, shingle_words)
 
     def links_in(seats: DataFrame, first: Column, last: Column) -> DataFrame:
         tiles = _tiles(seats.withColumns({"first": first, "last": last}), distinct, texts)

@@ -247,9 +247,8 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     earliest = F.min(F.struct(F.col("page_id").isNull(), "page_id", "record_id"))["record_id"]
     groups = digests.groupBy("digest").agg(earliest.alias("origin"), F.count("*").alias("size"))
     copies = join_groups(digests, stored(groups.where(F.col("size") > 1)), "digest")
-    return copies.where(
-        F.col("record_id") != F.col("origin")
-    ).select("record_id", "origin").distinct()
+    later = copies.where(F.col("record_id") != F.col("origin"))
+    return later.select("record_id", "origin").distinct()
 
 
 def _open_store(location: str) -> tuple[fs.FileSystem, str]:
@@ -284,9 +283,8 @@ def _read_files(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator
     for location in (path for batch in batches for path in batch["path"].to_pylist()):
         store, path = _open_store(location)
         with store.open_input_stream(path, compression=None) as file:
-            source = gzip.GzipFile(
-                fileobj=file
-            ) if path.endswith(".gz") else io.BufferedReader(file)
+            is_compressed = path.endswith(".gz")
+            source = gzip.GzipFile(fileobj=file) if is_compressed else io.BufferedReader(file)
             rows, size = [], 0
             for chunk in read_records(source, chunk_bytes):
                 rows.append(chunk | {"path": location})
@@ -310,9 +308,8 @@ def _read_heads(source: BinaryIO) -> dict:
     spelt = {name.lower(): name for name in fields}
     if not {"warc-record-id", "content-length"} <= spelt.keys():
         raise ValueError("A record lacks its id or its length")
-    record_id, length = fields.pop(spelt["warc-record-id"]), int(
-        fields.pop(spelt["content-length"])
-    )
+    record_id = fields.pop(spelt["warc-record-id"])
+    length = int(fields.pop(spelt["content-length"]))
     head = bytearray()
     if fields.get(spelt.get("content-type"), "").startswith("application/http"):
         while line := source.readline(min(length, MAX_HEAD_BYTES) - len(head)):

@@ -17,7 +17,6 @@ def test_binary_search(spark):
         (sorted([1, 1, 3, 5, 5, 5, 8, 9][:size]), value) for size in range(9) for value in range(11)
     ]
     table = spark.createDataFrame(cases, "values array<int>, value int")
-    for values, value, count in table.select(
-        "*", count_below(F.col("values"), F.col("value"))
-    ).collect():
+    counted = table.withColumn("below", count_below(F.col("values"), F.col("value")))
+    for values, value, count in counted.collect():
         assert count == sum(other < value for other in values)

@@ -50,9 +50,8 @@ def test_likeness_falls_with_edits_order_and_repetition(spark):
         draw = random.Random(0)
         return ["other" if draw.random() < share else word for word in words]
 
-    halves_swapped, doubled, unrelated = words[1500:] + words[:1500], words * 2, prose(
-        2, 3000
-    ).split()
+    halves_swapped, doubled = words[1500:] + words[:1500], words * 2
+    unrelated = prose(2, 3000).split()
     variants = [words, replaced(0.02), replaced(0.15), halves_swapped, doubled, unrelated]
     docs = documents(spark, enumerate(map(" ".join, variants)))
     original, own = (

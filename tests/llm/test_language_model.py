@@ -29,9 +29,8 @@ def test_training_learns_what_follows_and_probabilities_add_up_to_one():
     contexts = network.contexts(symbols, np.array([len(symbols)]))
     before = network.log_probabilities(contexts, symbols).mean()
     network.weights, seen = network.trained([(contexts, symbols)], seed=0)
-    assert seen == len(symbols) and before < -4 < -1 < network.log_probabilities(
-        contexts, symbols
-    ).mean()
+    after = network.log_probabilities(contexts, symbols).mean()
+    assert seen == len(symbols) and before < -4 and after > -1
     for context in contexts[:5]:
         logs = network.log_probabilities(np.tile(context, (60, 1)), np.arange(60))
         assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
@@ -45,9 +44,8 @@ def test_no_context_reaches_into_the_text_before():
 
 def test_exact_counts_word_order_and_odd_rows(spark, without_broadcasts):
     sentence = [f"w{n}" for n in range(30)]
-    training = [
-        (n, f"{' '.join(sentence * 5)} {prose(n, 20)}") for n in range(300)
-    ] + odd_rows("Ba DE")
+    training = [(n, f"{' '.join(sentence * 5)} {prose(n, 20)}") for n in range(300)]
+    training += odd_rows("Ba DE")
     model = train_language_model(documents(spark, training), own_symbols=40, broadcast_tokens=60)
     in_order, shuffled = " ".join(sentence), " ".join(random.Random(0).sample(sentence, 30))
     rows = [
