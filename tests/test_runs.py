@@ -79,11 +79,8 @@ def test_the_report_stores_every_answer(spark, small_sample, output_dir):
         assert answer.count() == row_counts[question.__name__]
         if equivalent_sql(question):
             assert_matches_sql(answer, question, small_sample)
-    assert {
-        "ethnicity_layout_counts",
-        "birth_weight_range_read",
-        "table_statistics",
-    } < {*row_counts}
+    from_layouts = {"ethnicity_layout_counts", "birth_weight_range_read", "table_statistics"}
+    assert from_layouts < row_counts.keys()
 
     partners = output_table(spark, output_dir, "consecutive_edd_partners").read()
     later = partners.toDF("participant_1", "edd_1", "edd_2").where("edd_2 < edd_1")
