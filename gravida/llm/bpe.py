@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
@@ -92,6 +93,26 @@ class Vocabulary:
         """The search structures, which each worker builds once."""
         return Encoder(self)
 
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text in a column without nulls."""
+        ids = [self.encoder.encode(text.as_py()) for text in texts]
+        offsets = offsets_of([*map(len, ids)]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *ids]))
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids.
+
+        Null and unknown ids are skipped, a null list gives null, and bytes that form no character
+        become U+FFFD.
+        """
+        table, nothing = pa.array([*self.tokens, b""]), len(self.tokens)
+        ids = lists.flatten().fill_null(nothing).to_numpy()
+        pieces = table.take(np.where((ids < 0) | (ids > nothing), nothing, ids))
+        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()).astype(np.int32)
+        grouped = pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null())
+        joined = (data.as_py() for data in pc.binary_join(grouped, b""))
+        return pa.array([data and data.decode(errors="replace") for data in joined], pa.string())
+
 
 class Encoder:
     """Encodes texts under one vocabulary, and remembers a bounded number of partial results."""
@@ -187,39 +208,38 @@ class Encoder:
         return self._edges.get(state * 256 + byte, _ROOT)
 
 
-def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``token_ids``, which are none for a null or empty text. Nothing is shuffled."""
-    prepare_workers(docs.sparkSession)
-    # A fresh copy leaves behind an encoder that the caller may have built.
-    shared = docs.sparkSession.sparkContext.broadcast(replace(vocabulary))
+def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, *, decode: bool = False) -> DataFrame:
+    """Add ``token_ids``, which are none for a null or empty text. Nothing is shuffled.
+
+    With ``decode`` it also adds what ``with_decoded_text`` would, without a second Python worker.
+    """
+    shared = _broadcast(docs, vocabulary)
+    fields = {"token_ids": "array<int>", **({"decoded": "string"} if decode else {})}
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in fields.items()))
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [shared.value.encoder.encode(text.as_py()) for text in texts]
-        offsets = offsets_of([*map(len, ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *ids]))
+        ids = shared.value.encode(texts)
+        columns = [ids, shared.value.decode(ids)] if decode else [ids]
+        return pa.StructArray.from_arrays(columns, list(fields))
 
-    return with_fields(docs, F.struct(encode(valid_text()).alias("token_ids")), "token_ids")
+    return with_fields(docs, encode(valid_text()), *fields)
 
 
 def with_decoded_text(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``, the text of ``token_ids``.
+    """Add ``decoded``, the text of ``token_ids``, as ``Vocabulary.decode`` gives it."""
+    shared = _broadcast(rows, vocabulary)
 
-    Null and unknown ids are skipped, a null list gives null, and bytes that form no character
-    become U+FFFD.
-    """
-    prepare_workers(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(pa.array([*vocabulary.tokens, b""]))
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
+        return shared.value.decode(ids)
+
+    return rows.withColumn("decoded", decode("token_ids"))
 
-    @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        nothing = len(shared.value) - 1
-        ids = lists.flatten().fill_null(nothing).to_numpy()
-        pieces = shared.value.take(np.where((ids < 0) | (ids > nothing), nothing, ids))
-        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()).astype(np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null()), b"")
 
-    return rows.withColumn("decoded", F.make_valid_utf8(decode("token_ids").cast("string")))
+def _broadcast(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
+    prepare_workers(rows.sparkSession)
+    # A fresh copy leaves behind an encoder that the caller may have built.
+    return rows.sparkSession.sparkContext.broadcast(replace(vocabulary))
 
 
 class _Memo(dict):

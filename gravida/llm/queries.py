@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gravida.llm.bpe import Vocabulary, with_decoded_text, with_token_ids
+from gravida.llm.bpe import Vocabulary, with_token_ids
 from gravida.llm.decontamination import with_contamination
 from gravida.llm.documents import whole_text
 from gravida.llm.language_id import train_language_models, with_language
@@ -112,9 +112,9 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_file: str = "") -> DataFrame:
     """The number of BPE tokens of each document, with digests of them and of their decoding."""
     vocabulary = Vocabulary.from_file(tokenizer_file)
-    encoded = with_token_ids(read_texts(spark, data_dir), vocabulary)
+    encoded = with_token_ids(read_texts(spark, data_dir), vocabulary, decode=True)
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return with_decoded_text(encoded, vocabulary).select(
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),
