@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gravida.llm.bpe import Vocabulary, with_token_ids
 from gravida.llm.decontamination import with_contamination
+from gravida.llm.documents import whole_text
 from gravida.llm.language_id import train_language_models, with_language
 from gravida.llm.line_dedup import remove_repeated_lines
 from gravida.llm.near_duplicates import drop_near_duplicates
@@ -69,9 +70,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, and add ``n_tokens``."""
-    encoded = with_token_ids(docs, Vocabulary.from_file())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Replace each text by its ``token_ids``, ``n_tokens`` and whether decoding is ``lossless``."""
+    encoded = with_token_ids(docs, Vocabulary.from_file(), decode=True)
+    counted = encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return counted.withColumn("lossless", F.col("decoded") == whole_text()).drop("text", "decoded")
 
 
 STAGES = [
