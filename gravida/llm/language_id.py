@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from gravida.llm.arrays import changes, chunks, folded, offsets_of, row_spans
 from gravida.llm.documents import document_key, valid_text, with_fields
 from gravida.llm.execution import map_batches, prepare_workers
+from gravida.sources.scratch import stored
 
 UNDETERMINED = "und"
 
@@ -154,18 +155,25 @@ def with_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
 
 def _sample(labelled: DataFrame, rows: int, chars: int) -> DataFrame:
-    usable = labelled.select(
+    texts = labelled.select(
         document_key(), F.col("lang").cast("string"), valid_text().alias("text")
-    ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    if labelled.select("lang").dropna().distinct().count() > MAX_LANGUAGES:
+    )
+    usable = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    candidates = stored(usable.select("key", "lang", F.length("text").alias("chars")).distinct())
+    sizes = stored(candidates.groupBy("lang").count())
+    if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    # Spark applies this limit in each task before the shuffle, so a common language is no hot key.
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
-    numbered = usable.select("key", "lang", F.row_number().over(draw).alias("turn"))
-    chosen = F.broadcast(numbered.where(F.col("turn") <= rows))
-    texts = usable.join(chosen, ["key", "lang"], "left_semi").distinct()
-    room = F.greatest(chars - F.sum(F.length("text")).over(draw) + F.length("text"), F.lit(0))
-    return texts.select("lang", F.left("text", room.cast("int")).alias("text"))
+
+    # Only rows with a chance of being among the first are ranked, so no language is a hot key.
+    lot = F.xxhash64("key") / float(2**64) + 0.5
+    expected_turn = lot * F.col("count")
+    likely = candidates.join(F.broadcast(sizes), "lang").where(expected_turn <= 2 * rows + 50)
+    draw = Window.partitionBy("lang").orderBy(lot, "key")
+    room = F.least(chars - F.sum("chars").over(draw) + F.col("chars"), F.col("chars"))
+    ranked = likely.withColumns({"turn": F.row_number().over(draw), "room": room})
+    chosen = F.broadcast(ranked.where((F.col("turn") <= rows) & (F.col("room") > 0)))
+    drawn = texts.join(chosen, ["key", "lang"]).distinct()
+    return drawn.select("lang", F.left("text", F.col("room").cast("int")).alias("text"))
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
