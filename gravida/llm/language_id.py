@@ -25,6 +25,9 @@ from gravida.sources.scratch import stored
 
 UNDETERMINED = "und"
 
+# What a byte costs in "some other language". It wins only where a script was never seen.
+FOREIGN_BITS = 12
+
 MAX_LANGUAGES = 512
 MAX_MODEL_GRAMS = 2**24
 
@@ -99,10 +102,12 @@ class LanguageModels:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         for span in row_spans(texts, CHUNK_BYTES) if self.trees else ():
             letters = folded(texts[span], keep_digits=False)
-            rows = np.flatnonzero([bool(text) for text in letters])
+            sizes = np.array([len(text.encode()) for text in letters])
+            rows = np.flatnonzero(sizes)
             bits = self.code_lengths(letters)[rows]
+            evidence = np.logaddexp2.reduce([*-bits.T, -FOREIGN_BITS * sizes[rows]])
             names[span][rows] = np.array(list(self.trees), object)[bits.argmin(axis=1)]
-            scores[span][rows] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
+            scores[span][rows] = np.exp2(-bits.min(axis=1) - evidence)
         columns = [pa.array(names, pa.string()), pa.array(scores)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
@@ -142,7 +147,8 @@ def with_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, judged by the whole text and nothing else.
 
     A text that is null or has no letter gets ``und`` and 0, as do all texts if no language was
-    learned. A tie goes to the first language in alphabetical order. Nothing is shuffled.
+    learned. One in a script that no language has scores near 0. A tie goes to the first language in
+    alphabetical order. Nothing is shuffled.
     """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(models)
