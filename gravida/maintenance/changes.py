@@ -12,13 +12,12 @@ from gravida.operators.change_feed import (
     UPDATE,
     applied_changes,
     is_op,
-    latest_states,
     live_rows,
     merge_changes,
-    overlay_states,
     refused_changes,
     states_of_changes,
     states_of_table,
+    superseding_states,
     without_known,
     writes_row,
 )
@@ -92,7 +91,8 @@ def stored_states(version: Version) -> DataFrame:
 
 def merged_parts(settled: DataFrame, arriving: DataFrame) -> dict[str, DataFrame]:
     """The rows that two sets of states lead to, and the deletions that late changes must obey."""
-    states = overlay_states(settled, stored(latest_states(arriving)))
+    winners = stored(superseding_states(settled, arriving))
+    states = settled.join(winners, PARTICIPANT_ID, "left_anti").unionByName(winners)
     return {ROWS: live_rows(states), DELETED: states.where("details IS NULL").drop("details")}
 
 

@@ -102,6 +102,14 @@ def overlay_states(settled: DataFrame, arriving: DataFrame) -> DataFrame:
     return untouched.unionByName(latest_states(may_win.unionByName(arriving)))
 
 
+def superseding_states(settled: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Each participant's latest arriving state, unless the settled one is at least as late."""
+    held = settled.select(PARTICIPANT_ID, LAST_CHANGE_ID).dropna().toDF("held_id", "held_change")
+    same_participant = F.col("held_id") == F.col(PARTICIPANT_ID)
+    is_outdated = same_participant & (F.col("held_change") >= F.col(LAST_CHANGE_ID))
+    return latest_states(arriving).join(held, is_outdated, "left_anti")
+
+
 def live_rows(states: DataFrame) -> DataFrame:
     """The table that winning states describe, with each row's ``last_change_id``."""
     alive = states.where(F.col("details").isNotNull())
