@@ -44,7 +44,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in (*JOBS, *TOOLS):
         about = inspect.getdoc(job)
-        command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
+        summary = about.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(job.__name__, help=summary, description=about)
         command.set_defaults(job=job)
         command.add_argument("--input", required=True, nargs="+", help="data folders, in order")
         command.add_argument("--output", help="folder to store in; leave it out for a trial run")
