@@ -81,7 +81,8 @@ class LogBilinear:
         self, examples: Iterable[tuple[np.ndarray, np.ndarray]], seed: int
     ) -> tuple[np.ndarray, int]:
         """A copy of the weights after one pass of Adagrad, and the number of symbols it saw."""
-        weights, random = self.weights.copy(), np.random.default_rng(seed)
+        # An unpickled array has its own copy of its type, which puts np.add.at on a slow path.
+        weights, random = self.weights.astype(np.float32), np.random.default_rng(seed)
         squares = np.ones(len(weights), np.float32)
         rates = np.full(len(weights), LEARNING_RATE, np.float32)
         rates[self._start + 1 :] /= weights.shape[1]
