@@ -13,6 +13,7 @@ import math
 import os
 import re
 import sys
+import weakref
 from array import array
 from collections.abc import Callable, Hashable
 from dataclasses import dataclass, field, replace
@@ -137,9 +138,13 @@ class Encoder:
             if left in reachable and right in reachable and self._stay_apart(left, right, rank):
                 reachable.add(token)
         self._build_automaton({vocabulary.tokens[token]: token for token in reachable})
-        self._steps = _Memo(lambda step: self._follow(*divmod(step, 256)))
-        self._compatible = _Memo(lambda pair: self._stay_apart(*divmod(pair, self._size)))
-        self._words = _Memo(self._encode_word, lambda word: len(word) <= LONGEST_MEMO_WORD)
+        # Without a cycle of references, a worker frees all this as soon as its query is over.
+        own = weakref.proxy(self)
+        self._steps = _Memo(lambda step: own._follow(*divmod(step, 256)))
+        self._compatible = _Memo(lambda pair: own._stay_apart(*divmod(pair, own._size)))
+        self._words = _Memo(
+            lambda word: own._encode_word(word), lambda word: len(word) <= LONGEST_MEMO_WORD
+        )
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. An added token, such as an end-of-text mark, keeps its own id."""
