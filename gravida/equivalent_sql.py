@@ -13,6 +13,7 @@ from importlib import resources
 
 def equivalent_sql(query: Callable) -> str | None:
     """The SQL that returns the same rows as ``query``, or None if SQL cannot state them."""
-    package = inspect.getmodule(query).__package__
+    if not (package := inspect.getmodule(query).__package__):
+        return None
     file = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -277,6 +277,16 @@ def test_backups_and_net_changes(spark, study, fill, answer, output_dir):
     assert answer(backups.documentation_session_backup) == [(1, None, None)] * 2
 
 
+def test_drug_initials(fill, answer):
+    fill("glucose_tests", "insulin_metformin", "Insulin", "INSULIN", "insulin", " No", "", None)
+    assert answer(medication.medication_initial_counts) == [
+        (" ", 1),
+        ("I", 2),
+        ("Unknown", 2),
+        ("i", 1),
+    ]
+
+
 def test_cumulative_insulin_share(study, fill, answer):
     drugs = [(1, "no INSULIN"), (1, None), (1, "Insulin"), (9, "Insulin")]
     fill("glucose_tests", "diagnosed_gdm insulin_metformin", *drugs)
