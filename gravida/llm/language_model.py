@@ -16,7 +16,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,14 +43,6 @@ PASSES = (range(0, 1), range(1, 8), range(8, 64))
 CHUNK_BYTES = 2**22
 
 
-class Tokens(NamedTuple):
-    """The tokens of some texts, and for each distinct one its symbol and its count or null."""
-
-    words: Words
-    symbols: np.ndarray
-    counts: pa.Array
-
-
 class Lexicon:
     """The counts of the commonest tokens, and the symbol of every token."""
 
@@ -66,13 +57,15 @@ class Lexicon:
         order = np.argsort(-masses, kind="stable")
         self._own, self._symbols, self.masses = len(own), np.argsort(order), masses[order]
 
-    def read(self, texts: pa.Array) -> Tokens:
-        """Split some texts and look their tokens up."""
-        words = _tokens(texts)
-        found = pc.index_in(words.distinct, value_set=self._tokens)
-        ranks = found.fill_null(self._own).to_numpy()
-        slots = np.where(ranks < self._own, ranks, self._own + _shapes(words.distinct))
-        return Tokens(words, self._symbols[slots], self._counts.take(found))
+    def symbols(self, tokens: pa.Array) -> np.ndarray:
+        """The symbol of each token."""
+        ranks = pc.index_in(tokens, value_set=self._tokens[: self._own]).fill_null(-1).to_numpy()
+        return self._symbols[np.where(ranks >= 0, ranks, self._own + _shapes(tokens))]
+
+    def counts(self, tokens: pa.Array) -> np.ndarray:
+        """The count of each token, or 0 if it is not among the commonest."""
+        found = pc.index_in(tokens, value_set=self._tokens)
+        return self._counts.take(found).fill_null(0).to_numpy()
 
 
 @dataclass(frozen=True)
@@ -201,8 +194,9 @@ def _train(
 
     def examples() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for chunk in chunks(batches, CHUNK_BYTES):
-            words, symbols, _ = lexicon.read(chunk["text"])
-            yield network.contexts(symbols[words.ids], words.counts), symbols[words.ids]
+            words = _tokens(chunk["text"])
+            symbols = lexicon.symbols(words.distinct)[words.ids]
+            yield network.contexts(symbols, words.counts), symbols
 
     weights, seen = network.trained(examples(), TaskContext.get().partitionId())
     if seen:
@@ -216,11 +210,11 @@ def _score(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.
     """Sum all that a text's score needs but the counts of its uncommon tokens, and list those."""
     lexicon, network = shared.value
     for chunk in chunks(batches, CHUNK_BYTES):
-        words, symbols, counts = lexicon.read(chunk["text"])
-        symbols, starts = symbols[words.ids], offsets_of(words.counts)
+        words = _tokens(chunk["text"])
+        symbols, starts = lexicon.symbols(words.distinct)[words.ids], offsets_of(words.counts)
         logs = network.log_probabilities(network.contexts(symbols, words.counts), symbols)
         rest = logs / math.log(10) - np.log10(lexicon.masses)[symbols]
-        times = counts.fill_null(0).to_numpy()
+        times = lexicon.counts(words.distinct)
         uncommon = np.flatnonzero((times == 0)[words.ids])
         offsets = np.searchsorted(uncommon, starts).astype(np.int32)
         yield pa.record_batch(

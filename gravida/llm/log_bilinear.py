@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from functools import cache
 
 import numpy as np
 
@@ -32,6 +33,8 @@ class LogBilinear:
 
     def __init__(self, frequencies: np.ndarray, context: int, dimensions: int):
         """An untrained model, which predicts by ``frequencies`` alone. These must descend."""
+        if context < 1 or dimensions < 2 or dimensions % 2:
+            raise ValueError("context must be positive, and dimensions positive and even")
         symbols = len(frequencies)
         # Classes of equal sums of square roots keep those of the frequent symbols small.
         roots = np.sqrt(frequencies)
@@ -40,9 +43,11 @@ class LogBilinear:
         self.class_starts = np.append(np.flatnonzero(firsts), symbols)
         self.context = context
 
-        self._symbol_shares = frequencies / frequencies.sum()
-        self._class_shares = np.bincount(self.class_of, self._symbol_shares)
-        self._log_shares = np.log([*self._symbol_shares, *self._class_shares], dtype=np.float32)
+        symbol_shares = frequencies / frequencies.sum()
+        class_shares = np.bincount(self.class_of, symbol_shares)
+        self._log_shares = np.log([*symbol_shares, *class_shares], dtype=np.float32)
+        self._symbol_cuts = np.cumsum(symbol_shares[:-1])
+        self._class_cuts = np.cumsum(class_shares[:-1])
         # The rows are: symbols as targets, classes, symbols as context, the start, the mixing.
         self._first_class, self._first_input = symbols, len(self._log_shares)
         self._start = self._first_input + symbols
@@ -112,12 +117,12 @@ class LogBilinear:
         inputs, predicted = self._predict(weights, contexts)
         groups = predicted.reshape(-1, TOKENS_SHARING_NOISE, weights.shape[1])
         pull = np.zeros_like(predicted)
-        for first, targets, shares in (
-            (0, symbols, self._symbol_shares),
-            (self._first_class, self.class_of[symbols].astype(np.int64), self._class_shares),
+        for first, targets, cuts in (
+            (0, symbols, self._symbol_cuts),
+            (self._first_class, self.class_of[symbols].astype(np.int64), self._class_cuts),
         ):
             true = first + targets
-            noise = first + random.choice(len(shares), (len(groups), NOISE_SAMPLES), p=shares)
+            noise = first + np.searchsorted(cuts, random.random((len(groups), NOISE_SAMPLES)))
             true_vectors, noise_vectors = weights.take(true, axis=0), weights.take(noise, axis=0)
             true_scores = np.einsum("ij,ij->i", predicted, true_vectors) - self._log_shares[true]
             noise_scores = groups @ noise_vectors.mT - self._log_shares[noise][:, None]
@@ -140,13 +145,22 @@ class LogBilinear:
 
 def _believed(log_ratios: np.ndarray) -> np.ndarray:
     """The probability of being the true one, for a score that far above the log share of noise."""
-    return 1 / (1 + NOISE_SAMPLES * np.exp(np.minimum(-log_ratios, 30)))
+    return 0.5 + 0.5 * np.tanh(0.5 * (log_ratios - math.log(NOISE_SAMPLES)))
 
 
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add to rows that may repeat. NumPy does that quickly only in one dimension."""
-    cells = np.arange(matrix.size).reshape(matrix.shape).take(rows, axis=0)
-    np.add.at(matrix.reshape(-1), cells.reshape(-1), values.reshape(-1))
+    """Add to rows that may repeat.
+
+    NumPy does that quickly only in one dimension, and as complex numbers two cells at a time.
+    """
+    pairs = matrix.view(np.complex64)
+    cells = _cell_numbers(*pairs.shape).take(rows, axis=0)
+    np.add.at(pairs.reshape(-1), cells.reshape(-1), values.reshape(-1).view(np.complex64))
+
+
+@cache
+def _cell_numbers(rows: int, columns: int) -> np.ndarray:
+    return np.arange(rows * columns).reshape(rows, columns)
 
 
 def _log_softmax_at(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
