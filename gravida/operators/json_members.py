@@ -32,16 +32,22 @@ def with_json_members(
     def member(path: str, kind: str) -> Column:
         return F.when(is_valid, F.try_variant_get(_SEALED, f"$[0].{path}", kind))
 
-    def read(path: str, plain: Column) -> Column:
+    def corrected(name: str, path: str) -> Column:
         """A variant sorts members and reformats numbers, so such values are taken from the text."""
-        is_plain = F.schema_of_variant(member(path, "variant")).isin("STRING", "BOOLEAN", "VOID")
-        return F.when(is_plain, plain).when(~is_plain, _as_written(text, path))
-
-    members = {
-        name: read(path, F.to_json(member(path, "variant"))) for name, path in as_json.items()
-    }
-    members |= {name: read(path, member(path, "string")) for name, path in as_text.items()}
-    return rows.withColumn(_SEALED, F.try_parse_json(sealed)).withColumns(members).drop(_SEALED)
+        # The first character rules out nearly every string. A huge number reads as Infinity.
+        looks_so = F.col(name).rlike(r'^"?(?:[-0-9\[{]|Infinity)')
+        is_so = looks_so & (F.schema_of_variant(member(path, "variant")) != "STRING")
+        return F.when(is_so, _as_written(text, path)).otherwise(F.col(name))
+
+    members = {name: F.to_json(member(path, "variant")) for name, path in as_json.items()}
+    members |= {name: member(path, "string") for name, path in as_text.items()}
+    paths = {**as_json, **as_text}
+    return (
+        rows.withColumn(_SEALED, F.try_parse_json(sealed))
+        .withColumns(members)
+        .withColumns({name: corrected(name, path) for name, path in paths.items()})
+        .drop(_SEALED)
+    )
 
 
 def _as_written(text: str, path: str) -> Column:

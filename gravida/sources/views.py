@@ -16,6 +16,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gravida.session import map_concurrently
 from gravida.sources.files import Folder
 from gravida.sources.schemas import SchemaMismatchError
 from gravida.sources.scratch import stored
@@ -114,9 +115,10 @@ def _bind(view: View | TableFunction, spark: SparkSession, data_dir: Folders) ->
         rows.createOrReplaceTempView(source := f"_{table}_for_{view.name}")
         return source
 
-    query = _TABLE.sub(lambda table: in_sql(table[1]), view.query)
+    tables = sorted(set(_TABLE.findall(view.query)))
+    sources = dict(zip(tables, map_concurrently(spark, in_sql, tables)))
     _registered.setdefault(spark, {})[view] = data_dir
-    return query
+    return _TABLE.sub(lambda table: sources[table[1]], view.query)
 
 
 def _follow(version: Version) -> None:
