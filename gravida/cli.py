@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from gravida.analyses.infants import birth_outcomes_of
 from gravida.maintenance.backfills import impute_ages
+from gravida.maintenance.backups import back_up_demographics, changes_since_backup
 from gravida.maintenance.history import demographics_as_of
 from gravida.maintenance.statements import edit_demographics
 from gravida.plans import catalog
@@ -25,8 +26,16 @@ from gravida.sources.tables import Folders
 
 JOBS = (study_tables_refresh, study_report_run, *catalog.STUDY_QUESTIONS, *catalog.OTHER_JOBS)
 
-# These answer to their arguments or to the clock, and so have no fixed result of their own.
-TOOLS = (catalog.run_sql, birth_outcomes_of, demographics_as_of, edit_demographics, impute_ages)
+# These answer to their arguments, to earlier runs or to the clock, and so have no fixed result.
+TOOLS = (
+    catalog.run_sql,
+    back_up_demographics,
+    birth_outcomes_of,
+    changes_since_backup,
+    demographics_as_of,
+    edit_demographics,
+    impute_ages,
+)
 
 _OPTION_STYLES = {
     "bool": {"action": argparse.BooleanOptionalAction},

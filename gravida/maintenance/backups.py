@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravida.functions.numeric import whole_quotient
-from gravida.operators.change_feed import DELETE, INSERT, LAST_CHANGE_ID, is_op, merge_changes
+from gravida.operators.change_feed import DELETE, INSERT, is_op
 from gravida.operators.diff import column_differences, have_same_rows, row_changes
 from gravida.operators.ordered import with_row_number
-from gravida.sources.schemas import CHANGE_FEED, PARTICIPANT_ID, schema_differences
-from gravida.sources.scratch import stored
+from gravida.sources.schemas import PARTICIPANT_ID, schema_differences
 from gravida.sources.store import StoredTable, Version, output_table
-from gravida.sources.tables import Folders, read_checked, stored_row_id
+from gravida.sources.tables import Folders, locate, read_checked, stored_row_id
 from gravida.sources.views import session_copy
 
 log = logging.getLogger(__name__)
@@ -53,6 +52,18 @@ def backup_differences(base: DataFrame, backup: DataFrame, key: str) -> DataFram
     return changes.select(key, difference.alias("difference"), "changed_columns")
 
 
+def compare_with_backup(base: DataFrame, table: StoredTable) -> DataFrame:
+    """The participants whose rows differ between ``base`` and its stored backup.
+
+    How the columns differ is stored with the backup, as its part ``column_differences``.
+    """
+    backup = table.current()
+    with table.new_version(keep_parts=True) as version:
+        version.write(column_differences(base, backup.read(), PARTICIPANT_ID), COLUMN_DIFFERENCES)
+        version.facts = backup.facts
+    return backup_differences(base, backup.read(), PARTICIPANT_ID)
+
+
 def write_in_batches(version: Version, source: DataFrame, batch_size: int = BATCH_SIZE) -> None:
     """Copy ``source``, and add the part ``batches``: a ledger of the copy in id order.
 
@@ -75,22 +86,20 @@ def write_in_batches(version: Version, source: DataFrame, batch_size: int = BATC
     version.write(ledger, BATCHES)
 
 
-def demographics_backup_diff(
+def back_up_demographics(
     spark: SparkSession, data_dir: Folders, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Back up demographics, apply the change feed to the base table, and list how they differ.
+    """Store a verified copy of demographics as ``demographics_backup``, replacing an older one."""
+    demographics = locate(spark, data_dir, "demographics").read(spark)
+    return back_up(demographics, output_table(spark, output_dir, "demographics_backup"))
 
-    How their columns differ is stored with the backup, as its part ``column_differences``.
-    """
-    demographics = read_checked(spark, data_dir, "demographics")
-    feed = read_checked(spark, data_dir, CHANGE_FEED)
-    table = output_table(spark, output_dir, "demographics_backup")
-    backup = back_up(demographics, table)
-    base = stored(merge_changes(demographics, feed).drop(LAST_CHANGE_ID))
-    with table.new_version(keep_parts=True) as version:
-        version.write(column_differences(base, backup, PARTICIPANT_ID), COLUMN_DIFFERENCES)
-        version.facts["verified"] = True
-    return backup_differences(base, backup, PARTICIPANT_ID)
+
+def changes_since_backup(
+    spark: SparkSession, data_dir: Folders, *, output_dir: str | None = None
+) -> DataFrame:
+    """List how demographics now differs from the backup in the output folder."""
+    demographics = locate(spark, data_dir, "demographics").read(spark)
+    return compare_with_backup(demographics, output_table(spark, output_dir, "demographics_backup"))
 
 
 def documentation_session_backup(

@@ -65,23 +65,23 @@ class Delete:
 Statement = Insert | Update | Delete
 
 
-def demographics_audited_edits(
+def run_statements(
     spark: SparkSession,
     data_dir: Folders,
+    statements: Sequence[Statement],
     *,
     output_dir: str | None = None,
-    statements: Sequence[Statement] | None = None,
 ) -> DataFrame:
     """Run statements on demographics one after the other, and return the stored log of all edits.
 
     Each publishes the table together with its log rows, which also hold the time. Expressions are
-    evaluated for both, so they must not be random. The default is ``trial_statements``.
+    evaluated for both, so they must not be random.
     """
+    if not statements:
+        raise ValueError("Give something to insert, update or delete")
     rows = read_checked(spark, data_dir, "demographics")
     table = output_table(spark, output_dir, "demographics")
-    for number, statement in enumerate(
-        trial_statements(rows) if statements is None else statements, 1
-    ):
+    for number, statement in enumerate(statements, 1):
         rows = _publish(table, *statement.apply(rows), number)
     return table.read(EDIT_LOG).drop("changed_date")
 
@@ -103,29 +103,7 @@ def edit_demographics(
         *([Update(assignments, where)] if update else []),
         *([Delete(delete_where)] if delete_where else []),
     ]
-    if not statements:
-        raise ValueError("Give something to insert, update or delete")
-    return demographics_audited_edits(spark, data_dir, output_dir=output_dir, statements=statements)
-
-
-def trial_statements(demographics: DataFrame) -> list[Statement]:
-    """The study's own edits: two trial participants come and go, and heights are repaired.
-
-    The last statement changes nothing, and so logs the state of every row.
-    """
-    last = demographics.agg(F.zeroifnull(F.max(PARTICIPANT_ID))).first()[0]
-    trial_rows = demographics.sparkSession.sql(
-        f"""SELECT * FROM VALUES ({last + 1}, 'Asian', 1, 1.75, 24.6),
-                                 ({last + 2}, 'Mixed', 0, 1.60, 27.4)
-            AS trial (participant_id, ethnicity, age_above_30, height_m, bmi_kgm2_v1)"""
-    )
-    return [
-        Insert(trial_rows),
-        Update({"bmi_kgm2_v1": "28.94"}, where=f"participant_id = {last + 2}"),
-        Update({"height_m": "height_m / 100"}, where="height_m > 3"),
-        Delete(f"participant_id > {last} OR height_m = 0"),
-        Update({"ethnicity": "ethnicity"}),
-    ]
+    return run_statements(spark, data_dir, statements, output_dir=output_dir)
 
 
 def _changes(rows: DataFrame, op: str) -> DataFrame:

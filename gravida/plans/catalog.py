@@ -30,7 +30,6 @@ from gravida.maintenance import (
     incremental,
     migration,
     partitioned,
-    statements,
     stored_results,
 )
 from gravida.models import adjusted_odds, risk_scores
@@ -140,7 +139,6 @@ OTHER_JOBS = (
     backfills.high_risk_backfill,
     backfills.impute_age_birth_year,
     backfills.therapy_prediction_backfill,
-    backups.demographics_backup_diff,
     backups.documentation_session_backup,
     backups.infant_batch_load,
     cascade.cohort_delete_cascade,
@@ -166,7 +164,6 @@ OTHER_JOBS = (
     partitioned.participant_bucket_layout,
     risk_flag.stream_high_risk_flag,
     risk_scores.gdm_risk_scores,
-    statements.demographics_audited_edits,
     statistics.common_value_estimates,
     statistics.distinct_count_estimates,
     statistics.histogram_bound_estimates,

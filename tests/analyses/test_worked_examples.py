@@ -261,7 +261,11 @@ def test_backups_and_net_changes(spark, study, fill, answer, output_dir):
     written = [(1, {"smoking": "ex", "highrisk": 1}), (2, {}), (2, {"smoking": "Ex"}), (4, {})]
     feed = [change(n, key, "UPDATE", new_row=row) for n, (key, row) in enumerate(written)]
     study.add(CHANGE_FEED, [*feed, change(9, 3, "DELETE")])
-    assert answer(backups.demographics_backup_diff, output_dir=output_dir) == [
+    with pytest.raises(FileNotFoundError, match="demographics_backup"):
+        backups.changes_since_backup(spark, study.path, output_dir=output_dir)
+    backups.back_up_demographics(spark, study.path, output_dir=output_dir)
+    changes.demographics_merge_changes(spark, study.path, output_dir=output_dir)
+    assert rows(backups.changes_since_backup(spark, output_dir, output_dir=output_dir)) == [
         (1, "changed", "smoking,highrisk"),
         (3, "missing_from_base", None),
         (4, "missing_from_backup", None),

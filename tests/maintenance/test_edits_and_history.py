@@ -36,9 +36,7 @@ def test_deliveries_add_up_and_loading_them_again_changes_nothing(spark, study,
 
 def test_own_statements_see_each_other_and_share_one_log(spark, study, output_dir):
     def run(*edits):
-        return statements.demographics_audited_edits(
-            spark, folders, output_dir=output_dir, statements=edits
-        )
+        return statements.run_statements(spark, folders, edits, output_dir=output_dir)
 
     folders, third = [output_dir, study.path], spark.range(3, 4).toDF("participant_id")
     study.add_rows("demographics", "ethnicity bmi_kgm2_v1", (1, "a", 20.0), (2, "b", None))
