@@ -288,18 +288,27 @@ def _read_files(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator
             rows, size = [], 0
             for chunk in read_records(source, chunk_bytes):
                 rows.append(chunk | {"path": location})
-                size += len(chunk["data"]) + sum(len(value) for _, value in chunk["headers"])
+                size += sum(map(len, chain([chunk["data"], chunk["http_head"]], *chunk["headers"])))
                 if size >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, _READ_SCHEMA)
                     rows, size = [], 0
             yield pa.RecordBatch.from_pylist(rows, _READ_SCHEMA)
 
 
+def _field_lines(source: BinaryIO) -> Iterator[str]:
+    """The lines up to the next empty one. A damaged record may have none, so they are bounded."""
+    room = MAX_HEAD_BYTES
+    while (line := source.readline(room + 1)).strip(b"\r\n"):
+        if (room := room - len(line)) <= 0:
+            raise ValueError(f"The fields of a record do not end within {MAX_HEAD_BYTES} bytes")
+        yield line.decode(errors="replace")
+
+
 def _read_heads(source: BinaryIO) -> dict:
     """Read a record up to its payload. A field that comes several times has its values joined."""
     fields: dict[str, str] = {}
     name = ""
-    while (line := source.readline().decode(errors="replace")).strip("\r\n"):
+    for line in _field_lines(source):
         if line[0] in " \t" and name:
             fields[name] += " " + line.strip()
         else:
@@ -310,6 +319,8 @@ def _read_heads(source: BinaryIO) -> dict:
         raise ValueError("A record lacks its id or its length")
     record_id = fields.pop(spelt["warc-record-id"])
     length = int(fields.pop(spelt["content-length"]))
+    if length < 0:
+        raise ValueError(f"Record {record_id} has a negative length")
     head = bytearray()
     if fields.get(spelt.get("content-type"), "").startswith("application/http"):
         while line := source.readline(min(length, MAX_HEAD_BYTES) - len(head)):

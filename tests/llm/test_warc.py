@@ -124,6 +124,9 @@ def test_records_of_other_writers():
         (record(b"hello")[:-6], "3 of 5 bytes"),
         (record(b"hello", "WARC-Payload-Digest: sha256:00"), "digest"),
         (b"WARC/1.1\r\nWARC-Type: resource\r\n\r\n", "lacks"),
+        (record(b"hello").replace(b": 5", b": -5"), "negative length"),
+        pytest.param(b"WARC/1.1\r\n" + b"x" * 2**21, "do not end", id="endless line"),
+        pytest.param(record(b"", *[f"F{n}: 0" for n in range(2**17)]), "do not end", id="fields"),
         (b"<html>", "Expected a WARC record"),
     ],
 )
