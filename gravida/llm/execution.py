@@ -1,10 +1,10 @@
-"""Running Python over batches, storing steps, and joining rows to totals of their group."""
+"""Running Python over batches and bounded groups, and joining rows to totals of their group."""
 
 from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 from weakref import WeakSet
 
@@ -57,6 +57,16 @@ def map_batches(
     return rows.mapInArrow(function, schema)
 
 
+def map_groups(
+    rows: DataFrame, by: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """``applyInArrow`` on prepared workers, for groups whose size the caller has bounded."""
+    prepare_workers(rows.sparkSession)
+    # Left to itself, Spark would merge tasks by their bytes, which say little of their work.
+    groups = rows.repartition(shuffle_width(rows.sparkSession), *by).groupBy(*by)
+    return groups.applyInArrow(lambda group: function(group), schema)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with one row for each value of ``on``, and its ``size`` in rows.
 

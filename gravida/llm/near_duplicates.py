@@ -8,9 +8,10 @@ and a large team is cut into bounded blocks, every two of which are one task's *
 returns each text's number of links and one edge for it. A pair that several teams hold counts in
 the one where the search met it first.
 
-Counting the links of n near copies takes n * n comparisons, but finding their class does not. For
-that, only neighbouring blocks are compared at first. The other tiles are then needed just for the
-*strays*, the texts that this left outside the largest class of their team.
+The tiles of a *crowded* team, one of many blocks, would grow with its square, so most are ruled out
+beforehand. Texts that provably have no link leave it, and texts known to belong together get one
+*root* and are not compared with each other. For counting links, those are the cliques of
+``gravida.llm.crowds``. For classes alone, they are whatever neighbouring blocks connect.
 """
 
 from __future__ import annotations
@@ -22,25 +23,27 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gravida.llm.arrays import Words, changes, chunks, offsets_of, ranges, window_hashes, words_of
+from gravida.llm.arrays import chunks, offsets_of
 from gravida.llm.components import component_roots
+from gravida.llm.crowds import clique_links, loners
 from gravida.llm.documents import KEY_TYPE, attach, document_key, id_of, unused_name, valid_text
-from gravida.llm.execution import join_groups, map_batches
+from gravida.llm.execution import join_groups, map_batches, map_groups
 from gravida.llm.lsh_forest import Forest, first_meeting
+from gravida.llm.shingles import shingle_hashes, similar
 from gravida.operators.stacking import stack
-from gravida.session import shuffle_width
 from gravida.sources.scratch import stored
 
 BLOCK_TEXTS = 1024
 BLOCK_SHINGLES = 2**19
 
+# Ruling out tiles takes several passes over a team's texts, so it cannot pay for this few blocks.
+UNCROWDED_BLOCKS = 8
+
 CHUNK_BYTES = 2**20
 PAIRS_AT_ONCE = 2**15
-SHINGLES_AT_ONCE = 2**11
 
 
 def with_similarity_class(docs: DataFrame, **options) -> DataFrame:
@@ -99,24 +102,30 @@ def similarity_classes(
     distinct = stored(distinct)
 
     members, lengths = forest.shared_nodes(distinct, threshold, target_recall)
-    seats = _in_blocks(members, distinct, block_texts)
-
-    def verify(tile: pa.Table) -> pa.Table:
-        exact_threshold = Fraction(threshold).limit_denominator()
-        return _verify(tile, forest, lengths, exact_threshold, shingle_words)
-
-    def links_in(seats: DataFrame, first: Column, last: Column) -> DataFrame:
-        tiles = _tiles(seats.withColumns({"first": first, "last": last}), distinct, texts)
-        return stored(tiles.applyInArrow(verify, f"node {KEY_TYPE}, parent {KEY_TYPE}, links long"))
-
-    block, top = F.col("block"), F.col("blocks") - 1
-    reach = top if count_links else 1
-    linked = links_in(seats, F.greatest(block - reach, F.lit(0)), F.least(block + reach, top))
+    rule = {"threshold": Fraction(threshold).limit_denominator(), "width": shingle_words}
+    verify = partial(_verify, forest=forest, lengths=lengths, **rule)
+
+    def links_in(seats: DataFrame) -> DataFrame:
+        tiles = _tiles(seats, distinct, texts)
+        schema = f"node {KEY_TYPE}, parent {KEY_TYPE}, links long"
+        return stored(map_groups(tiles, ["leader", "low", "high"], verify, schema))
+
+    seats = _in_blocks(_seats(members, distinct, block_texts))
+    if (crowded := seats.where(_is_crowded())).isEmpty():
+        linked = links_in(seats)
+    else:
+        crowd = _crowd(crowded, distinct, texts)
+        hopeful = crowded.join(loners(crowd, **rule), "node", "left_anti")
+        seats = seats.where(~_is_crowded()).unionByName(hopeful)
+        if count_links:
+            settled = clique_links(crowd, **rule)
+        else:
+            seats = _in_blocks(seats)
+            settled = component_roots(links_in(_with_neighbours_only(seats)))
+            seats = seats.where(_is_crowded())
+        seats = _in_blocks(seats, settled)
+        linked = stack([settled, links_in(seats)])
     roots = component_roots(linked)
-    if not count_links and not seats.where(top > reach).isEmpty():
-        parted = _with_strays_apart(seats.where(top > reach), roots, block_texts)
-        more = links_in(parted, -F.col("stray_blocks"), F.when(block < 0, top).otherwise(-1))
-        roots = component_roots(stack([roots, more]))
 
     per_text = (
         distinct.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -133,91 +142,96 @@ def similarity_classes(
     return classes if count_links else classes.drop("links")
 
 
-def _blocks_for(texts: Column, shingles: Column, block_texts: int) -> Column:
-    return F.ceil(F.greatest(texts / block_texts, shingles / BLOCK_SHINGLES))
-
-
-def _in_blocks(members: DataFrame, distinct: DataFrame, block_texts: int) -> DataFrame:
-    """Each text of each team, with the ``trees`` that put it there and one of the ``blocks``."""
+def _seats(members: DataFrame, distinct: DataFrame, block_texts: int) -> DataFrame:
+    """Each text of each team, with the ``trees`` that put it there and its ``load`` on a block."""
+    load = F.greatest("shingles", F.lit(BLOCK_SHINGLES // block_texts)).alias("load")
     seats = members.groupBy("leader", "node").agg(F.collect_set("tree").alias("trees"))
-    seats = stored(seats.join(distinct.select("node", "shingles"), "node"))
-    teams = seats.groupBy("leader").agg(
-        F.count("*").alias("size"),
-        _blocks_for(F.count("*"), F.sum("shingles"), block_texts).alias("blocks"),
-    )
-    sized = join_groups(seats, stored(teams), "leader").drop("size")
-    return stored(sized.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")))
+    return stored(seats.join(distinct.select("node", load), "node"))
 
 
-def _with_strays_apart(seats: DataFrame, roots: DataFrame, block_texts: int) -> DataFrame:
-    """The teams that have strays, with those moved to ``stray_blocks`` numbered from -1 down."""
-    rooted = seats.join(roots, "node", "left").withColumn("root", F.coalesce("parent", "node"))
-    classes = rooted.groupBy("leader", "root").agg(
-        F.count("*").alias("texts"), F.sum("shingles").alias("shingles")
-    )
-    largest = F.max(F.struct("texts", "shingles", "root"))
-    outside = [F.sum(measure) - largest[measure] for measure in ("texts", "shingles")]
-    teams = classes.groupBy("leader").agg(
+def _in_blocks(seats: DataFrame, settled: DataFrame | None = None) -> DataFrame:
+    """Give each seat a ``block``, and the ``first`` and ``last`` block that it must meet.
+
+    Texts with one ``parent`` in ``settled`` need not meet, so a team of only such texts is left
+    out. In a large team the largest such group gets blocks of its own, numbered from -1 down.
+    """
+    seats = seats.select("leader", "node", "trees", "load", F.col("node").alias("root"))
+    groups = seats.withColumn("texts", F.lit(1))
+    if settled is not None:
+        rooted = seats.join(settled.select("node", "parent"), "node", "left")
+        seats = stored(rooted.withColumn("root", F.coalesce("parent", "node")).drop("parent"))
+        groups = seats.groupBy("leader", "root").agg(
+            F.count("*").alias("texts"), F.sum("load").alias("load")
+        )
+    total, largest = F.sum("load"), F.max(F.struct("texts", "load", "root"))
+    main = F.when((total > BLOCK_SHINGLES) & (largest["texts"] > 1), largest)
+    main_load = F.zeroifnull(main["load"])
+    teams = groups.groupBy("leader").agg(
+        F.count("*").alias("groups"),
         F.sum("texts").alias("size"),
-        largest["root"].alias("main"),
-        _blocks_for(*outside, block_texts).alias("stray_blocks"),
+        main["root"].alias("main"),
+        F.ceil(main_load / BLOCK_SHINGLES).alias("main_blocks"),
+        F.ceil((total - main_load) / BLOCK_SHINGLES).alias("blocks"),
     )
-    unsettled = join_groups(rooted, stored(teams.where(F.col("stray_blocks") > 0)), "leader")
-    apart = -1 - F.pmod(F.xxhash64("node"), "stray_blocks")
-    block = F.when(F.col("root") == F.col("main"), F.col("block")).otherwise(apart)
-    return unsettled.withColumn("block", block)
-
-
-def _tiles(seats: DataFrame, distinct: DataFrame, texts: DataFrame) -> GroupedData:
-    """Send each text to the tiles of its block with the blocks from ``first`` to ``last``."""
-    seat = F.struct("leader", "trees", "block", "first", "last")
-    loaded = (
-        seats.groupBy("node")
-        .agg(F.collect_list(seat).alias("seats"))
-        .join(distinct, "node")
-        .join(texts.withColumnRenamed("key", "node"), "node")
-        .dropDuplicates(["node"])
+    lot, in_main = F.xxhash64("node"), F.col("root") == F.col("main")
+    places = {
+        "block": F.when(in_main, -1 - F.pmod(lot, "main_blocks")).otherwise(F.pmod(lot, "blocks")),
+        "first": F.when(in_main, 0).otherwise(-F.col("main_blocks")),
+        "last": F.col("blocks") - 1,
+    }
+    unsettled = stored(teams.where(F.col("groups") > 1))
+    return stored(join_groups(seats, unsettled, "leader").withColumns(places))
+
+
+def _is_crowded() -> Column:
+    return F.col("blocks") > UNCROWDED_BLOCKS
+
+
+def _with_neighbours_only(seats: DataFrame) -> DataFrame:
+    """Let each block of a crowded team meet only the blocks beside it."""
+    reach = F.when(_is_crowded(), 1).otherwise(F.col("blocks"))
+    below, above = F.col("block") - reach, F.col("block") + reach
+    return seats.withColumns({"first": F.greatest("first", below), "last": F.least("last", above)})
+
+
+def _crowd(seats: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each text of these seats once, with its place in the largest of its teams."""
+    home = F.max(F.struct("size", "leader", "blocks", "block")).alias("home")
+    homes = seats.groupBy("node").agg(home).join(distinct, "node")
+    homes = stored(homes.select("node", "shingles", F.col("size").alias("copies"), "home.*"))
+    return stored(_with_text(homes, texts))
+
+
+def _tiles(seats: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """A row for each text and tile, which is named by a team and its ``low`` and ``high`` block."""
+    seat = F.struct("leader", "trees", "root", "block", "first", "last")
+    seated = seats.groupBy("node").agg(F.collect_list(seat).alias("seats"))
+    return (
+        _with_text(seated.join(distinct, "node"), texts)
         .select("node", "size", "signature", "text", F.inline("seats"))
         .withColumn("other", F.explode(F.sequence("first", "last")))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
-    # Left to itself, Spark would merge tasks by their bytes, which say little of their pairs.
-    tile = ["leader", "low", "high"]
-    return loaded.repartition(shuffle_width(seats.sparkSession), *tile).groupBy(*tile)
-
-
-def _words(texts: pa.Array) -> Words:
-    return words_of(pc.utf8_split_whitespace(pc.utf8_lower(texts)))
 
 
-def _laid_out(values: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """Words with short texts padded by zeros, where each shingle starts, and shingles by text."""
-    room = np.maximum(counts, width)
-    firsts, shingles = offsets_of(room)[:-1], room - width + 1
-    padded = np.zeros(room.sum(), values.dtype)
-    padded[ranges(firsts, counts)] = values
-    return padded, ranges(firsts, shingles), shingles
+def _with_text(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    return nodes.join(texts.withColumnRenamed("key", "node"), "node").dropDuplicates(["node"])
 
 
 def _sign(
     batches: Iterator[pa.RecordBatch], forest: Forest, width: int
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, CHUNK_BYTES):
-        words = _words(chunk["text"])
-        if not len(rows := np.flatnonzero(words.counts)):
-            continue
-        spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
-        padded, starts, shingles = _laid_out(hashes[words.ids], words.counts[rows], width)
-        hashes = window_hashes(padded, width)[starts]
-        yield pa.record_batch(
-            {
-                "key": chunk["key"].take(rows),
-                "digest": chunk["digest"].take(rows),
-                "shingles": shingles,
-                "signature": forest.signatures(hashes, offsets_of(shingles)[:-1]),
-            }
-        )
+        hashes, rows, shingles = shingle_hashes(chunk["text"], width)
+        if len(rows):
+            yield pa.record_batch(
+                {
+                    "key": chunk["key"].take(rows),
+                    "digest": chunk["digest"].take(rows),
+                    "shingles": shingles,
+                    "signature": forest.signatures(hashes, offsets_of(shingles)[:-1]),
+                }
+            )
 
 
 def _verify(
@@ -228,8 +242,10 @@ def _verify(
     block, copies = texts["block"].to_numpy(), texts["size"].to_numpy()
     low, high = texts["low"][0].as_py(), texts["high"][0].as_py()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    similar = _similar(texts["text"], left, right, threshold, width)
-    across, down = np.nonzero(np.triu(similar, 1) if low == high else similar)
+    roots = np.column_stack(texts["root"].flatten())
+    unsettled = (roots[left, None] != roots[right]).any(axis=2)
+    linked = unsettled & similar(texts["text"], left, right, threshold, width)
+    across, down = np.nonzero(np.triu(linked, 1) if low == high else linked)
 
     # The extra column stands for no tree, and stays false.
     in_team = np.zeros((len(texts), forest.trees + 1), bool)
@@ -254,36 +270,3 @@ def _united(parents: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.nda
         while (parents != parents[parents]).any():
             parents = parents[parents]
     return parents
-
-
-def _similar(
-    texts: pa.Array, left: np.ndarray, right: np.ndarray, threshold: Fraction, width: int
-) -> np.ndarray:
-    """Which of the texts in ``left`` reach the threshold with which in ``right``."""
-    shingles, owners = _shingle_sets(texts, width)
-    sizes = np.bincount(owners, minlength=len(texts))
-    is_new = changes(shingles)
-    shared = ~(is_new & np.append(is_new[1:], True))
-    columns, owners = np.cumsum(is_new[shared]) - 1, owners[shared]
-    common = np.zeros((len(left), len(right)), np.int64)
-    cuts = [*np.flatnonzero(changes(columns // SHINGLES_AT_ONCE)), len(columns)]
-    for first, end in zip(cuts, cuts[1:]):
-        holds = np.zeros((len(texts), columns[end - 1] % SHINGLES_AT_ONCE + 1), np.float32)
-        holds[owners[first:end], columns[first:end] % SHINGLES_AT_ONCE] = 1
-        common += (holds[left] @ holds[right].T).astype(np.int64)
-    union = sizes[left, None] + sizes[right] - common
-    return common * threshold.denominator >= union * threshold.numerator
-
-
-def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of shingle and text, sorted. Shingles are numbered, not hashed."""
-    words = _words(texts)
-    padded, starts, counts = _laid_out(words.ids.astype(np.int64) + 1, words.counts, width)
-    base, numbers = len(words.distinct) + 1, np.zeros(len(starts), np.int64)
-    digits = [(padded[starts + place], base) for place in range(width)]
-    for digit, radix in [*digits, (np.repeat(np.arange(len(texts)), counts), len(texts))]:
-        if (int(numbers.max()) + 1) * radix >= 2**63:
-            numbers = np.unique(numbers, return_inverse=True)[1]
-        numbers = numbers * radix + digit
-    numbers.sort()
-    return np.divmod(numbers[changes(numbers)], len(texts))

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from gravida.llm import near_duplicates
 from gravida.llm.components import component_roots
 from gravida.llm.lsh_forest import Forest
 from gravida.llm.near_duplicates import drop_near_duplicates, with_similarity_class
@@ -74,6 +75,24 @@ def test_strays_of_a_large_group_find_their_class_too(spark):
     assert sorted(results(kept, "doc_id")) == sorted({row[1:2] for row in brute_force(rows)})
 
 
+def test_crowds_are_settled_without_comparing_their_pairs(spark, monkeypatch):
+    base, passage, tiles, sent = prose(1, 150).split(), prose(2, 75), near_duplicates._tiles, []
+    rows = [(n, " ".join([*base[: n % 150], f"x{n}", *base[n % 150 + 1 :]])) for n in range(400)]
+    rows += [(1000 + n, f"{passage} {prose(1000 + n, 25)}") for n in range(400)]
+    # An exact copy in the clique, a text linked to a part of it, and a pair among the loners.
+    rows += [(500, rows[7][1]), (-1, " ".join(base[:127])), (2000, f"{rows[-1][1]} more")]
+
+    def counted_tiles(*tables):
+        sent.append(tiles(*tables).count())
+        return tiles(*tables)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted_tiles)
+    classes = with_similarity_class(documents(spark, rows), block_texts=4)
+    assert sorted(results(classes, "doc_id class_id n_links")) == sorted(brute_force(rows))
+    # All tiles of the first crowd alone would hold each of its texts a hundred times.
+    assert sum(sent) < 5 * len(rows)
+
+
 def test_an_empty_table(spark):
     assert with_similarity_class(documents(spark, [])).count() == 0
 
