@@ -46,7 +46,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_runs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that came earlier, and drop documents of which that leaves nothing."""
+    """Delete lines and runs that came earlier, and drop documents of which that leaves nothing."""
 
     def keep(docs: DataFrame) -> DataFrame:
         cleaned = remove_repeated_lines(docs)

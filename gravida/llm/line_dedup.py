@@ -1,4 +1,4 @@
-"""Removal of runs of lines that came earlier in the corpus, found by winnowing.
+"""Removal of lines and runs of lines that came earlier in the corpus, found by winnowing.
 
 Every few consecutive lines are hashed, and the least hash in each window of such hashes is a
 fingerprint (Schleimer, Wilkerson and Aiken, 2003). A run of ``min_lines`` lines spans a whole
@@ -6,6 +6,9 @@ window, so all its copies are certain to hold the same fingerprint. Positions wh
 occurs again are extended both ways into the runs around them, and each run is joined to its
 earliest copy. Longer matches are the union of such runs.
 
+A paragraph or a line of boilerplate spans no window. So every single line is a fingerprint too, and
+one that occurs again is extended into the shorter runs, which are judged by their words and copies.
+
 A position never meets more than one other row, so boilerplate that is in most documents costs no
 more than other text. Only DataFrame functions are used.
 """
@@ -22,9 +25,19 @@ from gravida.sources.scratch import stored
 
 _PADDING = " \t\r"
 
+# Thai, Lao, Burmese, Khmer, kana and Han put no spaces between words, so each character ends one.
+_UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿\x{20000}-\x{3ffff}"
+_WORD_BREAK = rf"[{_PADDING}]+|[{_UNSPACED}](?!\z)[{_PADDING}]*"
+
+
+def remove_repeated_lines(
+    docs: DataFrame, *, min_lines: int = 3, gram_lines: int = 2, min_words: int | None = 10
+) -> DataFrame:
+    """Delete each line or run of lines that also starts earlier in the corpus, unless by chance.
 
-def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
-    """Delete each run of ``min_lines`` or more lines that also starts earlier in the corpus.
+    A run is no chance repeat if it has ``min_lines`` lines, or if its later copies hold
+    ``min_words`` words between them: by default ten words repeated once, five twice, or one ten
+    times. With ``min_words=None``, only the number of lines counts.
 
     Rewrites ``text``, and adds ``n_lines`` and ``n_lines_removed``. Earlier means in a document
     with a smaller id, or further up in the same one. Runs are judged on the input and never span
@@ -36,14 +49,25 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3, gram_lines: in
     """
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must be between 1 and min_lines")
-    marks = let(_hashed_lines(), lambda lines: _winnow(lines, gram_lines, min_lines))
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be positive")
+
+    def fingerprints(lines: Column) -> Column:
+        winnowed = _winnow(lines, gram_lines, min_lines)
+        return F.concat(winnowed, _single_lines(lines, min_lines)) if min_words else winnowed
+
+    enough_words = min_words or 1
+    marks = let(_hashed_lines(enough_words), fingerprints)
     positions = stored(docs.select(document_key(), F.inline(marks)))
     matched = join_groups(positions, _recurring(positions, "fingerprint"), "fingerprint")
-    runs = stored(matched.select("key", F.inline(_extensions(F.col("around"), min_lines))))
+    extended = matched.select("key", F.inline(_extensions(F.col("around"), min_lines)))
+    runs = stored(extended.distinct())
 
     place = F.struct("key", "first")
     with_origin = join_groups(runs, _recurring(runs, "run", F.min(place).alias("origin")), "run")
-    later = with_origin.where(place > F.col("origin"))
+    repeated_words = F.col("words") * (F.col("size") - 1)
+    beyond_chance = (F.size("run") == min_lines) | (repeated_words >= enough_words)
+    later = with_origin.where((place > F.col("origin")) & beyond_chance)
     deleted = later.select("key", F.explode(F.sequence("first", "last")).alias("line"))
     per_document = deleted.groupBy("key").agg(F.collect_set("line").alias("lines"))
     return attach(docs, per_document, lambda found: _without(found["lines"]))
@@ -53,11 +77,13 @@ def _lines() -> Column:
     return F.when(whole_text() != "", F.split(whole_text(), "\n")).otherwise(F.array())
 
 
-def _hashed_lines() -> Column:
-    """The number and hash of each line that is not blank."""
+def _hashed_lines(enough_words: int) -> Column:
+    """The number and hash of each line that is not blank, and its words until there are enough."""
 
     def describe(line: Column, number: Column) -> Column:
-        return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash")))
+        words = F.size(F.split(line, _WORD_BREAK, enough_words))
+        fields = number.alias("number"), F.xxhash64(line).alias("hash"), words.alias("words")
+        return F.when(line != "", F.struct(*fields))
 
     trimmed = F.transform(_lines(), lambda line: F.btrim(line, F.lit(_PADDING)))
     return F.filter(F.transform(trimmed, describe), lambda line: line.isNotNull())
@@ -86,17 +112,32 @@ def _winnow(lines: Column, gram_lines: int, min_lines: int) -> Column:
     return let(F.transform(indices(F.size(lines) - gram_lines + 1), gram), select)
 
 
+def _single_lines(lines: Column, min_lines: int) -> Column:
+    """Each line as a fingerprint, with the longest run from it that is under ``min_lines``."""
+
+    def describe(line: Column, at: Column) -> Column:
+        around = F.slice(lines, at + 1, min_lines - 1)
+        return F.struct(line["hash"].alias("fingerprint"), around.alias("around"))
+
+    return F.transform(lines, describe)
+
+
 def _extensions(around: Column, min_lines: int) -> Column:
-    """Every way to extend a fingerprint upwards and downwards to ``min_lines`` lines."""
+    """Each run of ``min_lines`` through a winnowed fingerprint, or each shorter one from a line."""
 
-    def run(start: Column) -> Column:
+    def run(start: Column, length: Column) -> Column:
+        words = F.slice(around["words"], start + 1, length)
         return F.struct(
-            F.slice(around["hash"], start + 1, min_lines).alias("run"),
+            F.slice(around["hash"], start + 1, length).alias("run"),
             around[start]["number"].alias("first"),
-            around[start + min_lines - 1]["number"].alias("last"),
+            around[start + length - 1]["number"].alias("last"),
+            F.aggregate(words, F.lit(0), lambda total, more: total + more).alias("words"),
         )
 
-    return F.transform(indices(F.size(around) - min_lines + 1), run)
+    size = F.size(around)
+    full = F.transform(indices(size - min_lines + 1), lambda start: run(start, F.lit(min_lines)))
+    short = F.transform(indices(size), lambda last: run(F.lit(0), last + 1))
+    return F.when(size < min_lines, short).otherwise(full)
 
 
 def _recurring(rows: DataFrame, column: str, *aggregates: Column) -> DataFrame:

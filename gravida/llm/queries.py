@@ -104,7 +104,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that came earlier in the corpus."""
+    """Each document without the paragraphs, boilerplate and runs of lines that came earlier."""
     cleaned = remove_repeated_lines(read_texts(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", "n_lines_removed", "text")
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -8,31 +9,62 @@ from tests.llm.corpus import documents, odd_rows, prose, read_rows, results, uno
 from tests.support import plan_of
 
 
-def brute_force(rows, min_lines):
+def runs_of(lines, min_lines):
+    """The line numbers and contents of every run of up to ``min_lines`` lines."""
+    filled = [(n, line.strip(" \t\r")) for n, line in enumerate(lines) if line.strip(" \t\r")]
+    for length in range(1, min_lines + 1):
+        for start in range(len(filled) - length + 1):
+            yield zip(*filled[start : start + length])
+
+
+def brute_force(rows, min_lines, min_words=10):
     """Each row's id, lines, removed lines and text, from a set of every run so far."""
     seen = set()
+    copies = Counter(run for _, text in rows for _, run in runs_of(text.split("\n"), min_lines))
     for doc_id, text in sorted(rows):
         lines, gone = text.split("\n") if text else [], set()
-        filled = [(n, line.strip(" \t\r")) for n, line in enumerate(lines) if line.strip(" \t\r")]
-        for start in range(len(filled) - min_lines + 1):
-            numbers, run = zip(*filled[start : start + min_lines])
-            if run in seen:
+        for numbers, run in runs_of(lines, min_lines):
+            words = len(" ".join(run).split()) * (copies[run] - 1)
+            if run in seen and (len(run) == min_lines or (min_words and words >= min_words)):
                 gone.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
         kept = "\n".join(line for n, line in enumerate(lines) if n not in gone)
         yield doc_id, len(lines), len(gone), kept
 
 
+@pytest.mark.parametrize("min_words", [None, 10])
 @pytest.mark.parametrize(("min_lines", "gram_lines"), [(3, 2), (5, 2), (1, 1)])
-def test_every_later_run_goes(spark, without_broadcasts, min_lines, gram_lines):
+def test_every_later_run_goes(spark, without_broadcasts, min_lines, gram_lines, min_words):
     draw, lines = random.Random(min_lines), ["a", "a", "a", " a\r", "b", "c", "d", "é", "", " "]
     rows = [(n, "\n".join(draw.choices(lines, k=draw.randint(0, 16)))) for n in range(-50, 350)]
     rows.append((400, "\n".join(map(str, [*range(20_000), *range(5_000, 15_000), "end"]))))
     cleaned = remove_repeated_lines(
-        documents(spark, rows), min_lines=min_lines, gram_lines=gram_lines
+        documents(spark, rows), min_lines=min_lines, gram_lines=gram_lines, min_words=min_words
     )
     found = results(cleaned, "doc_id n_lines n_lines_removed text")
-    assert sorted(found) == list(brute_force(rows, min_lines))
+    assert sorted(found) == list(brute_force(rows, min_lines, min_words))
+
+
+def test_paragraphs_and_boilerplate_go_and_chance_repeats_stay(spark):
+    paragraph, pair, short = prose(1, 60), f"{prose(2, 5)}\n\n{prose(3, 5)}", prose(4, 9)
+    unspaced = "一二三四五六七八九𠮷"
+    before_and_after = [
+        *[(text, text) for text in (paragraph, pair, unspaced, "Subscribe")],
+        (paragraph, ""),
+        (f"top\n{paragraph}\nbottom", "top\nbottom"),
+        (f"{pair}\nown", "own"),
+        (unspaced, ""),
+        *[(f"page {n}\nSubscribe", f"page {n}") for n in range(10)],
+        *[(text, text) for text in [short, unspaced[1:]] * 2 + ["Yes"] * 10],
+    ]
+    before, after = zip(*before_and_after)
+    cleaned = remove_repeated_lines(documents(spark, enumerate(before)))
+    assert sorted(results(cleaned, "doc_id text")) == list(enumerate(after))
+
+
+def test_repeated_rows_do_not_make_a_line_frequent(spark):
+    rows = [(1, "Yes")] * 20 + [(2, "Yes")]
+    assert sorted(results(remove_repeated_lines(documents(spark, rows)), "doc_id text")) == rows
 
 
 def test_odd_rows(spark):

@@ -46,7 +46,8 @@ def test_odd_rows_and_extra_columns_pass_through_the_stages(spark, tmp_path, ben
         kept = stored(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes
         remaining.append(len(results(kept, "doc_id")))
-    assert remaining == [8, 15, 12, 15]
+    # The row without an id is a later copy of the paragraph, so line removal leaves nothing of it.
+    assert remaining == [8, 14, 12, 15]
     assert len(results(corpus_pipeline.tokenize(spark, docs, folder), "token_ids")) == 15
 
 
