@@ -1,27 +1,30 @@
 """Finding benchmark passages in documents, also where they were lightly edited.
 
-A passage of m characters has m - q + 1 q-grams, and an edit destroys at most q of them. So a copy
+An excerpt of m characters has m - q + 1 q-grams, and an edit destroys at most q of them. So a copy
 with up to e edits shares at least m - q + 1 - q * e, and they lie on e + 1 neighbouring diagonals
 (the q-gram lemma; Jokinen and Ukkonen, 1991). Shared q-grams are counted in overlapping bands of
-diagonals, and only bands that reach the bound are aligned. No match within the budget is missed.
+diagonals. In a band that reaches the bound, the same bound for trigrams tells where an excerpt can
+start, and only those starts are aligned. No match within the budget is missed, wherever it falls.
 
 The benchmark is broadcast in blocks of bounded size, so the search shuffles no text.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gravida.llm.arrays import changes, chunks, folded, offsets_of, ranges, window_hashes
-from gravida.llm.documents import KEY_TYPE, attach, document_key, valid_text
+from gravida.llm.documents import KEY_TYPE, UNSPACED, attach, document_key, valid_text
 from gravida.llm.execution import map_batches
 from gravida.sources.scratch import stored
 
@@ -30,21 +33,32 @@ MATCH_SCHEMA = f"key {KEY_TYPE}, item_id long, passage int, chars int, edits int
 CHUNK_BYTES = 2**20
 SCAN_CHARS = 2**15
 MAX_HITS_AT_ONCE = 2**21
-BANDS_AT_ONCE = 2**12
+BANDS_AT_ONCE = 2**9
+PHRASES_AT_ONCE = 2**8
 
 
 class PassageIndex:
-    """The q-grams of a block of benchmark passages, each with an edit budget."""
+    """The q-grams of a block of benchmark passages, to find excerpts of ``excerpt_chars`` or more.
 
-    def __init__(self, passages: Sequence[Row], q: int, error_rate: float):
+    A shorter passage has to match as a whole, as all have without ``excerpt_chars``.
+    """
+
+    def __init__(
+        self, passages: Sequence[Row], q: int, error_rate: float, excerpt_chars: int | None = None
+    ):
         item_ids, numbers, texts = zip(*passages)
         self.item_ids, self.numbers = pa.array(item_ids, pa.int64()), pa.array(numbers, pa.int32())
-        self.q, self.points = q, _code_points("".join(texts))
+        self.q, self.error_rate, self.points = q, error_rate, _code_points("".join(texts))
         self.lengths = np.array([*map(len, texts)], np.int32)
         self.firsts = offsets_of(self.lengths)[:-1]
-        allowed = np.floor(np.round(self.lengths * error_rate, 9)).astype(np.int32)
-        self.budgets = np.minimum(allowed, self.lengths // q - 1)
-        self.needed = self.lengths - q + 1 - q * self.budgets
+        self.shortest = np.minimum(self.lengths, excerpt_chars or self.lengths)
+        # A longer excerpt splits into ones of these lengths, and one of them is edited no more.
+        self.longest = np.minimum(self.lengths, 2 * self.shortest - 1)
+        chars = np.arange(self.longest.max() + 1)
+        allowed = np.floor(np.round(chars * error_rate, 9)).astype(np.int32)
+        self.budgets = np.minimum(allowed, chars // q - 1)
+        bounds = chars - q + 1 - q * self.budgets
+        self.needed = np.array([bounds[a:b].min() for a, b in zip(self.shortest, self.longest + 1)])
         # A band is two strides wide, so any e + 1 neighbouring diagonals lie within one.
         self.stride_bits = int(self.budgets.max()).bit_length()
         self.band = 2 << self.stride_bits
@@ -59,20 +73,28 @@ class PassageIndex:
         sizes = np.bincount(slots, minlength=2**self.slot_bits)
         self.slot_starts, self.slot_used = offsets_of(sizes).astype(np.int32), sizes > 0
 
-    def search(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, passage and edit distance of each match in some folded texts."""
+    def search(self, texts: list[str]) -> np.ndarray:
+        """The text, passage, edits and length of matches in folded texts, the closest included."""
         # The gaps match nothing, and are too wide for a band or an alignment to span two texts.
-        margin, gap = "\0" * self.reach, "\0" * self.band
+        margin, gap = "\0" * self.reach, "\0" * 2 * self.band
         points = _code_points(margin + gap.join(texts) + margin)
-        text_starts = offsets_of([len(text) + self.band for text in texts]) + self.reach
-        passages, diagonals = np.hstack([*self._bands(points, 0, len(points))])
-        found = [np.empty((3, 0), np.int64)]
-        for first in range(0, len(passages), BANDS_AT_ONCE):
-            some = passages[first : first + BANDS_AT_ONCE]
-            edits, ends = self._align(points, some, diagonals[first : first + BANDS_AT_ONCE])
-            rows = np.searchsorted(text_starts, ends - self.lengths[some] // 2, "right") - 1
-            found.append(np.array([rows, some, edits])[:, edits <= self.budgets[some]])
-        return tuple(np.unique(np.hstack(found), axis=1))
+        text_starts = offsets_of([len(text) + len(gap) for text in texts]) + self.reach
+        bands = np.hstack([*self._bands(points, 0, len(points))])
+        found = [np.empty((4, 0), np.int64)]
+        for first in range(0, bands.shape[1], BANDS_AT_ONCE):
+            some_bands = bands[:, first : first + BANDS_AT_ONCE]
+            passages, offsets, positions = self._starts(points, *some_bands)
+            rows = np.searchsorted(text_starts, positions + self.band * 3 // 2, "right") - 1
+            pairs = rows * len(self.lengths) + passages
+            # The likeliest start of each pair goes first, since no other can beat an exact copy.
+            some, waiting = np.unique(pairs, return_index=True)[1], np.ones(len(pairs), bool)
+            while len(some):
+                edits, chars = self._align(points, passages[some], offsets[some], positions[some])
+                found.append(np.array([rows[some], passages[some], edits, chars])[:, chars > 0])
+                waiting[some] = False
+                waiting &= ~np.isin(pairs, pairs[some][edits == 0])
+                some = np.flatnonzero(waiting)[:BANDS_AT_ONCE]
+        return np.unique(np.hstack(found), axis=1)
 
     def _slots(self, points: np.ndarray) -> np.ndarray:
         return (window_hashes(points, self.q) >> np.uint64(64 - self.slot_bits)).view(np.int64)
@@ -100,21 +122,76 @@ class PassageIndex:
         bands = strides << self.stride_bits
         return bands[counts >= self.needed[bands >> 32]]
 
-    def _align(
+    def _starts(
         self, points: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+    ) -> np.ndarray:
+        """The passage, offset and least text position at which matches can start, best first."""
+        lengths, shortest = self.lengths[passages, None], self.shortest[passages, None]
+        width = lengths.max()
+        wanted = self.points.take(self.firsts[passages, None] + np.arange(width), mode="clip")
+        text = points.take(diagonals[:, None] + np.arange(width + self.band), mode="clip")
+        shared = np.zeros((len(passages), width - 2), bool)
+        for lane in range(self.band):
+            same = text[:, lane : lane + width] == wanted
+            shared |= same[:, :-2] & same[:, 1:-1] & same[:, 2:]
+
+        # Up to each offset: the trigrams that the band lacks, and how many more than edits explain.
+        offsets, allowance = np.arange(width - 1), 3 * self.error_rate
+        lost = np.pad(np.cumsum(~shared, axis=1, dtype=np.int32), ((0, 0), (1, 0)))
+        excess = lost - allowance * offsets
+        at_ends = np.where(offsets <= lengths - 2, excess, np.inf)
+        least_onwards = np.minimum.accumulate(at_ends[:, ::-1], axis=1)[:, ::-1]
+        ends = np.minimum(offsets + shortest - 2, width - 2)
+        fits = np.take_along_axis(least_onwards, ends, axis=1) - excess <= 2 * allowance + 1e-6
+        bands, starts = np.nonzero(fits & (offsets + shortest <= lengths))
+        order = np.argsort(lost[bands, ends[bands, starts]] - lost[bands, starts])
+        return np.array([passages[bands], starts, diagonals[bands] + starts])[:, order]
+
+    def _align(
+        self, points: np.ndarray, passages: np.ndarray, offsets: np.ndarray, positions: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits that fit each whole passage into its band, and where that match ends."""
-        lengths, lanes = self.lengths[passages], np.arange(self.band, dtype=np.int32)[:, None]
-        text = points.take(diagonals + np.arange(lengths.max() + self.band)[:, None], mode="clip")
-        costs, final = np.zeros((2, self.band, len(passages)), np.int32)
-        for row in range(lengths.max()):
-            wanted = self.points.take(self.firsts[passages] + row, mode="clip")
+        """The edits and length of the closest excerpt from each start. Without one, no length."""
+        shortest, lanes = self.shortest[passages], np.arange(self.band, dtype=np.int32)[:, None]
+        longest = np.minimum(self.longest[passages], self.lengths[passages] - offsets)
+        text = points.take(positions + np.arange(longest.max() + self.band)[:, None], mode="clip")
+        costs = np.zeros((self.band, len(passages)), np.int32)
+        firsts = self.firsts[passages] + offsets
+        edits, chars = np.ones_like(passages), np.zeros_like(passages)
+        for row in range(longest.max()):
+            wanted = self.points.take(firsts + row, mode="clip")
             advanced = costs + (text[row : row + self.band] != wanted)
             np.minimum(advanced[:-1], costs[1:] + 1, out=advanced[:-1])
             # Insertions move to higher diagonals at a cost of one each: a running minimum.
             costs = np.minimum.accumulate(advanced - lanes) + lanes
-            final[:, lengths == row + 1] = costs[:, lengths == row + 1]
-        return final.min(axis=0), diagonals + final.argmin(axis=0) + lengths
+            size, fewest = row + 1, costs.min(axis=0)
+            matches = (shortest <= size) & (size <= longest) & (fewest <= self.budgets[size])
+            closer = matches & (fewest * chars < edits * size)
+            edits[closer], chars[closer] = fewest[closer], size
+        return edits, chars
+
+
+class PhraseIndex:
+    """A block of benchmark items that are so short that only exact copies count."""
+
+    def __init__(self, passages: Sequence[Row]):
+        item_ids, numbers, texts = zip(*passages)
+        self.item_ids, self.numbers = pa.array(item_ids, pa.int64()), pa.array(numbers, pa.int32())
+        self.phrases = [_word_break(text[0]) + text + _word_break(text[-1]) for text in texts]
+
+    def search(self, texts: list[str]) -> np.ndarray:
+        """The text, passage, edits and length of each copy that cuts no word of a folded text."""
+        padded, found = [f" {text} " for text in texts], []
+        column = pa.array(padded, pa.large_string())
+        for first in range(0, len(self.phrases), PHRASES_AT_ONCE):
+            phrases = self.phrases[first : first + PHRASES_AT_ONCE]
+            holds_any = pc.match_substring_regex(column, "|".join(phrases))
+            found += [
+                (row, passage, 0, len(phrase.strip()))
+                for row in pc.indices_nonzero(holds_any).to_pylist()
+                for passage, phrase in enumerate(phrases, first)
+                if phrase in padded[row]
+            ]
+        return np.array(found, np.int64).reshape(-1, 4).T
 
 
 def benchmark_matches(
@@ -124,34 +201,43 @@ def benchmark_matches(
     error_rate: float = 0.1,
     q: int = 8,
     passage_chars: int = 80,
-    min_item_chars: int = 30,
+    exact_under_chars: int = 30,
     passages_per_block: int = 10_000,
 ) -> DataFrame:
     """The passages of ``benchmark`` (``item_id``, ``text``) that each document holds.
 
     Both sides are compared as letters and digits in lower case, with one space for anything else.
-    An item is cut into half-overlapping passages of one to two times ``passage_chars``, so quoting
-    part of a long item counts too. A shorter item is one passage, but one under ``min_item_chars``,
-    empty or null is no evidence of a leak. A passage may differ by ``error_rate`` edits for each
-    character, as long as one q-gram must survive.
-
-    Returns the document's ``key``, ``item_id``, the ``passage`` number, its ``chars`` and the
-    fewest ``edits``. The documents are scanned once for every ``passages_per_block`` passages.
+    Every excerpt of ``passage_chars`` or more counts, wherever in its item it starts, and so does
+    the whole of a shorter item. It may differ by ``error_rate`` edits for each character, as long
+    as one q-gram must survive. An item under ``exact_under_chars`` has to occur exactly, as whole
+    words. One that is null or has no letter or digit matches nothing.
+
+    Returns the document's ``key``, ``item_id``, the ``passage`` number, and the ``chars`` and
+    ``edits`` of its closest excerpt. The documents are scanned once for every
+    ``passages_per_block`` passages.
     """
-    if not (2 < q <= min(min_item_chars, passage_chars) and 0 <= error_rate * q < 1):
+    if not (2 < q <= min(exact_under_chars, passage_chars) and 0 <= error_rate * q < 1):
         raise ValueError("q must be over 2, under 1 / error_rate, and fit into every passage")
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"))
-    cut = partial(_cut_passages, passage_chars=passage_chars, min_chars=min_item_chars)
+    cut = partial(_cut_passages, passage_chars=passage_chars)
     passages = map_batches(items, cut, "item_id long, passage int, text string").toLocalIterator()
     texts = docs.select(document_key(), valid_text().alias("text"))
-    found = []
+    found, min_edited = [], min(exact_under_chars, passage_chars)
     while block := list(islice(passages, passages_per_block)):
-        index = spark.sparkContext.broadcast(PassageIndex(block, q, error_rate))
-        found.append(stored(map_batches(texts, partial(_search, index=index), MATCH_SCHEMA)))
-        index.destroy()
+        built = []
+        if long := [passage for passage in block if len(passage.text) >= min_edited]:
+            built.append(PassageIndex(long, q, error_rate, passage_chars))
+        if short := [passage for passage in block if len(passage.text) < min_edited]:
+            built.append(PhraseIndex(short))
+        indexes = spark.sparkContext.broadcast(built)
+        found.append(stored(map_batches(texts, partial(_search, indexes=indexes), MATCH_SCHEMA)))
+        indexes.destroy()
     matches = reduce(DataFrame.union, found or [spark.createDataFrame([], MATCH_SCHEMA)])
-    return matches.groupBy("key", "item_id", "passage", "chars").agg(F.min("edits").alias("edits"))
+    closest = F.min(F.struct(F.col("edits") / F.col("chars"), "chars", "edits"))
+    return matches.groupBy("key", "item_id", "passage").agg(
+        closest["chars"].alias("chars"), closest["edits"].alias("edits")
+    )
 
 
 def with_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -180,34 +266,39 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> Data
 
 
 def _cut_passages(
-    batches: Iterator[pa.RecordBatch], passage_chars: int, min_chars: int
+    batches: Iterator[pa.RecordBatch], passage_chars: int
 ) -> Iterator[pa.RecordBatch]:
-    """Every other passage tiles its item, so one of them matches wherever the whole item does."""
+    """The passages overlap so far that any excerpt under twice ``passage_chars`` lies in one."""
+    stride = 2 * passage_chars
     for items in chunks(batches, CHUNK_BYTES):
         passages = []
         for row, text in enumerate(folded(items["text"], keep_digits=True)):
-            halves = 2 * max(1, len(text) // passage_chars)
-            cuts = [len(text) * n // halves for n in range(halves + 1)]
-            if len(text) >= min_chars:
-                passages += [(row, n, text[cuts[n] : cuts[n + 2]]) for n in range(halves - 1)]
+            cuts = range(0, max(len(text) - passage_chars, 0) + 1, stride) if text else ()
+            passages += [(row, n, text[cut : cut + 2 * stride - 2]) for n, cut in enumerate(cuts)]
         if passages:
             rows, numbers, texts = map(pa.array, zip(*passages))
             columns = [items["item_id"].take(rows), numbers.cast(pa.int32()), texts]
             yield pa.record_batch(columns, names=["item_id", "passage", "text"])
 
 
-def _search(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterator[pa.RecordBatch], indexes: Broadcast) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, CHUNK_BYTES):
-        rows, passages, edits = index.value.search(folded(chunk["text"], keep_digits=True))
-        yield pa.record_batch(
-            {
-                "key": chunk["key"].take(rows),
-                "item_id": index.value.item_ids.take(passages),
-                "passage": index.value.numbers.take(passages),
-                "chars": index.value.lengths[passages],
-                "edits": edits.astype(np.int32),
-            }
-        )
+        texts = folded(chunk["text"], keep_digits=True)
+        for index in indexes.value:
+            rows, passages, edits, chars = index.search(texts)
+            yield pa.record_batch(
+                {
+                    "key": chunk["key"].take(rows),
+                    "item_id": index.item_ids.take(passages),
+                    "passage": index.numbers.take(passages),
+                    "chars": chars.astype(np.int32),
+                    "edits": edits.astype(np.int32),
+                }
+            )
+
+
+def _word_break(character: str) -> str:
+    return "" if re.match(f"[{UNSPACED}]", character) else " "
 
 
 def _code_points(text: str) -> np.ndarray:

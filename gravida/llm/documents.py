@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 KEY_TYPE = "struct<id: long, text_hash: long>"
 
+# Thai, Lao, Burmese, Khmer, kana and Han put no spaces between words, so each character ends one.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff"
+
 _NO_ID = 2**63 - 1
 
 

@@ -18,16 +18,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gravida.llm.documents import attach, document_key, whole_text
+from gravida.llm.documents import UNSPACED, attach, document_key, whole_text
 from gravida.llm.execution import join_groups
 from gravida.llm.expressions import indices, let
 from gravida.sources.scratch import stored
 
 _PADDING = " \t\r"
-
-# Thai, Lao, Burmese, Khmer, kana and Han put no spaces between words, so each character ends one.
-_UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿\x{20000}-\x{3ffff}"
-_WORD_BREAK = rf"[{_PADDING}]+|[{_UNSPACED}](?!\z)[{_PADDING}]*"
+_WORD_BREAK = rf"[{_PADDING}]+|[{UNSPACED}](?!\z)[{_PADDING}]*"
 
 
 def remove_repeated_lines(

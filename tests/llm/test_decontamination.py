@@ -48,7 +48,7 @@ def test_the_filter_loses_no_match_within_the_budget(seed, monkeypatch):
     ]
     index = PassageIndex([(n, 0, passage) for n, passage in enumerate(passages)], 4, 0.15)
     found = {}
-    for row, passage, edits in np.transpose(index.search(texts)).tolist():
+    for row, passage, edits, _ in np.transpose(index.search(texts)).tolist():
         found[row, passage] = min(edits, found.get((row, passage), edits))
     assert found == {
         (row, number): edits
@@ -65,27 +65,76 @@ def test_edited_restyled_and_partial_copies_are_caught(spark):
     def spoilt(edits):
         return "".join("x" if n % 9 == 4 and n < 9 * edits else c for n, c in enumerate(item))
 
+    def spoilt_in_the_middle(edits):
+        """Unlike above, no excerpt of 80 characters avoids any of the edits."""
+        return "".join("x" if n in range(25, 25 + 5 * edits, 5) else c for n, c in enumerate(item))
+
+    # The damaged copies are made up for the test.
     leaks = [
         (1, f"{prose(3, 50)} {item} {prose(4, 50)}"),
         (2, spoilt(10)),
         (3, long_item.upper().replace(" ", "!!\n")),
         (4, f"{prose(5, 40_000)} {long_item[700:900]} {item}"),
+        (5, spoilt(11)),
+        (9, spoilt_in_the_middle(10)),
     ]
-    clean = [(5, spoilt(11)), (6, item[:50]), (7, item[50:]), (8, prose(6, 500))]
+    clean = [(6, item[:50]), (7, item[50:]), (8, prose(6, 500)), (10, spoilt_in_the_middle(11))]
     odd = odd_rows(item)
     docs = documents(spark, leaks + clean + odd)
     flagged = with_contamination(
         docs, spark.createDataFrame(benchmark, ITEMS), passages_per_block=40
     )
     assert unordered(results(flagged, "doc_id contaminated n_items edit_rate")) == unordered(
-        [(1, True, 1, 0.0), (2, True, 1, 0.1), (3, True, 1, 0.0), (4, True, 2, 0.0)]
+        [(1, True, 1, 0.0), (2, True, 1, 8 / 86), (3, True, 1, 0.0), (4, True, 2, 0.0)]
+        + [(5, True, 1, 8 / 80), (9, True, 1, 10 / 100)]
         + [
-            (n, True, 1, 0.0) if item in (text or "") else (n, False, 0, None)
+            (n, True, 1, 0.0) if item in (text or "") or text == "a" else (n, False, 0, None)
             for n, text in clean + odd
         ]
     )
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_the_closest_of_all_excerpts_is_found(seed, monkeypatch):
+    monkeypatch.setattr(decontamination, "SCAN_CHARS", 300)
+    monkeypatch.setattr(decontamination, "BANDS_AT_ONCE", 7)
+    draw = random.Random(seed)
+    # The passage and its damaged excerpts are made up for the test.
+    passage = "".join(draw.choices("abcd", k=42))
+    texts = [edited(passage[n : n + draw.randint(12, 40)], n % 7, draw) for n in range(26)]
+    excerpts = [passage[first:end] for first in range(42) for end in range(first + 18, 43)]
+    found = [1] * len(texts)
+    for row, _, edits, chars in PassageIndex([(1, 0, passage)], 4, 0.15, 18).search(texts).T:
+        found[row] = min(found[row], edits / chars)
+    rates = [min(fewest_edits(part, text) / len(part) for part in excerpts) for text in texts]
+    assert found == [rate if rate <= 0.15 else 1 for rate in rates]
+
+
+def test_an_excerpt_counts_wherever_it_falls(spark):
+    item = prose(1, 200).replace(" ", "")[:590]
+    # 72 characters are an excerpt of 80 with all eight edits spent, and 71 are one too few.
+    rates = {80: 0.0, 72: 0.1, 71: None}
+    excerpts = [item[n : n + size] for size in rates for n in range(len(item) - size + 1)]
+    benchmark = spark.createDataFrame([(1, item)], ITEMS)
+    flagged = with_contamination(documents(spark, enumerate(excerpts)), benchmark)
+    assert sorted(results(flagged, "doc_id edit_rate")) == [
+        (n, rates[len(excerpt)]) for n, excerpt in enumerate(excerpts)
+    ]
+
+
+def test_short_items_count_as_exact_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "Who is Bade Kilo?"), (2, "𠮷田は誰"), (3, "?!")], ITEMS)
+    n_items = {
+        "Quiz: WHO is  Bade-Kilo, then?": 1,
+        "who is bade kilo 次に𠮷田は誰ですか": 2,
+        "who is bade kilomu": 0,
+        "who is bade kile": 0,
+        "?!": 0,
+    }
+    flagged = with_contamination(documents(spark, enumerate(n_items)), benchmark)
+    assert dict(results(flagged, "text n_items")) == n_items
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, prose(1, 30))], ITEMS)
     assert with_contamination(documents(spark, []), benchmark).count() == 0
