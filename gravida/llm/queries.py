@@ -16,9 +16,13 @@ from gravida.llm.language_model import train_language_model, with_model_scores
 from gravida.llm.licenses import with_licenses
 from gravida.llm.line_dedup import remove_repeated_lines
 from gravida.llm.near_duplicates import with_similarity_class
+from gravida.llm.quality_rules import with_quality
 from gravida.llm.repeated_substrings import remove_repeated_substrings
+from gravida.llm.token_alignment import link_counts, score_links, with_alignment
+from gravida.llm.tokenizer_pair import TokenizerPair
 from gravida.llm.warc import page_id_of, page_records, read_archives, write_archives
 from gravida.sources.files import Folder, scratch_folder
+from gravida.sources.scratch import stored
 
 # Spark gives a core no split of its own for less input than this.
 MIN_SPLIT_BYTES = 4 * 2**20
@@ -140,6 +144,34 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics of each document, whether it is kept, and what cleaning its lines took."""
+    return with_quality(read_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        F.size("removed_lines").cast("long").alias("n_lines_removed"),
+        "lost_share",
+    )
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, *, a_file: str = "", b_file: str = ""
+) -> DataFrame:
+    """How two tokenizers cut each document, and how usual its links are in the whole corpus."""
+    tokenizers, sizes = TokenizerPair.from_files(a_file, b_file), ["n_a", "n_b", "n_groups"]
+    aligned = with_alignment(read_texts(spark, data_dir), tokenizers, [*sizes, "groups", "links"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    linked = stored(aligned.select("doc_id", *sizes, "links", digest.alias("groups_sha256")))
+    scored = score_links(linked, stored(link_counts(linked)))
+    return scored.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document is in one of several folds. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
