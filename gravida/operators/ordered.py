@@ -61,13 +61,15 @@ def scan_in_order(
     number: str | None = None,
     totals: Mapping[str, str] | None = None,
     previous: Mapping[str, str] | None = None,
+    stretch: str | None = None,
     drop_copies: bool = False,
 ) -> DataFrame:
     """Add columns that depend on the earlier rows of the table, or of the row's group.
 
     ``number`` names a column for the row's position, from 1. ``totals`` maps new columns to the
     column they sum up to this row, counting null as 0. ``previous`` maps new columns to the column
-    whose preceding value they hold.
+    whose preceding value they hold. ``stretch`` names a column for the row's range: a number that
+    rises along a group, and that is shared only by as many of its rows as fit one task.
 
     If rows tie only where they are exact copies, ``drop_copies`` keeps one of each. That takes one
     shuffle less than a ``distinct`` beforehand.
@@ -98,6 +100,7 @@ def scan_in_order(
         carries = _summaries_of_earlier_ranges(split_rows, group_by, totals, previous)
         scanned = _continue_from(carries, scanned, group_by, totals, previous)
     scanned = scanned.withColumnRenamed(_POSITION, number) if number else scanned
+    scanned = scanned.withColumnRenamed(_RANGE, stretch) if stretch else scanned
     return scanned.drop(_KEY, _RANGE, _IS_FIRST, _CARRY, _POSITION)
 
 
