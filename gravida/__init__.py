@@ -1,3 +1,3 @@
 """Analytics and table maintenance for a pregnancy cohort screened for gestational diabetes."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

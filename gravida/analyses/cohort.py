@@ -52,6 +52,21 @@ def bmi_categories(spark: SparkSession, data_dir: Folders) -> DataFrame:
     )
 
 
+def bmi_profile(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """For each BMI category: its participants, their different BMIs and their medication entries.
+
+    The last is null for a table whose column ``medications`` was dropped.
+    """
+    people = read_table(spark, data_dir, "demographics").where(F.isnotnull("bmi_kgm2_v1"))
+    category = label_by_cuts("bmi_kgm2_v1", BMI_CUTS, BMI_CATEGORIES).alias("bmi_category")
+    entries = F.count("medications") if "medications" in people.columns else F.lit(None)
+    return people.groupBy(category).agg(
+        F.count("*").alias("patient_count"),
+        F.count_distinct("bmi_kgm2_v1").alias("bmi_values"),
+        entries.cast("bigint").alias("medication_count"),
+    )
+
+
 def counselling_weight_change(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Mean weight change with and without nutritional counselling, each weighing counted once."""
     change, counselling = "weight_change_percent", "nutritional_counselling"

@@ -13,13 +13,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from gravida.analyses.infants import birth_outcomes_of
+from gravida.analyses.recorded_changes import latest_changes_of, medication_trail_pieces
+from gravida.maintenance.audited import replay_demographics
 from gravida.maintenance.backfills import impute_ages
-from gravida.maintenance.backups import back_up_demographics, changes_since_backup
+from gravida.maintenance.backups import (
+    back_up_demographics,
+    changes_since_backup,
+    restore_demographics,
+)
+from gravida.maintenance.compaction import compact_table
 from gravida.maintenance.history import demographics_as_of
 from gravida.maintenance.statements import edit_demographics
 from gravida.plans import catalog
+from gravida.plans.publish import publish_study
 from gravida.plans.refresh import study_tables_refresh
 from gravida.plans.report import study_report_run
+from gravida.quality.reconciliation import rows_absent_from
 from gravida.session import build_session
 from gravida.sources.store import output_table
 from gravida.sources.tables import Folders
@@ -32,9 +41,16 @@ TOOLS = (
     back_up_demographics,
     birth_outcomes_of,
     changes_since_backup,
+    compact_table,
     demographics_as_of,
     edit_demographics,
     impute_ages,
+    latest_changes_of,
+    medication_trail_pieces,
+    publish_study,
+    replay_demographics,
+    restore_demographics,
+    rows_absent_from,
 )
 
 _OPTION_STYLES = {

@@ -4,6 +4,8 @@ None alters delivered files. Each publishes a new version of a table in ``output
 rows read back from it. Without an ``output_dir`` it is a trial run, whose output lasts as long as
 the application.
 
-A job starts from its input alone. To edit a stored table further, and so keep what earlier jobs did
-to it, make the output folder the first input: ``job(spark, "TABLES,DATA", output_dir="TABLES")``.
+Demographics, and any table that a user's statements have edited, has a history. Every job that
+writes such a table goes on from its stored rows. For any other table a job starts from its input.
+To keep what earlier jobs did to it, make the output folder the first input:
+``job(spark, ["TABLES", "DATA"], output_dir="TABLES")``.
 """

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from gravida.analyses.medication import DRUG
 from gravida.functions.clinical import HIGH_RISK_SMOKING, is_high_risk_pregnancy, is_set
 from gravida.functions.seeded import random_integer
+from gravida.maintenance.audited import open_table
+from gravida.maintenance.working_table import WorkingTable
 from gravida.sources.schemas import PARTICIPANT_ID
-from gravida.sources.store import output_table
-from gravida.sources.tables import Folders, read_checked
+from gravida.sources.tables import Folders
 
 # The year that the study's tables are stated as of.
 STUDY_YEAR = 2025
@@ -80,8 +81,8 @@ def high_risk_backfill(
     smoking_labels: Sequence[str] = HIGH_RISK_SMOKING,
 ) -> DataFrame:
     """Store demographics with a flag for pregnancies at high risk."""
-    flagged = with_high_risk_flag(read_checked(spark, data_dir, "demographics"), smoking_labels)
-    stored = output_table(spark, output_dir, "demographics").replace(flagged)
+    table = open_table(spark, data_dir, output_dir, "demographics")
+    stored = _backfill(table, with_high_risk_flag(table.rows, smoking_labels))
     risk_factors = ["ethnicity", "age_above_30", "smoking", "alcohol_intake", "highrisk"]
     return stored.select(PARTICIPANT_ID, *risk_factors, "high_risk_pregnancy")
 
@@ -95,8 +96,8 @@ def impute_ages(
     as_of_year: int | None = None,
 ) -> DataFrame:
     """Store demographics with a random age and its birth year, by default as of this year."""
-    aged = with_imputed_age(read_checked(spark, data_dir, "demographics"), seed, as_of_year)
-    stored = output_table(spark, output_dir, "demographics").replace(aged)
+    table = open_table(spark, data_dir, output_dir, "demographics")
+    stored = _backfill(table, with_imputed_age(table.rows, seed, as_of_year))
     return stored.select(PARTICIPANT_ID, "age_above_30", "age", "birth_year")
 
 
@@ -115,8 +116,14 @@ def therapy_prediction_backfill(
     drugs: Sequence[str] = THERAPY_DRUGS,
 ) -> DataFrame:
     """Store the glucose tests with a column that says who is on therapy and who may need it."""
-    predicted = with_therapy_prediction(read_checked(spark, data_dir, "glucose_tests"), drugs)
-    stored = output_table(spark, output_dir, "glucose_tests").replace(predicted)
+    table = open_table(spark, data_dir, output_dir, "glucose_tests")
+    stored = _backfill(table, with_therapy_prediction(table.rows, drugs))
     return stored.select(
         PARTICIPANT_ID, "glucose_lowering_therapy", DRUG, *HBA1C_READINGS, "therapy_prediction"
     )
+
+
+def _backfill(table: WorkingTable, rows: DataFrame) -> DataFrame:
+    with table.step("backfill"):
+        table.write(rows)
+    return table.rows

@@ -8,23 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravida.functions.numeric import whole_quotient
+from gravida.maintenance.audited import Demographics
 from gravida.operators.change_feed import DELETE, INSERT, is_op
 from gravida.operators.diff import column_differences, have_same_rows, row_changes
 from gravida.operators.ordered import with_row_number
 from gravida.sources.schemas import PARTICIPANT_ID, schema_differences
 from gravida.sources.store import StoredTable, Version, output_table
-from gravida.sources.tables import Folders, locate, read_checked, stored_row_id
+from gravida.sources.tables import Folders, folders_in, locate, read_checked, stored_row_id
 from gravida.sources.views import session_copy
 
 log = logging.getLogger(__name__)
 
+BACKUP = "demographics_backup"
 BATCHES = "batches"
 COLUMN_DIFFERENCES = "column_differences"
 BATCH_SIZE = 100
 
 
 class BackupError(RuntimeError):
-    """A fresh backup does not equal its source."""
+    """A fresh backup does not equal its source, or a restored table its backup."""
 
 
 def back_up(source: DataFrame, table: StoredTable) -> DataFrame:
@@ -91,7 +93,7 @@ def back_up_demographics(
 ) -> DataFrame:
     """Store a verified copy of demographics as ``demographics_backup``, replacing an older one."""
     demographics = locate(spark, data_dir, "demographics").read(spark)
-    return back_up(demographics, output_table(spark, output_dir, "demographics_backup"))
+    return back_up(demographics, output_table(spark, output_dir, BACKUP))
 
 
 def changes_since_backup(
@@ -99,7 +101,26 @@ def changes_since_backup(
 ) -> DataFrame:
     """List how demographics now differs from the backup in the output folder."""
     demographics = locate(spark, data_dir, "demographics").read(spark)
-    return compare_with_backup(demographics, output_table(spark, output_dir, "demographics_backup"))
+    return compare_with_backup(demographics, output_table(spark, output_dir, BACKUP))
+
+
+def restore_demographics(
+    spark: SparkSession, data_dir: Folders, *, output_dir: str | None = None
+) -> DataFrame:
+    """Let the backup in the output folder replace demographics, with its rows, columns and types.
+
+    The table's own rows are not read, so they may be damaged. It is published only once it is
+    verified, and the backup stays as it is. The audit log goes on, and records the restore. So
+    changes that were merged since the backup are not applied again by the next merge.
+    """
+    backup = output_table(spark, output_dir, BACKUP).read()
+    table = Demographics(spark, [output_dir, *folders_in(data_dir)], output_dir, checked=False)
+    with table.step("restore") as version:
+        table.start_over(backup)
+        if table.rows.dtypes != backup.dtypes or not have_same_rows(backup, table.rows):
+            raise BackupError(f"The restored {table.stored.path} differs from its backup")
+        version.facts["verified"] = True
+    return table.rows
 
 
 def documentation_session_backup(

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gravida.maintenance.audited import as_changes, open_table
+from gravida.maintenance.working_table import WorkingTable
 from gravida.operators.change_feed import CHANGE_ID, DELETE, applied_changes, is_op
 from gravida.operators.joins import lookup
 from gravida.operators.stacking import stack_labelled
@@ -12,8 +16,7 @@ from gravida.session import map_concurrently
 from gravida.sources.files import scratch_folder
 from gravida.sources.schemas import CHANGE_FEED, CLINICAL_TABLES, PARTICIPANT_ID
 from gravida.sources.scratch import stored
-from gravida.sources.store import output_table
-from gravida.sources.tables import Folders, read_all_checked, read_table
+from gravida.sources.tables import Folders, read_table
 
 
 def deleted_participants(feed: DataFrame) -> DataFrame:
@@ -31,15 +34,18 @@ def cohort_delete_cascade(
     Each table is published whole, and running the job again leaves the same tables. Their earlier
     versions still hold the rows until a retention policy expires them.
     """
-    tables = read_all_checked(spark, data_dir, CLINICAL_TABLES)
-    deleted = stored(deleted_participants(read_table(spark, data_dir, CHANGE_FEED)))
     folder = output_dir or scratch_folder(spark)
+    tables = map_concurrently(spark, partial(open_table, spark, data_dir, folder), CLINICAL_TABLES)
+    deleted = stored(deleted_participants(read_table(spark, data_dir, CHANGE_FEED)))
 
-    def purge(name: str) -> DataFrame:
-        kept = lookup(tables[name], deleted, PARTICIPANT_ID, "left_anti")
-        return _counts(tables[name], output_table(spark, folder, name).replace(kept))
+    def purge(table: WorkingTable) -> tuple[str, DataFrame]:
+        given = table.rows
+        with table.step("cascade"):
+            table.write(lookup(given, deleted, PARTICIPANT_ID, "left_anti"))
+            table.audit(as_changes(given.join(deleted, PARTICIPANT_ID, "left_semi"), DELETE))
+        return table.name, _counts(given, table.rows)
 
-    return stack_labelled(dict(zip(tables, map_concurrently(spark, purge, tables))), "table_name")
+    return stack_labelled(dict(map_concurrently(spark, purge, tables)), "table_name")
 
 
 def _counts(given: DataFrame, remaining: DataFrame) -> DataFrame:

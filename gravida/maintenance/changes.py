@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gravida.maintenance.audited import (
+    AUDIT_LOG,
+    ENROL,
+    FEED_POSITION,
+    MERGE,
+    SOURCE_CHANGE_ID,
+    Demographics,
+    Logged,
+)
 from gravida.operators.change_feed import (
     CHANGE_ID,
     INSERT,
@@ -12,33 +23,28 @@ from gravida.operators.change_feed import (
     UPDATE,
     applied_changes,
     is_op,
-    live_rows,
     merge_changes,
     refused_changes,
-    states_of_changes,
-    states_of_table,
-    superseding_states,
-    without_known,
     writes_row,
 )
 from gravida.operators.diff import row_changes
-from gravida.operators.edits import as_rows_of, require_new_keys, with_serial_ids
+from gravida.operators.edits import keep_last, with_serial_ids
+from gravida.operators.joins import lookup
 from gravida.operators.ordered import scan_in_order, with_row_number
 from gravida.operators.stacking import stack
-from gravida.session import map_concurrently
+from gravida.session import run_concurrently
 from gravida.sources.schemas import CHANGE_FEED, PARTICIPANT_ID
-from gravida.sources.scratch import stored
-from gravida.sources.store import QUARANTINE, ROWS, Version, output_table
-from gravida.sources.tables import Folders, is_provided_by, read_checked, read_table
+from gravida.sources.scratch import scratch_scope, stored
+from gravida.sources.store import QUARANTINE, output_table
+from gravida.sources.tables import Folders, read_checked, read_table
+
 
-# Parts of the stored demographics: audit rows, the same numbered, the last change of each deleted
-# participant, and the id that each request for one was given.
-AUDIT = "audit"
-AUDIT_LOG = "audit_log"
-DELETED = "deleted"
-ENROLLED = "enrolled"
+class Merged(NamedTuple):
+    """How many new changes a merge logged and refused, and how many of the logged were stale."""
 
-SOURCE_CHANGE_ID = "source_change_id"
+    logged_count: int
+    refused_count: int
+    stale_count: int
 
 
 def audited_values() -> list[Column]:
@@ -52,48 +58,91 @@ def audited_values() -> list[Column]:
         new, old = F.col(f"new_row.{column}"), F.col(f"old_row.{column}")
         return F.when(is_op(*new_for), new).otherwise(old)
 
-    operation = F.when(is_op(INSERT), "Insert").when(is_op(UPDATE), "Update").otherwise("Delete")
     return [
         logged("ethnicity", INSERT).alias("ethnicity"),
         logged("age_above_30", INSERT).alias("age_above_30"),
         logged("height_m", INSERT).try_cast("decimal(10,2)").alias("height_m"),
         logged("bmi_kgm2_v1", INSERT, UPDATE).try_cast("decimal(10,2)").alias("bmi_kgm2_v1"),
-        operation.alias("operation"),
+        F.initcap("op").alias("operation"),
     ]
 
 
-def audit_rows(feed: DataFrame) -> DataFrame:
-    """One audit row for each delivery of an applied change. Repeated deliveries give copies.
+def changed_date() -> Column:
+    """When a change was made. One that its sender did not date takes its time of arrival."""
+    return F.coalesce("changed_at", "received_at").alias("changed_date")
 
-    A change that its sender did not date takes its time of arrival.
-    """
-    changed_date = F.coalesce("changed_at", "received_at").alias("changed_date")
-    return applied_changes(feed).select(CHANGE_ID, PARTICIPANT_ID, *audited_values(), changed_date)
+
+def audit_rows(feed: DataFrame) -> DataFrame:
+    """One audit row for each delivery of an applied change. Repeated deliveries give copies."""
+    applied = applied_changes(feed)
+    return applied.select(CHANGE_ID, PARTICIPANT_ID, *audited_values(), changed_date())
 
 
-def audit_log(feed: DataFrame, after: int = 0) -> DataFrame:
-    """Each change's audit row once, behind a ``log_id`` that counts on from ``after`` in order."""
-    rows = stored(audit_rows(feed).distinct())
-    numbered = with_row_number(rows, [CHANGE_ID], "log_id")
-    return numbered.select((F.col("log_id") + after).alias("log_id"), *rows.columns)
+def audit_log(feed: DataFrame) -> DataFrame:
+    """Each change's audit row once, behind a ``log_id`` that counts them in order."""
+    rows = stored(audit_rows(feed))
+    numbered = with_row_number(rows, [CHANGE_ID], "log_id", drop_copies=True)
+    return numbered.select("log_id", *rows.columns)
 
 
-def stored_states(version: Version) -> DataFrame:
-    """The state of each participant that a version holds, or knows to be deleted."""
-    live = states_of_table(version.read())
-    if not version.locations(DELETED):
-        return live
-    # Another job may have written a deleted participant anew.
-    deleted = version.read(DELETED)
-    returned = live.select(PARTICIPANT_ID).join(deleted, PARTICIPANT_ID, "left_semi")
-    return stack([live, deleted.join(returned, PARTICIPANT_ID, "left_anti")])
+def merge_feed(table: Demographics, feed: DataFrame) -> Merged:
+    """Within a step, log and apply the changes that are new, and quarantine the refused ones.
 
+    A participant's latest change sets or removes the row, unless it is stale.
+    """
 
-def merged_parts(settled: DataFrame, arriving: DataFrame) -> dict[str, DataFrame]:
-    """The rows that two sets of states lead to, and the deletions that late changes must obey."""
-    winners = stored(superseding_states(settled, arriving))
-    states = settled.join(winners, PARTICIPANT_ID, "left_anti").unionByName(winners)
-    return {ROWS: live_rows(states), DELETED: states.where("details IS NULL").drop("details")}
+    def apply() -> Logged:
+        changes = _as_logged(table, applied_changes(feed))
+        if (positions := table.feed_positions()) is not None:
+            compared = lookup(changes, positions, PARTICIPANT_ID, "left", keys_from=feed)
+            is_stale = (F.col(CHANGE_ID) <= F.col(FEED_POSITION)).eqNullSafe(True)
+            changes = compared.withColumn("is_stale", is_stale).drop(FEED_POSITION)
+        changes = stored(changes)
+        if LAST_CHANGE_ID in table.rows.columns and changes.isEmpty():
+            return Logged()
+        logged, _ = run_concurrently(
+            table.spark, lambda: table.audit(changes), lambda: write_latest(changes)
+        )
+        return logged
+
+    def write_latest(changes: DataFrame) -> None:
+        timely = changes.where("NOT is_stale").select(PARTICIPANT_ID, CHANGE_ID, "op", "new_row")
+        latest = stored(keep_last(timely, [PARTICIPANT_ID], [CHANGE_ID]))
+        table.write(table.after(latest, F.col(CHANGE_ID).alias(LAST_CHANGE_ID)))
+
+    refused = table.unseen(refused_changes(feed), QUARANTINE, AUDIT_LOG)
+    with scratch_scope():
+        logged, refused_count = run_concurrently(
+            table.spark, apply, lambda: table.version.append(refused, QUARANTINE).count()
+        )
+    return Merged(logged.rows, refused_count, logged.stale)
+
+
+def enrol(table: Demographics, feed: DataFrame) -> int:
+    """Within a step, add and log the inserts that still need an id, and return how many they are.
+
+    Ids continue above every one that the feed, the table, its log or its quarantine mentions. An
+    insert that a merge has quarantined for its missing id is released from there.
+    """
+    version = table.version
+    needs_id = is_op(INSERT) & writes_row() & F.col(PARTICIPANT_ID).isNull()
+    past = [version.read(part) for part in (AUDIT_LOG, QUARANTINE) if version.locations(part)]
+    taken = stack(frame.select(PARTICIPANT_ID) for frame in (table.rows, feed, *past))
+    with scratch_scope():
+        waiting = stored(_as_logged(table, feed.where(needs_id).distinct()).drop(PARTICIPANT_ID))
+        if SOURCE_CHANGE_ID in table.rows.columns and waiting.isEmpty():
+            return 0
+        enrolled = stored(with_serial_ids(waiting, PARTICIPANT_ID, [CHANGE_ID], taken))
+        source = F.col(CHANGE_ID).alias(SOURCE_CHANGE_ID)
+        requested = enrolled.select(PARTICIPANT_ID, "new_row.*", source)
+        new_rows = stack([table.rows.limit(0), requested])
+        if version.locations(QUARANTINE):
+            still_refused = version.read(QUARANTINE).join(enrolled, CHANGE_ID, "left_anti")
+            version.write(still_refused, QUARANTINE)
+        logged, _ = run_concurrently(
+            table.spark, lambda: table.audit(enrolled), lambda: table.add(new_rows)
+        )
+    return logged.rows
 
 
 def demographics_audit_log(
@@ -101,8 +150,13 @@ def demographics_audit_log(
 ) -> DataFrame:
     """Store the numbered audit table of the feed, with the refused changes as its quarantine."""
     feed = read_checked(spark, data_dir, CHANGE_FEED)
-    with output_table(spark, output_dir, "demographics_audit_log").new_version() as version:
-        version.write_parts({ROWS: audit_log(feed), QUARANTINE: refused_changes(feed)})
+    table = output_table(spark, output_dir, "demographics_audit_log")
+    with scratch_scope(), table.new_version() as version:
+        run_concurrently(
+            spark,
+            lambda: version.write(audit_log(feed)),
+            lambda: version.write(refused_changes(feed), QUARANTINE),
+        )
     return version.read()
 
 
@@ -112,36 +166,17 @@ def demographics_merge_changes(
     """Store demographics as the feed leaves it, in one version with its audit and quarantine.
 
     Runs into the same folder build on each other: a feed merged in pieces, in any order, leaves
-    what one whole merge would. Derived columns would not fit the changed rows, so they are
-    dropped. Backfill them afterwards.
+    what one whole merge would. Derived columns would not fit the changed rows, so they are null
+    there. Backfill them afterwards.
     """
-    feed = read_checked(spark, data_dir, CHANGE_FEED)
-    demographics = read_checked(spark, data_dir, "demographics")
-    table = output_table(spark, output_dir, "demographics")
-    before, arriving = table.current(), states_of_changes(feed)
-    if is_provided_by(table, data_dir):
-        settled = stored_states(before)
-    else:
-        settled = states_of_table(demographics)
-        if before.locations(DELETED):
-            merged_before = states_of_table(before.read()).dropna(subset=LAST_CHANGE_ID)
-            arriving = stack([arriving, merged_before, before.read(DELETED)])
-
-    logs = {AUDIT: audit_rows(feed).distinct(), QUARANTINE: refused_changes(feed)}
-    with table.new_version(keep_parts=True) as version:
-        steps = [
-            lambda: version.write_parts(merged_parts(settled, arriving)),
-            lambda: version.append_parts({p: not_yet_in(before, p, logs[p]) for p in logs}),
-        ]
-        map_concurrently(spark, lambda step: step(), steps)
-    return version.read()
-
-
-def not_yet_in(version: Version, part: str, changes: DataFrame) -> DataFrame:
-    """The changes whose id a part does not hold, if it exists at all."""
-    if not version.locations(part):
-        return changes
-    return without_known(changes, version.read(part).select(CHANGE_ID))
+    feed, table = run_concurrently(
+        spark,
+        lambda: read_checked(spark, data_dir, CHANGE_FEED),
+        lambda: Demographics(spark, data_dir, output_dir),
+    )
+    with table.step(MERGE) as version:
+        version.facts |= merge_feed(table, feed)._asdict()
+    return table.rows.drop(SOURCE_CHANGE_ID)
 
 
 def demographics_net_changes(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -160,35 +195,14 @@ def enrol_with_serial_ids(
 ) -> DataFrame:
     """Store demographics plus the feed's inserts that still need an id, each under the next one.
 
-    Ids continue above every id that either input mentions or an earlier run gave. Such a run's
-    participants keep their ids and are not enrolled again, and the other rows are taken afresh
-    from the input. If that holds an id which was given out here, the job stops.
+    Ids continue above every one that was ever in use. An insert is enrolled once: its participant
+    keeps the id, and does not come back after a delete.
     """
-    demographics = read_checked(spark, data_dir, "demographics")
     feed = read_checked(spark, data_dir, CHANGE_FEED)
-    needs_id = is_op(INSERT) & writes_row() & F.col(PARTICIPANT_ID).isNull()
-    requests = feed.where(needs_id).select("new_row.*", F.col(CHANGE_ID).alias(SOURCE_CHANGE_ID))
-    # Stacking on no requests adds their source_change_id column, unless it is there.
-    cohort, waiting = stack([demographics, requests.limit(0)]), requests.distinct()
-
-    table = output_table(spark, output_dir, "demographics")
-    before = table.current()
-    if before.locations(ENROLLED):
-        given = before.read(ENROLLED)
-        waiting = waiting.join(given, SOURCE_CHANGE_ID, "left_anti")
-        if not is_provided_by(table, data_dir):
-            delivered = cohort.join(given, given.columns, "left_anti")
-            require_new_keys(delivered, given, PARTICIPANT_ID)
-            earlier = before.read().drop(SOURCE_CHANGE_ID).join(given, PARTICIPANT_ID)
-            cohort = stack([delivered, earlier]).select(cohort.columns)
-
-    remembered = [before.read(part) for part in (ROWS, ENROLLED, DELETED) if before.locations(part)]
-    taken = stack(frame.select(PARTICIPANT_ID) for frame in (demographics, feed, *remembered))
-    enrolled = stored(with_serial_ids(stored(waiting), PARTICIPANT_ID, [SOURCE_CHANGE_ID], taken))
-    with table.new_version(keep_parts=True) as version:
-        version.write(cohort.union(as_rows_of(cohort, enrolled)))
-        version.append(enrolled.select(PARTICIPANT_ID, SOURCE_CHANGE_ID), ENROLLED)
-    return version.read()
+    table = Demographics(spark, data_dir, output_dir)
+    with table.step(ENROL) as version:
+        version.facts["enrolled_rows"] = enrol(table, feed)
+    return table.rows.drop(LAST_CHANGE_ID)
 
 
 def bmi_change_history(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -213,3 +227,10 @@ def bmi_change_history(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return versions.select(
         CHANGE_ID, PARTICIPANT_ID, "version_number", "bmi", "previous_bmi", change
     )
+
+
+def _as_logged(table: Demographics, changes: DataFrame) -> DataFrame:
+    """Those of the feed's changes that the log lacks, in the form that it takes them in."""
+    columns = [CHANGE_ID, PARTICIPANT_ID, "op", "old_row", "new_row", changed_date()]
+    new = table.unseen(changes, AUDIT_LOG)
+    return table.fitted(new.select(*columns, F.lit(False).alias("is_stale")))

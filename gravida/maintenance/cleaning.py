@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravida.analyses.medication import DRUG, UNKNOWN_DRUG
+from gravida.maintenance.working_table import WorkingTable
 from gravida.operators.edits import delete_rows, update_rows
-from gravida.sources.store import Version, output_table
-from gravida.sources.tables import Folders, read_checked
+from gravida.sources.tables import Folders
 
 IMPLAUSIBLE_VITALS = (
     "systolic_bp_v1 < diastolic_bp_v1 OR pulse_v1 = 0 OR "
@@ -16,10 +16,12 @@ IMPLAUSIBLE_VITALS = (
 )
 
 
-def write_without_repeats(version: Version, table: DataFrame) -> None:
-    """Write one of each set of equal rows, and record the fact ``removed_rows``."""
-    version.write(table.distinct())
-    version.facts["removed_rows"] = table.count() - version.read().count()
+def remove_repeats(table: WorkingTable) -> None:
+    """Within a step, keep one of each set of equal rows, and record the fact ``removed_rows``."""
+    given = table.rows
+    table.write(given.distinct())
+    signs = given.select(F.lit(1).alias("sign")).union(table.rows.select(F.lit(-1)))
+    table.version.facts["removed_rows"] = signs.agg(F.zeroifnull(F.sum("sign"))).first()[0]
 
 
 def with_unknown_drugs_named(glucose_tests: DataFrame) -> DataFrame:
@@ -31,21 +33,21 @@ def body_composition_dedup(
     spark: SparkSession, data_dir: Folders, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store the body compositions without repeated rows. Differing weighings all stay."""
-    weighings = read_checked(spark, data_dir, "body_compositions")
-    with output_table(spark, output_dir, "body_compositions").new_version() as version:
-        write_without_repeats(version, weighings)
-    return version.read()
+    table = WorkingTable(spark, data_dir, output_dir, "body_compositions")
+    with table.step("cleaning"):
+        remove_repeats(table)
+    return table.rows
 
 
 def medication_fill_unknown(
     spark: SparkSession, data_dir: Folders, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store the glucose tests with missing drugs named, and record ``updated_rows``."""
-    tests = read_checked(spark, data_dir, "glucose_tests")
-    with output_table(spark, output_dir, "glucose_tests").new_version() as version:
-        version.write(with_unknown_drugs_named(tests))
-        version.facts["updated_rows"] = tests.where(F.col(DRUG).isNull()).count()
-    return version.read()
+    table = WorkingTable(spark, data_dir, output_dir, "glucose_tests")
+    with table.step("cleaning") as version:
+        version.facts["updated_rows"] = table.rows.where(F.col(DRUG).isNull()).count()
+        table.write(with_unknown_drugs_named(table.rows))
+    return table.rows
 
 
 def implausible_vitals_delete(
@@ -59,8 +61,8 @@ def implausible_vitals_delete(
 
     By default those are swapped pressures and a pulse of 0. Rows where it is unknown stay.
     """
-    readings = read_checked(spark, data_dir, "vital_signs")
-    with output_table(spark, output_dir, "vital_signs").new_version() as version:
-        version.write(delete_rows(readings, F.expr(condition)))
-        version.facts["deleted_rows"] = readings.where(condition).count()
-    return version.read()
+    table = WorkingTable(spark, data_dir, output_dir, "vital_signs")
+    with table.step("cleaning") as version:
+        version.facts["deleted_rows"] = table.rows.where(condition).count()
+        table.write(delete_rows(table.rows, F.expr(condition)))
+    return table.rows

@@ -7,59 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gravida.maintenance.changes import (
-    AUDIT_LOG,
-    audit_log,
-    merged_parts,
-    not_yet_in,
-    stored_states,
-)
-from gravida.operators import change_feed
-from gravida.operators.change_feed import CHANGE_ID, LAST_CHANGE_ID
-from gravida.operators.joins import lookup
+from gravida.maintenance.audited import LOG_ROWS, MERGE, Demographics
+from gravida.maintenance.changes import merge_feed
 from gravida.operators.stacking import single_row
-from gravida.session import map_concurrently
-from gravida.sources.schemas import CHANGE_FEED, PARTICIPANT_ID
-from gravida.sources.scratch import stored
-from gravida.sources.store import QUARANTINE, StoredTable, output_table
-from gravida.sources.tables import Folders, is_provided_by, read_checked
+from gravida.sources.schemas import CHANGE_FEED
+from gravida.sources.tables import Folders, read_checked
 
 RUNS = "runs"
 
 DELIVERY_CUTS = ("2025-03-01", "2025-05-01", "2025-07-01")
 
 
-def load_delivery(table: StoredTable, delivery: DataFrame, run_number: int) -> None:
-    """Merge the changes that a stored demographics table has not seen, and publish one version.
+def load_delivery(table: Demographics, delivery: DataFrame, run_number: int) -> None:
+    """Merge the changes that demographics has not seen, and publish one version.
 
     Applied changes continue its audit log, refused ones its quarantine, and the part ``runs`` gets
     a row of counts. A change is stale if a later one was loaded before; it is only logged.
     """
-    before = table.current()
-    settled = stored_states(before)
-    deliveries = {
-        AUDIT_LOG: change_feed.applied_changes(delivery).distinct(),
-        QUARANTINE: change_feed.refused_changes(delivery),
-    }
-    applied, refused = map_concurrently(
-        table.spark, lambda part: stored(not_yet_in(before, part, deliveries[part])), deliveries
-    )
-    last_changes = settled.select(PARTICIPANT_ID, LAST_CHANGE_ID).dropna()
-    compared = lookup(applied.select(PARTICIPANT_ID, CHANGE_ID), last_changes, PARTICIPANT_ID)
-    logged = before.read(AUDIT_LOG).count() if before.locations(AUDIT_LOG) else 0
-
-    with table.new_version(keep_parts=True) as version:
-        version.write_parts(merged_parts(settled, change_feed.states_of_changes(applied)))
-        version.append_parts({AUDIT_LOG: audit_log(applied, logged), QUARANTINE: refused})
-        counted = {
-            "logged_count": applied,
-            "refused_count": refused,
-            "stale_count": compared.where(F.col(CHANGE_ID) < F.col(LAST_CHANGE_ID)),
-            "audit_rows": version.read(AUDIT_LOG),
-            "table_rows": version.read(),
-        }
-        counts = map_concurrently(table.spark, lambda rows: rows.count(), counted.values())
-        figures = [F.lit(count).cast("bigint").alias(name) for name, count in zip(counted, counts)]
+    with table.step(MERGE) as version:
+        counts = merge_feed(table, delivery)._asdict()
+        counts["audit_rows"] = version.progress.get(LOG_ROWS, 0)
+        counts["table_rows"] = table.rows.count()
+        figures = [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]
         run = single_row(table.spark).select(F.lit(run_number).alias("run_number"), *figures)
         version.append(run, RUNS)
 
@@ -77,9 +46,7 @@ def demographics_incremental_load(
     demographics. A delivery that is loaded again adds only what has arrived for it since.
     """
     feed = read_checked(spark, data_dir, CHANGE_FEED)
-    table = output_table(spark, output_dir, "demographics")
-    if not (table.current().locations(AUDIT_LOG) or is_provided_by(table, data_dir)):
-        table.replace(read_checked(spark, data_dir, "demographics"))
+    table = Demographics(spark, data_dir, output_dir)
     since = [F.col("received_at") >= F.lit(cut).cast("timestamp_ntz") for cut in sorted(cuts)]
     spans = zip([F.lit(True), *since], [*since, F.lit(False)])
     for number, (has_begun, has_ended) in enumerate(spans, 1):
@@ -89,4 +56,4 @@ def demographics_incremental_load(
     # The sizes are those after the run's last load that logged something, or else after its first.
     recency = F.when(F.col("logged_count") > 0, F.col("audit_rows")).otherwise(-F.col("audit_rows"))
     sizes = [F.max_by(name, recency).alias(name) for name in ("audit_rows", "table_rows")]
-    return table.read(RUNS).groupBy("run_number").agg(*added, *sizes)
+    return table.version.read(RUNS).groupBy("run_number").agg(*added, *sizes)

@@ -8,11 +8,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gravida.maintenance.backups import COLUMN_DIFFERENCES, back_up
+from gravida.maintenance.audited import Demographics
+from gravida.maintenance.backups import BACKUP, COLUMN_DIFFERENCES, back_up
 from gravida.operators.diff import column_differences
 from gravida.sources.schemas import PARTICIPANT_ID
 from gravida.sources.store import output_table
-from gravida.sources.tables import Folders, locate
+from gravida.sources.tables import Folders
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,10 @@ class Migration:
 
     def apply(self, table: DataFrame) -> DataFrame:
         """The migrated table. A value that its new type cannot hold becomes null."""
-        if present := [name for name in self.add if name in table.columns]:
+        if PARTICIPANT_ID in (*self.drop, *self.retype):
+            raise ValueError(f"{PARTICIPANT_ID} must stay as it is")
+        taken = {name.lower() for name in table.columns}
+        if present := [name for name in self.add if name.lower() in taken]:
             raise ValueError(f"The table already has the columns {present}")
         if absent := [name for name in (*self.drop, *self.retype) if name not in table.columns]:
             raise ValueError(f"The table has no columns {absent}")
@@ -51,13 +55,13 @@ def demographics_schema_migration(
     """Back up demographics, store it migrated, and say how each column differs from the backup.
 
     A migration that does not fit the table, such as one that was run before, stops the job before
-    it replaces the backup. Other jobs refuse a table that lacks their declared columns and types.
+    it replaces the backup. Values that it alters are audited. Afterwards, every job that needs no
+    dropped column runs on the migrated table, and ``restore_demographics`` brings the old one back.
     """
-    demographics = locate(spark, data_dir, "demographics").read(spark)
-    migrated = migration.apply(demographics)
-    backup = back_up(demographics, output_table(spark, output_dir, "demographics_backup"))
-    with output_table(spark, output_dir, "demographics").new_version(keep_parts=True) as version:
-        version.write(migrated)
-        differences = column_differences(version.read(), backup, PARTICIPANT_ID)
-        version.write(differences, COLUMN_DIFFERENCES)
+    table = Demographics(spark, data_dir, output_dir, checked=False)
+    migrated = migration.apply(table.rows)
+    backup = back_up(table.rows, output_table(spark, output_dir, BACKUP))
+    with table.step("migration") as version:
+        table.replace(migrated)
+        version.write(column_differences(table.rows, backup, PARTICIPANT_ID), COLUMN_DIFFERENCES)
     return version.read(COLUMN_DIFFERENCES)

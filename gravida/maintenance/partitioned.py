@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gravida.maintenance.audited import open_table
 from gravida.operators.stacking import stack_labelled
 from gravida.session import map_concurrently, shuffle_width
 from gravida.sources.layouts import BAND, HashLayout, RangeLayout
 from gravida.sources.schemas import PARTICIPANT_ID, SINGLE_ROW_TABLES
-from gravida.sources.store import QUARANTINE, ROWS, StoredTable, Version, output_table
-from gravida.sources.tables import Folders, read_all_checked, read_checked
+from gravida.sources.store import QUARANTINE, StoredTable, Version, output_table
+from gravida.sources.tables import Folders, read_checked
 
 # The clinical birth weight bands, and their edges in kg.
 BIRTH_WEIGHT_BANDS = RangeLayout(
@@ -112,14 +115,16 @@ def participant_bucket_layout(
     without a shuffle, so this one pays for all that follow. Later edits keep the buckets. Tables
     that repeat participants are left out, since a hot id would swamp its bucket.
     """
-    tables = read_all_checked(spark, data_dir, SINGLE_ROW_TABLES)
-    buckets = buckets or buckets_for(tables["demographics"])
+    opened = partial(open_table, spark, data_dir, output_dir)
+    tables = dict(zip(SINGLE_ROW_TABLES, map_concurrently(spark, opened, SINGLE_ROW_TABLES)))
+    buckets = buckets or buckets_for(tables["demographics"].rows)
 
     def store(name: str) -> DataFrame:
-        with output_table(spark, output_dir, name).new_version(keep_parts=True) as version:
-            version.buckets[ROWS] = buckets
-            version.write(tables[name])
-        return version.read().agg(F.count("*").alias("row_count"))
+        table = tables[name]
+        table.buckets = buckets
+        with table.step("layout"):
+            table.write(table.rows)
+        return table.rows.agg(F.count("*").alias("row_count"))
 
     return stack_labelled(dict(zip(tables, map_concurrently(spark, store, tables))), "table_name")
 

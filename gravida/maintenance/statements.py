@@ -1,36 +1,70 @@
-"""A user's own inserts, updates and deletes on demographics, each with its audit rows."""
+"""A user's own statements on the clinical tables, run one after the other and logged.
+
+A statement's condition and values are evaluated once, into a scratch table. Both the new rows and
+the log are made from that, so they agree even if the statement is random or reads the clock.
+"""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from typing import ClassVar, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
-from gravida.maintenance.changes import audited_values
+from gravida.maintenance.audited import AUDIT_LOG, DEMOGRAPHICS, as_changes, open_table
+from gravida.maintenance.changes import audited_values, enrol, merge_feed
+from gravida.maintenance.migration import Migration
+from gravida.maintenance.working_table import STEPS, WorkingTable
 from gravida.operators.change_feed import DELETE, INSERT, UPDATE
-from gravida.operators.edits import as_rows_of, delete_rows, require_new_keys, update_rows
-from gravida.operators.ordered import with_row_number
-from gravida.sources.schemas import PARTICIPANT_ID
-from gravida.sources.store import StoredTable, output_table
-from gravida.sources.tables import Folders, read_checked
+from gravida.operators.edits import as_rows_of, require_new_keys
+from gravida.operators.stacking import stack
+from gravida.session import run_concurrently
+from gravida.sources.files import scratch_folder
+from gravida.sources.schemas import CLINICAL_TABLES, PARTICIPANT_ID, SINGLE_ROW_TABLES
+from gravida.sources.scratch import scratch_scope, stored
+from gravida.sources.store import output_table
+from gravida.sources.tables import Folders
+
+# The part of a table that holds each value that an update assigned, before and after.
+ASSIGNMENTS = "assignments"
+ASSIGNMENT_COLUMNS = (
+    "statement_number int, table_name string, participant_id bigint, column_name string, "
+    "old_text string, new_text string, old_number double, new_number double"
+)
+
+# The progress of a table that says which statements of which named script it has been through.
+SCRIPTS = "scripts"
+
 
-EDIT_LOG = "edit_log"
+class Statement(Protocol):
+    """One step of a script."""
+
+    table: str
+
+    def run(self, table: WorkingTable) -> int:
+        """Within a step of the table, write and log the effect. Returns the rows it matched."""
 
 
 @dataclass(frozen=True)
 class Insert:
-    """Add rows with new ids. Columns that they omit are null."""
+    """Add rows. Columns that they omit are null. Where ids are unique, theirs must be new."""
 
     rows: DataFrame
+    table: str = DEMOGRAPHICS
 
-    def apply(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The table afterwards, and the changes to it."""
-        new_rows = as_rows_of(table, self.rows)
-        require_new_keys(table, new_rows, PARTICIPANT_ID)
-        return table.union(new_rows), _changes(new_rows, INSERT)
+    def run(self, table: WorkingTable) -> int:
+        new_rows, count = _evaluated(as_rows_of(table.rows, self.rows), F.lit(True))
+        if table.name in SINGLE_ROW_TABLES:
+            require_new_keys(table.rows, new_rows, PARTICIPANT_ID)
+        elif not new_rows.where(F.isnull(PARTICIPANT_ID)).isEmpty():
+            raise ValueError(f"Every row needs a {PARTICIPANT_ID}")
+        inserts = as_changes(new_rows, INSERT)
+        run_concurrently(table.spark, lambda: table.add(new_rows), lambda: table.audit(inserts))
+        return count
 
 
 @dataclass(frozen=True)
@@ -39,16 +73,38 @@ class Update:
 
     assignments: Mapping[str, str]
     where: str = "true"
+    table: str = DEMOGRAPHICS
 
-    def apply(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The table afterwards, and the changes to it, also those that alter nothing."""
-        types = dict(table.drop(PARTICIPANT_ID).dtypes)
-        if refused := sorted(self.assignments.keys() - types.keys()):
+    def run(self, table: WorkingTable) -> int:
+        schema, is_matched = table.rows.schema, F.col("_matched")
+        fields = [f for f in schema if f.name in self.assignments and f.name != PARTICIPANT_ID]
+        if refused := sorted(self.assignments.keys() - {field.name for field in fields}):
             raise ValueError(f"Cannot assign to {refused}")
-        values = {name: F.expr(sql).cast(types[name]) for name, sql in self.assignments.items()}
-        new_row = F.struct(*[values.get(name, F.col(name)).alias(name) for name in table.columns])
-        changes = _changes(table.where(self.where), UPDATE).withColumn("new_row", new_row)
-        return update_rows(table, values, F.expr(self.where)), changes
+        values = [F.expr(self.assignments[f.name]).cast(f.dataType).alias(f.name) for f in fields]
+        marked = _marked(table.rows, self.where)
+        marked, count = _evaluated(
+            marked.withColumn("_new", F.when(is_matched, F.struct(*values))), is_matched
+        )
+
+        def new_value(name: str) -> Column:
+            if name not in self.assignments:
+                return F.col(name)
+            return F.when(is_matched, F.col("_new")[name]).otherwise(F.col(name)).alias(name)
+
+        new_values = [new_value(name) for name in schema.names]
+        changes = marked.where(is_matched).select(
+            PARTICIPANT_ID,
+            F.lit(UPDATE).alias("op"),
+            F.struct(*schema.names).alias("old_row"),
+            F.struct(*new_values).alias("new_row"),
+        )
+        run_concurrently(
+            table.spark,
+            lambda: table.write(marked.select(new_values)),
+            lambda: table.audit(changes),
+            lambda: table.version.append(_assigned_values(table, changes, fields), ASSIGNMENTS),
+        )
+        return count
 
 
 @dataclass(frozen=True)
@@ -56,34 +112,136 @@ class Delete:
     """Remove the rows where a SQL condition holds."""
 
     where: str
+    table: str = DEMOGRAPHICS
 
-    def apply(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The table afterwards, and the changes to it."""
-        return delete_rows(table, F.expr(self.where)), _changes(table.where(self.where), DELETE)
+    def run(self, table: WorkingTable) -> int:
+        marked, count = _evaluated(_marked(table.rows, self.where), F.col("_matched"))
+        gone, left = (marked.where(test).drop("_matched") for test in ("_matched", "NOT _matched"))
+        deletes = as_changes(gone, DELETE)
+        run_concurrently(table.spark, lambda: table.write(left), lambda: table.audit(deletes))
+        return count
 
 
-Statement = Insert | Update | Delete
+@dataclass(frozen=True)
+class AddColumn:
+    """Add a column of a SQL type, null in every row. It matches no row and logs nothing."""
 
+    name: str
+    kind: str
+    table: str = DEMOGRAPHICS
 
-def run_statements(
+    def run(self, table: WorkingTable) -> int:
+        table.write(Migration(add={self.name: self.kind}).apply(table.rows))
+        return 0
+
+
+@dataclass(frozen=True)
+class Merge:
+    """Apply the changes of a feed that demographics has not seen."""
+
+    feed: DataFrame
+    table: ClassVar[str] = DEMOGRAPHICS
+
+    def run(self, table: WorkingTable) -> int:
+        return merge_feed(table, self.feed).logged_count
+
+
+@dataclass(frozen=True)
+class Enrol:
+    """Give the next ids to the inserts of a feed that still need one."""
+
+    feed: DataFrame
+    table: ClassVar[str] = DEMOGRAPHICS
+
+    def run(self, table: WorkingTable) -> int:
+        return enrol(table, self.feed)
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """What a statement did: which step of its table it was, and how many rows it matched."""
+
+    statement_number: int
+    table: WorkingTable
+    step_number: int
+    matched_rows: int
+
+
+def run_script(
     spark: SparkSession,
     data_dir: Folders,
     statements: Sequence[Statement],
     *,
     output_dir: str | None = None,
-) -> DataFrame:
-    """Run statements on demographics one after the other, and return the stored log of all edits.
+    name: str = "",
+) -> list[Outcome]:
+    """Run statements in order. Each publishes its table together with its log rows.
 
-    Each publishes the table together with its log rows, which also hold the time. Expressions are
-    evaluated for both, so they must not be random.
+    The statements of a script with a ``name`` run once in an output folder: after a stop, the same
+    call goes on where it was, and statements may be added at the end. Without one, all run anew.
     """
     if not statements:
         raise ValueError("Give something to insert, update or delete")
-    rows = read_checked(spark, data_dir, "demographics")
-    table = output_table(spark, output_dir, "demographics")
-    for number, statement in enumerate(statements, 1):
-        rows = _publish(table, *statement.apply(rows), number)
-    return table.read(EDIT_LOG).drop("changed_date")
+    names = dict.fromkeys(statement.table for statement in statements)
+    if unknown := [table for table in names if table not in CLINICAL_TABLES]:
+        raise ValueError(f"There are no clinical tables {unknown}")
+    folder = output_dir or scratch_folder(spark)
+    tables = {table: open_table(spark, data_dir, folder, table, logged=True) for table in names}
+
+    def run(number: int, statement: Statement) -> Outcome:
+        table = tables[statement.table]
+        record = table.version.progress.get(SCRIPTS, {}).get(name, {}).get(str(number))
+        if record is None:
+            with scratch_scope(), table.step(type(statement).__name__.lower(), number) as version:
+                record = {"step_number": version.progress[STEPS]}
+                record["matched_rows"] = statement.run(table)
+                version.facts |= {"statement_number": number, **record}
+                if name:
+                    done = version.progress.setdefault(SCRIPTS, {}).setdefault(name, {})
+                    done[str(number)] = record
+        return Outcome(number, table, **record)
+
+    return [run(number, statement) for number, statement in enumerate(statements, 1)]
+
+
+def script_name(statements: Sequence[Statement]) -> str:
+    """A name that only the same statements share. Those that hold rows have to be given one."""
+    if any(isinstance(value, DataFrame) for each in statements for value in vars(each).values()):
+        raise ValueError("A script that brings its own rows needs a name")
+    return hashlib.sha256(repr(list(statements)).encode()).hexdigest()[:16]
+
+
+def assigned_values(outcomes: Sequence[Outcome]) -> DataFrame:
+    """The stored log of the values that some statements assigned.
+
+    It has a row for each update, matched row and assigned column, even if the value stayed.
+    Numbers are in ``old_number`` and ``new_number``, and all else in ``old_text`` and ``new_text``.
+    """
+    nothing = outcomes[0].table.spark.read.schema(ASSIGNMENT_COLUMNS).parquet()
+    logs = [
+        table.version.read(ASSIGNMENTS).where(
+            F.col("step_number").isin([o.step_number for o in outcomes if o.table is table])
+        )
+        for table in dict.fromkeys(outcome.table for outcome in outcomes)
+        if table.version.locations(ASSIGNMENTS)
+    ]
+    return stack([nothing, *logs]).select(nothing.columns)
+
+
+def run_statements(
+    spark: SparkSession,
+    data_dir: Folders,
+    statements: Sequence[Statement],
+    *,
+    output_dir: str | None = None,
+    name: str = "",
+) -> DataFrame:
+    """Run a script on demographics, and return the audit rows of all statements so far."""
+    folder = output_dir or scratch_folder(spark)
+    run_script(spark, data_dir, statements, output_dir=folder, name=name)
+    log = output_table(spark, folder, DEMOGRAPHICS).read(AUDIT_LOG)
+    by_statements = log.dropna(subset="statement_number")
+    return by_statements.select("log_id", "statement_number", PARTICIPANT_ID, *audited_values())
 
 
 def edit_demographics(
@@ -106,20 +264,39 @@ def edit_demographics(
     return run_statements(spark, data_dir, statements, output_dir=output_dir)
 
 
-def _changes(rows: DataFrame, op: str) -> DataFrame:
-    return rows.withColumns({"op": F.lit(op), "old_row": F.struct("*"), "new_row": F.struct("*")})
+def _marked(rows: DataFrame, condition: str) -> DataFrame:
+    return rows.withColumn("_matched", F.expr(condition).eqNullSafe(True))
 
 
-def _publish(table: StoredTable, rows: DataFrame, changes: DataFrame, number: int) -> DataFrame:
-    with table.new_version(keep_parts=True) as version:
-        logged = version.read(EDIT_LOG).count() if version.locations(EDIT_LOG) else 0
-        entries = changes.select(PARTICIPANT_ID, *audited_values())
-        log = with_row_number(entries, [PARTICIPANT_ID], "position").select(
-            (F.col("position") + logged).alias("log_id"),
-            F.lit(number).alias("statement_number"),
-            *entries.columns,
-            F.lit(datetime.now(UTC)).alias("changed_date"),
-        )
-        version.write(rows)
-        version.append(log, EDIT_LOG)
-    return version.read()
+def _evaluated(rows: DataFrame, counts: Column) -> tuple[DataFrame, int]:
+    """The rows as one evaluation gave them, and how many of them count."""
+    observation = Observation()
+    written = stored(rows.observe(observation, F.count_if(counts).alias("rows")))
+    return written, observation.get["rows"]
+
+
+def _assigned_values(
+    table: WorkingTable, changes: DataFrame, fields: Sequence[StructField]
+) -> DataFrame:
+    def cell(field: StructField) -> Column:
+        is_number = isinstance(field.dataType, NumericType)
+        values = [
+            (F.col(f"{side}_row")[field.name] if applies else F.lit(None))
+            .cast(kind)
+            .alias(f"{side}_{suffix}")
+            for suffix, kind, applies in [
+                ("text", "string", not is_number),
+                ("number", "double", is_number),
+            ]
+            for side in ("old", "new")
+        ]
+        return F.struct(F.lit(field.name).alias("column_name"), *values)
+
+    return changes.select(
+        F.lit(table.version.progress[STEPS]).alias("step_number"),
+        F.lit(table.statement_number).cast("int").alias("statement_number"),
+        F.lit(table.name).alias("table_name"),
+        PARTICIPANT_ID,
+        F.inline(F.array(*map(cell, fields))),
+        F.localtimestamp().alias("changed_date"),
+    )

@@ -51,13 +51,21 @@ def applied_changes(feed: DataFrame) -> DataFrame:
 
 def refused_changes(feed: DataFrame) -> DataFrame:
     """Each change that takes no effect, once, with the ``reason``."""
-    reason = (
-        F.when(F.col("op").isNull() | ~is_op(*OPERATIONS), "unknown_operation")
+    refused = feed.where(~_applies().eqNullSafe(True))
+    # A stream remembers what it compares, and a batch is faster on whole rows.
+    once = refused.dropDuplicates([CHANGE_ID]) if feed.isStreaming else refused.distinct()
+    return once.withColumn("reason", refusal_reason())
+
+
+def refusal_reason() -> Column:
+    """Why a change takes no effect, or null if it does."""
+    return (
+        F.when(_applies(), None)
+        .when(F.col("op").isNull() | ~is_op(*OPERATIONS), "unknown_operation")
         .when(F.col(PARTICIPANT_ID).isNull(), "missing_participant_id")
         .when(is_view_delete(), "delete_through_view")
         .otherwise("missing_new_row")
     )
-    return feed.where(~_applies().eqNullSafe(True)).distinct().withColumn("reason", reason)
 
 
 def without_known(changes: DataFrame, known: DataFrame) -> DataFrame:
@@ -102,14 +110,6 @@ def overlay_states(settled: DataFrame, arriving: DataFrame) -> DataFrame:
     return untouched.unionByName(latest_states(may_win.unionByName(arriving)))
 
 
-def superseding_states(settled: DataFrame, arriving: DataFrame) -> DataFrame:
-    """Each participant's latest arriving state, unless the settled one is at least as late."""
-    held = settled.select(PARTICIPANT_ID, LAST_CHANGE_ID).dropna().toDF("held_id", "held_change")
-    same_participant = F.col("held_id") == F.col(PARTICIPANT_ID)
-    is_outdated = same_participant & (F.col("held_change") >= F.col(LAST_CHANGE_ID))
-    return latest_states(arriving).join(held, is_outdated, "left_anti")
-
-
 def live_rows(states: DataFrame) -> DataFrame:
     """The table that winning states describe, with each row's ``last_change_id``."""
     alive = states.where(F.col("details").isNotNull())

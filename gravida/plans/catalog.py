@@ -16,7 +16,9 @@ from gravida.analyses import (
     medication,
     outcome_risks,
     pregnancy,
+    recorded_changes,
     risk_factors,
+    screen_accuracy,
     vitals,
 )
 from gravida.maintenance import (
@@ -25,6 +27,7 @@ from gravida.maintenance import (
     cascade,
     changes,
     cleaning,
+    corrections,
     guards,
     history,
     incremental,
@@ -33,10 +36,10 @@ from gravida.maintenance import (
     stored_results,
 )
 from gravida.models import adjusted_odds, risk_scores
-from gravida.quality import constraints, keys, statistics
+from gravida.quality import constraints, keys, reconciliation, statistics
 from gravida.session import map_concurrently
 from gravida.sources.schemas import CHANGE_FEED, CLINICAL_TABLES
-from gravida.sources.tables import Folders, read_table
+from gravida.sources.tables import Folders, locate
 from gravida.streaming import audit, duplicate_guard, risk_flag, upsert
 
 SHARED_VIEWS = (
@@ -50,10 +53,14 @@ SHARED_VIEWS = (
     pregnancy.GESTATIONAL_DAYS,
 )
 
+# These read the change feed, which the report does without.
+FEED_VIEWS = (recorded_changes.LATEST_CHANGES,)
+
 # What the study report holds. These read the clinical tables only, and change none of them.
 STUDY_QUESTIONS = (
     adjusted_odds.gdm_adjusted_odds,
     cohort.bmi_categories,
+    cohort.bmi_profile,
     cohort.counselling_weight_change,
     cohort.ethnicity_age_counts,
     cohort.ethnicity_gdm_counts,
@@ -126,6 +133,8 @@ STUDY_QUESTIONS = (
     risk_factors.gdm_factor_correlations,
     risk_factors.gdm_own_and_family_history,
     risk_factors.gdm_risk_factor_shares,
+    screen_accuracy.ogtt_best_thresholds,
+    screen_accuracy.ogtt_threshold_accuracy,
     statistics.data_dictionary,
     statistics.table_statistics,
     vitals.arterial_pressure_distribution,
@@ -151,6 +160,7 @@ OTHER_JOBS = (
     cleaning.implausible_vitals_delete,
     cleaning.medication_fill_unknown,
     constraints.cohort_constraint_check,
+    corrections.cohort_correction_script,
     due_dates.consecutive_edd_pairs,
     duplicate_guard.stream_duplicate_guard,
     extracts.participant_codes,
@@ -162,6 +172,10 @@ OTHER_JOBS = (
     migration.demographics_schema_migration,
     partitioned.birth_weight_partition_load,
     partitioned.participant_bucket_layout,
+    reconciliation.changes_of_unknown_participants,
+    reconciliation.feed_id_reconciliation,
+    recorded_changes.gdm_latest_changes,
+    recorded_changes.medication_trail,
     risk_flag.stream_high_risk_flag,
     risk_scores.gdm_risk_scores,
     statistics.common_value_estimates,
@@ -183,6 +197,8 @@ def register_shared_views(spark: SparkSession, data_dir: Folders) -> None:
 def run_sql(spark: SparkSession, data_dir: Folders, *, statement: str) -> DataFrame:
     """Answer a question of your own, in Spark SQL over the tables and the shared views."""
     for name in (*CLINICAL_TABLES, CHANGE_FEED):
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        locate(spark, data_dir, name).read(spark).createOrReplaceTempView(name)
     register_shared_views(spark, data_dir)
+    for view in FEED_VIEWS:
+        view.register(spark, data_dir)
     return spark.sql(statement)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +13,23 @@ from pyspark.sql import functions as F
 
 from gravida.analyses.vitals import ranked_arterial_pressures
 from gravida.maintenance import backfills, backups, changes, cleaning, partitioned, stored_results
-from gravida.operators import change_feed
+from gravida.maintenance.audited import AUDIT_LOG, MERGE, Demographics, open_table
+from gravida.maintenance.working_table import WorkingTable
 from gravida.operators.stacking import stack_labelled
 from gravida.plans.resume import build_once
 from gravida.session import map_concurrently
 from gravida.sources.files import scratch_folder
-from gravida.sources.schemas import CHANGE_FEED, PARTICIPANT_ID
-from gravida.sources.store import QUARANTINE, ROWS, Version, output_table
+from gravida.sources.schemas import CHANGE_FEED, CLINICAL_TABLES, PARTICIPANT_ID
+from gravida.sources.store import Version, output_table
 from gravida.sources.tables import Folders, fingerprint, read_all_checked
 
 
 @dataclass(frozen=True)
 class Step:
-    """One stored table. ``write`` gets its new version, its input tables and its options."""
+    """One stored table. ``write`` gets its new version, its input tables and its options.
+
+    A clinical table is its own first input. It is handed over opened for writing, in place of both.
+    """
 
     output: str
     inputs: Sequence[str]
@@ -47,7 +52,7 @@ def study_tables_refresh(
     Birth years are as of the current year unless ``as_of_year`` names another.
     """
     steps = [
-        Step("body_compositions", ["body_compositions"], cleaning.write_without_repeats),
+        Step("body_compositions", ["body_compositions"], cleaning.remove_repeats),
         Step(
             "demographics",
             ["demographics", CHANGE_FEED],
@@ -62,7 +67,7 @@ def study_tables_refresh(
     ]
     versions = run_steps(spark, data_dir, output_dir or scratch_folder(spark), steps)
     outputs = {name: version.read() for name, version in versions.items()}
-    outputs["demographics_audit"] = versions["demographics"].read(changes.AUDIT_LOG)
+    outputs["demographics_audit"] = versions["demographics"].read(AUDIT_LOG)
     sizes = [
         F.count("*").alias("row_count"),
         F.count_distinct(PARTICIPANT_ID).alias("participant_count"),
@@ -81,38 +86,32 @@ def run_steps(
     tables = read_all_checked(spark, data_dir, needed)
 
     def run(stamped: tuple[Step, str]) -> Version:
-        step, stamp = stamped
+        step, files = stamped
         inputs = [tables[name] for name in step.inputs]
-        return build_once(
-            output_table(spark, output_dir, step.output),
-            f"files {stamp}, options {step.options}",
-            lambda version: step.write(version, *inputs, **step.options),
-        )
+        stamp, write = f"files {files}, options {step.options}", partial(step.write, **step.options)
+        if step.output in CLINICAL_TABLES:
+            table = open_table(spark, data_dir, output_dir, step.output)
+            draft = table.step(MERGE)
+            return build_once(table.stored, stamp, lambda _: write(table, *inputs[1:]), draft)
+        output = output_table(spark, output_dir, step.output)
+        return build_once(output, stamp, lambda version: write(version, *inputs))
 
     versions = map_concurrently(spark, run, zip(steps, stamps))
     return {step.output: version for step, version in zip(steps, versions)}
 
 
 def _write_demographics(
-    version: Version, demographics: DataFrame, feed: DataFrame, *, seed: int, as_of_year: int
+    table: Demographics, feed: DataFrame, *, seed: int, as_of_year: int
 ) -> None:
     """Merge first and derive afterwards, so that the derived columns fit the changed rows."""
-    given, arriving = change_feed.states_of_table(demographics), change_feed.states_of_changes(feed)
-    merged = changes.merged_parts(given, arriving)
-    aged = backfills.with_imputed_age(merged[ROWS], seed, as_of_year)
-    version.write_parts(
-        {
-            **merged,
-            ROWS: backfills.with_high_risk_flag(aged),
-            changes.AUDIT_LOG: changes.audit_log(feed),
-            QUARANTINE: change_feed.refused_changes(feed),
-        }
-    )
-
-
-def _write_glucose_tests(version: Version, glucose_tests: DataFrame) -> None:
-    predicted = backfills.with_therapy_prediction(glucose_tests)
-    version.write(cleaning.with_unknown_drugs_named(predicted))
+    changes.merge_feed(table, feed)
+    aged = backfills.with_imputed_age(table.rows, seed, as_of_year)
+    table.write(backfills.with_high_risk_flag(aged))
+
+
+def _write_glucose_tests(table: WorkingTable) -> None:
+    predicted = backfills.with_therapy_prediction(table.rows)
+    table.write(cleaning.with_unknown_drugs_named(predicted))
 
 
 def _write_gdm_patients(version: Version, glucose_tests: DataFrame) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from gravida import __version__
 from gravida.sources.store import StoredTable, Version
@@ -13,18 +14,24 @@ log = logging.getLogger(__name__)
 BUILT_FROM = "built_from"
 
 
-def build_once(table: StoredTable, inputs: str, build: Callable[[Version], None]) -> Version:
+def build_once(
+    table: StoredTable,
+    inputs: str,
+    build: Callable[[Version], None],
+    draft: AbstractContextManager[Version] | None = None,
+) -> Version:
     """The table's version for ``inputs``, which ``build`` writes unless it is the current one.
 
     ``inputs`` is any text that changes when the result would. It is published together with the
-    rows, so no separate record of progress can disagree with what is stored.
+    rows, so no separate record of progress can disagree with what is stored. The new version starts
+    out empty, unless a ``draft`` provides it.
     """
     stamp = f"{inputs}, gravida {__version__}"
     current = table.current()
     if current.facts.get(BUILT_FROM) == stamp:
         log.info("%s is up to date", table.path)
         return current
-    with table.new_version() as version:
+    with draft or table.new_version() as version:
         build(version)
         version.facts[BUILT_FROM] = stamp
     return version

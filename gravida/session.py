@@ -1,9 +1,13 @@
-"""Session set-up, and the two things that jobs ask of whichever session they are given."""
+"""Session set-up, and what jobs ask of whichever session they are given."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager
+from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,13 +18,31 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+RELEASED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# The state of a stream lies on disk and not in the heap, and a batch uploads only what it changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20)}
+
 DEFAULT_SETTINGS = {
+    **RELEASED_SHUFFLES,
+    **STATE_ON_DISK,
+    **SMALL_ARROW_BATCHES,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording a Python call site for every Column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowers_lock = Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and shuffle width are left to ``spark-submit``."""
@@ -28,6 +50,28 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("gravida").config(map=config).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Lend a session the settings that it lacks, until the last thread has left such a block.
+
+    A session from ``build_session`` has those that the library asks for, and is not touched.
+    """
+    with _borrowers_lock:
+        lent = [n for n in settings if _borrowers[spark, n] or spark.conf.get(n, None) is None]
+        for name in lent:
+            spark.conf.set(name, settings[name])
+            _borrowers[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _borrowers_lock:
+            for name in lent:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -44,9 +88,17 @@ def map_concurrently(
     """
     pool = ThreadPoolExecutor(CONCURRENT_JOBS)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         wait(futures)
     finally:
         # Only after an interrupt is anything left to cancel.
         pool.shutdown(cancel_futures=True)
     return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """``map_concurrently`` for a few different actions."""
+    return map_concurrently(spark, lambda action: action(), actions)

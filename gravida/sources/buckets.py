@@ -20,6 +20,9 @@ from gravida.sources.schemas import PARTICIPANT_ID
 
 log = logging.getLogger(__name__)
 
+# The fact of a version that says in how many buckets its rows were written.
+BUCKETS = "buckets"
+
 
 def write_bucketed(rows: DataFrame, path: str, buckets: int) -> None:
     """Write one sorted file per bucket into a new folder."""

@@ -70,6 +70,10 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(hidden, target):
             raise FileExistsError(target.toString())
 
+    def remove(self) -> None:
+        """Delete the folder. This is for scratch folders that the caller has made itself."""
+        self._fs.delete(self._path, True)
+
     def new_temporary_folder(self, context: SparkContext) -> str:
         """Create a subfolder with a fresh name, which goes away when Spark is stopped or exits."""
         created = self._new_path(self._path, f"gravida-{uuid.uuid4().hex}")

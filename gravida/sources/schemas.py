@@ -6,6 +6,7 @@ but stray codes occur, so rules test for 1 or 0 and never for "not 0".
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 PARTICIPANT_ID = "participant_id"
@@ -158,6 +159,15 @@ class SchemaMismatchError(ValueError):
     """Rows do not have the columns and types that were declared for their table."""
 
 
+def as_declared(rows: DataFrame, table: str) -> DataFrame:
+    """Those of a table's declared columns that ``rows`` has, in their declared types."""
+    declared = [(field.name, field.dataType.simpleString()) for field in SCHEMAS[table]]
+    if rows.dtypes == declared:
+        return rows
+    present = [(name, kind) for name, kind in declared if name in rows.columns]
+    return rows.selectExpr(*[f"try_cast({name} AS {kind}) AS {name}" for name, kind in present])
+
+
 def require_schema(expected: T.StructType, found: T.StructType, table: str) -> None:
     """Stop with a list of the differences unless ``found`` has the expected columns and types."""
     if differences := schema_differences(expected, found):

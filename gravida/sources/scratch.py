@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 
-from gravida.sources.files import scratch_folder
+from gravida.session import RELEASED_SHUFFLES, unless_set
+from gravida.sources.files import Folder, scratch_folder
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -14,16 +19,35 @@ def stored(rows: DataFrame) -> DataFrame:
 
     Unlike a cache this survives lost executors, and unlike a checkpoint it is compressed and read
     by column. The shuffle files that led to it are released at once, unless the session has its
-    own setting for that.
+    own setting for that. It lasts to the end of the enclosing ``scratch_scope``, or of the session.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    unset = spark.conf.get(_RELEASE_SHUFFLES, None) is None
-    if unset:
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    return _store(rows, _made_in_scope.get([]))
+
+
+def stored_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """``stored(build())``, after which the tables that ``build`` stored on the way are removed."""
+    outer = _made_in_scope.get([])
+    with scratch_scope():
+        return _store(build(), outer)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that are stored within the block when it ends."""
+    made: list[Folder] = []
+    token = _made_in_scope.set(made)
     try:
-        rows.write.parquet(path, compression="zstd")
+        yield
     finally:
-        if unset:
-            spark.conf.unset(_RELEASE_SHUFFLES)
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def _store(rows: DataFrame, made: list[Folder]) -> DataFrame:
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    made.append(Folder(spark, path))
+    with unless_set(spark, RELEASED_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)

@@ -7,10 +7,10 @@ the new version::
     demographics/
         _versions/0000000002.json      the greatest number is the current version
         rows-5f1c.../                  plain Parquet
-        audit-90ab.../
+        audit_log-90ab.../
 
 A job that stops early has published nothing, and readers of an older version are never disturbed,
-because nothing is removed. A table takes one writer at a time.
+because nothing is removed. Of two writers that start from the same version, the slower one stops.
 """
 
 from __future__ import annotations
@@ -18,18 +18,18 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gravida.session import map_concurrently
-from gravida.sources.buckets import read_bucketed, write_bucketed
 from gravida.sources.files import Folder, scratch_folder
+from gravida.sources.names import move_names
 from gravida.sources.schemas import require_schema
 
 log = logging.getLogger(__name__)
@@ -37,29 +37,24 @@ log = logging.getLogger(__name__)
 ROWS = "rows"
 QUARANTINE = "quarantine"
 
-# This many appended folders of one size class are rewritten as one, so a table that a stream has
-# appended to n times has about log(n) folders and each row was rewritten about log(n) times.
-FOLDERS_PER_MERGE = 16
-
-# These are called with each version that this application publishes.
-PUBLICATION_LISTENERS: list[Callable[[Version], None]] = []
+_RECORDED = ("number", "schemas", "folders", "facts", "progress")
 
 
 @dataclass
 class Version:
-    """One state of a stored table: its rows, companion parts such as an audit, and job facts.
+    """One state of a stored table: its rows, and companion parts such as an audit.
 
-    ``folders`` maps each part to its folders, and each folder to the number of writes it holds.
-    ``buckets`` gives the number of buckets of each part that is laid out by participant.
+    ``facts`` describe this version alone. ``progress`` is handed on with the parts, and tells the
+    next writer how far the earlier ones came.
     """
 
     spark: SparkSession
     path: str
     number: int = 0
     schemas: dict[str, dict] = field(default_factory=dict)
-    folders: dict[str, dict[str, int]] = field(default_factory=dict)
-    buckets: dict[str, int] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
     facts: dict[str, Any] = field(default_factory=dict)
+    progress: dict[str, Any] = field(default_factory=dict)
 
     def locations(self, part: str = ROWS) -> list[str]:
         """The Parquet folders of a part, for other tools to read. Empty if nothing was written."""
@@ -77,74 +72,39 @@ class Version:
 
     def read(self, part: str = ROWS) -> DataFrame:
         """The rows of a part."""
-        return self._read_folders(self.locations(part), part)
-
-    def read_partitions(self, part: str, column: str, values: Iterable[int]) -> DataFrame:
-        """Some partitions of a part, without their ``column``. The others are not even listed."""
-        wanted = {f"{column}={value}" for value in values}
-        paths = [
-            f"{folder}/{name}"
-            for folder in self.locations(part)
-            for name in wanted.intersection(Folder(self.spark, folder).names(f"{column}=*"))
-        ]
-        others = StructType([field for field in self.schema(part) if field.name != column])
-        return self.spark.read.schema(others).parquet(*paths)
-
-    def size_in_bytes(self, part: str = ROWS) -> int:
-        """How much storage a part takes."""
-        return sum(Folder(self.spark, folder).size_in_bytes() for folder in self.locations(part))
+        return self.spark.read.schema(self.schema(part)).parquet(*self.locations(part))
 
     def clear(self, schema: StructType, part: str = ROWS) -> None:
         """Make a part empty, with the given columns."""
         self.schemas[part] = schema.jsonValue()
-        self.folders[part] = {}
+        self.folders[part] = []
+
+    def new_folder(self, part: str = ROWS) -> str:
+        """Add a folder to a part, for the caller to write."""
+        self.folders[part].append(f"{part}-{uuid.uuid4().hex}")
+        return self.locations(part)[-1]
 
     def write(self, rows: DataFrame, part: str = ROWS, partition_by: Sequence[str] = ()) -> None:
-        """Replace the rows of a part. One that has buckets keeps them."""
+        """Replace the rows of a part."""
         self.clear(rows.schema, part)
-        self._add_folder(rows, part, partition_by, writes=1)
+        rows.write.parquet(self.new_folder(part), partitionBy=list(partition_by) or None)
 
     def write_parts(self, parts: Mapping[str, DataFrame]) -> None:
         """Replace several parts, side by side."""
         map_concurrently(self.spark, lambda part: self.write(parts[part], part), parts)
 
-    def append(self, rows: DataFrame, part: str = ROWS, partition_by: Sequence[str] = ()) -> None:
-        """Add rows to a part, creating it if need be. One that has buckets is rewritten."""
+    def append(self, rows: DataFrame, part: str = ROWS) -> DataFrame:
+        """Add rows to a part without partitions, creating it if need be, and read them back."""
         if part not in self.schemas:
             self.clear(rows.schema, part)
         require_schema(self.schema(part), rows.schema, self.path)
-        if part in self.buckets:
-            self.write(self.read(part).unionByName(rows), part)
-            return
-        folders, writes = self.folders[part], 1
-        self._add_folder(rows, part, partition_by, writes)
-        while len(peers := [f for f in folders if folders[f] == writes]) >= FOLDERS_PER_MERGE:
-            merged = self._read_folders([f"{self.path}/{peer}" for peer in peers], part)
-            writes = sum(folders.pop(peer) for peer in peers)
-            self._add_folder(merged.hint("rebalance", *partition_by), part, partition_by, writes)
+        rows.write.parquet(folder := self.new_folder(part))
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def append_parts(self, parts: Mapping[str, DataFrame]) -> None:
         """Add rows to several parts, side by side."""
         map_concurrently(self.spark, lambda part: self.append(parts[part], part), parts)
 
-    def _read_folders(self, paths: Sequence[str], part: str) -> DataFrame:
-        schema = self.schema(part)
-        if paths and part in self.buckets:
-            return read_bucketed(self.spark, *paths, schema, self.buckets[part])
-        # One by one, because Spark finds partition columns below a single root only.
-        reads = [self.spark.read.schema(schema).parquet(path) for path in paths]
-        return reduce(DataFrame.union, reads or [self.spark.read.schema(schema).parquet()])
-
-    def _add_folder(
-        self, rows: DataFrame, part: str, partition_by: Sequence[str], writes: int
-    ) -> None:
-        folder = f"{part}-{uuid.uuid4().hex}"
-        self.folders[part][folder] = writes
-        if part in self.buckets:
-            write_bucketed(rows, f"{self.path}/{folder}", self.buckets[part])
-        else:
-            rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
-
 
 class StoredTable:
     """A folder that holds the published versions of one table."""
@@ -157,8 +117,8 @@ class StoredTable:
     def current(self) -> Version:
         """The latest published version. It has number 0 and no parts if there is none yet."""
         name = self._versions.last_name("*.json")
-        state = json.loads(self._versions.read_text(name)) if name else {}
-        return Version(self.spark, self.path, **state)
+        record = json.loads(self._versions.read_text(name)) if name else {}
+        return Version(self.spark, self.path, **{k: record[k] for k in _RECORDED if k in record})
 
     def exists(self) -> bool:
         """Whether any version was published."""
@@ -169,22 +129,26 @@ class StoredTable:
         return self.current().read(part)
 
     @contextmanager
-    def new_version(self, *, keep_parts: bool = False) -> Iterator[Version]:
+    def new_version(
+        self, *, keep_parts: bool = False, after: Version | None = None
+    ) -> Iterator[Version]:
         """Prepare the next version, and publish it if the block ends without an error.
 
-        It starts out empty, or with the parts of the current version. It always inherits the
-        buckets, and never the facts.
+        It starts out empty, or with the parts and progress of the one before. That is the current
+        one, or else ``after``: the one that the caller has read. If another version has followed
+        it, publishing raises ``FileExistsError``.
         """
-        current = self.current()
-        draft = Version(self.spark, self.path, current.number + 1, buckets=current.buckets)
+        before = after or self.current()
+        draft = Version(self.spark, self.path, before.number + 1)
         if keep_parts:
-            draft.schemas, draft.folders = current.schemas, current.folders
+            draft.schemas, draft.progress = dict(before.schemas), deepcopy(before.progress)
+            draft.folders = {part: list(names) for part, names in before.folders.items()}
         yield draft
-        state = {key: value for key, value in vars(draft).items() if key not in ("spark", "path")}
-        self._versions.add_text(f"{draft.number:010d}.json", json.dumps(state))
+        record = {key: getattr(draft, key) for key in _RECORDED}
+        self._versions.add_text(f"{draft.number:010d}.json", json.dumps(record))
         log.info("Published version %d of %s %s", draft.number, self.path, draft.facts or "")
-        for listener in PUBLICATION_LISTENERS:
-            listener(draft)
+        if draft.locations():
+            move_names(self.spark, self.path, draft.glob(), draft.schema())
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish ``rows`` in place of the table's, and read them back. Its other parts stay."""

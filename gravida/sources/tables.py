@@ -3,6 +3,9 @@
 A table is either delivered, as a Parquet file or folder ``NAME.parquet``, or stored by a job as
 ``NAME``. ``data_dir`` may be a list of folders, and the first that has a table provides it. So
 ``["TABLES", "DATA"]`` reads what the jobs have cleaned, and the rest as delivered.
+
+Delivered files are checked against the declared schema. A stored table has whatever columns its
+writers gave it on purpose, so that work goes on after one was added, dropped or retyped.
 """
 
 from __future__ import annotations
@@ -16,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gravida.session import map_concurrently
+from gravida.sources.buckets import BUCKETS, read_bucketed
 from gravida.sources.files import Folder
-from gravida.sources.schemas import DERIVED_COLUMNS, SCHEMAS, require_schema
+from gravida.sources.schemas import DERIVED_COLUMNS, SCHEMAS, as_declared, require_schema
 from gravida.sources.store import StoredTable, Version
 
 Folders = str | Sequence[str]
@@ -32,7 +36,22 @@ class Location:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table with the columns it is stored with."""
-        return self.version.read() if self.version else spark.read.parquet(self.path)
+        return stored_rows(self.version) if self.version else spark.read.parquet(self.path)
+
+    def read_declared(self, spark: SparkSession, name: str) -> DataFrame:
+        """The table as ``read_table`` gives it."""
+        rows, declared = self.read(spark), SCHEMAS[name]
+        if not self.version:
+            present = StructType([field for field in rows.schema if field.name in declared.names])
+            require_schema(declared, present, name)
+        return as_declared(rows, name)
+
+
+def stored_rows(version: Version) -> DataFrame:
+    """The rows of a version, by their buckets if they were written in some."""
+    if buckets := version.facts.get(BUCKETS):
+        return read_bucketed(version.spark, *version.locations(), version.schema(), buckets)
+    return version.read()
 
 
 def locate(spark: SparkSession, data_dir: Folders, name: str) -> Location:
@@ -58,24 +77,26 @@ def folders_in(data_dir: Folders) -> list[str]:
 
 
 def read_table(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
-    """The declared columns of a table. It stops if one is missing or has another type."""
-    stored, declared = locate(spark, data_dir, name).read(spark), SCHEMAS[name]
-    present = StructType([field for field in stored.schema if field.name in declared.names])
-    require_schema(declared, present, name)
-    return stored if stored.columns == declared.names else stored.select(declared.names)
+    """The declared columns of a table, in their declared types.
+
+    It stops if delivered files lack one, or hold another type. A column that was dropped from a
+    stored table stops only the queries that use it.
+    """
+    return locate(spark, data_dir, name).read_declared(spark, name)
 
 
 def read_checked(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
-    """A table as stored, after checking it against its declared schema.
+    """A table with all its columns.
 
     Jobs that store a table's rows read this way. It keeps the columns that other jobs derived, and
-    stops at an unknown one, which would otherwise be lost.
+    stops at an unknown one in delivered files.
     """
-    stored = locate(spark, data_dir, name).read(spark)
-    derived = DERIVED_COLUMNS.get(name, ())
-    delivered = StructType([field for field in stored.schema if field.name not in derived])
-    require_schema(SCHEMAS[name], delivered, name)
-    return stored
+    location = locate(spark, data_dir, name)
+    rows, derived = location.read(spark), DERIVED_COLUMNS.get(name, ())
+    if not location.version:
+        delivered = StructType([field for field in rows.schema if field.name not in derived])
+        require_schema(SCHEMAS[name], delivered, name)
+    return rows
 
 
 def read_all_checked(
@@ -95,15 +116,17 @@ def read_all_as_stored(
 
 
 def stream_table(
-    spark: SparkSession, data_dir: Folders, name: str, *, bytes_per_batch: int
+    spark: SparkSession, data_dir: Folders, name: str, *, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """A table's files as a stream, after checking them against the declared schema."""
-    read_checked(spark, data_dir, name)
+    schema = read_checked(spark, data_dir, name).schema
     # The file source takes a plain path for a folder. An empty glob lets a file match too.
     file_or_folder = locate(spark, data_dir, name).path + "{}"
     # By default it would also skip a new file that is dated a week before the newest one.
-    options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "365000d"}
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(file_or_folder)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "365000d")
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return as_declared(reader.parquet(file_or_folder), name)
 
 
 def stored_row_id() -> Column:

@@ -1,35 +1,27 @@
 """Queries and copies that other queries can use by name.
 
-Views and table functions are defined as SQL text over the paths of delivered tables. Spark resolves
-such text anew on every use, and so sees files that arrived since. A stored table is bound to its
-current version, and whenever this application publishes another, the views over it are defined
-again. After another application has published, register them again to follow it.
+Views and table functions are SQL text, which Spark resolves anew on every use. So they see files
+that were delivered since, and each version of a stored table that a job publishes. Each can be
+registered in one session, or published in a database for all sessions that share the catalog.
 """
 
 from __future__ import annotations
 
-import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gravida.session import map_concurrently
+from gravida.session import map_concurrently, run_concurrently
 from gravida.sources.files import Folder
-from gravida.sources.schemas import SchemaMismatchError
+from gravida.sources.names import define_view, quoted, temporary_database, temporary_name
 from gravida.sources.scratch import stored
-from gravida.sources.store import PUBLICATION_LISTENERS, Version, output_table
-from gravida.sources.tables import Folders, folders_in, locate, read_table
-
-log = logging.getLogger(__name__)
+from gravida.sources.store import StoredTable, output_table
+from gravida.sources.tables import Folders, folders_in, read_table
 
 _TABLE = re.compile(r"\{([a-z_]+)\}")
 
-_registered: WeakKeyDictionary[SparkSession, dict[View | TableFunction, Folders]]
-_registered = WeakKeyDictionary()
-
 
 @dataclass(frozen=True)
 class View:
@@ -38,18 +30,17 @@ class View:
     name: str
     query: str
 
-    def register(self, spark: SparkSession, data_dir: Folders) -> None:
-        """Define the view in this session, over the tables in ``data_dir``."""
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {self.name} AS {_bind(self, spark, data_dir)}")
-
-    def drop(self, spark: SparkSession) -> None:
-        """Remove the view from this session."""
-        spark.catalog.dropTempView(self.name)
+    def register(self, spark: SparkSession, data_dir: Folders) -> Mapping[str, DataFrame]:
+        """Define the view in this session. Returns the tables of ``data_dir`` that it reads."""
+        return _register(spark, data_dir, f"VIEW {self.name} AS", self.query)
 
     def open(self, spark: SparkSession, data_dir: Folders) -> DataFrame:
         """Define the view and return its rows."""
-        self.register(spark, data_dir)
-        return spark.table(self.name)
+        return spark.sql(self.query, **self.register(spark, data_dir))
+
+    def publish(self, spark: SparkSession, database: str) -> None:
+        """Define the view in a database, over the tables there."""
+        define_view(spark, database, self.name, _in_database(self.query, database))
 
 
 @dataclass(frozen=True)
@@ -60,16 +51,18 @@ class TableFunction:
     parameters: str
     query: str
 
-    def register(self, spark: SparkSession, data_dir: Folders) -> None:
-        """Define the function in this session, over the tables in ``data_dir``."""
-        spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {self.name}({self.parameters}) "
-            f"RETURNS TABLE RETURN {_bind(self, spark, data_dir)}"
-        )
+    def register(self, spark: SparkSession, data_dir: Folders) -> Mapping[str, DataFrame]:
+        """Define the function in this session. Returns the tables of ``data_dir`` that it reads."""
+        return _register(spark, data_dir, f"FUNCTION {self._signature}", self.query)
 
-    def drop(self, spark: SparkSession) -> None:
-        """Remove the function from this session."""
-        spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {self.name}")
+    def publish(self, spark: SparkSession, database: str) -> None:
+        """Define the function in a database, over the tables there."""
+        body = _in_database(self.query, database)
+        spark.sql(f"CREATE OR REPLACE FUNCTION {quoted(database)}.{self._signature} {body}")
+
+    @property
+    def _signature(self) -> str:
+        return f"{self.name}({self.parameters}) RETURNS TABLE RETURN"
 
 
 class MaterializedView:
@@ -105,38 +98,34 @@ def session_copy(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def _bind(view: View | TableFunction, spark: SparkSession, data_dir: Folders) -> str:
-    """A view's query over checked tables. The view is noted, so that it can follow them."""
-
-    def in_sql(table: str) -> str:
-        location, rows = locate(spark, data_dir, table), read_table(spark, data_dir, table)
-        if not location.version:
-            return f"parquet.`{location.path.replace('`', '``')}`"
-        rows.createOrReplaceTempView(source := f"_{table}_for_{view.name}")
-        return source
-
-    tables = sorted(set(_TABLE.findall(view.query)))
-    sources = dict(zip(tables, map_concurrently(spark, in_sql, tables)))
-    _registered.setdefault(spark, {})[view] = data_dir
-    return _TABLE.sub(lambda table: sources[table[1]], view.query)
-
-
-def _follow(version: Version) -> None:
-    """Define the views over a table again. One that no longer fits is dropped, not left stale."""
-    table, path = version.path.rpartition("/")[2], Folder(version.spark, version.path).full_path()
-
-    def reads_it(view: View | TableFunction, data_dir: Folders) -> bool:
-        places = (Folder(version.spark, f"{folder}/{table}") for folder in folders_in(data_dir))
-        return table in _TABLE.findall(view.query) and path in map(Folder.full_path, places)
-
-    for spark, views in list(_registered.items()):
-        for view, data_dir in list(views.items()):
-            if spark.sparkContext is version.spark.sparkContext and reads_it(view, data_dir):
-                try:
-                    view.register(spark, data_dir)
-                except SchemaMismatchError as mismatch:
-                    log.warning("Dropped %s: %s", view.name, mismatch)
-                    view.drop(spark)
-
-
-PUBLICATION_LISTENERS.append(_follow)
+def _register(
+    spark: SparkSession, data_dir: Folders, head: str, query: str
+) -> dict[str, DataFrame]:
+    """Check a query's tables and give them names, then define the query over these."""
+    tables, folders = sorted(set(_TABLE.findall(query))), folders_in(data_dir)
+    checked, names = run_concurrently(
+        spark,
+        lambda: map_concurrently(spark, lambda table: read_table(spark, folders, table), tables),
+        lambda: map_concurrently(spark, lambda table: _name_table(spark, folders, table), tables),
+    )
+    body = _TABLE.sub(lambda table: names[tables.index(table[1])], query)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY {head} {body}")
+    return dict(zip(tables, checked))
+
+
+def _name_table(spark: SparkSession, folders: list[str], table: str) -> str:
+    """A name for the first folder's table. Until that exists, it stands for the others'."""
+    first, *others = folders
+    name = temporary_name(spark, [f"{folder}/{table}" for folder in folders])
+    if StoredTable(spark, f"{first}/{table}").current().locations():
+        read_table(spark, first, table).createOrReplaceGlobalTempView(name)
+    else:
+        delivered = f"{first}/{table}.parquet"
+        is_here = not others or Folder(spark, delivered).exists()
+        source = f"parquet.{quoted(delivered)}" if is_here else _name_table(spark, others, table)
+        spark.sql(f"CREATE OR REPLACE GLOBAL TEMPORARY VIEW {name} AS SELECT * FROM {source}")
+    return f"{temporary_database(spark)}.{name}"
+
+
+def _in_database(query: str, database: str) -> str:
+    return _TABLE.sub(lambda table: f"{quoted(database)}.{table[1]}", query)

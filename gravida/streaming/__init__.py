@@ -5,5 +5,6 @@ with the same ``output_dir``, on a schedule or after a failure, and it goes on w
 With ``poll_seconds`` it keeps running instead, and looks for new files that often.
 
 None uses a watermark: a repeated delivery or a reused id must be recognised however late it comes.
-What has to be remembered is kept in the output table itself, and not in executor state.
+What has to be remembered is Spark's keyed state. It lies in RocksDB, unless the session names
+another store, and is saved with the checkpoint. A batch reads and writes only its own keys.
 """

@@ -1,26 +1,43 @@
-"""The audit table, kept from a stream."""
+"""The audit table, kept from a stream.
+
+Spark drops repeated deliveries by ``change_id``, and its Parquet sink commits each batch once.
+Audit rows and refused changes are two partitions of that one sink, so they appear together.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gravida.maintenance.changes import audit_rows
-from gravida.operators.change_feed import refused_changes
-from gravida.sources.store import QUARANTINE, ROWS, Version, output_table
+from gravida.maintenance.changes import audited_values, changed_date
+from gravida.operators.change_feed import CHANGE_ID, refusal_reason
+from gravida.sources.files import scratch_folder
+from gravida.sources.schemas import CHANGE_FEED, PARTICIPANT_ID, SCHEMAS
+from gravida.sources.store import QUARANTINE
 from gravida.sources.tables import Folders
-from gravida.streaming.feed import (
-    BYTES_PER_BATCH,
-    run_stream,
-    stream_feed,
-    take_unseen,
-    version_per_batch,
-)
+from gravida.streaming.feed import BYTES_PER_BATCH, run_stream, stream_feed
+
+STREAMED_AUDIT = "streamed_audit"
+AUDIT = "audit"
+
+
+def sorted_changes(feed: DataFrame) -> DataFrame:
+    """Each change once, as an ``audit`` row or a ``quarantine`` row, and which ``part`` that is."""
+    changes = feed.dropDuplicates([CHANGE_ID]).withColumn("reason", refusal_reason())
+    applies = F.isnull("reason")
+    audit_row = F.struct(CHANGE_ID, PARTICIPANT_ID, *audited_values(), changed_date())
+    return changes.select(
+        F.when(applies, audit_row).alias(AUDIT),
+        F.when(~applies, F.struct("*")).alias(QUARANTINE),
+        F.when(applies, AUDIT).otherwise(QUARANTINE).alias("part"),
+    )
 
 
-def audit_batch(version: Version, batch: DataFrame) -> None:
-    """Append a batch's applied changes to the audit rows and its others to the quarantine."""
-    new = take_unseen(batch, version)
-    version.append_parts({ROWS: audit_rows(new).distinct(), QUARANTINE: refused_changes(new)})
+def read_streamed_audit(spark: SparkSession, output_dir: str, part: str = AUDIT) -> DataFrame:
+    """The audit rows of all whole batches so far, or their ``quarantine``."""
+    schema = sorted_changes(spark.read.schema(SCHEMAS[CHANGE_FEED]).parquet()).schema
+    landed = spark.read.schema(schema).parquet(f"{output_dir}/{STREAMED_AUDIT}")
+    return landed.where(F.col("part") == part).select(f"{part}.*")
 
 
 def stream_change_audit(
@@ -32,7 +49,9 @@ def stream_change_audit(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Append one audit row for each applied change, however late or often it is delivered."""
-    feed = stream_feed(spark, data_dir, bytes_per_batch)
-    table = output_table(spark, output_dir, "streamed_audit")
-    run_stream(version_per_batch(feed, table, audit_batch), table.path, poll_seconds)
-    return table.read()
+    folder = output_dir or scratch_folder(spark)
+    path = f"{folder}/{STREAMED_AUDIT}"
+    changes = sorted_changes(stream_feed(spark, data_dir, bytes_per_batch))
+    writer = changes.writeStream.format("parquet").partitionBy("part").option("path", path)
+    run_stream(spark, writer, path, poll_seconds)
+    return read_streamed_audit(spark, folder)

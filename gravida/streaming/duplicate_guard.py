@@ -3,64 +3,57 @@
 The table ``insert_attempts`` holds every attempt with its new row. An accepted one has a null
 ``notice``, so accepted ids and notices are committed together and cannot drift apart.
 
-The ids in use are kept apart from the wide rows, in sorted buckets. A small batch reads only the
-pages around its own ids, and a large one is shuffled to the buckets, which stay where they are.
-Newly accepted ids wait in a short list until it is worth folding them in.
+Spark's state holds the changes that came, and for each id how often it was asked for and whether
+demographics holds it. The files of demographics enter that state as a second stream, once each. So
+a batch reads neither them nor the earlier attempts again. The ids are kept by an aggregation, which
+each task applies before the shuffle, so that a flood of inserts for one id fills no task.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravida.maintenance.guards import duplicate_notice
-from gravida.maintenance.partitioned import buckets_for
 from gravida.operators.change_feed import CHANGE_ID, INSERT, applied_changes, is_op
 from gravida.operators.joins import lookup
 from gravida.operators.stacking import stack
 from gravida.sources.schemas import PARTICIPANT_ID
-from gravida.sources.store import ROWS, Version, output_table
-from gravida.sources.tables import Folders, fingerprint, read_table
-from gravida.streaming.feed import (
-    BYTES_PER_BATCH,
-    run_stream,
-    stream_feed,
-    take_unseen,
-    version_per_batch,
-)
+from gravida.sources.store import Version, output_table
+from gravida.sources.tables import Folders, stream_table
+from gravida.streaming.feed import BYTES_PER_BATCH, run_stream, stream_feed, version_per_batch
 
-TAKEN = "taken"
-NEWLY_TAKEN = "newly_taken"
-DEMOGRAPHICS_FILES = "demographics_files"
 
-# Folding when the new ids reach this share of the others keeps its cost per id fixed.
-FOLD_AT_SHARE = 0.05
+def attempts_and_claims(feed: DataFrame, demographics: DataFrame) -> DataFrame:
+    """A stream in update mode of the new attempts, and of what is known of their ids.
 
-# Up to this many ids are handed to the Parquet reader, which then skips the pages without them.
-MAX_PUSHED_IDS = 1_000
+    Within a batch, an id's ``deliveries`` add up to the number that earlier batches brought: the
+    state gives the total so far, and each delivery of this batch counts -1.
+    """
+    inserts = applied_changes(feed).where(is_op(INSERT))
+    attempts = inserts.select(CHANGE_ID, PARTICIPANT_ID, "new_row").dropDuplicates([CHANGE_ID])
+    arriving = inserts.select(PARTICIPANT_ID, F.lit(-1).alias("deliveries"))
+    held = demographics.select(PARTICIPANT_ID, F.lit(True).alias("is_stored"))
+    totals = (
+        stack([arriving, held])
+        .groupBy(PARTICIPANT_ID)
+        .agg(F.count("deliveries").alias("deliveries"), F.max("is_stored").alias("is_stored"))
+    )
+    return stack([attempts, arriving, totals.where(F.col("deliveries") > 0)])
 
 
-def guard_batch(version: Version, batch: DataFrame, data_dir: Folders) -> None:
-    """Append a batch's new attempts. The first for an id that is still free is accepted."""
-    _refresh_taken_ids(version, data_dir)
-    inserts = take_unseen(batch, version).select(CHANGE_ID, PARTICIPANT_ID, "new_row.*")
-    held = _holders(version, batch.select(PARTICIPANT_ID).distinct())
-    claims = (
-        stack([inserts.select(PARTICIPANT_ID, CHANGE_ID), held])
-        .groupBy(PARTICIPANT_ID)
-        .agg(
-            F.when(F.count("is_stored") == 0, F.min(CHANGE_ID)).alias("winner"),
-            (F.count_if("is_stored") > 0).alias("already_stored"),
-        )
+def guard_batch(version: Version, batch: DataFrame) -> None:
+    """Append a batch's attempts. The first for an id that is still free is accepted."""
+    is_stored = F.count("is_stored") > 0
+    is_free = (F.sum("deliveries") == 0) & ~is_stored
+    claims = batch.groupBy(PARTICIPANT_ID).agg(
+        F.when(is_free, F.min(CHANGE_ID)).alias("winner"), is_stored.alias("already_stored")
     )
-    decided = lookup(inserts.distinct(), claims, PARTICIPANT_ID, keys_from=batch)
+    attempts = batch.dropna(subset=CHANGE_ID).select(CHANGE_ID, PARTICIPANT_ID, "new_row.*")
     is_duplicate = ~F.col(CHANGE_ID).eqNullSafe(F.col("winner"))
     notice = F.when(is_duplicate, duplicate_notice()).alias("notice")
-    won = claims.dropna(subset="winner").select(PARTICIPANT_ID, F.lit(False).alias("is_stored"))
-    attempts = decided.select(*inserts.columns, "already_stored", notice)
-    version.append_parts({ROWS: attempts, NEWLY_TAKEN: won})
+    decided = lookup(attempts, claims, PARTICIPANT_ID)
+    version.append(decided.select(*attempts.columns, "already_stored", notice))
 
 
 def stream_duplicate_guard(
@@ -73,13 +66,15 @@ def stream_duplicate_guard(
 ) -> DataFrame:
     """Watch arriving inserts, and count the accepted and duplicate attempts for each id.
 
-    An id that demographics holds, or that was ever accepted, stays taken: a delete frees none.
-    Demographics that is delivered while the job runs counts from the next batch on.
+    An id that demographics held, or that was ever accepted, stays taken: a delete frees none.
+    Files of demographics that are delivered while the job runs count from the next batch on, and a
+    version that a job has stored from the next run.
     """
-    inserts = applied_changes(stream_feed(spark, data_dir, bytes_per_batch)).where(is_op(INSERT))
+    feed = stream_feed(spark, data_dir, bytes_per_batch)
+    stream = attempts_and_claims(feed, stream_table(spark, data_dir, "demographics"))
     table = output_table(spark, output_dir, "insert_attempts")
-    writer = version_per_batch(inserts, table, partial(guard_batch, data_dir=data_dir))
-    run_stream(writer, table.path, poll_seconds)
+    writer = version_per_batch(stream, table, guard_batch).outputMode("update")
+    run_stream(spark, writer, table.path, poll_seconds)
     return (
         table.read()
         .groupBy(PARTICIPANT_ID)
@@ -89,31 +84,3 @@ def stream_duplicate_guard(
             F.count("notice").alias("duplicate_count"),
         )
     )
-
-
-def _refresh_taken_ids(version: Version, data_dir: Folders) -> None:
-    """Write the buckets anew if demographics has changed, or if new ids have piled up."""
-    files = fingerprint(version.spark, data_dir, ["demographics"])
-    piled_up = version.size_in_bytes(NEWLY_TAKEN) > FOLD_AT_SHARE * version.size_in_bytes(TAKEN)
-    if version.facts.get(DEMOGRAPHICS_FILES) == files and not piled_up:
-        return
-    holders = {True: read_table(version.spark, data_dir, "demographics")}
-    if version.locations():
-        holders[False] = version.read().where(F.col("notice").isNull())
-    ids = stack(
-        rows.select(PARTICIPANT_ID, F.lit(is_stored).alias("is_stored"))
-        for is_stored, rows in holders.items()
-    )
-    version.buckets[TAKEN] = buckets_for(ids)
-    version.write(ids, TAKEN)
-    version.clear(ids.schema, NEWLY_TAKEN)
-    version.facts[DEMOGRAPHICS_FILES] = files
-
-
-def _holders(version: Version, ids: DataFrame) -> DataFrame:
-    """Those of some ids that are in use, and whether demographics holds them."""
-    parts = [version.read(TAKEN), version.read(NEWLY_TAKEN)]
-    listed = [participant_id for (participant_id,) in ids.take(MAX_PUSHED_IDS + 1)]
-    if len(listed) <= MAX_PUSHED_IDS:
-        return stack(parts).where(F.col(PARTICIPANT_ID).isin(listed))
-    return stack(part.join(ids, PARTICIPANT_ID, "left_semi") for part in parts)

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from gravida.operators.change_feed import CHANGE_ID, without_known
+from gravida.session import STATE_ON_DISK, unless_set
 from gravida.sources.schemas import CHANGE_FEED
+from gravida.sources.scratch import scratch_scope, stored
 from gravida.sources.store import StoredTable, Version
 from gravida.sources.tables import Folders, stream_table
 
 # A backlog is taken in batches of about this size, so that a failure loses little work.
 BYTES_PER_BATCH = 64 * 2**30
 
-# The part that holds the id of every change so far, and the column that it is partitioned by.
-SEEN = "seen"
-WEEK = "week"
+# The progress of a streamed table: the id of its checkpoint, and the last batch that it holds.
+STREAM_ID = "stream_id"
+BATCH_ID = "batch_id"
 
 
 def stream_feed(spark: SparkSession, data_dir: Folders, bytes_per_batch: int) -> DataFrame:
@@ -26,13 +26,16 @@ def stream_feed(spark: SparkSession, data_dir: Folders, bytes_per_batch: int) ->
     return stream_table(spark, data_dir, CHANGE_FEED, bytes_per_batch=bytes_per_batch)
 
 
-def run_stream(writer: DataStreamWriter, table_path: str, poll_seconds: int | None) -> None:
+def run_stream(
+    spark: SparkSession, writer: DataStreamWriter, table_path: str, poll_seconds: int | None
+) -> None:
     """Process what has arrived since the last run. With ``poll_seconds``, go on until stopped."""
     if poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-    query = writer.option("checkpointLocation", f"{table_path}/_checkpoint").start()
+    with unless_set(spark, STATE_ON_DISK):
+        query = writer.option("checkpointLocation", f"{table_path}/_checkpoint").start()
     try:
         query.awaitTermination()
     finally:
@@ -44,31 +47,21 @@ def version_per_batch(
 ) -> DataStreamWriter:
     """A writer that publishes a version of ``table`` per batch, so readers see only whole batches.
 
-    Spark replays a batch if the job stopped between that publication and its own checkpoint, so
-    ``add_batch`` must change nothing when it sees the same rows again.
+    The batch is computed once, which also commits its state, and ``add_batch`` reads that copy.
+    Spark replays a batch if the job stopped between the publication and its own checkpoint. The
+    table knows its last batch, and does not take it again.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with table.new_version(keep_parts=True) as version:
-            version.facts = table.current().facts | {"batch_id": batch_id}
-            add_batch(version, batch)
+        stream_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        before = table.current()
+        if before.progress.get(STREAM_ID, stream_id) != stream_id:
+            raise RuntimeError(f"{table.path} was written under another checkpoint")
+        with scratch_scope():
+            rows = stored(batch)
+            if batch_id > before.progress.get(BATCH_ID, -1):
+                with table.new_version(keep_parts=True, after=before) as version:
+                    version.progress |= {STREAM_ID: stream_id, BATCH_ID: batch_id}
+                    add_batch(version, rows)
 
     return stream.writeStream.foreachBatch(publish)
-
-
-def take_unseen(changes: DataFrame, version: Version) -> DataFrame:
-    """The deliveries of changes that no earlier batch brought. The version notes their ids.
-
-    The deliveries of a change are exact copies, and so share their time of first arrival. The ids
-    are therefore filed by its week, and a batch opens only the weeks that it has changes of.
-    """
-    if version.locations(SEEN):
-        weeks = [week for (week,) in changes.select(_arrival_week()).distinct().collect()]
-        changes = without_known(changes, version.read_partitions(SEEN, WEEK, weeks))
-    ids = changes.select(CHANGE_ID, _arrival_week()).distinct()
-    version.append(ids.hint("rebalance", WEEK), SEEN, partition_by=[WEEK])
-    return changes
-
-
-def _arrival_week() -> Column:
-    return F.zeroifnull(F.floor(F.unix_date(F.to_date("received_at")) / 7)).alias(WEEK)

@@ -28,7 +28,8 @@ def stream_high_risk_flag(
     written = stream_feed(spark, data_dir, bytes_per_batch).where(writes_row())
     flagged = with_high_risk_flag(written.select(CHANGE_ID, PARTICIPANT_ID, "new_row.*"))
     path = f"{output_dir or scratch_folder(spark)}/flagged_rows"
-    run_stream(flagged.writeStream.format("parquet").option("path", path), path, poll_seconds)
+    writer = flagged.writeStream.format("parquet").option("path", path)
+    run_stream(spark, writer, path, poll_seconds)
     landed = spark.read.schema(flagged.schema).parquet(path)
     return landed.select(
         CHANGE_ID, PARTICIPANT_ID, "age_above_30", "smoking", "highrisk", "high_risk_pregnancy"

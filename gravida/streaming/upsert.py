@@ -9,17 +9,14 @@ Deleted participants stay as states without details, so that a late update canno
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gravida.operators import change_feed
+from gravida.operators.stacking import stack
+from gravida.sources.files import Folder
 from gravida.sources.store import QUARANTINE, StoredTable, Version, output_table
 from gravida.sources.tables import Folders, read_checked
-from gravida.streaming.feed import (
-    BYTES_PER_BATCH,
-    run_stream,
-    stream_feed,
-    take_unseen,
-    version_per_batch,
-)
+from gravida.streaming.feed import BYTES_PER_BATCH, run_stream, stream_feed, version_per_batch
 
 SETTLED = "settled"
 RECENT = "recent"
@@ -41,14 +38,22 @@ def start_table(table: StoredTable, demographics: DataFrame) -> None:
         version.clear(states.schema, RECENT)
 
 
+def states_and_refusals(feed: DataFrame) -> DataFrame:
+    """Rows that hold either the ``state`` after an applied change, or a ``refused`` change.
+
+    Merging a state again does no harm, so only the ids of refused changes have to be remembered.
+    """
+    kinds = {"state": change_feed.states_of_changes, "refused": change_feed.refused_changes}
+    return stack(select(feed).select(F.struct("*").alias(name)) for name, select in kinds.items())
+
+
 def upsert_batch(version: Version, batch: DataFrame) -> None:
-    """Merge a batch of changes, after folding in the earlier batches if they have piled up."""
-    states = change_feed.latest_states(change_feed.states_of_changes(batch))
-    if version.size_in_bytes(RECENT) > FOLD_AT_SHARE * version.size_in_bytes(SETTLED):
+    """Merge a batch of those, after folding in the earlier batches if they have piled up."""
+    states, refused = (batch.where(F.isnotnull(name)).select(f"{name}.*") for name in batch.columns)
+    if _size(version, RECENT) > FOLD_AT_SHARE * _size(version, SETTLED):
         version.write(_winning_states(version), SETTLED)
         version.clear(states.schema, RECENT)
-    refused = take_unseen(change_feed.refused_changes(batch), version)
-    version.append_parts({RECENT: states, QUARANTINE: refused})
+    version.append_parts({RECENT: change_feed.latest_states(states), QUARANTINE: refused})
 
 
 def stream_demographics_upsert(
@@ -64,9 +69,14 @@ def stream_demographics_upsert(
     table = output_table(spark, output_dir, "streamed_demographics")
     if not table.exists():
         start_table(table, read_checked(spark, data_dir, "demographics"))
-    run_stream(version_per_batch(feed, table, upsert_batch), table.path, poll_seconds)
+    writer = version_per_batch(states_and_refusals(feed), table, upsert_batch)
+    run_stream(spark, writer, table.path, poll_seconds)
     return current_rows(table)
 
 
 def _winning_states(version: Version) -> DataFrame:
     return change_feed.overlay_states(version.read(SETTLED), version.read(RECENT))
+
+
+def _size(version: Version, part: str) -> int:
+    return sum(Folder(version.spark, folder).size_in_bytes() for folder in version.locations(part))

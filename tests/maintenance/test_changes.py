@@ -6,7 +6,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from gravida.maintenance import changes, guards
+from gravida.maintenance import audited, changes, guards
+from gravida.maintenance.audited import AUDIT_LOG
 from gravida.operators.change_feed import refused_changes
 from gravida.operators.edits import DuplicateKeyError
 from gravida.sources.schemas import CHANGE_FEED
@@ -43,15 +44,18 @@ def test_the_merged_table_is_not_published_without_its_audit(spark, study, outpu
     def merge():
         return changes.demographics_merge_changes(spark, study.path, output_dir=output_dir)
 
+    def failing_numbers(rows, *_, **__):
+        return rows.selectExpr("*", "bigint(op) AS log_id")
+
     def stored():
         version = output_table(spark, output_dir, "demographics").current()
-        return rows(version.read(), "last_change_id"), rows(version.read("audit"), "change_id")
+        return rows(version.read(), "last_change_id"), rows(version.read(AUDIT_LOG), "change_id")
 
     study.add(CHANGE_FEED, [change(1, 7, "INSERT")])
     merge()
     study.add(CHANGE_FEED, [change(2, 7, "UPDATE")])
     with monkeypatch.context() as patch, pytest.raises((PySparkException, Py4JJavaError)):
-        patch.setattr(changes, "audit_rows", lambda feed: feed.selectExpr("int(op) AS broken"))
+        patch.setattr(audited, "with_row_number", failing_numbers)
         merge()
     assert stored() == ([(1,)], [(1,)])
 
@@ -78,7 +82,8 @@ def test_a_feed_merged_in_pieces_equals_one_whole_merge(
     assert_matches_sql(merged, changes.demographics_merge_changes, study.path)
     table = output_table(spark, output_dir, "demographics")
     whole = read_table(spark, study.path, CHANGE_FEED)
-    assert rows(table.read(changes.AUDIT)) == rows(changes.audit_rows(whole).distinct())
+    columns = ["change_id", "participant_id", *changes.audited_values(), "changed_date"]
+    assert rows(table.read(AUDIT_LOG).select(columns)) == rows(changes.audit_rows(whole).distinct())
     assert rows(table.read(QUARANTINE), "change_id") == rows(refused_changes(whole), "change_id")
 
 

@@ -5,7 +5,8 @@ import pytest
 
 from gravida import cli
 from gravida.maintenance import cascade, history, incremental, migration, statements
-from gravida.maintenance.changes import AUDIT_LOG
+from gravida.maintenance.audited import AUDIT_LOG
+from gravida.maintenance.changes import audited_values
 from gravida.maintenance.statements import Delete, Insert, Update
 from gravida.operators.edits import DuplicateKeyError
 from gravida.sources.schemas import CHANGE_FEED
@@ -62,7 +63,8 @@ def test_own_statements_see_each_other_and_share_one_log(spark, study, output_di
 
     table = output_table(spark, output_dir, "demographics")
     assert rows(table.read(), "participant_id") == [(2,), (3,)]
-    log = table.read(statements.EDIT_LOG).where("changed_date IS NOT NULL")
+    dated = table.read(AUDIT_LOG).where("changed_date IS NOT NULL")
+    log = dated.select("log_id", "participant_id", *audited_values())
     assert rows(log, "log_id participant_id operation ethnicity bmi_kgm2_v1") == [
         (1, 3, "Insert", None, None),
         (2, 1, "Update", "a", Decimal("21.01")),

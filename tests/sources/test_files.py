@@ -1,8 +1,11 @@
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
+from gravida.session import map_concurrently
 from gravida.sources.files import Folder, scratch_folder
+from gravida.sources.scratch import stored, stored_alone
 
 
 def test_text_files_are_added_once(spark, output_dir):
@@ -42,3 +45,16 @@ def test_a_cluster_must_name_its_shared_folder(master):
     cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster)
+
+
+def test_only_the_tables_that_led_to_a_result_are_removed(spark):
+    earlier, files = stored(spark.range(3)), []
+
+    def build():
+        steps = map_concurrently(spark, stored, [earlier, earlier])
+        files.extend(file for step in steps for file in step.inputFiles())
+        return steps[0].union(steps[1])
+
+    result = stored_alone(build)
+    assert (result.count(), earlier.count()) == (6, 3)
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)

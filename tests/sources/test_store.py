@@ -4,7 +4,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from gravida.sources import store
+from gravida.maintenance.compaction import compact_table
 from gravida.sources.schemas import SchemaMismatchError
 from gravida.sources.store import StoredTable
 from tests.support import rows
@@ -57,14 +57,24 @@ def test_a_second_writer_does_not_overwrite_the_first(spark, table):
     assert table.read().count() == 2
 
 
-def test_appends_are_merged_into_few_folders(spark, table, monkeypatch):
-    monkeypatch.setattr(store, "FOLDERS_PER_MERGE", 3)
+def test_a_writer_that_read_an_older_version_is_refused(spark, table):
+    table.replace(spark.range(1))
+    read = table.current()
+    table.replace(spark.range(2))
+    with pytest.raises(FileExistsError), table.new_version(after=read) as stale:
+        stale.write(spark.range(3))
+    assert table.read().count() == 2
+
+
+def test_compaction_merges_appended_folders_and_keeps_the_progress(spark, table, output_dir):
     for number in range(13):
         with table.new_version(keep_parts=True) as version:
             version.append(spark.range(number, number + 1, numPartitions=1))
+            version.progress["appends"] = version.progress.get("appends", 0) + 1
+    assert rows(compact_table(spark, [], output_dir=output_dir, table="a table")) == [("rows", 13)]
 
     assert rows(table.read()) == [(number,) for number in range(13)]
-    assert sorted(table.current().folders["rows"].values()) == [1, 3, 9]
+    assert (len(table.current().locations()), table.current().progress) == (1, {"appends": 13})
 
 
 def test_rows_with_other_columns_cannot_be_appended(spark, table):

@@ -1,10 +1,15 @@
 import pytest
+from pyspark.errors import AnalysisException
 
+from gravida.analyses import glucose, labs, pregnancy
+from gravida.maintenance.statements import AddColumn, Delete, Update, run_script
+from gravida.maintenance.stored_results import gdm_patient_list_refresh
 from gravida.plans import catalog
+from gravida.plans.publish import PUBLISHED_AS, publish_study
 from gravida.sources.store import output_table
 from gravida.sources.tables import read_table
 from gravida.sources.views import MaterializedView, session_copy
-from tests.support import rows
+from tests.support import assert_matches_sql, rows
 
 VIEWED_TABLES = (
     "glucose_tests",
@@ -57,7 +62,60 @@ def test_shared_views_and_functions_follow_each_published_version(spark, study,
         assert_all_views_show(reader, [kept])
 
     output_table(spark, output_dir, "biomarkers").replace(spark.range(1))
-    assert not reader.catalog.tableExists("calcium_trend")
+    with pytest.raises(AnalysisException):
+        reader.table("calcium_trend")
+
+
+def test_a_version_in_a_later_folder_does_not_hide_that_of_the_first(spark, study, output_dir):
+    enrol_patient(study, 1)
+    glucose.HBA1C_PROGRESSION.register(spark, [output_dir, study.path])
+    delivered = read_table(spark, study.path, "glucose_tests")
+    for folder, written, seen in [(study.path, 2, 2), (output_dir, 3, 3), (study.path, 4, 3)]:
+        renumbered = delivered.replace(1, written, "participant_id")
+        output_table(spark, folder, "glucose_tests").replace(renumbered)
+        assert rows(spark.table("hba1c_progression"), "participant_id") == [(seen,)]
+
+
+def test_published_views_give_the_rows_of_their_analyses(spark, small_sample, tmp_path):
+    folder = str(tmp_path / "the team's tables")
+    publish_study(spark.newSession(), small_sample, output_dir=folder, database="whole")
+    for query in (labs.calcium_trend, glucose.hba1c_progression, pregnancy.edd_method_labels):
+        view = spark.newSession().table(f"whole.{PUBLISHED_AS[query.__name__]}")
+        assert_matches_sql(view, query, small_sample)
+    assert not spark.catalog.getTable("whole.calcium_trends_by_gdm").isTemporary
+    with pytest.raises(ValueError, match="does not belong"):
+        publish_study(spark, small_sample, output_dir=str(tmp_path), database="whole")
+
+
+def test_published_names_follow_edits_and_stored_results_wait(spark, study, output_dir):
+    def seen():
+        return [
+            [key for (key,) in rows(reader.sql(f"SELECT participant_id FROM {source}"))]
+            for source in (
+                "followed.calcium_trends_by_gdm",
+                "range(5), LATERAL birth_outcomes(id)",
+                "followed.gdm_patients_list",
+            )
+        ]
+
+    reader, folders = spark.newSession(), [output_dir, study.path]
+    enrol_patient(study, 1)
+    publish_study(spark.newSession(), study.path, output_dir=output_dir, database="followed")
+    reader.catalog.setCurrentDatabase("followed")
+    enrol_patient(study, 2)
+    assert seen() == [[1, 2], [1, 2], [1]]
+
+    edits = [
+        AddColumn("review", "string", table="glucose_tests"),
+        Update({"diagnosed_gdm": "0"}, "participant_id = 1", table="glucose_tests"),
+        Delete("participant_id = 2", table="screening"),
+    ]
+    run_script(spark, folders, edits, output_dir=output_dir)
+    assert seen() == [[2], [1], [1]]
+    assert "review" in reader.table("followed.glucose_tests").columns
+
+    gdm_patient_list_refresh(spark, folders, output_dir=output_dir)
+    assert seen() == [[2], [1], [2]]
 
 
 def test_a_materialized_view_is_stale_until_refreshed(spark, output_dir):

@@ -1,6 +1,6 @@
 import pytest
 
-from gravida.session import map_concurrently, shuffle_width
+from gravida.session import map_concurrently, shuffle_width, unless_set
 
 
 def test_concurrent_actions_keep_their_order_and_the_callers_job_properties(spark):
@@ -23,3 +23,14 @@ def test_the_shuffle_width_follows_the_adaptive_setting(spark):
     assert shuffle_width(session) == 5
     session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "900")
     assert shuffle_width(session) == 900
+
+
+def test_a_lent_setting_lasts_until_its_last_user_is_done_and_overrides_nothing(spark):
+    session = spark.newSession()
+    session.conf.set("own", "kept")
+    first, second = (unless_set(session, {"own": "lent", "other": "lent"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert (session.conf.get("own"), session.conf.get("other")) == ("kept", "lent")
+    assert (session.conf.get("own"), session.conf.get("other", None)) == ("kept", None)
