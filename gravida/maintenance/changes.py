@@ -25,6 +25,7 @@ from gravida.operators.change_feed import (
     is_op,
     merge_changes,
     refused_changes,
+    without_known,
     writes_row,
 )
 from gravida.operators.diff import row_changes
@@ -128,8 +129,12 @@ def enrol(table: Demographics, feed: DataFrame) -> int:
     needs_id = is_op(INSERT) & writes_row() & F.col(PARTICIPANT_ID).isNull()
     past = [version.read(part) for part in (AUDIT_LOG, QUARANTINE) if version.locations(part)]
     taken = stack(frame.select(PARTICIPANT_ID) for frame in (table.rows, feed, *past))
+    requests = feed.where(needs_id).distinct()
+    if SOURCE_CHANGE_ID in table.rows.columns:
+        # The table may have been enrolled into before it came to this folder.
+        requests = without_known(requests, table.rows.select(SOURCE_CHANGE_ID).toDF(CHANGE_ID))
     with scratch_scope():
-        waiting = stored(_as_logged(table, feed.where(needs_id).distinct()).drop(PARTICIPANT_ID))
+        waiting = stored(_as_logged(table, requests).drop(PARTICIPANT_ID))
         if SOURCE_CHANGE_ID in table.rows.columns and waiting.isEmpty():
             return 0
         enrolled = stored(with_serial_ids(waiting, PARTICIPANT_ID, [CHANGE_ID], taken))
