@@ -3,7 +3,7 @@
 Every token is an interval of the bytes of a space followed by the text. The intervals of both
 tokenizers are sorted by their starts, and a group ends where a start reaches the greatest end so
 far. Within a group, each token of A is linked to each token of B. The groups let per-token scores
-of one model be carried over to another, and the counts of the links map one vocabulary to the other.
+of one model be carried over to another, and the links' counts map one vocabulary to the other.
 """
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ ALIGNMENT_COLUMNS = {
     "links": LINKS,
 }
 
-# Texts are aligned in runs of about this many bytes, within which each word is encoded once.
-RUN_BYTES = 2**21
+# Texts are aligned in runs of about this many bytes.
+RUN_BYTES = 2**20
 
 # The counts of at most this many id pairs, the most frequent, are sent to every task.
 MAX_BROADCAST_PAIRS = 2**18
@@ -90,7 +90,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
 
 def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Replace ``links`` by ``n_links``, ``n_best`` for those that are best, and their ``count_sum``.
+    """Replace ``links`` by ``n_links``, ``n_best`` for the best of them, and their ``count_sum``.
 
     A pair that ``counts`` lacks has the count 0. The frequent pairs, which make up nearly all
     links, are looked up where the document is. Only the links of the others are shuffled to their
@@ -132,7 +132,7 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
 def coalesce_intervals(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """For each interval, the number of the longest chain of overlaps that it belongs to."""
-    order = np.lexsort((ends, starts))
+    order = np.lexsort([starts])
     reach = np.maximum.accumulate(ends[order])
     groups = np.zeros(len(order), np.int64)
     groups[order[1:]] = np.cumsum(starts[order[1:]] >= reach[:-1])
@@ -188,7 +188,7 @@ class Alignment:
         return pc.binary_join(_lists(a.offsets + b.offsets, entries), "")
 
     def _links(self) -> pa.Array:
-        """Equal ids of a group are counted first: a long run of one letter can be a single group."""
+        """Equal ids of a group are counted first: a long run of a letter can be one group."""
         bits, texts = self._id_bits, len(self._a.offsets) - 1
         mask = (1 << bits) - 1
         a, a_counts = np.unique(self._a_groups << bits | self._a.ids, return_counts=True)

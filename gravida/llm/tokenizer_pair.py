@@ -1,7 +1,7 @@
 """Encoding the same texts with a byte-level BPE tokenizer, A, and a SentencePiece one, B.
 
-Neither lets a token run across the single space before a word. So the texts are cut there, and each
-distinct word is encoded once.
+Neither lets a token run across the single space before a word. So the texts are cut there, and a
+worker encodes only the words that it does not remember.
 """
 
 from __future__ import annotations
@@ -29,7 +29,10 @@ DEFAULT_PIECE_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 
 # The libraries are handed this many words at a time.
-WORDS_PER_CALL = 4096
+WORDS_PER_CALL = 512
+
+# A worker remembers the encodings of the words that it meets first, up to this size.
+MEMO_BYTES = 2**25
 
 # Whether the UTF-8 form of some white space begins with a byte.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -77,12 +80,9 @@ class TokenizerPair:
         An empty text has no tokens, and neither has one that either encoding does not spell.
         """
         words, word_offsets = _words(texts)
-        distinct, numbers = words.dictionary, words.indices.to_numpy()
-        sides = [
-            (_in_calls(self._encode_a, distinct), self.a_tokens),
-            (_in_calls(self._encode_b, distinct), self.b_tokens),
-        ]
-        misspelt = ~np.logical_and(*(_spell(*side, distinct) for side in sides))
+        distinct, a_ids, b_ids, is_spelt = self._encodings(words.dictionary)
+        numbers = pc.index_in(words.dictionary, distinct).to_numpy()[words.indices.to_numpy()]
+        misspelt = ~is_spelt.to_numpy(zero_copy_only=False)
         is_whole = np.diff(offsets_of(misspelt[numbers])[word_offsets]) == 0
         word_counts = np.diff(word_offsets)
         numbers = numbers[np.repeat(is_whole, word_counts)]
@@ -94,8 +94,25 @@ class TokenizerPair:
             offsets = in_order.offsets.to_numpy()[word_offsets].astype(np.int64)
             return Tokens(ids, pc.binary_length(tokens).to_numpy()[ids], offsets)
 
-        a, b = (laid_out(*side) for side in sides)
-        return a, b
+        return laid_out(a_ids, self.a_tokens), laid_out(b_ids, self.b_tokens)
+
+    def _encodings(self, words: pa.Array) -> list[pa.Array]:
+        """Distinct words in some order, their ids in A and B, and whether both spell them."""
+        found, new = [], words
+        if self._memo:
+            known = pa.concat_tables(self._memo)
+            found.append(known.filter(pc.is_in(known["word"], words)))
+            new = words.filter(pc.invert(pc.is_in(words, found[0]["word"].combine_chunks())))
+        a, b = _in_calls(self._encode_a, new), _in_calls(self._encode_b, new)
+        is_spelt = pc.and_(_spell(a, self.a_tokens, new), _spell(b, self.b_tokens, new))
+        encoded = pa.table({"word": new, "a": a, "b": b, "is_spelt": is_spelt})
+        if len(new) and sum(part.nbytes for part in [*self._memo, encoded]) <= MEMO_BYTES:
+            self._memo.append(encoded)
+        return [column.combine_chunks() for column in pa.concat_tables([*found, encoded]).columns]
+
+    @cached_property
+    def _memo(self) -> list[pa.Table]:
+        return []
 
     @cached_property
     def _a(self) -> Tokenizer:
@@ -144,13 +161,12 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 def _in_calls(encode: Callable[[list[str]], list[list[int]]], words: pa.Array) -> pa.ListArray:
-    starts = range(0, len(words) + 1, WORDS_PER_CALL)
-    calls = (encode(words[start : start + WORDS_PER_CALL].to_pylist()) for start in starts)
+    strings, starts = words.to_numpy(zero_copy_only=False), range(0, len(words) + 1, WORDS_PER_CALL)
+    calls = (encode(strings[start : start + WORDS_PER_CALL].tolist()) for start in starts)
     return pa.concat_arrays([pa.array(ids, pa.list_(pa.int32())) for ids in calls])
 
 
-def _spell(encodings: pa.ListArray, tokens: pa.Array, words: pa.Array) -> np.ndarray:
+def _spell(encodings: pa.ListArray, tokens: pa.Array, words: pa.Array) -> pa.Array:
     """Whether the bytes of each encoding's tokens are its word."""
     parts = pa.ListArray.from_arrays(encodings.offsets, tokens.take(encodings.flatten()))
-    same = pc.equal(pc.binary_join(parts, b""), words.cast(pa.binary()))
-    return same.to_numpy(zero_copy_only=False)
+    return pc.equal(pc.binary_join(parts, b""), words.cast(pa.binary()))

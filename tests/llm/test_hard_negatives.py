@@ -53,7 +53,8 @@ def brute_force(records, every, mining=Mining()):
 @given(st.integers(0, 62), st.integers(0, 62), st.integers(1, 9), st.integers(1, 40), st.randoms())
 def test_packed_products_are_exact_or_refused(anchor_bits, bits, dimensions, count, draw):
     def matrix(height, bits):
-        return [[draw.randint(-(2**bits), 2**bits) for _ in range(dimensions)] for _ in range(height)]
+        most = 2**bits
+        return [[draw.randint(-most, most) for _ in range(dimensions)] for _ in range(height)]
 
     anchors, candidates = matrix(3, anchor_bits), matrix(count, bits)
     expected = [[sum(a * c for a, c in zip(row, other)) for other in candidates] for row in anchors]
