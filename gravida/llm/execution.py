@@ -14,24 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gravida.session import shuffle_width
+from gravida.session import SMALL_ARROW_BATCHES, shuffle_width
 from gravida.sources.files import Folder, scratch_folder
 
-ARROW_BATCH_BYTES = 8 * 2**20
-
 # A group is dealt into slices of about this many rows, but into no more than a few for each task.
 SLICE_ROWS = 128
 SLICES_PER_TASK = 4
 
-_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Let Python workers import this package, and bound their batches unless the user has."""
-    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    """Let Python workers import this package, and bound their batches unless the session has.
+
+    One from ``build_session`` has. In another the bound stays set, since results are lazy.
+    """
+    for name, value in SMALL_ARROW_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     package = Path(__file__).resolve().parents[1]
     # A package that is not a folder was loaded from an archive, which Spark has distributed.
     if spark.sparkContext in _supplied or not package.is_dir():

@@ -5,9 +5,10 @@ Their counts are exact and stay a distributed table, however many there are. The
 *symbols*: each frequent token is one, and the others share one by their first and last bytes and
 divide its probability in proportion to their count plus one.
 
-Training sees every token once. Each task goes on from the current weights over its own rows, and
-Spark averages the results. The first passes are short, so that all tasks agree on what the
-dimensions mean before the long one.
+Training sees every token once. The documents are dealt by hash into shards of about equal size. In
+each round some shards go on from the current weights, side by side, and Spark averages the results.
+The first round has one shard, which settles what the dimensions mean, and the rounds then grow
+geometrically. All of that follows from the documents alone, so partitions and cores do not matter.
 """
 
 from __future__ import annotations
@@ -20,25 +21,30 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gravida.llm.arrays import GOLDEN, Words, bytes_of, chunks, offsets_of, words_of
 from gravida.llm.documents import KEY_TYPE, attach, document_key, whole_text
-from gravida.llm.execution import map_batches
+from gravida.llm.execution import map_batches, map_groups
 from gravida.llm.log_bilinear import LogBilinear
 from gravida.operators.joins import lookup
-from gravida.sources.scratch import stored
+from gravida.sources.scratch import scratch_scope, stored
 
 # No word holds a space, so it can spell the end of a text.
 END = " "
 
 SHAPES = 1024
-LONGEST_BROADCAST_TOKEN = 64
 
-# The documents are dealt into 64 lots by hash, and these are the lots of each pass.
-PASSES = (range(0, 1), range(1, 8), range(8, 64))
+# The tokens whose counts are sent to all tasks take at most this many bytes together.
+MAX_BROADCAST_BYTES = 2**24
+
+# Each round of training has this many times the shards of the one before.
+ROUND_GROWTH = 4
+
+# Weights are averaged as multiples of this, since sums of integers do not depend on their order.
+WEIGHT_UNIT = 2.0**-24
 
 CHUNK_BYTES = 2**22
 
@@ -86,12 +92,13 @@ def train_language_model(
     dimensions: int = 16,
     own_symbols: int = 3072,
     broadcast_tokens: int = 2**18,
+    shard_tokens: int = 2**20,
 ) -> LanguageModel:
     """Count and learn from every token of ``docs``, repeated rows as often as they come.
 
     The ``own_symbols`` commonest tokens get their own embedding. The counts of at most
-    ``broadcast_tokens`` are sent to all tasks, and the others are joined when scoring. Without any
-    document, the model gives every shape the same probability.
+    ``broadcast_tokens`` are sent to all tasks, and the others are joined when scoring. A shard
+    holds about ``shard_tokens``. Without any document, every shape gets the same probability.
     """
     texts = docs.select(document_key(), whole_text().alias("text"))
     counted = map_batches(texts.select("text"), _count_tokens, "token string, shape int, n long")
@@ -102,10 +109,12 @@ def train_language_model(
     lexicon = Lexicon(_commonest(counts, broadcast_tokens), masses, own_symbols)
 
     network = LogBilinear(lexicon.masses, context, dimensions)
-    lot = F.pmod(F.xxhash64("key"), PASSES[-1].stop)
-    for lots in PASSES:
-        dealt = texts.where(lot.between(lots[0], lots[-1]))
-        network.weights = _averaged_pass(dealt, lexicon, network)
+    shards = math.ceil(totals.sum() / shard_tokens)
+    with scratch_scope():
+        dealt = stored(_in_shards(texts, lexicon, max(shards, 1)))
+        for numbers in _rounds(shards):
+            taking_part = dealt.where(F.col("shard").between(numbers[0], numbers[-1]))
+            network.weights = _averaged_round(taking_part, network)
     return LanguageModel(counts, int(totals.sum()), int(kinds.sum()), lexicon, network)
 
 
@@ -144,22 +153,45 @@ def with_model_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _commonest(counts: DataFrame, most: int) -> pa.Table:
-    """At most that many short tokens. A histogram finds the cut, so that no task ranks them all."""
+    """As many of them as may be broadcast. A histogram finds the cut, so no task ranks them all."""
     level = F.floor(8 * F.log2("n")).alias("level")
-    short = counts.where(F.octet_length("token") <= LONGEST_BROADCAST_TOKEN)
-    lowest, taken = math.inf, 0
-    for value, tokens in sorted(short.groupBy(level).count().collect(), reverse=True):
-        if (taken := taken + tokens) <= most:
+    histogram = counts.groupBy(level).agg(F.count("*"), F.sum(F.octet_length("token")))
+    lowest, taken, size = math.inf, 0, 0
+    for value, tokens, token_bytes in sorted(histogram.collect(), reverse=True):
+        taken, size = taken + tokens, size + token_bytes
+        if taken <= most and size <= MAX_BROADCAST_BYTES:
             lowest = value
-    return short.where(level >= lowest).select("token", "n").toArrow()
-
-
-def _averaged_pass(texts: DataFrame, lexicon: Lexicon, network: LogBilinear) -> np.ndarray:
-    shared = texts.sparkSession.sparkContext.broadcast((lexicon, network))
-    names = [f"w{column}" for column in range(network.weights.shape[1])]
-    schema = ", ".join(["row long", "seen long", *[f"{name} float" for name in names]])
-    trained = map_batches(texts.select("text"), partial(_train, shared=shared, names=names), schema)
-    means = [F.sum(F.col(name).cast("double") * F.col("seen")) / F.sum("seen") for name in names]
+    return counts.where(level >= lowest).select("token", "n").toArrow()
+
+
+def _in_shards(texts: DataFrame, lexicon: Lexicon, shards: int) -> DataFrame:
+    """The ``symbols`` of each row, its ``shard``, and the ``lot`` that orders it there."""
+    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
+    hashed = texts.select(F.xxhash64("key").alias("lot"), "text")
+    encoded = map_batches(hashed, partial(_encode, shared=shared), "lot long, symbols binary")
+    # Repeated rows are numbered, since they would else all fall into one shard.
+    copies = encoded.groupBy("lot", "symbols").count()
+    numbered = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    lot = F.xxhash64("lot", "copy")
+    dealt = numbered.select(F.pmod(lot, F.lit(shards)).alias("shard"), lot.alias("lot"), "symbols")
+    return dealt.sortWithinPartitions("shard")
+
+
+def _rounds(shards: int) -> Iterator[range]:
+    """The shards of each round. The last takes all that are left, so it is the largest."""
+    first, size = 0, 1
+    while first < shards:
+        end = first + size if first + 2 * size <= shards else shards
+        yield range(first, end)
+        first, size = end, size * ROUND_GROWTH
+
+
+def _averaged_round(dealt: DataFrame, network: LogBilinear) -> np.ndarray:
+    shared = dealt.sparkSession.sparkContext.broadcast(network)
+    names = ["row", *[f"w{column}" for column in range(network.weights.shape[1])]]
+    train = partial(_train, shared=shared, names=names)
+    trained = map_groups(dealt, ["shard"], train, ", ".join(f"{name} long" for name in names))
+    means = [F.sum(name) / F.count("*") * WEIGHT_UNIT for name in names[1:]]
     table = trained.groupBy("row").agg(*means).toArrow().sort_by("row")
     shared.destroy()
     return np.column_stack(table.columns[1:]).astype(np.float32) if len(table) else network.weights
@@ -187,23 +219,27 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _train(
-    batches: Iterator[pa.RecordBatch], shared: Broadcast, names: list[str]
-) -> Iterator[pa.RecordBatch]:
-    lexicon, network = shared.value
-
-    def examples() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for chunk in chunks(batches, CHUNK_BYTES):
-            words = _tokens(chunk["text"])
-            symbols = lexicon.symbols(words.distinct)[words.ids]
-            yield network.contexts(symbols, words.counts), symbols
-
-    weights, seen = network.trained(examples(), TaskContext.get().partitionId())
-    if seen:
-        rows = np.arange(len(weights))
-        yield pa.record_batch(
-            [rows, np.full_like(rows, seen), *weights.T], names=["row", "seen", *names]
-        )
+def _encode(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    lexicon = shared.value
+    symbol_type = np.min_scalar_type(len(lexicon.masses))
+    for chunk in chunks(batches, CHUNK_BYTES):
+        words = _tokens(chunk["text"])
+        symbols = lexicon.symbols(words.distinct).astype(symbol_type)[words.ids]
+        offsets = (offsets_of(words.counts) * symbols.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(symbols)]
+        packed = pa.Array.from_buffers(pa.binary(), len(chunk), buffers)
+        yield pa.record_batch({"lot": chunk["lot"], "symbols": packed})
+
+
+def _train(shard: pa.Table, shared: Broadcast, names: list[str]) -> pa.Table:
+    network = shared.value
+    symbol_type = np.min_scalar_type(len(network.class_of))
+    data, offsets = bytes_of(shard.sort_by("lot")["symbols"].combine_chunks())
+    symbols = data.view(symbol_type).astype(np.int64)
+    contexts = network.contexts(symbols, np.diff(offsets) // symbol_type.itemsize)
+    weights, _ = network.trained([(contexts, symbols)], seed=shard["shard"][0].as_py())
+    units = np.rint(weights / WEIGHT_UNIT).astype(np.int64)
+    return pa.table([np.arange(len(units)), *units.T], names)
 
 
 def _score(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:

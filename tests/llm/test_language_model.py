@@ -4,9 +4,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from gravida.llm.language_model import train_language_model, with_model_scores
+from gravida.llm.language_model import END, train_language_model, with_model_scores
 from gravida.llm.log_bilinear import LogBilinear
 from gravida.llm.queries import language_model_scores
 from tests.llm.corpus import documents, odd_rows, prose, read_rows, results
@@ -83,3 +84,43 @@ def test_the_model_beats_the_counts_on_held_out_documents(spark, sample):
     for row in unseen:
         assert (row.n_tokens, row.n_known, row.base_score) == by_counting(texts[row.doc_id], counts)
     assert sum(row.score > row.base_score for row in unseen) > 0.9 * len(unseen)
+
+
+def test_scores_are_the_same_however_the_corpus_is_partitioned(spark, sample):
+    def scores(partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions % 5)
+        docs = session.read.parquet(f"{sample}/documents.parquet")
+        docs = docs.union(docs.where("doc_id % 9 = 0")).repartition(partitions)
+        model = train_language_model(docs, shard_tokens=50_000)
+        return dict(with_model_scores(docs.coalesce(2), model).select("doc_id", "score").collect())
+
+    in_one = scores(1)
+    for partitions in (4, 64):
+        assert scores(partitions) == pytest.approx(in_one, rel=1e-6)
+
+
+def test_the_score_is_the_sum_of_plain_softmaxes_token_by_token(spark):
+    training = [(n, prose(n, 60)) for n in range(100)]
+    model = train_language_model(documents(spark, training), own_symbols=30, broadcast_tokens=90)
+    counts = Counter(token for _, text in training for token in [*text.split(), END])
+    lexicon, classes = model.lexicon, model.network.class_of
+    cuts = np.cumsum([len(classes), classes.max() + 1, len(classes) + 1])
+    targets, class_vectors, inputs, mixing = np.split(model.network.weights.astype(float), cuts)
+
+    def plain_score(text):
+        total, before = 0.0, [len(classes)] * 3
+        for token in [*text.split(), END]:
+            (symbol,) = lexicon.symbols(pa.array([token]))
+            predicted = np.append((inputs[before].ravel() @ mixing)[:-1], 1)
+            of_classes, of_symbols = np.exp(class_vectors @ predicted), np.exp(targets @ predicted)
+            total += math.log10(of_classes[classes[symbol]] / of_classes.sum())
+            total += math.log10(of_symbols[symbol] / of_symbols[classes == classes[symbol]].sum())
+            total += math.log10((counts[token] + 1) / lexicon.masses[symbol])
+            before = [symbol, *before[:-1]]
+        return total
+
+    texts = ["", "never seen words", training[0][1], prose(999, 500)]
+    scored = with_model_scores(documents(spark, enumerate(texts)), model)
+    expected = {text: plain_score(text) for text in texts}
+    assert dict(results(scored, "text score")) == pytest.approx(expected, rel=1e-5)
