@@ -4,6 +4,9 @@ Each language has a tree of byte contexts, counted from labelled texts and then
 belongs to the language whose tree codes it in the fewest bits. A byte is predicted from the longest
 context that was seen with it; every longer one costs an escape (method C with exclusion; Moffat,
 1990). Texts are coded as their letters in lower case, since digits and markup carry no language.
+
+A text may also be in a language that was not learned. That one is coded by the letter frequencies
+of all the others together, and so wins where no tree's contexts help.
 """
 
 from __future__ import annotations
@@ -25,8 +28,11 @@ from gravida.sources.scratch import stored
 
 UNDETERMINED = "und"
 
-# What a byte costs in "some other language". It wins only where a script was never seen.
-FOREIGN_BITS = 12
+# An unlearned language starts this many bits behind, so that a word or two cannot prove it.
+FOREIGN_PRIOR_BITS = 10
+
+# What a byte costs in a script that was never seen.
+FOREIGN_SCRIPT_BITS = 8
 
 MAX_LANGUAGES = 512
 MAX_MODEL_GRAMS = 2**24
@@ -79,33 +85,36 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """A context tree for each language."""
+    """A context tree for each language, and one without contexts for all together."""
 
     order: int
     trees: dict[str, ContextTree]
+    background: ContextTree
 
-    def code_lengths(self, letters: list[str]) -> np.ndarray:
-        """The bits of each folded text (rows) in each language (columns)."""
-        lengths = np.zeros((len(letters), len(self.trees)))
+    def code_lengths(self, letters: list[str], *more: ContextTree) -> np.ndarray:
+        """The bits of each folded text (rows) in each language and further tree (columns)."""
+        trees = [*self.trees.values(), *more]
+        lengths = np.zeros((len(letters), len(trees)))
         for grams, rows in _grams(letters, self.order):
             packed = np.sort(grams << _POSITION_BITS | np.arange(len(grams)))
             grams, rows = packed >> _POSITION_BITS, rows[packed & (CHUNK_BYTES - 1)]
             firsts = np.flatnonzero(changes(grams))
             repeats = np.diff(firsts, append=len(grams))
-            for column, tree in enumerate(self.trees.values()):
+            for column, tree in enumerate(trees):
                 bits = np.repeat(tree.bits(grams[firsts]), repeats)
                 lengths[:, column] += np.bincount(rows, bits, len(letters))
         return lengths
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The best language of each text, and its probability if all are equally likely before."""
+        """The best language of each text, and its probability beside all others, known or not."""
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         for span in row_spans(texts, CHUNK_BYTES) if self.trees else ():
             letters = folded(texts[span], keep_digits=False)
             sizes = np.array([len(text.encode()) for text in letters])
             rows = np.flatnonzero(sizes)
-            bits = self.code_lengths(letters)[rows]
-            evidence = np.logaddexp2.reduce([*-bits.T, -FOREIGN_BITS * sizes[rows]])
+            lengths = self.code_lengths(letters, self.background)[rows]
+            bits, foreign = lengths[:, :-1], [lengths[:, -1], FOREIGN_SCRIPT_BITS * sizes[rows]]
+            evidence = np.logaddexp2.reduce([*-bits.T, *-np.add(foreign, FOREIGN_PRIOR_BITS)])
             names[span][rows] = np.array(list(self.trees), object)[bits.argmin(axis=1)]
             scores[span][rows] = np.exp2(-bits.min(axis=1) - evidence)
         columns = [pa.array(names, pa.string()), pa.array(scores)]
@@ -113,41 +122,36 @@ class LanguageModels:
 
 
 def train_language_models(
-    labelled: DataFrame,
-    *,
-    order: int = MAX_ORDER,
-    rows_per_language: int = 1000,
-    chars_per_language: int = 4_000_000,
+    labelled: DataFrame, *, order: int = MAX_ORDER, rows_per_language: int = 1000
 ) -> LanguageModels:
     """Count contexts of up to ``order`` bytes in a bounded sample of each value of ``lang``.
 
-    The sample is drawn by hash, so it does not depend on partitioning. It ends after
-    ``rows_per_language`` rows or ``chars_per_language`` characters. Rows without a language or a
-    letter teach nothing, and repeated rows count once. Raises if the model is too large to
-    broadcast.
+    The sample is ``rows_per_language`` whole texts, drawn by hash, so it does not depend on
+    partitioning. Rows without a language or a letter teach nothing, and repeated rows count once.
+    Raises if the model is too large to broadcast.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order is 0 to {MAX_ORDER}, not {order}")
-    sample = _sample(labelled, rows_per_language, chars_per_language)
+    sample = _sample(labelled, rows_per_language)
     counted = map_batches(
         sample, partial(_count_grams, order=order), "lang string, gram long, n long"
     )
-    totals = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    table = totals.limit(MAX_MODEL_GRAMS + 1).toArrow()
-    if len(table) > MAX_MODEL_GRAMS:
-        raise ValueError("The model is too large: lower order or chars_per_language")
-    trees = {}
+    totals = stored(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    if totals.count() > MAX_MODEL_GRAMS:
+        raise ValueError("The model is too large: lower order or rows_per_language")
+    table, trees = totals.toArrow(), {}
     for lang in sorted(table["lang"].unique().to_pylist()):
         own = table.filter(pc.equal(table["lang"], lang))
         trees[lang] = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order)
-    return LanguageModels(order, trees)
+    background = ContextTree(table["gram"].to_numpy(), table["n"].to_numpy(), order=0)
+    return LanguageModels(order, trees, background)
 
 
 def with_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, judged by the whole text and nothing else.
 
     A text that is null or has no letter gets ``und`` and 0, as do all texts if no language was
-    learned. One in a script that no language has scores near 0. A tie goes to the first language in
+    learned. One in none of the learned languages scores near 0. A tie goes to the first language in
     alphabetical order. Nothing is shuffled.
     """
     prepare_workers(docs.sparkSession)
@@ -160,12 +164,12 @@ def with_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return with_fields(docs, predict(valid_text()), "lang_pred", "score")
 
 
-def _sample(labelled: DataFrame, rows: int, chars: int) -> DataFrame:
+def _sample(labelled: DataFrame, rows: int) -> DataFrame:
     texts = labelled.select(
         document_key(), F.col("lang").cast("string"), valid_text().alias("text")
     )
     usable = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    candidates = stored(usable.select("key", "lang", F.length("text").alias("chars")).distinct())
+    candidates = stored(usable.select("key", "lang").distinct())
     sizes = stored(candidates.groupBy("lang").count())
     if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
@@ -175,11 +179,9 @@ def _sample(labelled: DataFrame, rows: int, chars: int) -> DataFrame:
     expected_turn = lot * F.col("count")
     likely = candidates.join(F.broadcast(sizes), "lang").where(expected_turn <= 2 * rows + 50)
     draw = Window.partitionBy("lang").orderBy(lot, "key")
-    room = F.least(chars - F.sum("chars").over(draw) + F.col("chars"), F.col("chars"))
-    ranked = likely.withColumns({"turn": F.row_number().over(draw), "room": room})
-    chosen = F.broadcast(ranked.where((F.col("turn") <= rows) & (F.col("room") > 0)))
-    drawn = texts.join(chosen, ["key", "lang"]).distinct()
-    return drawn.select("lang", F.left("text", F.col("room").cast("int")).alias("text"))
+    chosen = likely.withColumn("turn", F.row_number().over(draw)).where(F.col("turn") <= rows)
+    drawn = texts.join(F.broadcast(chosen), ["key", "lang"], "left_semi")
+    return drawn.distinct().select("lang", "text")
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
