@@ -327,6 +327,8 @@ def _read_heads(source: BinaryIO) -> dict:
             head += line
             if line in (b"\r\n", b"\n"):
                 break
+            if len(head) == MAX_HEAD_BYTES < length:
+                raise ValueError(f"The HTTP head of {record_id} exceeds {MAX_HEAD_BYTES} bytes")
     return {
         "record_id": record_id,
         "headers": list(fields.items()),

@@ -107,6 +107,36 @@ def test_a_huge_record_is_never_held_whole():
     assert last["running_sha256"] == hashlib.sha256(bytes(size)).hexdigest() and peak < size / 16
 
 
+def test_a_plain_parser_reads_every_page_from_the_archives(spark, tmp_path):
+    def plain_records(data):
+        while data:
+            head, _, data = data.partition(b"\r\n\r\n")
+            version, *lines = head.decode().split("\r\n")
+            fields = dict(line.split(": ", 1) for line in lines)
+            size = int(fields["Content-Length"])
+            assert (version, data[size : size + 4]) == ("WARC/1.1", b"\r\n\r\n")
+            yield fields, data[:size].partition(b"\r\n\r\n")[2]
+            data = data[size + 4 :]
+
+    texts = [prose(n % 7, 3 ** (n % 7)) + "é" for n in range(40)]
+    table = spark.createDataFrame(pages(*[(n, f"page:{n}", text) for n, text in enumerate(texts)]))
+    write_archives(page_records(table, chunk_bytes=64), str(tmp_path / "archives"))
+    files = (gzip.decompress(file.read_bytes()) for file in tmp_path.glob("archives/*.warc.gz"))
+    records = {found[0]["WARC-Record-ID"]: found for found in plain_records(b"".join(files))}
+
+    assert len(records) == len(texts)
+    for fields, body in records.values():
+        number = int(fields["WARC-Target-URI"].removeprefix("page:"))
+        payload, first = texts[number].encode(), texts.index(texts[number])
+        assert fields["WARC-Payload-Digest"] == f"sha256:{hashlib.sha256(payload).hexdigest()}"
+        if len(payload) >= 100 and first != number:
+            origin, _ = records[fields["WARC-Refers-To"]]
+            assert (fields["WARC-Type"], body) == ("revisit", b"")
+            assert origin["WARC-Target-URI"] == f"page:{first}"
+        else:
+            assert (fields["WARC-Type"], body) == ("response", payload)
+
+
 def test_records_of_other_writers():
     digest = base64.b32encode(hashlib.sha1(b"hello").digest()).decode()
     data = record(
@@ -127,6 +157,7 @@ def test_records_of_other_writers():
         (record(b"hello").replace(b": 5", b": -5"), "negative length"),
         pytest.param(b"WARC/1.1\r\n" + b"x" * 2**21, "do not end", id="endless line"),
         pytest.param(record(b"", *[f"F{n}: 0" for n in range(2**17)]), "do not end", id="fields"),
+        pytest.param(record(bytes(2**21), "Content-Type: application/http"), "exceeds", id="head"),
         (b"<html>", "Expected a WARC record"),
     ],
 )
