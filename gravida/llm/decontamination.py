@@ -6,35 +6,45 @@ with up to e edits shares at least m - q + 1 - q * e, and they lie on e + 1 neig
 diagonals. In a band that reaches the bound, the same bound for trigrams tells where an excerpt can
 start, and only those starts are aligned. No match within the budget is missed, wherever it falls.
 
-The benchmark is broadcast in blocks of bounded size, so the search shuffles no text.
+A short item is filtered by shorter q-grams, so that one of them still has to survive its edits.
+
+The benchmark is broadcast in blocks of bounded size, which the workers index. The search shuffles
+no text.
 """
 
 from __future__ import annotations
 
-import re
+import logging
+import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
-from itertools import islice
+from dataclasses import dataclass
+from functools import cache, cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gravida.llm.arrays import changes, chunks, folded, offsets_of, ranges, window_hashes
-from gravida.llm.documents import KEY_TYPE, UNSPACED, attach, document_key, valid_text
+from gravida.llm.documents import KEY_TYPE, attach, document_key, valid_text
 from gravida.llm.execution import map_batches
 from gravida.sources.scratch import stored
 
+log = logging.getLogger(__name__)
+
+# Ordinary text holds a shorter item than this by chance, so a match shows nothing.
+MIN_ITEM_CHARS = 20
+
 MATCH_SCHEMA = f"key {KEY_TYPE}, item_id long, passage int, chars int, edits int"
 
 CHUNK_BYTES = 2**20
 SCAN_CHARS = 2**15
 MAX_HITS_AT_ONCE = 2**21
 BANDS_AT_ONCE = 2**9
-PHRASES_AT_ONCE = 2**8
+INDEXED_AT_ONCE = 2**20
+MAX_SLOT_BITS = 24
 
 
 class PassageIndex:
@@ -44,7 +54,7 @@ class PassageIndex:
     """
 
     def __init__(
-        self, passages: Sequence[Row], q: int, error_rate: float, excerpt_chars: int | None = None
+        self, passages: Sequence[tuple], q: int, error_rate: float, excerpt_chars: int | None = None
     ):
         item_ids, numbers, texts = zip(*passages)
         self.item_ids, self.numbers = pa.array(item_ids, pa.int64()), pa.array(numbers, pa.int32())
@@ -55,23 +65,18 @@ class PassageIndex:
         # A longer excerpt splits into ones of these lengths, and one of them is edited no more.
         self.longest = np.minimum(self.lengths, 2 * self.shortest - 1)
         chars = np.arange(self.longest.max() + 1)
-        allowed = np.floor(np.round(chars * error_rate, 9)).astype(np.int32)
-        self.budgets = np.minimum(allowed, chars // q - 1)
+        self.budgets = _budgets(chars, error_rate)
         bounds = chars - q + 1 - q * self.budgets
         self.needed = np.array([bounds[a:b].min() for a, b in zip(self.shortest, self.longest + 1)])
+        if self.needed.min() < 1:
+            raise ValueError(f"The edits could destroy every {q}-gram of a passage")
         # A band is two strides wide, so any e + 1 neighbouring diagonals lie within one.
         self.stride_bits = int(self.budgets.max()).bit_length()
         self.band = 2 << self.stride_bits
         self.reach = int(self.lengths.max()) + self.band
-
-        grams = self.lengths - q + 1
-        owners, offsets = np.repeat(np.arange(len(texts)), grams), ranges(0 * grams, grams)
-        self.slot_bits = min(len(owners).bit_length() + 3, 22)
-        slots = self._slots(self.points)[self.firsts[owners] + offsets]
-        # Adding a text position to a posting gives the passage and the diagonal of that hit.
-        self.postings = ((owners << 32) + self.reach - offsets)[np.argsort(slots)]
-        sizes = np.bincount(slots, minlength=2**self.slot_bits)
-        self.slot_starts, self.slot_used = offsets_of(sizes).astype(np.int32), sizes > 0
+        self.slot_bits = min(len(self.points).bit_length() + 3, MAX_SLOT_BITS)
+        self.postings, self.slot_starts = self._postings()
+        self.slot_used = self.slot_starts[1:] > self.slot_starts[:-1]
 
     def search(self, texts: list[str]) -> np.ndarray:
         """The text, passage, edits and length of matches in folded texts, the closest included."""
@@ -96,6 +101,23 @@ class PassageIndex:
                 some = np.flatnonzero(waiting)[:BANDS_AT_ONCE]
         return np.unique(np.hstack(found), axis=1)
 
+    def _postings(self) -> tuple[np.ndarray, np.ndarray]:
+        """The q-grams by slot, and where each slot starts. Only one large array is ever made."""
+        owner_of = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
+        postings = np.flatnonzero(owner_of[self.q - 1 :] == owner_of[: len(owner_of) - self.q + 1])
+        parts = np.array_split(postings, math.ceil(len(postings) / INDEXED_AT_ONCE))
+        for part in parts:
+            part |= self._slots(self.points[part[0] : part[-1] + self.q])[part - part[0]] << 32
+        postings.sort()
+        slot_starts = np.zeros(2**self.slot_bits + 1, np.int32)
+        for part in parts:
+            np.add.at(slot_starts, (part >> 32) + 1, np.int32(1))
+            part &= 0xFFFFFFFF
+            owners = owner_of[part].astype(np.int64)
+            # Adding a text position to a posting gives the passage and the diagonal of that hit.
+            part[:] = (owners << 32) + self.reach - (part - self.firsts[owners])
+        return postings, np.cumsum(slot_starts, dtype=np.int32, out=slot_starts)
+
     def _slots(self, points: np.ndarray) -> np.ndarray:
         return (window_hashes(points, self.q) >> np.uint64(64 - self.slot_bits)).view(np.int64)
 
@@ -118,31 +140,35 @@ class PassageIndex:
         strides = np.sort(hits >> self.stride_bits)
         firsts = np.flatnonzero(changes(strides))
         strides, counts = strides[firsts], np.diff(firsts, append=len(hits))
+        needed = self.needed[strides >> (32 - self.stride_bits)]
+        # All of a match's hits can lie in one stride, and yet one of its ends in the stride below.
+        from_below = strides[counts >= needed] - 1
         counts[:-1] += counts[1:] * (np.diff(strides) == 1)
-        bands = strides << self.stride_bits
-        return bands[counts >= self.needed[bands >> 32]]
+        return np.union1d(strides[counts >= needed], from_below) << self.stride_bits
 
     def _starts(
         self, points: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
     ) -> np.ndarray:
         """The passage, offset and least text position at which matches can start, best first."""
         lengths, shortest = self.lengths[passages, None], self.shortest[passages, None]
-        width = lengths.max()
+        width, overlap = lengths.max(), min(self.q, 3) - 1
         wanted = self.points.take(self.firsts[passages, None] + np.arange(width), mode="clip")
         text = points.take(diagonals[:, None] + np.arange(width + self.band), mode="clip")
-        shared = np.zeros((len(passages), width - 2), bool)
+        shared = np.zeros((len(passages), width - overlap), bool)
         for lane in range(self.band):
             same = text[:, lane : lane + width] == wanted
-            shared |= same[:, :-2] & same[:, 1:-1] & same[:, 2:]
+            shifted = (same[:, n : n + width - overlap] for n in range(overlap + 1))
+            shared |= reduce(np.logical_and, shifted)
 
         # Up to each offset: the trigrams that the band lacks, and how many more than edits explain.
-        offsets, allowance = np.arange(width - 1), 3 * self.error_rate
+        offsets, allowance = np.arange(width - overlap + 1), (overlap + 1) * self.error_rate
         lost = np.pad(np.cumsum(~shared, axis=1, dtype=np.int32), ((0, 0), (1, 0)))
         excess = lost - allowance * offsets
-        at_ends = np.where(offsets <= lengths - 2, excess, np.inf)
+        at_ends = np.where(offsets <= lengths - overlap, excess, np.inf)
         least_onwards = np.minimum.accumulate(at_ends[:, ::-1], axis=1)[:, ::-1]
-        ends = np.minimum(offsets + shortest - 2, width - 2)
-        fits = np.take_along_axis(least_onwards, ends, axis=1) - excess <= 2 * allowance + 1e-6
+        ends = np.minimum(offsets + shortest - overlap, width - overlap)
+        unexplained = np.take_along_axis(least_onwards, ends, axis=1) - excess
+        fits = unexplained <= overlap * allowance + 1e-6
         bands, starts = np.nonzero(fits & (offsets + shortest <= lengths))
         order = np.argsort(lost[bands, ends[bands, starts]] - lost[bands, starts])
         return np.array([passages[bands], starts, diagonals[bands] + starts])[:, order]
@@ -170,28 +196,26 @@ class PassageIndex:
         return edits, chars
 
 
-class PhraseIndex:
-    """A block of benchmark items that are so short that only exact copies count."""
+@dataclass(frozen=True)
+class _Block:
+    """Passages as they are broadcast. Each worker indexes them once, by the q that they allow."""
 
-    def __init__(self, passages: Sequence[Row]):
-        item_ids, numbers, texts = zip(*passages)
-        self.item_ids, self.numbers = pa.array(item_ids, pa.int64()), pa.array(numbers, pa.int32())
-        self.phrases = [_word_break(text[0]) + text + _word_break(text[-1]) for text in texts]
+    passages: pa.Table
+    q: int
+    error_rate: float
+    excerpt_chars: int
 
-    def search(self, texts: list[str]) -> np.ndarray:
-        """The text, passage, edits and length of each copy that cuts no word of a folded text."""
-        padded, found = [f" {text} " for text in texts], []
-        column = pa.array(padded, pa.large_string())
-        for first in range(0, len(self.phrases), PHRASES_AT_ONCE):
-            phrases = self.phrases[first : first + PHRASES_AT_ONCE]
-            holds_any = pc.match_substring_regex(column, "|".join(phrases))
-            found += [
-                (row, passage, 0, len(phrase.strip()))
-                for row in pc.indices_nonzero(holds_any).to_pylist()
-                for passage, phrase in enumerate(phrases, first)
-                if phrase in padded[row]
-            ]
-        return np.array(found, np.int64).reshape(-1, 4).T
+    @cached_property
+    def indexes(self) -> list[PassageIndex]:
+        @cache
+        def longest_q(length: int) -> int:
+            chars = np.arange(min(length, self.excerpt_chars), length + 1)
+            return int((chars // (_budgets(chars, self.error_rate) + 1)).min(initial=self.q))
+
+        by_q = defaultdict(list)
+        for passage in zip(*self.passages.to_pydict().values()):
+            by_q[longest_q(len(passage[-1]))].append(passage)
+        return [PassageIndex(by_q[q], q, self.error_rate, self.excerpt_chars) for q in by_q]
 
 
 def benchmark_matches(
@@ -201,38 +225,34 @@ def benchmark_matches(
     error_rate: float = 0.1,
     q: int = 8,
     passage_chars: int = 80,
-    exact_under_chars: int = 30,
-    passages_per_block: int = 10_000,
+    block_chars: int = 2**24,
 ) -> DataFrame:
     """The passages of ``benchmark`` (``item_id``, ``text``) that each document holds.
 
     Both sides are compared as letters and digits in lower case, with one space for anything else.
     Every excerpt of ``passage_chars`` or more counts, wherever in its item it starts, and so does
-    the whole of a shorter item. It may differ by ``error_rate`` edits for each character, as long
-    as one q-gram must survive. An item under ``exact_under_chars`` has to occur exactly, as whole
-    words. One that is null or has no letter or digit matches nothing.
+    the whole of a shorter item. It may differ by ``error_rate`` edits for each character, rounded
+    down. An item that is null or has no letter or digit matches nothing. The q-grams are ``q`` long
+    where the item allows it, which affects the speed only.
 
     Returns the document's ``key``, ``item_id``, the ``passage`` number, and the ``chars`` and
-    ``edits`` of its closest excerpt. The documents are scanned once for every
-    ``passages_per_block`` passages.
+    ``edits`` of its closest excerpt. The documents are scanned once for every ``block_chars`` of
+    passages, for which a worker needs about 17 bytes each.
     """
-    if not (2 < q <= min(exact_under_chars, passage_chars) and 0 <= error_rate * q < 1):
-        raise ValueError("q must be over 2, under 1 / error_rate, and fit into every passage")
+    if not (q > 0 and passage_chars > 0 and 0 <= error_rate < 1 / 3):
+        raise ValueError("q and passage_chars must be positive, and error_rate under a third")
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"))
     cut = partial(_cut_passages, passage_chars=passage_chars)
-    passages = map_batches(items, cut, "item_id long, passage int, text string").toLocalIterator()
-    texts = docs.select(document_key(), valid_text().alias("text"))
-    found, min_edited = [], min(exact_under_chars, passage_chars)
-    while block := list(islice(passages, passages_per_block)):
-        built = []
-        if long := [passage for passage in block if len(passage.text) >= min_edited]:
-            built.append(PassageIndex(long, q, error_rate, passage_chars))
-        if short := [passage for passage in block if len(passage.text) < min_edited]:
-            built.append(PhraseIndex(short))
-        indexes = spark.sparkContext.broadcast(built)
-        found.append(stored(map_batches(texts, partial(_search, indexes=indexes), MATCH_SCHEMA)))
-        indexes.destroy()
+    passages = stored(map_batches(items, cut, "item_id long, passage int, text string").distinct())
+    blocks = math.ceil(passages.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0] / block_chars)
+    texts, found = docs.select(document_key(), valid_text().alias("text")), []
+    for number in range(blocks):
+        in_block = passages.where(F.pmod(F.xxhash64(*passages.columns), blocks) == number)
+        block = _Block(in_block.toArrow(), q, error_rate, passage_chars)
+        shared = spark.sparkContext.broadcast(block)
+        found.append(stored(map_batches(texts, partial(_search, block=shared), MATCH_SCHEMA)))
+        shared.destroy()
     matches = reduce(DataFrame.union, found or [spark.createDataFrame([], MATCH_SCHEMA)])
     closest = F.min(F.struct(F.col("edits") / F.col("chars"), "chars", "edits"))
     return matches.groupBy("key", "item_id", "passage").agg(
@@ -240,14 +260,21 @@ def benchmark_matches(
     )
 
 
-def with_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def with_contamination(
+    docs: DataFrame, benchmark: DataFrame, *, min_item_chars: int = MIN_ITEM_CHARS, **options
+) -> DataFrame:
     """Add ``contaminated``, the number of items matched, and the least edits for each character.
 
     The last two are ``n_items`` and ``edit_rate``, which is null for a clean document. Null and
-    empty texts are clean. It takes the options of ``benchmark_matches``.
+    empty texts are clean. An item under ``min_item_chars`` is no evidence and flags nothing. A
+    warning counts those, and ``short_item_report`` lists them. It takes the options of
+    ``benchmark_matches``.
     """
+    short, telling = _split_by_length(benchmark, min_item_chars)
+    if left_out := short.count():
+        log.warning("%d benchmark items are too short to flag a document", left_out)
     per_document = (
-        benchmark_matches(docs, benchmark, **options)
+        benchmark_matches(docs, telling, **options)
         .groupBy("key")
         .agg(
             F.count_distinct(F.struct("item_id")).alias("n_items"),
@@ -265,6 +292,37 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> Data
     return attach(docs, per_document, columns)
 
 
+def short_item_report(
+    docs: DataFrame, benchmark: DataFrame, *, min_item_chars: int = MIN_ITEM_CHARS, **options
+) -> DataFrame:
+    """The items that are too short to flag a document: ``item_id``, ``chars`` and ``n_documents``.
+
+    The last is the number of different documents that hold the item, by the same rule as for all.
+    """
+    short, _ = _split_by_length(benchmark, min_item_chars)
+    holders = benchmark_matches(docs, short, **options).select("item_id", "key").distinct()
+    both = short.unionByName(holders, allowMissingColumns=True)
+    return both.groupBy("item_id").agg(
+        F.max(F.length("text")).alias("chars"), F.count("key").alias("n_documents")
+    )
+
+
+def _split_by_length(benchmark: DataFrame, chars: int) -> tuple[DataFrame, DataFrame]:
+    """The folded items that have fewer characters, and the others."""
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for items in chunks(batches, CHUNK_BYTES):
+            yield items.set_column(1, "text", pa.array(folded(items["text"], keep_digits=True)))
+
+    items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"))
+    items = stored(map_batches(items, fold, "item_id long, text string"))
+    return items.where(F.length("text") < chars), items.where(F.length("text") >= chars)
+
+
+def _budgets(chars: np.ndarray, error_rate: float) -> np.ndarray:
+    return np.floor(np.round(chars * error_rate, 9)).astype(np.int32)
+
+
 def _cut_passages(
     batches: Iterator[pa.RecordBatch], passage_chars: int
 ) -> Iterator[pa.RecordBatch]:
@@ -281,10 +339,10 @@ def _cut_passages(
             yield pa.record_batch(columns, names=["item_id", "passage", "text"])
 
 
-def _search(batches: Iterator[pa.RecordBatch], indexes: Broadcast) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterator[pa.RecordBatch], block: Broadcast) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, CHUNK_BYTES):
         texts = folded(chunk["text"], keep_digits=True)
-        for index in indexes.value:
+        for index in block.value.indexes:
             rows, passages, edits, chars = index.search(texts)
             yield pa.record_batch(
                 {
@@ -297,9 +355,5 @@ def _search(batches: Iterator[pa.RecordBatch], indexes: Broadcast) -> Iterator[p
             )
 
 
-def _word_break(character: str) -> str:
-    return "" if re.match(f"[{UNSPACED}]", character) else " "
-
-
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)

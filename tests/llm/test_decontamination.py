@@ -4,7 +4,12 @@ import numpy as np
 import pytest
 
 from gravida.llm import decontamination
-from gravida.llm.decontamination import PassageIndex, with_contamination
+from gravida.llm.decontamination import (
+    PassageIndex,
+    benchmark_matches,
+    short_item_report,
+    with_contamination,
+)
 from gravida.llm.queries import benchmark_contamination
 from tests.llm.corpus import documents, odd_rows, prose, read_rows, results, unordered
 
@@ -81,14 +86,12 @@ def test_edited_restyled_and_partial_copies_are_caught(spark):
     clean = [(6, item[:50]), (7, item[50:]), (8, prose(6, 500)), (10, spoilt_in_the_middle(11))]
     odd = odd_rows(item)
     docs = documents(spark, leaks + clean + odd)
-    flagged = with_contamination(
-        docs, spark.createDataFrame(benchmark, ITEMS), passages_per_block=40
-    )
+    flagged = with_contamination(docs, spark.createDataFrame(benchmark, ITEMS), block_chars=3000)
     assert unordered(results(flagged, "doc_id contaminated n_items edit_rate")) == unordered(
         [(1, True, 1, 0.0), (2, True, 1, 8 / 86), (3, True, 1, 0.0), (4, True, 2, 0.0)]
         + [(5, True, 1, 8 / 80), (9, True, 1, 10 / 100)]
         + [
-            (n, True, 1, 0.0) if item in (text or "") or text == "a" else (n, False, 0, None)
+            (n, True, 1, 0.0) if item in (text or "") else (n, False, 0, None)
             for n, text in clean + odd
         ]
     )
@@ -122,17 +125,33 @@ def test_an_excerpt_counts_wherever_it_falls(spark):
     ]
 
 
-def test_short_items_count_as_exact_whole_words(spark):
-    benchmark = spark.createDataFrame([(1, "Who is Bade Kilo?"), (2, "𠮷田は誰"), (3, "?!")], ITEMS)
+def test_one_rule_holds_for_items_of_every_length(spark):
+    draw = random.Random(0)
+    # The items and their damaged copies are made up for the test.
+    items = {size: "".join(draw.choices("abcdef𠮷", k=size)) for size in range(1, 43)}
+    texts = [edited(item, min(n, size), draw) for size, item in items.items() for n in (1, 3)]
+    benchmark = spark.createDataFrame(items.items(), ITEMS)
+    found = benchmark_matches(documents(spark, enumerate(texts)), benchmark)
+    assert {(row.key.id, row.item_id): row.edits for row in found.collect()} == {
+        (number, size): edits
+        for number, text in enumerate(texts)
+        for size, item in items.items()
+        if (edits := fewest_edits(item, text)) <= size // 10
+    }
+
+
+def test_items_too_short_to_be_evidence_flag_nothing_and_are_reported(spark, caplog):
+    items = [(1, "The"), (2, "Who is Bade Kilo of Munaperiso?"), (3, "?!"), (4, "𠮷田は誰")]
     n_items = {
-        "Quiz: WHO is  Bade-Kilo, then?": 1,
-        "who is bade kilo 次に𠮷田は誰ですか": 2,
-        "who is bade kilomu": 0,
-        "who is bade kile": 0,
+        "Quiz: WHO is  Bade-Kile of Munaperiso": 1,
+        "The river and the bridge": 0,
+        "the end 次に𠮷田は誰ですか": 0,
         "?!": 0,
     }
-    flagged = with_contamination(documents(spark, enumerate(n_items)), benchmark)
-    assert dict(results(flagged, "text n_items")) == n_items
+    docs, benchmark = documents(spark, enumerate(n_items)), spark.createDataFrame(items, ITEMS)
+    assert dict(results(with_contamination(docs, benchmark), "text n_items")) == n_items
+    assert "3 benchmark items are too short" in caplog.text
+    assert sorted(short_item_report(docs, benchmark).collect()) == [(1, 3, 2), (3, 0, 0), (4, 4, 1)]
 
 
 def test_empty_tables(spark):
