@@ -5,6 +5,8 @@ One set intersection finds its keywords, and only the rules that these open are
 detections overlap, the one of higher priority wins, and at equal priority the one that contains
 the other. So "GNU General Public License version 3 or later" is one detection, not three.
 
+SPDX tags are read before the punctuation goes, since "GPL-2.0+" and "MIT-CMU" depend on it.
+
 Everything is a column expression, and nothing is shuffled. The rules are in ``license_rules.txt``.
 """
 
@@ -28,6 +30,11 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # A separator, and so never part of a word.
 _MARK = "#"
 
+# What leads up to a licence in an SPDX tag: its start, or an operator after the licence before.
+_TAG_LEAD = r"spdx-license-identifier:[ \t(]*+|\G(?!\A)[ \t)]++(?:or|and|with)[ \t(]++"
+TAGGED_LICENSE = rf"({_TAG_LEAD})([a-z0-9](?:[a-z0-9.-]*[a-z0-9])?\+?)"
+TAG_PRIORITY = 5
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -77,19 +84,23 @@ def with_licenses(
     Both are lists in text order of ``label``, ``confidence`` and the words from ``start`` up to
     ``end``, counted from 0. Mentions are never suppressed. Only A to Z are put in lower case, and
     only ASCII parts words. Of detections with the same words and priority, the earlier rule wins.
+    Each identifier in an SPDX tag is a detection under its own name, known to a rule or not.
     Null and empty texts have no words and empty lists.
     """
     rules = read_rules() if rules is None else rules
     keywords = sorted({keyword for rule in (*rules, *base) for keyword in rule.keywords})
+    keywords.append("spdx")
 
     def scan(spaced: Column, words: Column, present: Column) -> Column:
-        def found(rules: Sequence[Rule]) -> Column:
-            matches = _matches(spaced, present, rules)
+        tags = F.when(F.array_contains(present, "spdx"), _tags(lowered)).otherwise(F.array())
+
+        def found(rules: Sequence[Rule], *more: Column) -> Column:
+            matches = F.sort_array(F.concat(_matches(spaced, present, rules), *more))
             return F.when(F.size(present) > 0, matches).otherwise(F.array())
 
         return F.struct(
             (F.size(words) - 2).cast("long").alias("n_words"),
-            _reported(let(found(rules), _unsuppressed)).alias("detections"),
+            _reported(let(found(rules, tags), _unsuppressed)).alias("detections"),
             _reported(found(base)).alias("mentions"),
         )
 
@@ -112,7 +123,7 @@ def _constant(value: list, data_type: str) -> Column:
 
 
 def _matches(spaced: Column, present: Column, rules: Sequence[Rule]) -> Column:
-    """Every place where a rule with a present keyword matches, sorted. Places may overlap."""
+    """Every place where a rule with a present keyword matches. Places may overlap."""
     table = _constant(
         [
             asdict(rule) | {"pattern": f" (?=({rule.pattern}) )", "turn": n}
@@ -140,7 +151,29 @@ def _matches(spaced: Column, present: Column, rules: Sequence[Rule]) -> Column:
         return let(F.regexp_extract_all(spaced, rule["pattern"], 1), locate)
 
     opened = F.filter(table, lambda rule: F.arrays_overlap(rule["keywords"], present))
-    return F.sort_array(F.flatten(F.transform(opened, places)))
+    return F.flatten(F.transform(opened, places))
+
+
+def _tags(lowered: Column) -> Column:
+    """Every licence that an SPDX tag names, in the form of ``_matches``."""
+
+    def describe(identifier: Column, start: Column) -> Column:
+        label = F.regexp_replace(F.regexp_replace(identifier, "-only$", ""), r"\+$", "-or-later")
+        return F.struct(
+            start.alias("start"),
+            (start + F.size(F.split(identifier, "[.-]+"))).alias("end"),
+            F.lit(-1).alias("turn"),
+            F.lit(TAG_PRIORITY).alias("priority"),
+            label.alias("label"),
+            F.lit(1.0).alias("confidence"),
+        )
+
+    # The text has no capitals left, so one can mark where each identifier starts.
+    marked = F.regexp_replace(lowered, TAGGED_LICENSE, "$1X$2")
+    words = F.split(marked, f"[{SEPARATORS.removesuffix('+')}&&[^X]]+")
+    numbers = F.transform(words, lambda word, n: F.when(word.startswith("X"), n - 1))
+    identifiers = F.regexp_extract_all(lowered, F.lit(TAGGED_LICENSE), 2)
+    return F.zip_with(identifiers, F.filter(numbers, lambda n: n.isNotNull()), describe)
 
 
 def _unsuppressed(found: Column) -> Column:

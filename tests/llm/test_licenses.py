@@ -4,7 +4,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from gravida.llm.licenses import read_rules, with_licenses
+from gravida.llm.licenses import Rule, read_rules, with_licenses
 from gravida.llm.queries import license_labels
 from tests.llm.corpus import (
     as_table,
@@ -38,6 +38,25 @@ NOTICES = {
     "MIT license or Apache license, then MIT license again": ["mit", "apache", "mit"],
     "Er kommt mit dem Zug. Submit license forms.": [],
     "émit license, mit licenseé": [],
+    "/* SPDX-License-Identifier: GPL-2.0+ */": ["gpl-2.0-or-later"],
+    "# SPDX-License-Identifier: BSD-3-Clause-Clear": ["bsd-3-clause-clear"],
+    "<!--SPDX-License-Identifier: MIT-CMU-->": ["mit-cmu"],
+    "SPDX-License-Identifier: Apache-2.0 OR MIT\nand more": ["apache-2.0", "mit"],
+    "é SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) AND ISC.": [
+        "gpl-2.0",
+        "linux-syscall-note",
+        "isc",
+    ],
+    "or SPDX alone": [],
+    "GNU Lesser General Public License version 2.1 or later": ["lgpl-2.1-or-later"],
+    "Distributed under the LGPL v3.": ["lgpl-3.0"],
+    "AGPLv3 or (at your option) any later version": ["agpl-3.0-or-later"],
+    "GNU Free Documentation License, Version 1.3 or any later version": ["gfdl-1.3-or-later"],
+    "Licensed under the Apache License, Version 2.0": ["apache-2.0"],
+    "Covered by the Mozilla Public License 2.0.": ["mpl-2.0"],
+    "Eclipse Public License v2.0": ["epl-2.0"],
+    "Uses the BSD 3-Clause License.": ["bsd-3-clause"],
+    "Boost Software License - Version 1.0": ["bsl-1.0"],
     "Alle Rechte vorbehalten": ["all-rights-reserved"],
 }
 
@@ -46,6 +65,16 @@ def words_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
 
 
+def tagged(text):
+    """The licences of each SPDX tag, read from its tokens one by one."""
+    for tag in re.finditer("SPDX-License-Identifier:(.*)", text):
+        for number, token in enumerate(re.finditer(r"\w+([.-]\w+)*\+?", tag[1])):
+            if number % 2 == 0:
+                start = len(words_of(text[: tag.start(1) + token.start()]))
+                label = token[0].lower().removesuffix("-only").replace("+", "-or-later")
+                yield start, start + len(words_of(token[0])), -1, Rule(label, (), "", 5, 1.0)
+
+
 def brute_force(text):
     """Try every rule at every word without any gate, and compare all detections with each other."""
     words = words_of(text)
@@ -55,6 +84,7 @@ def brute_force(text):
         for turn, rule in enumerate(RULES)
         if (match := re.match(f"(?:{rule.pattern}) ", " ".join(words[start:]) + " "))
     ]
+    found = sorted([*found, *tagged(text)], key=lambda detection: detection[:3])
 
     def beats(rival, own):
         if rival[3].priority != own[3].priority:
