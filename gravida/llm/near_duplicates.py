@@ -70,6 +70,23 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return kept.dropDuplicates([key]).drop(key)
 
 
+def later_copies_before_cleaning(cleaned: DataFrame, originals: DataFrame, **options) -> DataFrame:
+    """The ``doc_id`` of each cleaned document that was a later near duplicate of another one.
+
+    Cleaning has removed lines. A document's original is the one of ``originals`` that has its id
+    and holds its first line. A document without one is not compared.
+    """
+    lines = F.split(valid_text(), "\n")
+    first_line = F.get(F.filter(lines, lambda line: line.rlike(r"\S")), 0)
+    marks = cleaned.select(F.col("doc_id").alias("id"), F.xxhash64(first_line).alias("mark"))
+    hashes = F.transform(lines, lambda line: F.xxhash64(line))
+    marked = originals.select("doc_id", "text", hashes.alias("marks"))
+    is_original = (F.col("doc_id") == F.col("id")) & F.array_contains("marks", F.col("mark"))
+    compared = marked.join(stored(marks.distinct()), is_original, "left_semi")
+    classes = similarity_classes(compared, count_links=False, **options)
+    return classes.where("key.id != root.id").select(F.col("key.id").alias("doc_id")).distinct()
+
+
 def similarity_classes(
     docs: DataFrame,
     *,
