@@ -11,19 +11,21 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravida.llm.bpe import Vocabulary, with_token_ids
 from gravida.llm.decontamination import with_contamination
-from gravida.llm.documents import whole_text
+from gravida.llm.documents import unused_name, whole_text
 from gravida.llm.language_id import train_language_models, with_language
 from gravida.llm.line_dedup import remove_repeated_lines
-from gravida.llm.near_duplicates import drop_near_duplicates
+from gravida.llm.near_duplicates import drop_near_duplicates, later_copies_before_cleaning
 from gravida.llm.queries import read_texts
 from gravida.session import build_session
-from gravida.sources.scratch import stored
+from gravida.sources.files import Folder
+from gravida.sources.scratch import stored_alone
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -33,12 +35,15 @@ _USED_COLUMNS = ("doc_id", "text", "lang", "n_chars")
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, or for which no language is more likely than not.
 
-    The languages are learned from the documents that have one, so nothing passes if none has. The
-    others get the predicted one.
+    The languages are learned from the documents that have one, and the others get the predicted
+    one. If there are letters to judge and nothing to learn from, it raises.
     """
 
     def keep(docs: DataFrame) -> DataFrame:
-        predicted = with_language(docs, train_language_models(docs))
+        models = train_language_models(docs)
+        if not models.trees and not docs.where(whole_text().rlike(r"\p{L}")).isEmpty():
+            raise ValueError("No document has both a lang and a letter to learn from")
+        predicted = with_language(docs, models)
         sure = predicted.where(F.col("score") > MIN_LANGUAGE_SCORE)
         return sure.withColumn("lang", F.coalesce("lang", "lang_pred"))
 
@@ -57,8 +62,16 @@ def remove_repeated_runs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the least id."""
-    return drop_near_duplicates(docs)
+    """Of each group of near duplicates, keep the document with the least id.
+
+    A near copy has just lost the lines that it shares with its original, and may no longer resemble
+    it. So where the folder holds the documents as delivered, they are also compared in that form.
+    """
+    if not Folder(spark, f"{sf_dir}/documents.parquet").exists():
+        return drop_near_duplicates(docs)
+    copies = stored_alone(lambda: later_copies_before_cleaning(docs, read_texts(spark, sf_dir)))
+    is_copy = F.col("doc_id") == F.col(name := unused_name(docs, "copy_id"))
+    return drop_near_duplicates(docs).join(copies.toDF(name), is_copy, "left_anti")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,9 +84,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, ``n_tokens`` and whether decoding is ``lossless``."""
-    encoded = with_token_ids(docs, Vocabulary.from_file(), decode=True)
+    aside = {name: unused_name(docs, "own") for name in docs.columns if name.lower() == "decoded"}
+    encoded = with_token_ids(docs.withColumnsRenamed(aside), Vocabulary.from_file(), decode=True)
     counted = encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
-    return counted.withColumn("lossless", F.col("decoded") == whole_text()).drop("text", "decoded")
+    checked = counted.withColumn("lossless", F.col("decoded") == whole_text())
+    return checked.drop("text", "decoded").withColumnsRenamed(dict(zip(aside.values(), aside)))
 
 
 STAGES = [
@@ -89,7 +104,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each writes Parquet for the next to read."""
     docs = read_texts(spark, sf_dir)
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored_alone(partial(stage, spark, docs, sf_dir))
     return docs
 
 
