@@ -1,5 +1,6 @@
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gravida.llm.bpe import Vocabulary, with_decoded_text
@@ -51,6 +52,36 @@ def test_odd_rows_and_extra_columns_pass_through_the_stages(spark, tmp_path, ben
     assert len(results(corpus_pipeline.tokenize(spark, docs, folder), "token_ids")) == 15
 
 
+def test_a_near_copy_goes_though_it_lost_its_unchanged_paragraphs(spark, tmp_path, benchmark):
+    paragraphs = [prose(n, 100) for n in range(4)]
+    near_copy = [paragraphs[0], *[f"{paragraph} too" for paragraph in paragraphs[1:]]]
+    quoting = [paragraphs[0], prose(9, 200)]
+    texts = ["\n".join(lines) for lines in (paragraphs, near_copy, quoting)]
+    table = as_table((doc_id, text, "aa") for doc_id, text in enumerate(texts))
+    folder = write_folder(tmp_path, documents=table, benchmark=benchmark)
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder).collect()) == [0, 2]
+
+    other_texts = documents(spark, [(0, prose(20, 50)), (1, prose(21, 50))])
+    kept = corpus_pipeline.keep_one_of_each_class(spark, other_texts, folder)
+    assert sorted(results(kept, "doc_id")) == [(0,), (1,)]
+
+
+def test_a_very_long_text_and_a_column_decoded_pass_every_stage(spark, tmp_path, benchmark):
+    text = "\n".join(prose(n, 500) for n in range(200, 500))
+    table = as_table([(1, text, "aa")])
+    folder = write_folder(tmp_path, documents=table, benchmark=benchmark)
+    docs = documents(spark, [(1, text, "aa")]).withColumn("decoded", F.lit("mine"))
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, folder))
+    assert results(docs, "n_chars lossless decoded") == [(len(text), True, "mine")]
+    assert results(with_decoded_text(docs, Vocabulary.from_file()), "decoded") == [(text,)]
+
+
+def test_texts_without_any_language_stop_the_run(spark):
+    with pytest.raises(ValueError, match="to learn from"):
+        corpus_pipeline.identify_language(spark, documents(spark, [(1, prose(1, 50))]), "")
+
+
 def test_no_documents(spark, tmp_path, benchmark):
     folder = write_folder(tmp_path, documents=as_table([]), benchmark=benchmark)
     assert corpus_pipeline.run(spark, folder).count() == 0
