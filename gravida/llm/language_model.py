@@ -17,6 +17,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,10 @@ from pyspark.sql import functions as F
 
 from gravida.llm.arrays import GOLDEN, Words, bytes_of, chunks, offsets_of, words_of
 from gravida.llm.documents import KEY_TYPE, attach, document_key, whole_text
-from gravida.llm.execution import map_batches, map_groups
+from gravida.llm.execution import map_batches
 from gravida.llm.log_bilinear import LogBilinear
 from gravida.operators.joins import lookup
+from gravida.session import shuffle_width
 from gravida.sources.scratch import scratch_scope, stored
 
 # No word holds a space, so it can spell the end of a text.
@@ -46,7 +48,7 @@ ROUND_GROWTH = 4
 # Weights are averaged as multiples of this, since sums of integers do not depend on their order.
 WEIGHT_UNIT = 2.0**-24
 
-CHUNK_BYTES = 2**22
+CHUNK_BYTES = 2**20
 
 
 class Lexicon:
@@ -113,8 +115,7 @@ def train_language_model(
     with scratch_scope():
         dealt = stored(_in_shards(texts, lexicon, max(shards, 1)))
         for numbers in _rounds(shards):
-            taking_part = dealt.where(F.col("shard").between(numbers[0], numbers[-1]))
-            network.weights = _averaged_round(taking_part, network)
+            network.weights = _averaged_round(dealt, numbers, network)
     return LanguageModel(counts, int(totals.sum()), int(kinds.sum()), lexicon, network)
 
 
@@ -186,11 +187,15 @@ def _rounds(shards: int) -> Iterator[range]:
         first, size = end, size * ROUND_GROWTH
 
 
-def _averaged_round(dealt: DataFrame, network: LogBilinear) -> np.ndarray:
+def _averaged_round(dealt: DataFrame, shards: range, network: LogBilinear) -> np.ndarray:
     shared = dealt.sparkSession.sparkContext.broadcast(network)
     names = ["row", *[f"w{column}" for column in range(network.weights.shape[1])]]
     train = partial(_train, shared=shared, names=names)
-    trained = map_groups(dealt, ["shard"], train, ", ".join(f"{name} long" for name in names))
+    tasks, shard = min(len(shards), shuffle_width(dealt.sparkSession)), F.col("shard")
+    taking_part = dealt.where(shard.between(shards[0], shards[-1]))
+    spread = taking_part.repartitionById(tasks, (shard % tasks).cast("int"))
+    in_order = spread.sortWithinPartitions("shard", "lot")
+    trained = map_batches(in_order, train, ", ".join(f"{name} long" for name in names))
     means = [F.sum(name) / F.count("*") * WEIGHT_UNIT for name in names[1:]]
     table = trained.groupBy("row").agg(*means).toArrow().sort_by("row")
     shared.destroy()
@@ -212,7 +217,7 @@ def _shapes(tokens: pa.Array) -> np.ndarray:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, 4 * CHUNK_BYTES):
+    for chunk in chunks(batches, 8 * CHUNK_BYTES):
         distinct, ids, _ = _tokens(chunk["text"])
         yield pa.record_batch(
             {"token": distinct, "shape": _shapes(distinct), "n": np.bincount(ids)}
@@ -231,15 +236,24 @@ def _encode(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa
         yield pa.record_batch({"lot": chunk["lot"], "symbols": packed})
 
 
-def _train(shard: pa.Table, shared: Broadcast, names: list[str]) -> pa.Table:
+def _train(
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, names: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """The weights that each shard leads to, wherever the batches happen to be cut."""
     network = shared.value
     symbol_type = np.min_scalar_type(len(network.class_of))
-    data, offsets = bytes_of(shard.sort_by("lot")["symbols"].combine_chunks())
-    symbols = data.view(symbol_type).astype(np.int64)
-    contexts = network.contexts(symbols, np.diff(offsets) // symbol_type.itemsize)
-    weights, _ = network.trained([(contexts, symbols)], seed=shard["shard"][0].as_py())
-    units = np.rint(weights / WEIGHT_UNIT).astype(np.int64)
-    return pa.table([np.arange(len(units)), *units.T], names)
+    pieces = (
+        (shard.as_py(), batch["symbols"].filter(pc.equal(batch["shard"], shard)))
+        for batch in batches
+        for shard in batch["shard"].unique()
+    )
+    for shard, own in groupby(pieces, lambda piece: piece[0]):
+        data, offsets = bytes_of(pa.concat_arrays([packed for _, packed in own]))
+        symbols = data.view(symbol_type).astype(np.int64)
+        contexts = network.contexts(symbols, np.diff(offsets) // symbol_type.itemsize)
+        weights, _ = network.trained([(contexts, symbols)], seed=shard)
+        units = np.rint(weights / WEIGHT_UNIT).astype(np.int64)
+        yield pa.record_batch([np.arange(len(units)), *units.T], names=names)
 
 
 def _score(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
