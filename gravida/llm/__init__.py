@@ -9,6 +9,8 @@ They take a DataFrame with an integer ``doc_id`` and a string ``text``, and shar
 - Other columns pass through. One that has the name of a result column is replaced by it.
 - An empty table gives an empty result with the usual columns.
 
+Archives take pages instead, and hard-negative mining takes vectors. Both count repeated rows once.
+
 Intermediate tables are written under ``spark.checkpoint.dir``, so a lost executor costs only the
 tasks of the step that was running.
 """
