@@ -12,6 +12,7 @@ from gravida.sources.store import Version, output_table
 from gravida.sources.tables import (
     Folders,
     fingerprint,
+    folders_in,
     is_provided_by,
     locate,
     read_checked,
@@ -51,7 +52,8 @@ class WorkingTable:
         self.buckets: int | None = self.version.facts.get(BUCKETS)
         has_history = STEPS in self.version.progress
         self._logged, self._input_files = logged or has_history, None
-        if self.version.locations() and is_provided_by(self.stored, data_dir):
+        sources = [*folders_in(data_dir), output_dir]
+        if self.version.locations() and is_provided_by(self.stored, sources):
             self.rows = stored_rows(self.version)
             return
 

@@ -165,6 +165,14 @@ def test_a_stopped_script_goes_on_where_it_was(spark, study, output_dir, table,
     assert rows(table.read(AUDIT_LOG), "log_id step_number") == [(1, 1), (2, 2), (3, 3), (4, 3)]
 
 
+def test_a_later_delivery_needs_to_hold_only_the_feed(spark, study, output_dir, tmp_path):
+    study.add_rows("demographics", "", (1,)).add(CHANGE_FEED, [writing(1, 2)])
+    backfills.high_risk_backfill(spark, study.path, output_dir=output_dir)
+    read_table(spark, study.path, CHANGE_FEED).write.parquet(f"{tmp_path}/{CHANGE_FEED}.parquet")
+    merged = changes.demographics_merge_changes(spark, tmp_path, output_dir=output_dir)
+    assert rows(merged, "participant_id") == [(1,), (2,)]
+
+
 def test_a_writer_that_was_overtaken_stops(spark, study, output_dir, table):
     study.add_rows("demographics", "", (1,))
     slower = Demographics(spark, study.path, output_dir)
