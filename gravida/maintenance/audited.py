@@ -93,9 +93,8 @@ class Demographics(WorkingTable):
         progress = self.version.progress
         from_feed = CHANGE_ID in changes.columns
         if not from_feed:
-            now = F.lit(single_row(self.spark).select(F.localtimestamp().cast("string")).first()[0])
             own = {CHANGE_ID: F.lit(None).cast("bigint"), "is_stale": F.lit(False)}
-            changes = changes.withColumns({**own, "changed_date": now.cast("timestamp_ntz")})
+            changes = changes.withColumns({**own, "changed_date": F.localtimestamp()})
         # A delete by any other writer comes after every change that was made up to then.
         merged_up_to = F.when(is_op(DELETE), F.lit(progress.get(FEED_POSITION)).cast("bigint"))
         order = [CHANGE_ID if from_feed else PARTICIPANT_ID]

@@ -81,7 +81,7 @@ def audit_rows(feed: DataFrame) -> DataFrame:
 
 def audit_log(feed: DataFrame) -> DataFrame:
     """Each change's audit row once, behind a ``log_id`` that counts them in order."""
-    rows = stored(audit_rows(feed))
+    rows = audit_rows(feed)
     numbered = with_row_number(rows, [CHANGE_ID], "log_id", drop_copies=True)
     return numbered.select("log_id", *rows.columns)
 
@@ -98,7 +98,9 @@ def merge_feed(table: Demographics, feed: DataFrame) -> Merged:
             compared = lookup(changes, positions, PARTICIPANT_ID, "left", keys_from=feed)
             is_stale = (F.col(CHANGE_ID) <= F.col(FEED_POSITION)).eqNullSafe(True)
             changes = compared.withColumn("is_stale", is_stale).drop(FEED_POSITION)
-        changes = stored(changes)
+        # Without joins, reading a few columns of the feed again costs less than a copy of all.
+        if positions is not None or table.version.locations(AUDIT_LOG):
+            changes = stored(changes)
         if LAST_CHANGE_ID in table.rows.columns and changes.isEmpty():
             return Logged()
         logged, _ = run_concurrently(
@@ -156,7 +158,7 @@ def demographics_audit_log(
     """Store the numbered audit table of the feed, with the refused changes as its quarantine."""
     feed = read_checked(spark, data_dir, CHANGE_FEED)
     table = output_table(spark, output_dir, "demographics_audit_log")
-    with scratch_scope(), table.new_version() as version:
+    with table.new_version() as version:
         run_concurrently(
             spark,
             lambda: version.write(audit_log(feed)),

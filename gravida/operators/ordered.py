@@ -88,7 +88,7 @@ def scan_in_order(
     within = Window.partitionBy(_RANGE, *group_by).orderBy(*_ascending(order_by))
     position = F.row_number().over(within)
     if drop_copies:
-        split_rows = split_rows.dropDuplicates([_KEY, *group_by])
+        split_rows = split_rows.dropDuplicates([_KEY, _RANGE, *group_by])
         ranged = ranged.withColumn(_IS_FIRST, position == F.rank().over(within)).where(_IS_FIRST)
 
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)

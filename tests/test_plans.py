@@ -62,17 +62,18 @@ def test_only_one_field_of_the_row_structs_is_read(spark, small_sample, plans, q
 
 
 @pytest.mark.parametrize(
-    ("job", "scans"),
+    ("job", "wide", "narrow"),
     [
-        (changes.bmi_change_history, 1),
-        (guards.duplicate_insert_check, 1),
-        (changes.demographics_audit_log, 2),
-        (changes.demographics_merge_changes, 3),
+        (changes.bmi_change_history, 0, 1),
+        (guards.duplicate_insert_check, 0, 1),
+        (changes.demographics_audit_log, 2, 2),
+        (changes.demographics_merge_changes, 3, 2),
     ],
 )
-def test_number_of_scans_of_the_feed(spark, small_sample, plans, job, scans):
+def test_number_of_scans_of_the_feed(spark, small_sample, plans, job, wide, narrow):
     job(spark, small_sample).collect()
-    assert len(re.findall(rf"Location: .*{CHANGE_FEED}", "".join(plans))) == scans
+    scans = re.findall(rf"Location: .*{CHANGE_FEED}(?s:.*?)ReadSchema: (.*)", "".join(plans))
+    assert sorted("ethnicity" in columns for columns in scans) == [False] * narrow + [True] * wide
 
 
 @pytest.mark.usefixtures("without_broadcasts")
