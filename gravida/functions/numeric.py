@@ -62,8 +62,9 @@ def mean_across(columns: Sequence[str], places: int = 2) -> Column:
 def percent_change_sql(before: str, after: str, places: int = 2) -> str:
     """``percent_change`` as SQL text, for use in views.
 
-    Both readings have their decimal point moved until the first is near 1, so their size does not
-    matter. Only a change by a factor of a billion or more is left to doubles.
+    Doubles decide unless the change is near a half. Then both readings have their decimal point
+    moved until the first is near 1, so their size does not matter. Only a change by a factor of a
+    billion or more is always left to doubles.
     """
 
     def rescaled(column: str) -> str:
@@ -73,7 +74,10 @@ def percent_change_sql(before: str, after: str, places: int = 2) -> str:
 
     old, new = rescaled(before), rescaled(after)
     halves = f"(({new} - {old}) * {200 * 10**places}) div {old}"
+    units = f"{100 * 10**places} * try_divide({after} - {before}, {before})"
+    is_clear = f"abs({units} - rint({units})) + abs({units}) * 1e-12 < 0.499"
     return f"""coalesce(
+        if({is_clear} AND abs({before}) > 1e-300, rint({units}) / {10**places} + 0, NULL),
         round({halves} / 2) / {10**places},
         round(100 * try_divide({after} - {before}, {before}), {places})
     )"""
