@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from gravida.operators.stacking import values_as_rows
 from gravida.plans import catalog
@@ -13,7 +14,7 @@ from gravida.session import map_concurrently
 from gravida.sources.files import scratch_folder
 from gravida.sources.schemas import CLINICAL_TABLES
 from gravida.sources.store import Version, output_table
-from gravida.sources.tables import Folders, fingerprint, read_all_checked
+from gravida.sources.tables import Folders, fingerprint, pinned_tables, read_all_checked
 
 
 def study_report_run(
@@ -29,17 +30,19 @@ def study_report_run(
     every pair in at most two rows for each participant.
     """
     inputs = f"files {fingerprint(spark, data_dir, CLINICAL_TABLES)}"
-    read_all_checked(spark, data_dir, CLINICAL_TABLES)
-    catalog.register_shared_views(spark, data_dir)
     folder = output_dir or scratch_folder(spark)
 
     def answer(question: Callable[[SparkSession, str], DataFrame]) -> tuple[str, int]:
         def write(version: Version) -> None:
-            version.write(question(spark, data_dir))
-            version.facts["row_count"] = version.read().count()
+            written = Observation()
+            version.write(question(spark, data_dir).observe(written, F.count("*").alias("rows")))
+            version.facts["row_count"] = written.get["rows"]
 
         stored = build_once(output_table(spark, folder, question.__name__), inputs, write)
         return question.__name__, stored.facts["row_count"]
 
-    row_counts = dict(map_concurrently(spark, answer, catalog.STUDY_QUESTIONS))
+    with pinned_tables(spark, data_dir, CLINICAL_TABLES):
+        read_all_checked(spark, data_dir, CLINICAL_TABLES)
+        catalog.register_shared_views(spark, data_dir)
+        row_counts = dict(map_concurrently(spark, answer, catalog.STUDY_QUESTIONS))
     return values_as_rows(spark, row_counts, "result_name", "row_count", "bigint")

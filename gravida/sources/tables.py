@@ -11,8 +11,10 @@ writers gave it on purpose, so that work goes on after one was added, dropped or
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ from gravida.sources.store import StoredTable, Version
 
 Folders = str | Sequence[str]
 
+_pinned: ContextVar[dict[tuple[str, ...], Location]] = ContextVar("pinned")
+
 
 @dataclass(frozen=True)
 class Location:
@@ -33,10 +37,13 @@ class Location:
 
     path: str
     version: Version | None = None
+    schema: StructType | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table with the columns it is stored with."""
-        return stored_rows(self.version) if self.version else spark.read.parquet(self.path)
+        if self.version:
+            return stored_rows(self.version)
+        return (spark.read.schema(self.schema) if self.schema else spark.read).parquet(self.path)
 
     def read_declared(self, spark: SparkSession, name: str) -> DataFrame:
         """The table as ``read_table`` gives it."""
@@ -56,6 +63,8 @@ def stored_rows(version: Version) -> DataFrame:
 
 def locate(spark: SparkSession, data_dir: Folders, name: str) -> Location:
     """Find a table. Within one folder, a stored table hides a delivered one."""
+    if pinned := _pinned.get({}).get((name, *folders_in(data_dir))):
+        return pinned
     for folder in folders_in(data_dir):
         stored = StoredTable(spark, f"{folder}/{name}").current()
         if stored.locations():
@@ -65,6 +74,24 @@ def locate(spark: SparkSession, data_dir: Folders, name: str) -> Location:
     raise FileNotFoundError(f"There is no table {name} in {data_dir}")
 
 
+@contextmanager
+def pinned_tables(spark: SparkSession, data_dir: Folders, names: Sequence[str]) -> Iterator[None]:
+    """Find some tables and their columns once, for all reads within the block.
+
+    Those reads then also agree on the versions, whatever is published in the meantime.
+    """
+
+    def pin(name: str) -> tuple[tuple[str, ...], Location]:
+        found = locate(spark, data_dir, name)
+        return (name, *folders_in(data_dir)), replace(found, schema=found.read(spark).schema)
+
+    token = _pinned.set(dict(map_concurrently(spark, pin, names)))
+    try:
+        yield
+    finally:
+        _pinned.reset(token)
+
+
 def is_provided_by(table: StoredTable, data_dir: Folders) -> bool:
     """Whether reading a stored table's name from ``data_dir`` gives that very table."""
     found = locate(table.spark, data_dir, table.path.rpartition("/")[2]).version
@@ -119,9 +146,11 @@ def stream_table(
     spark: SparkSession, data_dir: Folders, name: str, *, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """A table's files as a stream, after checking them against the declared schema."""
-    schema = read_checked(spark, data_dir, name).schema
+    read_checked(spark, data_dir, name)
+    location = locate(spark, data_dir, name)
+    schema = location.version.schema() if location.version else SCHEMAS[name]
     # The file source takes a plain path for a folder. An empty glob lets a file match too.
-    file_or_folder = locate(spark, data_dir, name).path + "{}"
+    file_or_folder = location.path + "{}"
     # By default it would also skip a new file that is dated a week before the newest one.
     reader = spark.readStream.schema(schema).option("maxFileAge", "365000d")
     if bytes_per_batch:
