@@ -97,7 +97,7 @@ class Demographics(WorkingTable):
             changes = changes.withColumns({**own, "changed_date": F.localtimestamp()})
         # A delete by any other writer comes after every change that was made up to then.
         merged_up_to = F.when(is_op(DELETE), F.lit(progress.get(FEED_POSITION)).cast("bigint"))
-        order = [CHANGE_ID if from_feed else PARTICIPANT_ID]
+        order = [CHANGE_ID] if from_feed else [F.isnotnull(PARTICIPANT_ID), PARTICIPANT_ID]
         entries = with_row_number(changes, order, "log_id", drop_copies=from_feed).select(
             (F.col("log_id") + progress.get(LOG_ROWS, 0)).alias("log_id"),
             F.lit(progress[STEPS]).alias("step_number"),
@@ -129,10 +129,8 @@ class Demographics(WorkingTable):
     def start_over(self, rows: DataFrame) -> None:
         """Within a step, empty the table and insert ``rows``. The old rows are not even read."""
         self.write(rows)
-        inserts = as_changes(self.rows, INSERT)
-        nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in inserts.schema]
-        self.audit(single_row(self.spark).select(nothing).withColumn("op", F.lit(TRUNCATE)))
-        self.audit(inserts)
+        emptying = single_row(self.spark).select(F.lit(TRUNCATE).alias("op"))
+        self.audit(stack([as_changes(self.rows, INSERT), emptying]))
 
     def unseen(self, changes: DataFrame, *parts: str) -> DataFrame:
         """The changes of the feed whose id none of the parts holds."""
