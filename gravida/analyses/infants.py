@@ -35,15 +35,19 @@ _OUTCOME_COLUMNS = (
     "still_birth",
 )
 
+# Adaptive execution splits a skewed join only if both sides come straight from a shuffle. The
+# second key changes no match, but it makes Spark shuffle the mothers anew, and the result again for
+# a lateral call. So a mother with very many rows is split in both joins.
 BIRTH_OUTCOMES = TableFunction(
     "birth_outcomes",
     "mother_id BIGINT",
     f"""
     SELECT {", ".join(_OUTCOME_COLUMNS)}
-    FROM {{glucose_tests}}
+    FROM (SELECT *, hash(participant_id) AS _id_hash FROM {{glucose_tests}})
     JOIN {{pregnancy_info}} USING (participant_id)
     JOIN {{screening}} USING (participant_id)
-    JOIN {{infant_outcomes}} USING (participant_id)
+    JOIN (SELECT *, hash(participant_id) AS _id_hash FROM {{infant_outcomes}})
+        USING (participant_id, _id_hash)
     WHERE participant_id = mother_id
     """,
 )

@@ -38,18 +38,21 @@ LATEST_CHANGES = TableFunction(
 )
 
 
-def with_latest_changes(participants: DataFrame, data_dir: Folders, count: int = 3) -> DataFrame:
+def with_latest_changes(
+    participants: DataFrame, data_dir: Folders, count: int = 3, *, keep_all: bool = False
+) -> DataFrame:
     """Each row of a frame, once with each of the latest ``count`` changes of its participant.
 
     Only applied changes count, and repeated deliveries once. ``recency`` numbers them from the
     greatest ``change_id`` down. A delete shows the values that it removed, and the others those
-    that they wrote. A row whose ``participant_id`` is null or has no such change drops out.
+    that they wrote. A row whose ``participant_id`` is null or has no such change drops out. With
+    ``keep_all`` it stays, once and with nulls.
     """
     spark = participants.sparkSession
     LATEST_CHANGES.register(spark, data_dir)
     return spark.sql(
         f"""SELECT asking.*, found.* EXCEPT ({PARTICIPANT_ID})
-            FROM {{participants}} AS asking,
+            FROM {{participants}} AS asking {"LEFT" if keep_all else "INNER"} JOIN
                  LATERAL {LATEST_CHANGES.name}(asking.{PARTICIPANT_ID}, {count:d}) AS found""",
         participants=participants,
     )

@@ -5,8 +5,8 @@ from __future__ import annotations
 import math
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -108,12 +108,8 @@ def assert_matches_sql(result: DataFrame, query, data_dir: str) -> None:
 
 
 @contextmanager
-def shuffled_joins(spark: SparkSession) -> Iterator[None]:
-    """Plan joins as for tables too large to broadcast, and keep their partitions apart."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session some settings that it otherwise lacks."""
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
@@ -123,6 +119,15 @@ def shuffled_joins(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def shuffled_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """Plan joins as for tables too large to broadcast, and keep their partitions apart."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return configured(spark, settings)
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan, with the details of its scans."""
     explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
