@@ -56,10 +56,16 @@ def lookup(
     hot_keys = find_hot_keys(rows if keys_from is None else keys_from, key)
     if not hot_keys:
         return rows.join(table, key, how)
-    choices = [F.when(hashes_to_any([key], hashes), count) for count, hashes in hot_keys.items()]
-    slices = F.coalesce(*choices, F.lit(1))
-    dealt = rows.withColumn(_SLICE, _deal(rows.columns, slices))
-    return dealt.join(table.withColumn(_SLICE, _every(slices)), [key, _SLICE], how).drop(_SLICE)
+
+    def slices(column: str) -> Column:
+        choices = [F.when(hashes_to_any([column], hashes), n) for n, hashes in hot_keys.items()]
+        return F.coalesce(*choices, F.lit(1))
+
+    # Equal numbers of different types hash differently, so both sides use the type of the rows.
+    as_in_rows = F.col(key).try_cast(rows.schema.toNullable()[key].dataType)
+    copied = table.withColumn(_SLICE, as_in_rows).withColumn(_SLICE, _every(slices(_SLICE)))
+    dealt = rows.withColumn(_SLICE, _deal(rows.columns, slices(key)))
+    return dealt.join(copied, [key, _SLICE], how).drop(_SLICE)
 
 
 def with_group_aggregates(
