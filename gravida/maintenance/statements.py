@@ -21,6 +21,7 @@ from gravida.maintenance.migration import Migration
 from gravida.maintenance.working_table import STEPS, WorkingTable
 from gravida.operators.change_feed import DELETE, INSERT, UPDATE
 from gravida.operators.edits import as_rows_of, require_new_keys
+from gravida.operators.membership import with_membership
 from gravida.operators.stacking import stack
 from gravida.session import run_concurrently
 from gravida.sources.files import scratch_folder
@@ -115,11 +116,20 @@ class Delete:
     table: str = DEMOGRAPHICS
 
     def run(self, table: WorkingTable) -> int:
-        marked, count = _evaluated(_marked(table.rows, self.where), F.col("_matched"))
-        gone, left = (marked.where(test).drop("_matched") for test in ("_matched", "NOT _matched"))
-        deletes = as_changes(gone, DELETE)
-        run_concurrently(table.spark, lambda: table.write(left), lambda: table.audit(deletes))
-        return count
+        return _delete_marked(table, _marked(table.rows, self.where))
+
+
+@dataclass(frozen=True)
+class DeleteAbsent:
+    """Remove the rows whose ``keys`` are ``NOT IN`` a frame. One that a null may match stays."""
+
+    other: DataFrame
+    keys: Sequence[str] = (PARTICIPANT_ID,)
+    table: str = DEMOGRAPHICS
+
+    def run(self, table: WorkingTable) -> int:
+        judged = with_membership(table.rows, self.other, self.keys, "_matched")
+        return _delete_marked(table, _marked(judged, "NOT _matched"))
 
 
 @dataclass(frozen=True)
@@ -268,6 +278,14 @@ def _marked(rows: DataFrame, condition: str) -> DataFrame:
     return rows.withColumn("_matched", F.expr(condition).eqNullSafe(True))
 
 
+def _delete_marked(table: WorkingTable, marked: DataFrame) -> int:
+    marked, count = _evaluated(marked, F.col("_matched"))
+    gone, left = (marked.where(test).drop("_matched") for test in ("_matched", "NOT _matched"))
+    deletes = as_changes(gone, DELETE)
+    run_concurrently(table.spark, lambda: table.write(left), lambda: table.audit(deletes))
+    return count
+
+
 def _evaluated(rows: DataFrame, counts: Column) -> tuple[DataFrame, int]:
     """The rows as one evaluation gave them, and how many of them count."""
     observation = Observation()

@@ -3,14 +3,28 @@
 Spark runs ``NOT IN`` over a nullable column by broadcasting the whole other table, whatever its
 size. But all that the nulls add to a plain anti-join is two facts about that table: whether it is
 empty, and whether it holds a null. So only those are sent to every task here.
+
+For a key of several columns, Spark also compares every row with every other. But two keys can be
+equal exactly if they agree in the columns that both know. So here each key is reduced to those,
+once for each pattern of nulls on the other side, and the reduced keys meet in an equi-join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gravida.operators.joins import lookup
+from gravida.operators.stacking import stack_labelled
+from gravida.sources.scratch import stored
+
+# This bounds the patterns of nulls, and with them the copies of a key, at 256.
+MAX_KEY_COLUMNS = 8
+
+_KEY = "_member_key"
+_IS_EQUAL = "_is_equal"
 
 
 def unmatched(rows: DataFrame, other: DataFrame, key: str, certain: str) -> DataFrame:
@@ -27,6 +41,44 @@ def not_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return _without_matches(rows.where(_is_decided(other, key)), other, key, keys_from=rows)
 
 
+def with_membership(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add SQL's ``(keys) IN (SELECT keys FROM other)`` as a boolean column.
+
+    It is true if a row of ``other`` is equal in all the columns, and false if each differs in one
+    that neither side leaves null. Otherwise it is null. Repeated rows all stay. The work grows with
+    the different keys of each side times the patterns of nulls that the other side has.
+    """
+    if not 0 < len(keys) <= MAX_KEY_COLUMNS:
+        raise ValueError(f"A key has from 1 to {MAX_KEY_COLUMNS} columns")
+    bits = {f"column_{number}": 2**number for number in range(len(keys))}
+    side, known, theirs = F.col("side"), F.col("known"), F.col("theirs")
+    sides = {"asked": rows.select(*keys).toDF(*bits), "held": other.select(*keys).toDF(*bits)}
+    pattern = sum(F.isnotnull(column).cast("int") * bit for column, bit in bits.items())
+    different = stack_labelled(sides, "side").distinct()
+    different = stored(different.select(side, F.struct(*bits).alias(_KEY), pattern.alias("known")))
+    patterns = different.select(side, known).distinct().collect()
+
+    def for_each_pattern(label: str) -> DataFrame:
+        opposite = F.lit([row.known for row in patterns if row.side != label]).cast("array<int>")
+        return different.where(side == label).withColumn("theirs", F.explode(opposite))
+
+    def reduced(held_pattern: Column) -> Column:
+        shared = [
+            F.when(theirs.bitwiseAND(bit) > 0, F.col(_KEY)[column]).alias(column)
+            for column, bit in bits.items()
+        ]
+        return F.struct(held_pattern.alias("pattern"), *shared).alias("reduced")
+
+    is_whole = (known.bitwiseAND(theirs) == sum(bits.values())).alias("is_whole")
+    asked = for_each_pattern("asked").select(_KEY, reduced(theirs), is_whole)
+    held = for_each_pattern("held").select(reduced(known)).distinct()
+    met = lookup(asked, held, "reduced", "left_semi")
+    possible = met.groupBy(_KEY).agg(F.bool_or("is_whole").alias(_IS_EQUAL))
+    keyed = rows.withColumn(_KEY, F.struct(*keys).cast(different.schema[_KEY].dataType))
+    is_member = F.when(F.isnull(_IS_EQUAL), False).when(F.col(_IS_EQUAL), True)
+    return lookup(keyed, possible, _KEY, "left").withColumn(name, is_member).drop(_KEY, _IS_EQUAL)
+
+
 def _is_decided(other: DataFrame, key: str) -> Column:
     has_null = other.select(F.bool_or(F.isnull(key))).scalar()
     return has_null.isNull() | (~has_null & F.isnotnull(key))

@@ -174,6 +174,7 @@ OTHER_JOBS = (
     partitioned.participant_bucket_layout,
     reconciliation.changes_of_unknown_participants,
     reconciliation.feed_id_reconciliation,
+    reconciliation.unexplained_old_rows,
     recorded_changes.gdm_latest_changes,
     recorded_changes.medication_trail,
     risk_flag.stream_high_risk_flag,

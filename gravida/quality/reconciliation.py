@@ -1,16 +1,21 @@
-"""Ids that two tables do not share, where either may hold null ids."""
+"""Ids and rows that two tables do not share, where either may hold nulls."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gravida.operators.membership import not_in, unmatched
+from gravida.operators.change_feed import CHANGE_ID, DELETE, UPDATE, applied_changes, is_op
+from gravida.operators.membership import not_in, unmatched, with_membership
 from gravida.operators.stacking import stack_labelled
 from gravida.session import map_concurrently
 from gravida.sources.schemas import CHANGE_FEED, PARTICIPANT_ID
 from gravida.sources.tables import Folders, locate, read_table
 
+AUDITED_COLUMNS = ("ethnicity", "age_above_30", "height_m", "bmi_kgm2_v1")
+
 
 def feed_id_reconciliation(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The ids that only the change feed or only demographics holds, with their number of rows.
@@ -54,3 +59,25 @@ def changes_of_unknown_participants(spark: SparkSession, data_dir: Folders) -> D
             F.count_distinct(PARTICIPANT_ID).alias("participant_count"),
         )
     )
+
+
+def unexplained_old_rows(
+    spark: SparkSession, data_dir: Folders, *, columns: Sequence[str] = AUDITED_COLUMNS
+) -> DataFrame:
+    """The applied updates and deletes whose old row is no recorded state of their participant.
+
+    Each points to a change that never reached the feed. The states are the row in demographics and
+    all that the feed wrote, in whatever order, compared in ``columns``. The ``verdict`` is
+    ``absent`` if each differs in a known value, and ``undecided`` if a null could hide the match.
+    A change that was delivered twice gives one row, and one without an old row none.
+    """
+    applied = applied_changes(read_table(spark, data_dir, CHANGE_FEED))
+    keys = [PARTICIPANT_ID, *columns]
+    old, new = ([F.col(row)[c].alias(c) for c in columns] for row in ("old_row", "new_row"))
+    written = applied.where(~is_op(DELETE)).select(PARTICIPANT_ID, *new)
+    states = read_table(spark, data_dir, "demographics").select(keys).union(written)
+    edits = applied.where(is_op(UPDATE, DELETE) & F.isnotnull("old_row"))
+    claims = edits.select(CHANGE_ID, PARTICIPANT_ID, "op", *old)
+    doubted = with_membership(claims, states, keys, "is_recorded").where("is_recorded IS NOT TRUE")
+    verdict = F.when(F.isnull("is_recorded"), "undecided").otherwise("absent")
+    return doubted.select(CHANGE_ID, PARTICIPANT_ID, "op", verdict.alias("verdict")).distinct()

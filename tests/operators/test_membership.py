@@ -1,11 +1,13 @@
+import random
 import re
+from itertools import product
 
 import pyarrow as pa
 import pytest
 
 from gravida.operators import joins
-from gravida.operators.membership import not_in, unmatched
-from tests.support import largest_task_share, plan_of, rows
+from gravida.operators.membership import not_in, unmatched, with_membership
+from tests.support import in_order, largest_task_share, plan_of, rows
 
 
 def ids(spark, values):
@@ -41,3 +43,54 @@ def test_nothing_is_broadcast_and_a_hot_key_is_spread(spark, monkeypatch, hot):
     for frame in (result, not_in(left, right, "id")):
         assert not re.search("Broadcast|NestedLoop", plan_of(frame))
     assert largest_task_share(result) < 0.25
+
+
+def is_in(key, others):
+    """Three-valued ``IN``, by comparing a key with every other."""
+    if None not in key and key in others:
+        return True
+    could_match = (all(None in pair or pair[0] == pair[1] for pair in zip(key, o)) for o in others)
+    return None if any(could_match) else False
+
+
+KEYS = list(product([None, 1, 2, 3], [None, "", "a", "b"], [None, 0.5, 1.5]))
+
+
+@pytest.mark.parametrize(
+    "others",
+    [
+        [],
+        [(None, None, None)],
+        [(1, "a", 0.5), (1, "a", 0.5), (2, None, 1.5), (None, "b", 0.5)],
+        *[random.Random(seed).sample(KEYS[1:], 6) for seed in range(2)],
+    ],
+)
+def test_a_key_of_several_columns_decides_as_in_sql(spark, others):
+    left = spark.createDataFrame([*KEYS, *KEYS[::5]], "side int, known string, theirs double")
+    right = spark.createDataFrame(others, "side long, known string, theirs double")
+    judged = rows(with_membership(left, right, left.columns, "found"))
+    assert judged == in_order((*key, is_in(key, others)) for key in [*KEYS, *KEYS[::5]])
+    statement = "SELECT * FROM {a} WHERE (side, known, theirs) NOT IN (SELECT * FROM {b})"
+    absent = [row[:-1] for row in judged if row[-1] is False]
+    assert absent == rows(spark.sql(statement, a=left, b=right))
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_several_columns_need_no_nested_loop_and_a_hot_key_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
+    # The hot rows are exact copies, which only their input partitions can part.
+    numbers = spark.range(0, 60_000, numPartitions=64)
+    left = numbers.selectExpr("if(id % 2 = 0, -1, id) AS a", "nullif(id % 2, 0) AS b")
+    right = spark.range(1000).selectExpr("nullif(id, 4) AS a", "id % 2 AS b")
+    judged = with_membership(left, right, ["a", "b"], "found")
+    assert not re.search("Broadcast|NestedLoop|Cartesian", plan_of(judged))
+    assert rows(judged.groupBy("found").count()) == [(None, 30_000), (False, 29_500), (True, 500)]
+    assert largest_task_share(judged) < 0.25
+
+
+@pytest.mark.parametrize("types", [("int", "long"), ("long", "int"), ("int", "double")])
+def test_a_hot_key_is_matched_by_its_equal_of_another_type(spark, monkeypatch, types):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
+    left = spark.range(20_000).selectExpr(f"cast(if(id < 3, id, 7) AS {types[0]}) AS id", "id AS n")
+    right = spark.range(1, 8).selectExpr(f"cast(id AS {types[1]}) AS id")
+    assert rows(not_in(left, right, "id")) == [(0, 0)]
