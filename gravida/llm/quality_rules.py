@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from gravida.llm.documents import whole_text, with_fields
 from gravida.llm.expressions import indices, let
 
-SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 
@@ -138,8 +137,11 @@ def clean_lines(
     """
 
     def measured(text: Column) -> Column:
-        sizes = [_count(text, WORD).alias("n_words"), _word_chars(text).alias("n_chars")]
-        return F.struct(text.alias("text"), *sizes)
+        def with_sizes(words: Column) -> Column:
+            sizes = [F.size(words).alias("n_words"), _word_chars(words).alias("n_chars")]
+            return F.struct(text.alias("text"), *sizes)
+
+        return let(_words(text), with_sizes)
 
     def judged(line: Column, number: Column) -> Column:
         failed = F.when(line["n_words"] == 0, F.lit(None).cast("string"))
@@ -176,7 +178,7 @@ def with_text_statistics(docs: DataFrame, window_words: int = 5) -> DataFrame:
     repeated_lines = let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
     counts = {
         "n_words": F.size,
-        "word_chars": lambda _: _word_chars(text),
+        "word_chars": _word_chars,
         "n_symbols": lambda _: _count(text, f"[{re.escape(SYMBOLS)}]"),
         "n_dup_lines": lambda _: repeated_lines,
         "n_repeat_words": lambda words: _words_in_repeats(words, window_words),
@@ -185,7 +187,7 @@ def with_text_statistics(docs: DataFrame, window_words: int = 5) -> DataFrame:
     def count_all(words: Column) -> Column:
         return F.struct(*[count(words).cast("long").alias(name) for name, count in counts.items()])
 
-    return with_fields(docs, let(F.regexp_extract_all(text, F.lit(WORD), 0), count_all), *counts)
+    return with_fields(docs, let(_words(text), count_all), *counts)
 
 
 def with_quality(
@@ -208,33 +210,56 @@ def with_quality(
 
 
 def _words_in_repeats(words: Column, width: int) -> Column:
-    """Equal windows are found by sorting them, unless their hashes already show all to differ."""
-    starts = indices(F.size(words) - width + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start + 1, width)))
+    """Only the windows that share their hash with another are put together and compared."""
+
+    def window_hashes(word_hashes: Column) -> Column:
+        def of_window(start: Column) -> Column:
+            return F.xxhash64(*[F.get(word_hashes, start + step) for step in range(width)])
+
+        return F.transform(indices(F.size(word_hashes) - width + 1), of_window)
 
     def window(start: Column) -> Column:
         joined = F.array_join(F.slice(words, start + 1, width), " ")
         return F.struct(joined.alias("words"), start.alias("start"))
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = (F.get(windows, place + step)["words"] for step in (-1, 1))
-            return window["words"].eqNullSafe(before) | window["words"].eqNullSafe(after)
-
-        return F.sort_array(F.filter(windows, has_twin)["start"])
-
     def covered(starts: Column) -> Column:
         def up_to_next(start: Column, place: Column) -> Column:
             return F.least(F.get(starts, place + 1) - start, F.lit(width))
 
         return _sum(F.transform(starts, up_to_next))
 
-    exact = let(let(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
-    return F.when(F.size(F.array_distinct(hashes)) < F.size(starts), exact).otherwise(0)
+    def count(hashes: Column) -> Column:
+        # One number holds half of a window's hash and its start, since numbers sort much faster.
+        packed = F.transform(hashes, lambda value, start: F.shiftleft(value, 32) + start)
+        alike = _with_twins(packed, lambda number: F.shiftright(number, 32))
+        starts = F.transform(alike, lambda number: number.bitwiseAND(2**32 - 1).cast("int"))
+        equal = _with_twins(F.transform(starts, window), lambda window: window["words"])
+        exact = let(F.sort_array(equal["start"]), covered)
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), exact).otherwise(0)
+
+    return let(let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes), count)
+
+
+def _with_twins(values: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The elements that agree with another in the part that they sort by first."""
+
+    def of_sorted(values: Column) -> Column:
+        def has_twin(value: Column, place: Column) -> Column:
+            before, after = (leading_part(F.get(values, place + step)) for step in (-1, 1))
+            return leading_part(value).eqNullSafe(before) | leading_part(value).eqNullSafe(after)
+
+        return F.filter(values, has_twin)
+
+    return let(F.sort_array(values), of_sorted)
+
+
+def _words(text: Column) -> Column:
+    """The matches of ``WORD``. Splitting at one plain character is faster than extracting them."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
-def _word_chars(text: Column) -> Column:
-    return F.length(text) - _count(text, SPACE)
+def _word_chars(words: Column) -> Column:
+    return F.length(F.array_join(words, ""))
 
 
 def _count(text: Column, pattern: str) -> Column:
