@@ -30,6 +30,9 @@ BLOCK_ANCHORS = 2**14
 # A tile computes about this many scores at a time.
 SCORES_AT_ONCE = 2**20
 
+# This many rows of a block are ranked first, for a score that the best rows must reach.
+PILOT_ROWS = 2**11
+
 _ANY_SCORE = (-(2**63), 2**63 - 1)
 _HIT_COLUMNS = ("anchor_id", "positive_id", "positive_score", "vec_id", "score")
 
@@ -116,14 +119,20 @@ class _Search:
         ids, anchor_ids = rows["vec_id"].to_numpy(), anchors["vec_id"].to_pylist()
         labels, anchor_labels = _codes(rows["label"], anchors["label"])
         positives = anchors["positives"].to_pylist()
+        pilot = np.arange(min(len(ids), PILOT_ROWS))
+
+        def eligible(places: np.ndarray, anchor: int) -> np.ndarray:
+            has_label = labels[places] == anchor_labels[anchor]
+            return places[(has_label == self.same_label) & (ids[places] != anchor_ids[anchor])]
+
         for number, scores in enumerate(self._scores(anchors, rows)):
-            has_label = labels == anchor_labels[number]
-            eligible = np.flatnonzero((has_label == self.same_label) & (ids != anchor_ids[number]))
-            scores = scores[eligible]
-            for positive in positives[number]:
-                best = _best(scores, *self.band(positive["score"]), self.count)
+            bands = [self.band(positive["score"]) for positive in positives[number]]
+            needed = _score_to_reach(scores[eligible(pilot, number)], bands, self.count)
+            places = eligible(np.flatnonzero(scores >= needed), number)
+            for positive, band in zip(positives[number], bands):
+                best = places[_best(scores[places], *band, self.count)]
                 pairs.append((anchor_ids[number], positive["id"], positive["score"]))
-                found.append(ids[eligible[best]])
+                found.append(ids[best])
                 found_scores.append(scores[best])
         repeated = np.array(pairs, np.int64).reshape(-1, 3).repeat([*map(len, found[1:])], axis=0)
         columns = [*repeated.T, np.concatenate(found), np.concatenate(found_scores)]
@@ -209,6 +218,16 @@ def _quantized(vectors: pa.ListArray, dimensions: int, scale: float) -> np.ndarr
     return matrix
 
 
+def _score_to_reach(some_scores: np.ndarray, bands: list[tuple[int, int]], count: int) -> int:
+    """A score below which no row is among the best of any band, judging by some of the rows.
+
+    Take ``count`` rows that are above no band. A band that holds a lower row holds them all too.
+    """
+    lower_ends, upper_ends = zip(*bands)
+    best = _best(some_scores, min(lower_ends), min(upper_ends), count)
+    return some_scores[best[-1]] if len(best) == count else min(lower_ends)
+
+
 def _best(scores: np.ndarray, least: int, greatest: int, count: int) -> np.ndarray:
     """The places of the highest scores within a range. Of equal ones, the first come first."""
     places = np.flatnonzero((scores >= least) & (scores <= greatest))

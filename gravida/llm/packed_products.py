@@ -41,9 +41,13 @@ class PackedCandidates:
         anchors = anchors.astype(self._type)
         # This takes the bias out of every field, and lifts its score to between 0 and 2 * bound.
         lift = self._bound - self._bias * anchors.sum(axis=1, keepdims=True)
-        sums = anchors @ self._words.T + lift * (1 << self._shifts).sum()
-        fields = (sums[:, None] >> self._shifts) & ((1 << self.field_bits) - 1)
-        return (fields.reshape(len(anchors), -1)[:, : self._count] - self._bound).astype(np.int64)
+        # In this order a row of words meets all anchors while it is in the cache.
+        products = np.einsum("wd,ad->wa", self._words, anchors)
+        sums = np.add(products.T, lift * (1 << self._shifts).sum(), order="C")
+        fields = sums[:, None] >> self._shifts
+        fields &= (1 << self.field_bits) - 1
+        fields -= self._bound
+        return fields.reshape(len(anchors), -1)[:, : self._count].astype(np.int64)
 
 
 def largest_norm(vectors: np.ndarray) -> int:

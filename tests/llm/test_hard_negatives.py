@@ -96,6 +96,28 @@ def test_ties_and_a_hot_label_and_vector_in_many_small_tiles(spark, monkeypatch)
     assert mined == brute_force(records, 10, mining) != []
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.integers(-9, 9)),
+    st.lists(st.tuples(st.integers(-10, 10), st.integers(-10, 10)), min_size=1, max_size=4),
+    st.integers(0, 20),
+    st.integers(1, 3),
+)
+def test_the_first_rows_rule_out_none_of_the_best(scores, bands, pilot, count):
+    needed = hard_negatives._score_to_reach(np.array(scores[:pilot], np.int64), bands, count)
+    for least, greatest in bands:
+        best = sorted(score for score in scores if least <= score <= greatest)[-count:]
+        assert all(score >= needed for score in best)
+
+
+def test_blocks_far_larger_than_their_pilot_against_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "shuffle_width", lambda _: 1)
+    draw, size = random.Random(2), 4 * hard_negatives.PILOT_ROWS
+    records = [(n, [draw.randint(-9, 9) / 256 for _ in range(3)], n % 7) for n in range(size)]
+    mined = mine_hard_negatives(vectors(spark, records), F.col("vec_id") % 500 == 0)
+    assert rows(mined) == brute_force(records, 500) != []
+
+
 def test_odd_rows(spark):
     draw = random.Random(1)
     records = [(n, [draw.uniform(-0.2, 1) for _ in range(4)], n % 3) for n in range(20, 60)]
