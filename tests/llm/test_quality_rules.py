@@ -1,11 +1,12 @@
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import pytest
 
-from gravida.llm import queries
-from gravida.llm.quality_rules import clean_lines, with_quality
+from gravida.llm import quality_rules, queries
+from gravida.llm.quality_rules import LINE_RULES, clean_lines, with_quality
 from tests.llm.corpus import documents, odd_rows, prose, read_rows, results, unordered
 from tests.support import plan_of, rows
 
@@ -56,6 +57,64 @@ def statistics(text):
     )
 
 
+def ends_a_sentence(line):
+    closers = ("Pe", "Pi", "Pf")
+    bare = [c for c in line if c not in "\"'" and unicodedata.category(c) not in closers]
+    return any(
+        (mark in quality_rules.SENTENCE_ENDS and following in " \t\r\v\f[")
+        or mark in quality_rules.WIDE_SENTENCE_ENDS
+        or unicodedata.name(mark, "").startswith(("THAI ", "LAO "))
+        for mark, following in zip(bare, [*bare[1:], " "])
+    )
+
+
+def failed_rule(line):
+    words = re.findall(r"[^\x20\x09-\x0D]+", line)
+    chars, lowered = sum(map(len, words)), line.lower()
+    separators = sum(part in {*quality_rules.MENU_SEPARATORS} for part in line.split(" ")[1:])
+    label = lowered.strip("".join(c for c in lowered if not c.isalnum()))
+    number, _, thing = label.partition(" ")
+    is_counted = any(re.fullmatch(name, thing) for name in quality_rules.COUNTED_THINGS)
+    is_counter = is_counted and re.fullmatch(r"\d[\d.,]*k?", number)
+    has_phrase = any(re.search(rf"\b{p}\b", lowered) for p in quality_rules.BOILERPLATE_PHRASES)
+    noise = sum(a in "#*$%&|<>" or {a, b} <= {*"!?"} for a, b in zip(line, f"{line[1:]} "))
+    failures = {
+        "menu": separators >= 2 and len(words) - separators <= 4 * (separators + 1),
+        "link_label": label in quality_rules.LINK_LABELS or is_counter,
+        "boilerplate": len(words) <= 40 and has_phrase,
+        "symbol_noise": noise >= 3 and 10 * noise >= chars,
+        "shouting": len(words) >= 5 and 2 * sum(map(str.isupper, line)) > chars,
+        "no_sentence": not ends_a_sentence(line),
+    }
+    return next((rule for rule, fails in failures.items() if words and fails), None)
+
+
+def verdict(text):
+    lines = (text or "").split("\n")
+    rules = [*map(failed_rule, lines)]
+    sizes = [len(re.sub(r"[\x20\x09-\x0D]", "", line)) for line in lines]
+    lost = sum(size for size, rule in zip(sizes, rules) if rule)
+    return (
+        "\n".join(line for line, rule in zip(lines, rules) if not rule),
+        [{"number": number, "rule": rule} for number, rule in enumerate(rules) if rule],
+        not statistics(text)[-1] and 10 * lost <= 3 * sum(sizes),
+    )
+
+
+def test_cleaned_texts_and_verdicts_against_plain_rules(spark, small_sample):
+    draw = random.Random(1)
+    # Made-up lines, pieced together so that many lie right at a rule's limit.
+    pieces = ["word", "LOUD", "ÉTÉ", "|", "»", "end.", "(so.)", "!?", "#1", "3k likes", "Sign in"]
+    lines = [" ".join(draw.choices(pieces, k=draw.randint(1, 16))) for _ in range(1000)]
+    lines += [*LINES, *(f"{prose(seed, 25)}." for seed in range(500))]
+    given = [(-n, "\n".join(draw.choices(lines, k=draw.randint(1, 8)))) for n in range(100, 500)]
+    given += [*read_rows(small_sample, "documents", "doc_id text"), *odd_rows(prose(1, 30))]
+    judged = with_quality(documents(spark, given).repartition(4))
+    found = results(judged, "doc_id text removed_lines kept")
+    assert unordered(found) == unordered((doc_id, *verdict(text)) for doc_id, text in given)
+    assert {line["rule"] for *_, removed, _ in found for line in removed} == {*LINE_RULES}
+
+
 def test_each_line_fails_its_rule_and_the_others_stay_in_order(spark):
     cleaned = clean_lines(documents(spark, [(1, "\n".join(LINES))]))
     ((text, removed),) = results(cleaned, "text removed_lines")
