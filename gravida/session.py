@@ -30,10 +30,18 @@ STATE_ON_DISK = {
 
 SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20)}
 
+# Spark keeps compiled code by class loader, and by default each session and stream has its own.
+# A job is its application's only user, so they can share one and compile each stage once.
+SHARED_COMPILED_CODE = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 DEFAULT_SETTINGS = {
     **RELEASED_SHUFFLES,
     **STATE_ON_DISK,
     **SMALL_ARROW_BATCHES,
+    **SHARED_COMPILED_CODE,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording a Python call site for every Column makes plans several times slower to build.
