@@ -22,13 +22,17 @@ def text_pieces(
     order_by: Order,
     group_by: Sequence[str],
     skip_repeats: bool = False,
+    distinct: bool = False,
 ) -> DataFrame:
     """Each group's values as consecutive pieces: a rising ``piece``, its ``text`` and ``entries``.
 
     Null values are skipped, and the empty string is a value. Nulls in the order come last, and rows
     that tie follow the order of their values. With ``skip_repeats``, a value that equals the one
-    before it is skipped too. The pieces also hold a text beyond the 2 GiB that a string can.
+    before it is skipped too. With ``distinct``, each value stands only where it first comes. The
+    pieces also hold a text beyond the 2 GiB that a string can.
     """
+    if distinct:
+        rows, order_by = _first_occurrences(rows, value, order_by, group_by)
     present = rows.withColumn("_entry", F.col(value).cast("string")).dropna(subset="_entry")
     scanned = scan_in_order(
         present,
@@ -53,6 +57,18 @@ def whole_texts(pieces: DataFrame, separator: str, group_by: Sequence[str]) -> D
     )
 
 
+def _first_occurrences(
+    rows: DataFrame, value: str, order_by: Order, group_by: Sequence[str]
+) -> tuple[DataFrame, Order]:
+    """One row for each value of a group, and its order. Each task drops its own repeats first."""
+    names = [f"_order_{index}" for index in range(len(order_by))]
+    kept = list(dict.fromkeys([*group_by, value]))
+    named = rows.select(*kept, *order_by).toDF(*kept, *names)
+    nulls_last = [part for name in names for part in (F.isnull(name), name)]
+    firsts = named.groupBy(*kept).agg(F.min(F.struct(*nulls_last)).alias("_first"))
+    return firsts.select(*kept, *[f"_first.{name}" for name in names]), names
+
+
 def _listed(column: str, separator: str, order: str) -> Column:
     literal = f"string(X'{separator.encode().hex()}')"
     return F.expr(f"listagg({column}, {literal}) WITHIN GROUP (ORDER BY {order})")

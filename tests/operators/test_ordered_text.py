@@ -10,14 +10,17 @@ from tests.support import in_order, rows
 SEPARATOR = "'\\ → "
 
 
-@pytest.mark.parametrize("skip_repeats", [False, True])
-def test_ties_nulls_and_a_hot_group_against_plain_joining(spark, skip_repeats):
+@pytest.mark.parametrize("options", [{}, {"skip_repeats": True}, {"distinct": True}])
+def test_ties_nulls_and_a_hot_group_against_plain_joining(spark, options):
     draw = random.Random(0)
+    texts = [None, "", "a", "A", "é", "b" * 200]
+    if "distinct" in options:
+        texts = [*texts * 300, *map(str, range(2000))]
     records = [
         {
             "group": draw.choice([7, draw.choice([None, *range(300)])]),
             "time": draw.choice([None, *range(3000)]),
-            "value": draw.choice([None, "", "a", "A", "é", "b" * 200]),
+            "value": draw.choice(texts),
         }
         for _ in range(12_000)
     ]
@@ -30,12 +33,14 @@ def test_ties_nulls_and_a_hot_group_against_plain_joining(spark, skip_repeats):
             if record["group"] == group and record["value"] is not None
         )
         values = [value for *_, value in entries]
-        values = [value for value, _ in groupby(values)] if skip_repeats else values
+        values = [value for value, _ in groupby(values)] if "skip_repeats" in options else values
+        values = list(dict.fromkeys(values)) if "distinct" in options else values
         expected += [(group, SEPARATOR.join(values), len(values))] if values else []
 
-    table = spark.createDataFrame(pa.Table.from_pylist(records))
+    # Without a shuffle, Spark would work through these rows one by one while it plans.
+    table = spark.createDataFrame(pa.Table.from_pylist(records)).repartition(4)
     pieces = text_pieces(
-        table, "value", SEPARATOR, order_by=["time"], group_by=["group"], skip_repeats=skip_repeats
+        table, "value", SEPARATOR, order_by=["time"], group_by=["group"], **options
     )
     assert rows(whole_texts(pieces, SEPARATOR, ["group"])) == in_order(expected)
     sizes = [size for (size,) in rows(pieces.where("`group` = 7"), "entries")]
