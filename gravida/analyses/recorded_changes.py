@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravida.functions.clinical import has_gdm
-from gravida.operators.change_feed import CHANGE_ID, writes_row
+from gravida.operators.change_feed import CHANGE_ID, applied_changes, refused_changes, writes_row
+from gravida.operators.lateral import FOUND, RECENCY, latest_before
 from gravida.operators.ordered_text import text_pieces, whole_texts
 from gravida.operators.stacking import stack
 from gravida.sources.schemas import CHANGE_FEED, PARTICIPANT_ID
+from gravida.sources.scratch import stored
 from gravida.sources.tables import Folders, read_table
 from gravida.sources.views import TableFunction
 
@@ -75,24 +79,52 @@ def latest_changes_of(
     return spark.sql(f"SELECT * FROM {LATEST_CHANGES.name}(?, ?)", [participant_id, count])
 
 
+def changes_before_refusals(spark: SparkSession, data_dir: Folders, *, count: int = 3) -> DataFrame:
+    """Each refused change with its reason, beside the applied changes that led up to it.
+
+    Those are the participant's latest ``count`` with a smaller ``change_id``, which is what someone
+    who clears the quarantine needs to see. A refusal without any stays once, with nulls.
+    """
+    feed, shown = read_table(spark, data_dir, CHANGE_FEED), (CHANGE_ID, "op", "changed_at")
+    refused = stored(refused_changes(feed).select(CHANGE_ID, PARTICIPANT_ID, "reason"))
+    applied = applied_changes(feed).select(PARTICIPANT_ID, *shown)
+    joined = latest_before(refused, applied, PARTICIPANT_ID, CHANGE_ID, count=count, keep_all=True)
+    earlier = [F.col(FOUND)[name].alias(f"earlier_{name}") for name in shown]
+    return joined.select(*refused.columns, RECENCY, *earlier)
+
+
+def view_edit_conflicts(spark: SparkSession, data_dir: Folders, *, hours: int = 24) -> DataFrame:
+    """The direct changes that were made soon after an edit of the same row through the view.
+
+    Each comes with the latest such edit of the ``hours`` up to it, by the senders' clocks, so an
+    undated change takes no part. Only the order of the log says which of the two took effect last,
+    and ``overrides_view_edit`` tells whether the direct one did. Repeated deliveries count once.
+    """
+    applied = applied_changes(read_table(spark, data_dir, CHANGE_FEED))
+    direct = applied.where("NOT via_view").select(CHANGE_ID, PARTICIPANT_ID, "op", "changed_at")
+    conflicts = latest_before(
+        stored(direct.distinct()),
+        applied.where("via_view").select(CHANGE_ID, PARTICIPANT_ID, "changed_at"),
+        PARTICIPANT_ID,
+        "changed_at",
+        then_by=[CHANGE_ID],
+        inclusive=True,
+        within=timedelta(hours=hours),
+    )
+    edit = F.col(FOUND)
+    return conflicts.select(
+        *direct.columns,
+        edit[CHANGE_ID].alias("view_change_id"),
+        edit["changed_at"].alias("view_changed_at"),
+        (F.col(CHANGE_ID) > edit[CHANGE_ID]).alias("overrides_view_edit"),
+    )
+
+
 def medication_trail_pieces(
     spark: SparkSession, data_dir: Folders, *, separator: str = TRAIL_SEPARATOR
 ) -> DataFrame:
     """The trails of ``medication_trail`` in consecutive pieces, for those too long for a string."""
-    given = read_table(spark, data_dir, "demographics").select(PARTICIPANT_ID, "medications")
-    written = (
-        read_table(spark, data_dir, CHANGE_FEED)
-        .where(writes_row() & F.col(PARTICIPANT_ID).isNotNull())
-        .select(PARTICIPANT_ID, "new_row.medications", CHANGE_ID)
-    )
-    return text_pieces(
-        stack([given, written]),
-        "medications",
-        separator,
-        order_by=[F.col(CHANGE_ID).isNotNull(), CHANGE_ID],
-        group_by=[PARTICIPANT_ID],
-        skip_repeats=True,
-    )
+    return _medication_pieces(spark, data_dir, separator, skip_repeats=True)
 
 
 def medication_trail(
@@ -106,3 +138,35 @@ def medication_trail(
     pieces = medication_trail_pieces(spark, data_dir, separator=separator)
     trails = whole_texts(pieces, separator, [PARTICIPANT_ID])
     return trails.toDF(PARTICIPANT_ID, "trail", "entry_count")
+
+
+def medications_tried(
+    spark: SparkSession, data_dir: Folders, *, separator: str = "; "
+) -> DataFrame:
+    """Each participant's different medication entries, in the order in which they first came.
+
+    The entries are those of ``medication_trail``, and are compared exactly. This text stays short
+    when a faulty sender switches between a few of them over and over.
+    """
+    pieces = _medication_pieces(spark, data_dir, separator, distinct=True)
+    texts = whole_texts(pieces, separator, [PARTICIPANT_ID])
+    return texts.toDF(PARTICIPANT_ID, "medications", "entry_count")
+
+
+def _medication_pieces(
+    spark: SparkSession, data_dir: Folders, separator: str, **options: bool
+) -> DataFrame:
+    given = read_table(spark, data_dir, "demographics").select(PARTICIPANT_ID, "medications")
+    written = (
+        read_table(spark, data_dir, CHANGE_FEED)
+        .where(writes_row() & F.col(PARTICIPANT_ID).isNotNull())
+        .select(PARTICIPANT_ID, "new_row.medications", CHANGE_ID)
+    )
+    return text_pieces(
+        stack([given, written]),
+        "medications",
+        separator,
+        order_by=[F.col(CHANGE_ID).isNotNull(), CHANGE_ID],
+        group_by=[PARTICIPANT_ID],
+        **options,
+    )

@@ -175,8 +175,11 @@ OTHER_JOBS = (
     reconciliation.changes_of_unknown_participants,
     reconciliation.feed_id_reconciliation,
     reconciliation.unexplained_old_rows,
+    recorded_changes.changes_before_refusals,
     recorded_changes.gdm_latest_changes,
     recorded_changes.medication_trail,
+    recorded_changes.medications_tried,
+    recorded_changes.view_edit_conflicts,
     risk_flag.stream_high_risk_flag,
     risk_scores.gdm_risk_scores,
     statistics.common_value_estimates,

@@ -1,5 +1,6 @@
 import math
 import re
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pyarrow as pa
@@ -114,3 +115,18 @@ def test_a_mean_on_the_threshold_is_not_suspected(spark, study):
         ("rule_in", Decimal("6.00")),
         ("youden", Decimal("6.00")),
     ]
+
+
+def test_a_direct_change_conflicts_with_the_last_view_edit_of_the_day_before(spark, study):
+    def made(change_id, hour, **fields):
+        time = None if hour is None else datetime(2025, 3, 1) + timedelta(hours=hour)
+        return change(change_id, 7, "UPDATE", changed_at=time, **fields)
+
+    edits = [made(10, 0, via_view=True), made(20, 5, via_view=True), made(21, 5, via_view=True)]
+    direct = [made(1, -1), made(15, 5), made(15, 5), made(30, 29), made(31, 30), made(32, None)]
+    study.add(CHANGE_FEED, edits + direct)
+    conflicts = recorded_changes.view_edit_conflicts(spark, study.path)
+    assert rows(conflicts, "change_id view_change_id overrides_view_edit") == [
+        (15, 21, False),
+        (30, 21, True),
+    ]
