@@ -27,6 +27,9 @@ from gravida.sources.scratch import stored
 BLOCK_COMPONENTS = 2**22
 BLOCK_ANCHORS = 2**14
 
+# Each tile returns its best rows however few it has, so idle tasks get no smaller block than this.
+MIN_BLOCK_COMPONENTS = 2**16
+
 # A tile computes about this many scores at a time.
 SCORES_AT_ONCE = 2**20
 
@@ -161,7 +164,7 @@ class _Grid:
 
     @classmethod
     def of(cls, rows: DataFrame) -> _Grid:
-        """Blocks of bounded size, in at least as many tiles as there are tasks."""
+        """Blocks of bounded size, with a tile for each task as far as the rows fill them."""
         size = F.size("embedding") + 1
         anchors, anchor_components, components = rows.agg(
             F.count_if("is_anchor"),
@@ -169,8 +172,8 @@ class _Grid:
             F.zeroifnull(F.sum(size)),
         ).first()
         height = math.ceil(max(anchors / BLOCK_ANCHORS, anchor_components / BLOCK_COMPONENTS, 1))
-        tasks = shuffle_width(rows.sparkSession)
-        return cls(rows, height, math.ceil(max(components / BLOCK_COMPONENTS, tasks / height)))
+        spread = min(shuffle_width(rows.sparkSession) / height, components / MIN_BLOCK_COMPONENTS)
+        return cls(rows, height, math.ceil(max(components / BLOCK_COMPONENTS, spread, 1)))
 
     def search(self, anchors: DataFrame, search: _Search) -> DataFrame:
         """The best rows of all tiles for each anchor and positive, with their ``rank``."""
