@@ -159,9 +159,11 @@ def _fit_in_broadcast(keys: DataFrame) -> bool:
 def _deal(columns: Iterable[str], slices: Column) -> Column:
     """One of ``slices`` for each row, the same again when a lost task is rerun.
 
-    The partition id parts exact copies, which no hash of their values could.
+    The partition id parts exact copies, which no hash of their values could. It is added and not
+    hashed, so that the partitions take the slices in turn and fill them evenly.
     """
-    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *columns), slices).cast("int")
+    first = F.pmod(F.xxhash64(*columns), slices)
+    spread = F.pmod(first + F.spark_partition_id(), slices).cast("int")
     return F.when(slices > 1, spread).otherwise(0)
 
 

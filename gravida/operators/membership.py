@@ -7,6 +7,10 @@ empty, and whether it holds a null. So only those are sent to every task here.
 For a key of several columns, Spark also compares every row with every other. But two keys can be
 equal exactly if they agree in the columns that both know. So here each key is reduced to those,
 once for each pattern of nulls on the other side, and the reduced keys meet in an equi-join.
+
+Few keys need such copies. One that has its equal is settled beforehand. The others can match only
+within their *block*, the keys that agree in the columns that are never null, so only the patterns
+of that block count.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from gravida.sources.scratch import stored
 MAX_KEY_COLUMNS = 8
 
 _KEY = "_member_key"
-_IS_EQUAL = "_is_equal"
+_MAY_MATCH = "_may_match"
 
 
 def unmatched(rows: DataFrame, other: DataFrame, key: str, certain: str) -> DataFrame:
@@ -46,21 +50,36 @@ def with_membership(rows: DataFrame, other: DataFrame, keys: Sequence[str], name
 
     It is true if a row of ``other`` is equal in all the columns, and false if each differs in one
     that neither side leaves null. Otherwise it is null. Repeated rows all stay. The work grows with
-    the different keys of each side times the patterns of nulls that the other side has.
+    the rows, and only in blocks that hold a key without an equal also with their patterns of nulls.
     """
     if not 0 < len(keys) <= MAX_KEY_COLUMNS:
         raise ValueError(f"A key has from 1 to {MAX_KEY_COLUMNS} columns")
-    bits = {f"column_{number}": 2**number for number in range(len(keys))}
-    side, known, theirs = F.col("side"), F.col("known"), F.col("theirs")
-    sides = {"asked": rows.select(*keys).toDF(*bits), "held": other.select(*keys).toDF(*bits)}
+    unequal = _keys_without_equal(rows.select(*keys), other.select(*keys))
+    keyed = rows.withColumn(_KEY, F.struct(*keys).cast(unequal.schema[_KEY].dataType))
+    is_member = F.when(F.isnull(_MAY_MATCH), True).when(~F.col(_MAY_MATCH), False)
+    return lookup(keyed, unequal, _KEY, "left").withColumn(name, is_member).drop(_KEY, _MAY_MATCH)
+
+
+def _keys_without_equal(asked: DataFrame, held: DataFrame) -> DataFrame:
+    """Each ``asked`` key that is not certainly ``held``, and whether a null could hide a match."""
+    bits = {f"column_{number}": 2**number for number in range(len(asked.columns))}
+    known, theirs = F.col("known"), F.col("theirs")
+    sides = {"asked": asked.toDF(*bits), "held": held.toDF(*bits)}
+    occurs = [F.bool_or(F.col("side") == side).alias(side) for side in sides]
     pattern = sum(F.isnotnull(column).cast("int") * bit for column, bit in bits.items())
-    different = stack_labelled(sides, "side").distinct()
-    different = stored(different.select(side, F.struct(*bits).alias(_KEY), pattern.alias("known")))
-    patterns = different.select(side, known).distinct().collect()
+    is_open = F.col("asked") & ~(F.col("held") & (pattern == sum(bits.values())))
+    described = [F.struct(*bits).alias(_KEY), pattern.alias("known"), is_open.alias("open"), "held"]
+    different = stored(stack_labelled(sides, "side").groupBy(*bits).agg(*occurs).select(described))
+
+    never_null = different.agg(F.zeroifnull(F.bit_and(known))).first()[0]
+    filled = [F.col(_KEY)[column] for column, bit in bits.items() if never_null & bit]
+    # The first field is the same in all keys. It keeps this an equi-join if there is no other.
+    block = F.struct(known.bitwiseAND(never_null), *filled).alias("block")
 
-    def for_each_pattern(label: str) -> DataFrame:
-        opposite = F.lit([row.known for row in patterns if row.side != label]).cast("array<int>")
-        return different.where(side == label).withColumn("theirs", F.explode(opposite))
+    def for_each_pattern(keys: DataFrame, opposite: DataFrame) -> DataFrame:
+        patterns = opposite.groupBy(block).agg(F.collect_set(known).alias("theirs"))
+        paired = stored(lookup(keys.select(_KEY, known, block), patterns, "block").drop("block"))
+        return paired.withColumn("theirs", F.explode(theirs))
 
     def reduced(held_pattern: Column) -> Column:
         shared = [
@@ -69,14 +88,14 @@ def with_membership(rows: DataFrame, other: DataFrame, keys: Sequence[str], name
         ]
         return F.struct(held_pattern.alias("pattern"), *shared).alias("reduced")
 
-    is_whole = (known.bitwiseAND(theirs) == sum(bits.values())).alias("is_whole")
-    asked = for_each_pattern("asked").select(_KEY, reduced(theirs), is_whole)
-    held = for_each_pattern("held").select(reduced(known)).distinct()
-    met = lookup(asked, held, "reduced", "left_semi")
-    possible = met.groupBy(_KEY).agg(F.bool_or("is_whole").alias(_IS_EQUAL))
-    keyed = rows.withColumn(_KEY, F.struct(*keys).cast(different.schema[_KEY].dataType))
-    is_member = F.when(F.isnull(_IS_EQUAL), False).when(F.col(_IS_EQUAL), True)
-    return lookup(keyed, possible, _KEY, "left").withColumn(name, is_member).drop(_KEY, _IS_EQUAL)
+    open_keys = different.where("open")
+    candidates = for_each_pattern(different.where("held"), open_keys)
+    sought = for_each_pattern(open_keys, candidates).select(_KEY, reduced(theirs))
+    # Spark goes by the size of the compressed file, and would broadcast it with all its copies.
+    offered = candidates.select(reduced(known)).distinct().hint("merge")
+    met = lookup(sought, offered, "reduced", "left_semi")
+    found = stack_labelled({"open": open_keys.select(_KEY), "met": met.select(_KEY)}, "side")
+    return found.groupBy(_KEY).agg(F.bool_or(F.col("side") == "met").alias(_MAY_MATCH))
 
 
 def _is_decided(other: DataFrame, key: str) -> Column:

@@ -5,7 +5,7 @@ from itertools import product
 import pyarrow as pa
 import pytest
 
-from gravida.operators import joins
+from gravida.operators import joins, membership
 from gravida.operators.membership import not_in, unmatched, with_membership
 from tests.support import in_order, largest_task_share, plan_of, rows
 
@@ -75,6 +75,35 @@ def test_a_key_of_several_columns_decides_as_in_sql(spark, others):
     assert absent == rows(spark.sql(statement, a=left, b=right))
 
 
+def test_keys_in_blocks_decide_as_when_all_are_compared(spark):
+    draw = random.Random(0)
+    keys = [(block, *key) for block in range(12) for key in KEYS]
+    others = [(block, *key) for block in range(1, 14) for key in draw.choices(KEYS, k=block)]
+    columns = "block long, side int, known string, theirs double"
+    left, right = (spark.createDataFrame(side, columns) for side in (keys, others))
+    judged = rows(with_membership(left, right, left.columns, "found"))
+    assert judged == in_order((*key, is_in(key, others)) for key in keys)
+    assert {row[-1] for row in judged} == {None, False, True}
+
+
+def test_rare_patterns_of_nulls_do_not_multiply_the_other_keys(spark, monkeypatch):
+    joined = []
+
+    def counting_lookup(left, right, *arguments):
+        joined.extend([left.count(), right.count()])
+        return joins.lookup(left, right, *arguments)
+
+    monkeypatch.setattr(membership, "lookup", counting_lookup)
+    with_nulls = [(-1, *values) for values in product([None, 1], repeat=4)]
+    keys = [*with_nulls, *[(number, 1, 1, 1, number % 2) for number in range(500)]]
+    others = [*with_nulls, *[(number, 1, 1, 1, 1) for number in range(500)]]
+    columns = "id long, a int, b int, c int, d int"
+    left, right = (spark.createDataFrame(side, columns) for side in (keys, others))
+    judged = with_membership(left, right, left.columns, "found")
+    assert rows(judged.groupBy("found").count()) == [(None, 15), (False, 250), (True, 251)]
+    assert max(joined) < 2 * len(keys)
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_several_columns_need_no_nested_loop_and_a_hot_key_is_spread(spark, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
