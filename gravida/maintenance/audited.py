@@ -12,7 +12,7 @@ at or below that position comes too late. It is logged as ``is_stale``, and alte
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,9 +29,9 @@ from gravida.operators.change_feed import (
     is_op,
     without_known,
 )
-from gravida.operators.diff import have_same_rows, row_changes
+from gravida.operators.diff import have_same_rows, row_changes, row_hash
 from gravida.operators.edits import keep_last, require_new_keys
-from gravida.operators.joins import lookup
+from gravida.operators.membership import with_presence
 from gravida.operators.ordered import with_row_number
 from gravida.operators.stacking import single_row, stack
 from gravida.sources.schemas import PARTICIPANT_ID, SCHEMAS
@@ -221,22 +221,32 @@ def in_full(rows: DataFrame) -> DataFrame:
     return declared.select(PARTICIPANT_ID, "row.*")
 
 
-def replayed(given: DataFrame, log: DataFrame) -> DataFrame:
-    """The declared columns of the table that a log, or its first rows, make of ``given``."""
+def replayed(
+    given: DataFrame, log: DataFrame, values: Sequence[Column | str] = DETAIL_COLUMNS
+) -> DataFrame:
+    """The table that a log, or its first rows, make of ``given``.
+
+    Beside the id it has ``values``: the declared columns, or any that are computed from them.
+    """
     emptied_at = log.where(is_op(TRUNCATE)).select(F.zeroifnull(F.max("log_id"))).scalar()
     effective = log.where(~F.col("is_stale") & (F.col("log_id") > emptied_at))
-    effective = effective.select(PARTICIPANT_ID, "log_id", "op", "new_row")
-    last = keep_last(effective, [PARTICIPANT_ID], ["log_id"])
+    flat = effective.select(PARTICIPANT_ID, "log_id", "op", "new_row.*")
+    written = flat.select(PARTICIPANT_ID, "log_id", is_op(DELETE).alias("is_deleted"), *values)
+    last = keep_last(written, [PARTICIPANT_ID], ["log_id"])
     touched = effective.select(PARTICIPANT_ID).distinct()
-    untouched = in_full(given).where(emptied_at == 0).join(touched, PARTICIPANT_ID, "left_anti")
-    return untouched.union(last.where(~is_op(DELETE)).select(PARTICIPANT_ID, "new_row.*"))
+    start = in_full(given).where(emptied_at == 0).select(PARTICIPANT_ID, *values)
+    untouched = start.join(touched, PARTICIPANT_ID, "left_anti")
+    return untouched.union(last.where("NOT is_deleted").drop("log_id", "is_deleted"))
 
 
 def confirm_history(given: DataFrame, version: Version) -> None:
     """Stop unless a version's log, replayed on the ``given`` table, gives its rows."""
-    has_log = version.locations(AUDIT_LOG)
-    expected = replayed(given, version.read(AUDIT_LOG)) if has_log else in_full(given)
-    if not have_same_rows(expected, in_full(version.read())):
+    # Rows are compared by their hashes anyway, so the replay need not sort and shuffle the values.
+    hashed = row_hash(DETAIL_COLUMNS).alias("values_hash")
+    expected, found = (in_full(t).select(PARTICIPANT_ID, hashed) for t in (given, version.read()))
+    if version.locations(AUDIT_LOG):
+        expected = replayed(given, version.read(AUDIT_LOG), [hashed])
+    if not have_same_rows(expected, found):
         raise HistoryError(f"The audit log of {version.path} does not lead to its rows")
 
 
@@ -245,13 +255,8 @@ def history_of(version: Version) -> DataFrame:
     values = F.when(is_op(DELETE), F.col("old_row")).otherwise(F.col("new_row"))
     head = ["log_id", "step_number", CHANGE_ID, PARTICIPANT_ID]
     log = version.read(AUDIT_LOG).select(*head, "op", values.alias("row"))
-    present = version.read().select(PARTICIPANT_ID, F.lit(True).alias("is_present"))
-    return lookup(log, present, PARTICIPANT_ID, "left").select(
-        *head,
-        F.initcap("op").alias("operation"),
-        "row.*",
-        F.isnotnull("is_present").alias("in_table"),
-    )
+    marked = with_presence(log, version.read(), PARTICIPANT_ID, "in_table")
+    return marked.select(*head, F.initcap("op").alias("operation"), "row.*", "in_table")
 
 
 def replay_demographics(

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gravida.operators.edits import keep_last
+from gravida.operators.membership import with_presence
 from gravida.sources.schemas import CHANGE_FEED, PARTICIPANT_ID, SCHEMAS
 
 CHANGE_ID = "change_id"
@@ -71,10 +72,10 @@ def refusal_reason() -> Column:
 def without_known(changes: DataFrame, known: DataFrame) -> DataFrame:
     """The changes whose id is not in ``known``.
 
-    The known ids are narrowed to the changes' first, so that a few changes do not shuffle them.
+    Only ids are shuffled if nearly all are new, or nearly all known as in a feed read again.
     """
-    ids = changes.select(CHANGE_ID).distinct()
-    return changes.join(known.join(ids, CHANGE_ID, "left_semi"), CHANGE_ID, "left_anti")
+    marked = with_presence(changes, known, CHANGE_ID, "_is_known")
+    return marked.where("NOT _is_known").drop("_is_known")
 
 
 def states_of_table(table: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -11,6 +13,13 @@ from gravida.operators.change_feed import DELETE, INSERT, UPDATE
 from gravida.sources.schemas import schema_differences
 
 
+def row_hash(columns: Iterable[str]) -> Column:
+    """A 64-bit hash of a row's values in some columns."""
+    # The hash skips nulls, so without the markers (1, null) and (null, 1) would hash alike.
+    cells = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
+    return F.expr(f"xxhash64({cells})")
+
+
 def have_same_rows(first: DataFrame, second: DataFrame) -> bool:
     """Whether two frames have the same columns and hold the same rows equally often.
 
@@ -18,10 +27,8 @@ def have_same_rows(first: DataFrame, second: DataFrame) -> bool:
     """
     if schema_differences(first.schema, second.schema):
         return False
-    # The hash skips nulls, so without the markers (1, null) and (null, 1) would hash alike.
-    cells = ", ".join(f"`{name}`, `{name}` IS NULL" for name in first.columns)
-    row_hash = f"CAST(xxhash64({cells}) AS DECIMAL(28, 0))"
-    signed = first.selectExpr(f"{row_hash} AS hash").union(second.selectExpr(f"-{row_hash}"))
+    summand = row_hash(first.columns).cast("decimal(28,0)")
+    signed = first.select(summand.alias("hash")).union(second.select(-summand))
     return not signed.agg(F.sum("hash")).first()[0]
 
 

@@ -27,6 +27,9 @@ from gravida.sources.scratch import stored
 # This bounds the patterns of nulls, and with them the copies of a key, at 256.
 MAX_KEY_COLUMNS = 8
 
+# The most ids that are sent to every task, to spare the rows a shuffle.
+MAX_BROADCAST_IDS = 1_000_000
+
 _KEY = "_member_key"
 _MAY_MATCH = "_may_match"
 
@@ -45,6 +48,29 @@ def not_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return _without_matches(rows.where(_is_decided(other, key)), other, key, keys_from=rows)
 
 
+def with_presence(rows: DataFrame, other: DataFrame, key: str, name: str) -> DataFrame:
+    """Add whether ``other`` holds the row's numeric id, as a boolean column. Null is never held.
+
+    The ids are compared on their own, and only the rarer kind, present or absent, is joined back.
+    So wide rows are shuffled only if there are many of both. They are read more than once.
+    """
+    ids, is_found = rows.select(key).distinct(), F.isnotnull(name).alias(name)
+    found = other.select(key).join(ids, key, "left_semi").distinct().withColumn(name, F.lit(True))
+    judged = stored(ids.join(found, key, "left").select(key, is_found))
+    present, absent = judged.agg(F.count_if(name), F.count_if(~F.col(name))).first()
+    usual, rare_count = present > absent, min(present, absent)
+    if not rare_count:
+        return rows.withColumn(name, F.lit(usual))
+
+    rare = judged.where(F.col(name) != usual)
+    if rare_count <= MAX_BROADCAST_IDS:
+        joined = rows.join(F.broadcast(rare), key, "left")
+    else:
+        joined = lookup(rows, rare.hint("merge"), key, "left")
+    is_present = F.isnotnull(key) & F.coalesce(name, F.lit(usual))
+    return joined.select(*rows.columns, is_present.alias(name))
+
+
 def with_membership(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add SQL's ``(keys) IN (SELECT keys FROM other)`` as a boolean column.
 

@@ -198,6 +198,18 @@ def test_deliveries_and_cascades_are_logged_and_an_unlogged_edit_is_found(
         replay_demographics(spark, study.path, output_dir=output_dir)
 
 
+def test_an_unlogged_value_is_found_whether_or_not_its_row_is_in_the_log(
+    spark, study, output_dir, table
+):
+    study.add_rows("demographics", f"{BMI} medications", (1, 20.0, "Iron"), (2, 30.0, "Zinc"))
+    run_script(spark, study.path, [Update({BMI: "21"}, f"{BMI} = 20")], output_dir=output_dir)
+    logged = table.read()
+    for medication in ("Iron", "Zinc"):
+        table.replace(logged.replace(medication, None))
+        with pytest.raises(HistoryError):
+            replay_demographics(spark, study.path, output_dir=output_dir)
+
+
 def test_work_goes_on_after_a_migration_and_a_restore_undoes_it(spark, study, output_dir, table):
     people = [(1, 24.996, "Iron"), (2, 31.0, None), (3, 18.0, "")]
     study.add_rows("demographics", f"{BMI} medications", *people)

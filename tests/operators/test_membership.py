@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from gravida.operators import joins, membership
-from gravida.operators.membership import not_in, unmatched, with_membership
+from gravida.operators.membership import not_in, unmatched, with_membership, with_presence
 from tests.support import in_order, largest_task_share, plan_of, rows
 
 
@@ -45,6 +45,15 @@ def test_nothing_is_broadcast_and_a_hot_key_is_spread(spark, monkeypatch, hot):
     assert largest_task_share(result) < 0.25
 
 
+@pytest.mark.parametrize("broadcast_ids", [0, 10])
+@pytest.mark.parametrize("others", [[], [2, 2, 9, None], [1, 2, 2, 3, None], [1, 2, 3, 4]])
+def test_presence_is_the_same_whichever_ids_are_rare(spark, monkeypatch, others, broadcast_ids):
+    monkeypatch.setattr(membership, "MAX_BROADCAST_IDS", broadcast_ids)
+    keys = [None, 1, 2, 2, 3, 4, 4]
+    marked = with_presence(ids(spark, keys), ids(spark, others), "id", "found")
+    assert rows(marked) == [(key, key is not None and key in others) for key in keys]
+
+
 def is_in(key, others):
     """Three-valued ``IN``, by comparing a key with every other."""
     if None not in key and key in others:

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from gravida.analyses import enrolment, extracts, follow_up, infants, labs, pregnancy
-from gravida.maintenance import changes, guards
+from gravida.maintenance import audited, changes, guards
+from gravida.maintenance.statements import Merge, run_script
 from gravida.quality import keys
 from gravida.sources.schemas import CHANGE_FEED
-from tests.support import plan_of
+from gravida.sources.tables import read_table
+from tests.support import change, plan_of, rows
 
 
 @pytest.fixture
@@ -91,3 +93,27 @@ def test_number_of_scans_of_the_feed(spark, small_sample, plans, job, wide, narr
 )
 def test_number_of_shuffles(spark, small_sample, query, expected):
     assert shuffles(plan_of(query(spark, small_sample))) == expected
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_logged_values_are_not_shuffled_again(spark, study, output_dir, plans):
+    def shuffled_values():
+        inputs = re.findall(r"^\(\d+\) Exchange\nInput (.*)", "".join(plans), re.MULTILINE)
+        plans.clear()
+        return set(re.findall(r"\b(old_row|new_row|row|medications)#", "".join(inputs)))
+
+    study.add_rows("demographics", "", (1,), (2,), (3,))
+    study.add(CHANGE_FEED, [change(1, 1, "UPDATE"), change(2, 2, "DELETE")])
+    script = [Merge(read_table(spark, study.path, CHANGE_FEED))]
+    table = run_script(spark, study.path, script, output_dir=output_dir)[0].table
+    assert shuffled_values()
+
+    feed = read_table(spark, study.add(CHANGE_FEED, [change(3, 1, "UPDATE")]).path, CHANGE_FEED)
+    assert [row.change_id for row in table.unseen(feed, audited.AUDIT_LOG).collect()] == [3]
+    assert not shuffled_values()
+
+    audited.confirm_history(read_table(spark, study.path, "demographics"), table.version)
+    assert not shuffled_values()
+
+    assert [row[-1] for row in rows(audited.history_of(table.version))] == [True, False]
+    assert not shuffled_values()
