@@ -85,3 +85,37 @@ def test_tiled_join_spreads_the_pairs_of_one_key(spark, monkeypatch):
     side = spark.range(300).withColumn("key", F.col("id") * 0)
     joined = joins.tiled_join(side.toDF("a", "key"), side.toDF("b", "key"), "key")
     assert largest_task_share(joined) < 0.25
+
+
+@pytest.mark.parametrize("looked_up", [False, True])
+def test_strips_keep_copies_nulls_and_the_columns_of_a_plain_join(spark, monkeypatch, looked_up):
+    monkeypatch.setattr(joins, "TILE_ROWS", 10)
+    monkeypatch.setattr(joins, "STRIP_ROWS", 3)
+    if looked_up:
+        monkeypatch.setattr(joins, "MAX_BROADCAST_GROUPS", 0)
+    left = spark.range(50).selectExpr("nullif(id % 7, 0) AS a", "int(nullif(id % 3, 0)) AS key")
+    right = spark.range(70).selectExpr("nullif(id % 5, 0) AS b", "id % 4 AS key", "array(b) AS c")
+    for other in (right, right.select("key"), right.where("key = 3")):
+        joined, plain = joins.tiled_join(left, other, "key"), left.join(other, "key")
+        assert joined.dtypes == plain.dtypes
+        assert joined.exceptAll(plain).isEmpty() and joined.count() == plain.count()
+
+
+def test_tiled_join_takes_more_tasks_for_more_pairs(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 20)
+    monkeypatch.setattr(joins, "PAIRS_PER_TASK", 2_000)
+    side = spark.range(300, numPartitions=4).withColumn("key", F.col("id") * 0)
+    joined = joins.tiled_join(side.toDF("a", "key"), side.toDF("b", "key"), "key")
+    assert plan_of(joined).count("hashpartitioning") == 2
+    assert largest_task_share(joined) < 0.08
+
+
+def test_the_pairs_of_a_large_key_take_under_two_bits_each_on_disk(spark, tmp_path):
+    side = spark.range(2_000).selectExpr("pmod(xxhash64(id), 1000000000) AS id", "id * 0 AS key")
+    joined = joins.tiled_join(side.toDF("a", "key"), side.toDF("b", "key"), "key")
+    folder = tmp_path / "pairs"
+    joined.write.parquet(str(folder))
+
+    pairs = spark.read.parquet(str(folder)).count()
+    assert pairs == 2_000**2
+    assert 8 * sum(file.stat().st_size for file in folder.glob("*.parquet")) / pairs < 2
