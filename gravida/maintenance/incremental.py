demographics_incremental_load: read each delivery from the feed once

Symptom: Four deliveries from a feed of 1.8 million rows read 74.7 million rows.
Evidence: A delivery is a filter on the whole feed, and a merge passes over it five to seven times. That made 26 scans of the feed, 47.7 million of those rows.
Fix: A run writes its delivery to scratch storage once, merges from there, and removes the copy when it ends.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1473 -> 1356 s, shuffle 4.51 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 12.17 -> 5.32 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 5849 -> 5862 s, shuffle 31.95 -> 29.37 GB, spill 0.33 -> 0.33 GB, read 72.96 -> 31.72 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 1426 -> 1422 s, shuffle 4.38 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 11.97 -> 5.27 GB, longest task 6 -> 13 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -11,6 +11,7 @@ from gravida.maintenance.audited import LOG_ROWS, MERGE, Demographics
 from gravida.maintenance.changes import merge_feed
 from gravida.operators.stacking import single_row
 from gravida.sources.schemas import CHANGE_FEED
+from gravida.sources.scratch import scratch_scope, stored
 from gravida.sources.tables import Folders, read_checked
 
 RUNS = "runs"
@@ -24,8 +25,9 @@ def load_delivery(table: Demographics, delivery: DataFrame, run_number: int) ->
     Applied changes continue its audit log, refused ones its quarantine, and the part ``runs`` gets
     a row of counts. A change is stale if a later one was loaded before; it is only logged.
     """
-    with table.step(MERGE) as version:
-        counts = merge_feed(table, delivery)._asdict()
+    with scratch_scope(), table.step(MERGE) as version:
+        # A merge reads its changes several times, and these may be cut from a much longer feed.
+        counts = merge_feed(table, stored(delivery))._asdict()
         counts["audit_rows"] = version.progress.get(LOG_ROWS, 0)
         counts["table_rows"] = table.rows.count()
         figures = [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]

@@ -10,7 +10,7 @@ from gravida.maintenance.changes import audited_values
 from gravida.maintenance.statements import Delete, Insert, Update
 from gravida.operators.edits import DuplicateKeyError
 from gravida.sources.schemas import CHANGE_FEED
-from gravida.sources.store import output_table
+from gravida.sources.store import QUARANTINE, output_table
 from gravida.sources.tables import read_table
 from tests.support import change, rows
 
@@ -35,6 +35,27 @@ def test_deliveries_add_up_and_loading_them_again_changes_nothing(spark, study,
     assert rows(table.read(AUDIT_LOG), "log_id change_id") == [(1, 10), (2, 5), (3, 12)]
 
 
+def test_empty_deliveries_and_changes_with_nulls_are_counted(spark, study, output_dir):
+    feed = [
+        change(1, None, "INSERT"),
+        change(2, 1, None),
+        change(3, 1, "UPDATE", new_row=None),
+        change(4, 2, "INSERT"),
+    ]
+    study.add_rows("demographics", "", (1,)).add(CHANGE_FEED, feed * 2)
+    runs = incremental.demographics_incremental_load(
+        spark, study.path, output_dir=output_dir, cuts=["2025-03-01", "2025-05-01"]
+    )
+    assert rows(runs) == [(1, 0, 0, 0, 0, 1), (2, 1, 3, 0, 1, 2), (3, 0, 0, 0, 1, 2)]
+
+    quarantine = output_table(spark, output_dir, "demographics").read(QUARANTINE)
+    assert rows(quarantine, "change_id reason") == [
+        (1, "missing_participant_id"),
+        (2, "unknown_operation"),
+        (3, "missing_new_row"),
+    ]
+
+
 def test_own_statements_see_each_other_and_share_one_log(spark, study, output_dir):
     def run(*edits):
         return statements.run_statements(spark, folders, edits, output_dir=output_dir)

@@ -1,12 +1,13 @@
 """The physical plans have the shape that large tables need."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from gravida.analyses import enrolment, extracts, follow_up, infants, labs, pregnancy
-from gravida.maintenance import audited, changes, guards
+from gravida.maintenance import audited, changes, guards, incremental
 from gravida.maintenance.statements import Merge, run_script
 from gravida.quality import keys
 from gravida.sources.schemas import CHANGE_FEED
@@ -78,6 +79,13 @@ def test_number_of_scans_of_the_feed(spark, small_sample, plans, job, wide, narr
     assert sorted("ethnicity" in columns for columns in scans) == [False] * narrow + [True] * wide
 
 
+def test_each_load_scans_the_feed_once(spark, study, plans):
+    feed = [change(1, 1, "INSERT", received_at=datetime(2025, 2, 1)), change(2, 1, "UPDATE")]
+    study.add(CHANGE_FEED, feed)
+    incremental.demographics_incremental_load(spark, study.path, cuts=["2025-03-01"])
+    assert len(re.findall(rf"Location: .*{CHANGE_FEED}", "".join(plans))) == 2
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize(
     ("query", "expected"),
