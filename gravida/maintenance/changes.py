@@ -32,7 +32,7 @@ from gravida.operators.diff import row_changes
 from gravida.operators.edits import keep_last, with_serial_ids
 from gravida.operators.joins import lookup
 from gravida.operators.ordered import scan_in_order, with_row_number
-from gravida.operators.stacking import stack
+from gravida.operators.stacking import stack, stack_labelled
 from gravida.session import run_concurrently
 from gravida.sources.schemas import CHANGE_FEED, PARTICIPANT_ID
 from gravida.sources.scratch import scratch_scope, stored
@@ -92,8 +92,9 @@ def merge_feed(table: Demographics, feed: DataFrame) -> Merged:
     A participant's latest change sets or removes the row, unless it is stale.
     """
 
-    def apply() -> Logged:
-        changes = _as_logged(table, applied_changes(feed))
+    def apply(changes: DataFrame) -> Logged:
+        if LAST_CHANGE_ID in table.rows.columns and changes.isEmpty():
+            return Logged()
         if (positions := table.feed_positions()) is not None:
             compared = lookup(changes, positions, PARTICIPANT_ID, "left", keys_from=feed)
             is_stale = (F.col(CHANGE_ID) <= F.col(FEED_POSITION)).eqNullSafe(True)
@@ -101,8 +102,6 @@ def merge_feed(table: Demographics, feed: DataFrame) -> Merged:
         # Without joins, reading a few columns of the feed again costs less than a copy of all.
         if positions is not None or table.version.locations(AUDIT_LOG):
             changes = stored(changes)
-        if LAST_CHANGE_ID in table.rows.columns and changes.isEmpty():
-            return Logged()
         logged, _ = run_concurrently(
             table.spark, lambda: table.audit(changes), lambda: write_latest(changes)
         )
@@ -114,9 +113,11 @@ def merge_feed(table: Demographics, feed: DataFrame) -> Merged:
         table.write(table.after(latest, F.col(CHANGE_ID).alias(LAST_CHANGE_ID)))
 
     with scratch_scope():
-        refused = table.unseen(refused_changes(feed), QUARANTINE, AUDIT_LOG)
+        applied, refused = _new_changes(table, feed)
         logged, refused_count = run_concurrently(
-            table.spark, apply, lambda: table.version.append(refused, QUARANTINE).count()
+            table.spark,
+            lambda: apply(_as_logged(table, applied)),
+            lambda: table.version.append(refused, QUARANTINE).count(),
         )
     return Merged(logged.rows, refused_count, logged.stale)
 
@@ -131,12 +132,12 @@ def enrol(table: Demographics, feed: DataFrame) -> int:
     needs_id = is_op(INSERT) & writes_row() & F.col(PARTICIPANT_ID).isNull()
     past = [version.read(part) for part in (AUDIT_LOG, QUARANTINE) if version.locations(part)]
     taken = stack(frame.select(PARTICIPANT_ID) for frame in (table.rows, feed, *past))
-    requests = feed.where(needs_id).distinct()
     with scratch_scope():
+        requests = stored(feed.where(needs_id).distinct())
         if SOURCE_CHANGE_ID in table.rows.columns:
             # The table may have been enrolled into before it came to this folder.
             requests = without_known(requests, table.rows.select(SOURCE_CHANGE_ID).toDF(CHANGE_ID))
-        waiting = stored(_as_logged(table, requests).drop(PARTICIPANT_ID))
+        waiting = stored(_as_logged(table, table.unseen(requests, AUDIT_LOG)).drop(PARTICIPANT_ID))
         if SOURCE_CHANGE_ID in table.rows.columns and waiting.isEmpty():
             return 0
         enrolled = stored(with_serial_ids(waiting, PARTICIPANT_ID, [CHANGE_ID], taken))
@@ -236,8 +237,21 @@ def bmi_change_history(spark: SparkSession, data_dir: Folders) -> DataFrame:
     )
 
 
+def _new_changes(table: Demographics, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The applied and the refused changes that are not logged, nor, if refused, quarantined."""
+    applied, refused = applied_changes(feed), refused_changes(feed)
+    if not any(table.version.locations(part) for part in (AUDIT_LOG, QUARANTINE)):
+        return applied, refused
+    kinds = {"applied": applied, "refused": table.unseen(stored(refused), QUARANTINE)}
+    # Both kinds meet the log together, so that its ids are read once.
+    new = table.unseen(stack_labelled(kinds, "_kind"), AUDIT_LOG)
+    return (
+        new.where("_kind = 'applied'").select(applied.columns),
+        new.where("_kind = 'refused'").select(refused.columns),
+    )
+
+
 def _as_logged(table: Demographics, changes: DataFrame) -> DataFrame:
-    """Those of the feed's changes that the log lacks, in the form that it takes them in."""
+    """Changes of the feed in the form that the log takes them in."""
     columns = [CHANGE_ID, PARTICIPANT_ID, "op", "old_row", "new_row", changed_date()]
-    new = table.unseen(changes, AUDIT_LOG)
-    return table.fitted(new.select(*columns, F.lit(False).alias("is_stale")))
+    return table.fitted(changes.select(*columns, F.lit(False).alias("is_stale")))

@@ -54,13 +54,14 @@ def with_presence(rows: DataFrame, other: DataFrame, key: str, name: str) -> Dat
     The ids are compared on their own, and only the rarer kind, present or absent, is joined back.
     So wide rows are shuffled only if there are many of both. They are read more than once.
     """
-    ids, is_found = rows.select(key).distinct(), F.isnotnull(name).alias(name)
+    # Without the null, both joins ask for the very same ids, and Spark computes them once.
+    ids = rows.select(key).where(F.isnotnull(key)).distinct()
     found = other.select(key).join(ids, key, "left_semi").distinct().withColumn(name, F.lit(True))
-    judged = stored(ids.join(found, key, "left").select(key, is_found))
+    judged = stored(ids.join(found, key, "left").withColumn(name, F.isnotnull(name)))
     present, absent = judged.agg(F.count_if(name), F.count_if(~F.col(name))).first()
     usual, rare_count = present > absent, min(present, absent)
     if not rare_count:
-        return rows.withColumn(name, F.lit(usual))
+        return rows.withColumn(name, F.isnotnull(key) & F.lit(usual))
 
     rare = judged.where(F.col(name) != usual)
     if rare_count <= MAX_BROADCAST_IDS:

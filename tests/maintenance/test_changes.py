@@ -87,6 +87,21 @@ def test_a_feed_merged_in_pieces_equals_one_whole_merge(
     assert rows(table.read(QUARANTINE), "change_id") == rows(refused_changes(whole), "change_id")
 
 
+def test_only_the_log_keeps_a_repeated_id_from_being_applied(spark, study, output_dir):
+    def merge(*delivery):
+        study.add(CHANGE_FEED, delivery * 2)
+        changes.demographics_merge_changes(spark, study.path, output_dir=output_dir)
+        return tuple(table.current().facts.values())
+
+    table = output_table(spark, output_dir, "demographics")
+    assert merge(change(1, 1, "INSERT"), change(2, 2, None), change(3, None, "INSERT")) == (1, 2, 0)
+    changes.enrol_with_serial_ids(spark, study.path, output_dir=output_dir)
+    assert merge() == (0, 0, 0)
+    assert merge(change(1, 1, None), change(2, 2, "INSERT"), change(4, None, None)) == (1, 1, 0)
+    assert rows(table.read(AUDIT_LOG), "log_id change_id") == [(1, 1), (2, 3), (3, 2)]
+    assert rows(table.read(QUARANTINE), "change_id") == [(2,), (4,)]
+
+
 def test_a_later_enrolment_takes_up_deliveries_and_stops_at_a_clash(spark, study, output_dir):
     def enrol(folders):
         changes.enrol_with_serial_ids(spark, folders, output_dir=output_dir)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrameWriter
 
 from gravida.analyses import enrolment, extracts, follow_up, infants, labs, pregnancy
 from gravida.maintenance import audited, changes, guards, incremental
-from gravida.maintenance.statements import Merge, run_script
+from gravida.maintenance.statements import Enrol, Merge, run_script
 from gravida.quality import keys
 from gravida.sources.schemas import CHANGE_FEED
 from gravida.sources.tables import read_table
-from tests.support import change, plan_of, rows
+from tests.support import change, configured, plan_of, rows
 
 
 @pytest.fixture
@@ -86,6 +86,18 @@ def test_each_load_scans_the_feed_once(spark, study, plans):
     assert len(re.findall(rf"Location: .*{CHANGE_FEED}", "".join(plans))) == 2
 
 
+@pytest.mark.parametrize(("writer", "feed_scans"), [(Merge, 2), (Enrol, 1)])
+def test_scans_of_a_writer_that_finds_nothing_new(spark, study, plans, writer, feed_scans):
+    study.add(CHANGE_FEED, [change(1, 1, "UPDATE"), change(2, None, "INSERT"), change(3, 1, "?")])
+    feed = read_table(spark, study.path, CHANGE_FEED)
+    table = run_script(spark, study.path, [Merge(feed), Enrol(feed)])[0].table
+    plans.clear()
+    # An adaptive plan shows which shuffles it reuses only after it has run.
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}), table.step("again"):
+        assert writer(feed).run(table) == 0
+    assert len(re.findall(rf"Location: .*{CHANGE_FEED}", "".join(plans))) == feed_scans
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize(
     ("query", "expected"),
