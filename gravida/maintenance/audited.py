@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -112,12 +112,12 @@ class Demographics(WorkingTable):
             (F.col(CHANGE_ID) if self.writer == MERGE else merged_up_to).alias(FEED_POSITION),
         )
         reached = F.greatest(F.max(FEED_POSITION), F.lit(progress.get(FEED_POSITION)))
-        written = self.version.append(entries, AUDIT_LOG)
-        *counts, progress[FEED_POSITION] = written.agg(
-            F.count("*"), F.count_if("is_stale"), reached
-        ).first()
-        progress[LOG_ROWS] = progress.get(LOG_ROWS, 0) + counts[0]
-        return Logged(*counts)
+        written = Observation()
+        counts = F.count("*").alias("rows"), F.count_if("is_stale").alias("stale")
+        self.version.append(entries.observe(written, *counts, reached.alias("reached")), AUDIT_LOG)
+        progress[FEED_POSITION] = written.get["reached"]
+        progress[LOG_ROWS] = progress.get(LOG_ROWS, 0) + written.get["rows"]
+        return Logged(written.get["rows"], written.get["stale"])
 
     def replace(self, rows: DataFrame) -> None:
         """Within a step, replace the rows, and log those whose declared columns differ."""

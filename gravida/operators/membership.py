@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gravida.operators.joins import lookup
@@ -57,8 +57,11 @@ def with_presence(rows: DataFrame, other: DataFrame, key: str, name: str) -> Dat
     # Without the null, both joins ask for the very same ids, and Spark computes them once.
     ids = rows.select(key).where(F.isnotnull(key)).distinct()
     found = other.select(key).join(ids, key, "left_semi").distinct().withColumn(name, F.lit(True))
-    judged = stored(ids.join(found, key, "left").withColumn(name, F.isnotnull(name)))
-    present, absent = judged.agg(F.count_if(name), F.count_if(~F.col(name))).first()
+    compared = ids.join(found, key, "left").withColumn(name, F.isnotnull(name))
+    written = Observation()
+    counts = F.count_if(name).alias("present"), F.count_if(~F.col(name)).alias("absent")
+    judged = stored(compared.observe(written, *counts))
+    present, absent = written.get["present"], written.get["absent"]
     usual, rare_count = present > absent, min(present, absent)
     if not rare_count:
         return rows.withColumn(name, F.isnotnull(key) & F.lit(usual))

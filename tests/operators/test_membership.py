@@ -54,6 +54,12 @@ def test_presence_is_the_same_whichever_ids_are_rare(spark, monkeypatch, others,
     assert rows(marked) == [(key, key is not None and key in others) for key in keys]
 
 
+@pytest.mark.parametrize("keys", [[], [None], [None, 1, 1]])
+def test_presence_where_no_id_is_absent(spark, keys):
+    marked = with_presence(ids(spark, keys), ids(spark, [1, None]), "id", "found")
+    assert rows(marked) == [(key, key == 1) for key in keys]
+
+
 def is_in(key, others):
     """Three-valued ``IN``, by comparing a key with every other."""
     if None not in key and key in others:

@@ -98,6 +98,14 @@ def test_scans_of_a_writer_that_finds_nothing_new(spark, study, plans, writer, f
     assert len(re.findall(rf"Location: .*{CHANGE_FEED}", "".join(plans))) == feed_scans
 
 
+def test_written_rows_are_not_read_back_to_be_counted(spark, study, plans):
+    study.add(CHANGE_FEED, [change(1, 1, "UPDATE"), change(2, 2, "DELETE")])
+    script = [Merge(read_table(spark, study.path, CHANGE_FEED))] * 2
+    assert [outcome.matched_rows for outcome in run_script(spark, study.path, script)] == [2, 0]
+    read = re.findall(r"ReadSchema: struct<(.*)>", "".join(plans))
+    assert not {"is_stale:boolean,feed_position:bigint", "_is_known:boolean"} & set(read)
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize(
     ("query", "expected"),
