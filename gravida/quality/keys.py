duplicate_participant_report: hold each id once, in tasks of bounded size

Symptom: The final count spills on large tables: 302 MB on a 0.6 GB copy, where its largest task peaks at 872 MB.
Evidence: It held an entry for each table and id, 6.5 million for 7.2 million rows, and counting before the shuffle saved only 9% of the rows. Ids compress so well that Spark merged the work into 9 tasks at both 0.06 and 0.6 GB.
Fix: Rows are shuffled by id into a task for every million, and each id is one entry with a count per table. A sample sizes the shuffle and finds hot ids, which are still counted before theirs. Every row is counted.
Effect: at 1 GB of input CPU 306 -> 316 s, shuffle 0.39 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.45 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 671 -> 68 MB; at 6 GB of input CPU 1286 -> 831 s, shuffle 2.31 -> 2.51 GB, spill 2.13 -> 0.00 GB, read 1.36 -> 2.71 GB, longest task 21 -> 3 s, peak JVM execution memory of a task 906 -> 201 MB; with hot keys, at 1 GB of input CPU 300 -> 320 s, shuffle 0.39 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.45 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 671 -> 68 MB.

@@ -2,21 +2,42 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gravida.operators.stacking import stack_labelled
+from gravida.operators.joins import SAMPLE_FRACTION, hashes_to_any
+from gravida.operators.stacking import stack, stack_labelled
+from gravida.session import shuffle_width
 from gravida.sources.schemas import CHANGE_FEED, CLINICAL_TABLES, PARTICIPANT_ID
 from gravida.sources.tables import Folders, read_all_as_stored, read_table
 
+# The rows whose ids one task counts. Ids compress so well that Spark, which goes by bytes, would
+# give a task more of them than it can hold.
+ROWS_PER_TASK = 1_000_000
+
 
 def duplicate_participant_report(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """The ids that have more than one row in a clinical table, whether the rows differ or not."""
+    """The ids that have more than one row in a clinical table, whether the rows differ or not.
+
+    A task holds each of its ids once, with a count for every table. Few ids repeat, so counting
+    before the shuffle would take memory and save little. That is done only for hot ids.
+    """
+    number = F.array_position(F.lit(list(CLINICAL_TABLES)), F.col("table_name"))
+    ids = _ids_by_table(spark, data_dir).select(number.alias("table_number"), PARTICIPANT_ID)
+    tasks, hot_hashes = _tasks_and_hot_ids(ids)
+    is_hot = hashes_to_any([PARTICIPANT_ID], hot_hashes)
+    parts = ids.where(~is_hot).repartition(tasks, PARTICIPANT_ID), ids.where(is_hot)
+    counts = [
+        F.count_if(F.col("table_number") == position).alias(name)
+        for position, name in enumerate(CLINICAL_TABLES, 1)
+    ]
     return (
-        _ids_by_table(spark, data_dir)
-        .groupBy("table_name", PARTICIPANT_ID)
-        .agg(F.count("*").alias("duplicate_count"))
+        stack(part.groupBy(PARTICIPANT_ID).agg(*counts) for part in parts)
+        .unpivot(PARTICIPANT_ID, None, "table_name", "duplicate_count")
         .where(F.col("duplicate_count") > 1)
+        .select("table_name", PARTICIPANT_ID, "duplicate_count")
     )
 
 
@@ -61,3 +82,17 @@ def _ids_by_table(spark: SparkSession, data_dir: Folders) -> DataFrame:
     tables = {name: read_table(spark, data_dir, name) for name in CLINICAL_TABLES}
     ids = {name: table.select(PARTICIPANT_ID) for name, table in tables.items()}
     return stack_labelled(ids, "table_name")
+
+
+def _tasks_and_hot_ids(ids: DataFrame) -> tuple[int, list[int]]:
+    """How many tasks the rows need, and the hashes of the ids that would fill half of one.
+
+    Both are estimated from a sample. They shape the plan, never the result.
+    """
+    width = shuffle_width(ids.sparkSession)
+    sample = ids.select(F.xxhash64(PARTICIPANT_ID).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
+    repeated = sample.rollup("hash").count().where(F.col("count") > 1)
+    counts = dict(repeated.orderBy(F.desc("count")).limit(2 * width + 1).collect())
+    total = counts.pop(None, 0)
+    tasks = max(width, math.ceil(total / SAMPLE_FRACTION / ROWS_PER_TASK))
+    return tasks, [id_hash for id_hash, count in counts.items() if 2 * count > total / tasks]

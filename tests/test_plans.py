@@ -123,6 +123,20 @@ def test_number_of_shuffles(spark, small_sample, query, expected):
     assert shuffles(plan_of(query(spark, small_sample))) == expected
 
 
+def test_duplicates_are_counted_by_id_in_tasks_that_follow_the_rows(spark, study, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 1_000)
+    study.add_rows("screening", "", *[(number,) for number in range(40_000)])
+    report = keys.duplicate_participant_report(spark, study.path)
+    assert set(re.findall(r"Keys \[(\d+)\]", plan_of(report))) == {"1"}
+    assert 30 <= report.rdd.getNumPartitions() <= 50
+
+
+def test_a_hot_id_is_counted_before_its_shuffle(spark, study):
+    study.add_rows("screening", "", *[(number if number % 5 else 0,) for number in range(40_000)])
+    plan = plan_of(keys.duplicate_participant_report(spark, study.path))
+    assert len(re.findall(r"Exchange \(\d+\)\n.*HashAggregate", plan)) == 1
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_logged_values_are_not_shuffled_again(spark, study, output_dir, plans):
     def shuffled_values():

@@ -6,7 +6,7 @@ import pytest
 from gravida.quality import constraints, keys, statistics
 from gravida.sources.schemas import SchemaMismatchError
 from gravida.sources.store import output_table
-from tests.support import rows, sql_rows
+from tests.support import assert_matches_sql, rows, sql_rows
 
 
 def test_offending_rows_are_quarantined_with_each_rule_they_broke(spark, study, output_dir):
@@ -35,6 +35,18 @@ def test_a_changed_schema_stops_the_check_but_can_be_profiled(spark, study, outp
     assert ("screening", 2, 2, 1, 0) in rows(keys.participant_key_coverage(spark, study.path))
 
 
+@pytest.mark.parametrize(("repeated", "copies"), [(7, 2), (7, 5_000), (None, 5_000)])
+def test_duplicates_are_counted_by_table_with_null_as_an_id(spark, study, repeated, copies):
+    assert rows(keys.duplicate_participant_report(spark, study.path)) == []
+
+    study.add_rows("demographics", "", (None,), (None,), (1,), (7,))
+    study.add_rows("screening", "", (1,), (-2,), (-2,), *[(repeated,)] * copies)
+    report = keys.duplicate_participant_report(spark, study.path)
+    expected = {("demographics", None, 2), ("screening", -2, 2), ("screening", repeated, copies)}
+    assert set(rows(report)) == expected
+    assert_matches_sql(report, keys.duplicate_participant_report, study.path)
+
+
 def test_coverage_lists_only_tables_with_the_column(spark, study):
     study.add_rows("screening", "previous_gdm", (1, 0), (2, 0), (3, None))
     coverage = keys.participant_key_coverage(spark, study.path, column="previous_gdm")
