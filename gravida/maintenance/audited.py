demographics_incremental_load: do not read back what a merge has just written

Symptom: Four deliveries from a feed of 183,600 rows read 3.6 million rows in 79 scans.
Evidence: Each run scanned its new table and quarantine only to count them. The next run scanned and shuffled the table again for feed positions that the audit log already held.
Fix: A merge counts rows while it writes them, and notes with the version whether the log holds all their positions. The note lapses when anything else rewrites the table, which is then read as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1473 -> 1356 s, shuffle 4.51 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 12.17 -> 5.32 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 5849 -> 5862 s, shuffle 31.95 -> 29.37 GB, spill 0.33 -> 0.33 GB, read 72.96 -> 31.72 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 1426 -> 1422 s, shuffle 4.38 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 11.97 -> 5.27 GB, longest task 6 -> 13 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -36,7 +36,7 @@ from gravida.operators.ordered import with_row_number
 from gravida.operators.stacking import single_row, stack
 from gravida.sources.schemas import PARTICIPANT_ID, SCHEMAS
 from gravida.sources.scratch import scratch_scope, stored
-from gravida.sources.store import Version, output_table
+from gravida.sources.store import ROWS, Version, output_table
 from gravida.sources.tables import Folders, read_table
 
 DEMOGRAPHICS = "demographics"
@@ -54,6 +54,10 @@ TRUNCATE = "TRUNCATE"
 LOG_ROWS = "log_rows"
 FEED_POSITION = "feed_position"
 
+# What the last merge noted of the rows that it wrote. It holds only while the table consists of
+# the same folders, so any other write ends it.
+MERGED_ROWS = "merged_rows"
+
 # These follow from a row's values, so they are null in a row that the feed has written anew.
 BACKFILLED_COLUMNS = ("age", "birth_year", "high_risk_pregnancy")
 
@@ -132,6 +136,25 @@ class Demographics(WorkingTable):
         emptying = single_row(self.spark).select(F.lit(TRUNCATE).alias("op"))
         self.audit(stack([as_changes(self.rows, INSERT), emptying]))
 
+    def write_merged(self, rows: DataFrame) -> None:
+        """Within a step, replace the rows by merged ones, and note what saves reading them back."""
+        if self.buckets or self.writer != MERGE:
+            # Buckets take another shuffle, before which a rerun task would be counted twice.
+            self.write(rows)
+            return
+        written, is_logged = Observation(), self._logs_all_positions()
+        self.write(rows.observe(written, F.count("*").alias("rows")))
+        self.version.progress[MERGED_ROWS] = {
+            "folders": list(self.version.folders[ROWS]),
+            "count": written.get["rows"],
+            "positions_logged": is_logged,
+        }
+
+    def count(self) -> int:
+        """The number of rows. They are read only if no merge has counted them."""
+        noted = self._merged_rows()
+        return noted["count"] if noted else self.rows.count()
+
     def unseen(self, changes: DataFrame, *parts: str) -> DataFrame:
         """The changes of the feed whose id none of the parts holds."""
         held = [self.version.read(p).select(CHANGE_ID) for p in parts if self.version.locations(p)]
@@ -142,7 +165,7 @@ class Demographics(WorkingTable):
         sources = []
         if self.version.progress.get(FEED_POSITION) is not None:
             sources.append(self.version.read(AUDIT_LOG).select(PARTICIPANT_ID, FEED_POSITION))
-        if LAST_CHANGE_ID in self.rows.columns:
+        if not self._logs_all_positions():
             written_by = F.col(LAST_CHANGE_ID).alias(FEED_POSITION)
             sources.append(self.rows.select(PARTICIPANT_ID, written_by))
         if not sources:
@@ -167,6 +190,15 @@ class Demographics(WorkingTable):
             written = written.join(of_written, PARTICIPANT_ID, "left")
         return stack([self.rows.join(changes, PARTICIPANT_ID, "left_anti"), written])
 
+    def _merged_rows(self) -> dict:
+        noted = self.version.progress.get(MERGED_ROWS)
+        return noted if noted and noted["folders"] == self.version.folders.get(ROWS) else {}
+
+    def _logs_all_positions(self) -> bool:
+        """Whether it is certain that each ``last_change_id`` of the rows is in the log too."""
+        is_tracked = LAST_CHANGE_ID in self.rows.columns
+        return not is_tracked or self._merged_rows().get("positions_logged", False)
+
     def _take_delivery(self, given: DataFrame) -> None:
         packed = self.fitted(as_changes(given, INSERT))
         sides = [self.rows, packed.select(PARTICIPANT_ID, "new_row.*")]

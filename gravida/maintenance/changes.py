@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gravida.maintenance.audited import (
@@ -110,14 +110,17 @@ def merge_feed(table: Demographics, feed: DataFrame) -> Merged:
     def write_latest(changes: DataFrame) -> None:
         timely = changes.where("NOT is_stale").select(PARTICIPANT_ID, CHANGE_ID, "op", "new_row")
         latest = stored(keep_last(timely, [PARTICIPANT_ID], [CHANGE_ID]))
-        table.write(table.after(latest, F.col(CHANGE_ID).alias(LAST_CHANGE_ID)))
+        table.write_merged(table.after(latest, F.col(CHANGE_ID).alias(LAST_CHANGE_ID)))
+
+    def quarantine(changes: DataFrame) -> int:
+        written = Observation()
+        table.version.append(changes.observe(written, F.count("*").alias("rows")), QUARANTINE)
+        return written.get["rows"]
 
     with scratch_scope():
         applied, refused = _new_changes(table, feed)
         logged, refused_count = run_concurrently(
-            table.spark,
-            lambda: apply(_as_logged(table, applied)),
-            lambda: table.version.append(refused, QUARANTINE).count(),
+            table.spark, lambda: apply(_as_logged(table, applied)), lambda: quarantine(refused)
         )
     return Merged(logged.rows, refused_count, logged.stale)
 

@@ -29,7 +29,7 @@ def load_delivery(table: Demographics, delivery: DataFrame, run_number: int) ->
         # A merge reads its changes several times, and these may be cut from a much longer feed.
         counts = merge_feed(table, stored(delivery))._asdict()
         counts["audit_rows"] = version.progress.get(LOG_ROWS, 0)
-        counts["table_rows"] = table.rows.count()
+        counts["table_rows"] = table.count()
         figures = [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]
         run = single_row(table.spark).select(F.lit(run_number).alias("run_number"), *figures)
         version.append(run, RUNS)

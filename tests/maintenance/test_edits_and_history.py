@@ -5,7 +5,7 @@ import pytest
 
 from gravida import cli
 from gravida.maintenance import cascade, history, incremental, migration, statements
-from gravida.maintenance.audited import AUDIT_LOG
+from gravida.maintenance.audited import AUDIT_LOG, Demographics
 from gravida.maintenance.changes import audited_values
 from gravida.maintenance.statements import Delete, Insert, Update
 from gravida.operators.edits import DuplicateKeyError
@@ -56,6 +56,23 @@ def test_empty_deliveries_and_changes_with_nulls_are_counted(spark, study, outpu
     ]
 
 
+def test_a_load_sees_the_rows_and_positions_that_another_writer_left(spark, study, output_dir):
+    def load(run_number, *delivery):
+        feed = read_table(spark, study.add(CHANGE_FEED, delivery * 2).path, CHANGE_FEED)
+        table = Demographics(spark, study.path, output_dir)
+        incremental.load_delivery(table, feed, run_number)
+        return rows(table.version.read(incremental.RUNS), "run_number stale_count table_rows")[-1]
+
+    study.add_rows("demographics", "", (None,), (1,), (1,), (2,), (2,))
+    assert load(1, change(5, 1, "UPDATE")) == (1, 0, 4)
+
+    row = spark.sql("SELECT 3 AS participant_id, 9 AS last_change_id")
+    statements.run_script(spark, study.path, [Insert(row)], output_dir=output_dir)
+    assert load(2) == (2, 0, 5)
+    assert load(3, change(7, 3, "DELETE")) == (3, 1, 5)
+    assert load(4, change(8, 3, "DELETE"), change(10, 2, "DELETE")) == (4, 1, 3)
+
+
 def test_own_statements_see_each_other_and_share_one_log(spark, study, output_dir):
     def run(*edits):
         return statements.run_statements(spark, folders, edits, output_dir=output_dir)

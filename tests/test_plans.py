@@ -86,6 +86,15 @@ def test_each_load_scans_the_feed_once(spark, study, plans):
     assert len(re.findall(rf"Location: .*{CHANGE_FEED}", "".join(plans))) == 2
 
 
+def test_a_load_reads_the_table_only_to_rewrite_it(spark, study, plans, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("Rows were recounted"))
+    feed = [change(2, 1, "INSERT", received_at=datetime(2025, 2, 1)), change(1, 1, "UPDATE")]
+    study.add(CHANGE_FEED, [*feed, change(3, 1, "?")])
+    runs = incremental.demographics_incremental_load(spark, study.path, cuts=["2025-03-01"])
+    assert rows(runs) == [(1, 1, 0, 0, 1, 1), (2, 1, 1, 1, 2, 1)]
+    assert "struct<participant_id:bigint,last_change_id:bigint>" not in "".join(plans)
+
+
 @pytest.mark.parametrize(("writer", "feed_scans"), [(Merge, 2), (Enrol, 1)])
 def test_scans_of_a_writer_that_finds_nothing_new(spark, study, plans, writer, feed_scans):
     study.add(CHANGE_FEED, [change(1, 1, "UPDATE"), change(2, None, "INSERT"), change(3, 1, "?")])
