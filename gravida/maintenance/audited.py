@@ -50,8 +50,10 @@ MERGE, ENROL, DELIVERY = "merge", "enrol", "delivery"
 # The log row, without a participant, that empties the table before a backup is put back.
 TRUNCATE = "TRUNCATE"
 
-# The progress of the table: the length of its log, and the greatest change that it has merged.
+# The progress of the table: the length of its log, the greatest participant id in there, and the
+# greatest change that it has merged.
 LOG_ROWS = "log_rows"
+GREATEST_ID = "greatest_logged_id"
 FEED_POSITION = "feed_position"
 
 # What the last merge noted of the rows that it wrote. It holds only while the table consists of
@@ -116,9 +118,15 @@ class Demographics(WorkingTable):
             (F.col(CHANGE_ID) if self.writer == MERGE else merged_up_to).alias(FEED_POSITION),
         )
         reached = F.greatest(F.max(FEED_POSITION), F.lit(progress.get(FEED_POSITION)))
+        new_id = F.max(PARTICIPANT_ID).try_cast("bigint")
+        greatest_id = F.greatest(new_id, F.lit(progress.get(GREATEST_ID)))
         written = Observation()
         counts = F.count("*").alias("rows"), F.count_if("is_stale").alias("stale")
-        self.version.append(entries.observe(written, *counts, reached.alias("reached")), AUDIT_LOG)
+        maxima = reached.alias("reached"), greatest_id.alias(GREATEST_ID)
+        self.version.append(entries.observe(written, *counts, *maxima), AUDIT_LOG)
+        # In a log that was begun without this figure, an earlier row could hold a greater id.
+        if GREATEST_ID in progress or not progress.get(LOG_ROWS):
+            progress[GREATEST_ID] = written.get[GREATEST_ID]
         progress[FEED_POSITION] = written.get["reached"]
         progress[LOG_ROWS] = progress.get(LOG_ROWS, 0) + written.get["rows"]
         return Logged(written.get["rows"], written.get["stale"])
@@ -155,11 +163,18 @@ class Demographics(WorkingTable):
         noted = self._merged_rows()
         return noted["count"] if noted else self.rows.count()
 
-    def unseen(self, changes: DataFrame, *parts: str) -> DataFrame:
-        """The changes of the feed whose id none of the parts holds."""
+    def unseen(self, changes: DataFrame, *parts: str, known: Sequence[DataFrame] = ()) -> DataFrame:
+        """The changes of the feed whose id is in none of the parts, and not otherwise ``known``."""
         held = [self.version.read(p).select(CHANGE_ID) for p in parts if self.version.locations(p)]
+        held += known
         return without_known(changes, stack(held)) if held else changes
 
+    def greatest_logged_id(self) -> int | None:
+        """The greatest participant id in the log, if it has any."""
+        if GREATEST_ID in self.version.progress or not self.version.locations(AUDIT_LOG):
+            return self.version.progress.get(GREATEST_ID)
+        return self.version.read(AUDIT_LOG).agg(F.max(PARTICIPANT_ID)).first()[0]
+
     def feed_positions(self) -> DataFrame | None:
         """The ``feed_position`` of each participant who has one, or None if nobody can have."""
         sources = []

@@ -25,14 +25,13 @@ from gravida.operators.change_feed import (
     is_op,
     merge_changes,
     refused_changes,
-    without_known,
     writes_row,
 )
 from gravida.operators.diff import row_changes
 from gravida.operators.edits import keep_last, with_serial_ids
 from gravida.operators.joins import lookup
 from gravida.operators.ordered import scan_in_order, with_row_number
-from gravida.operators.stacking import stack, stack_labelled
+from gravida.operators.stacking import single_row, stack, stack_labelled
 from gravida.session import run_concurrently
 from gravida.sources.schemas import CHANGE_FEED, PARTICIPANT_ID
 from gravida.sources.scratch import scratch_scope, stored
@@ -133,15 +132,18 @@ def enrol(table: Demographics, feed: DataFrame) -> int:
     """
     version = table.version
     needs_id = is_op(INSERT) & writes_row() & F.col(PARTICIPANT_ID).isNull()
-    past = [version.read(part) for part in (AUDIT_LOG, QUARANTINE) if version.locations(part)]
+    logged_id = F.lit(table.greatest_logged_id()).cast("bigint")
+    past = [single_row(table.spark).withColumn(PARTICIPANT_ID, logged_id)]
+    if version.locations(QUARANTINE):
+        past.append(version.read(QUARANTINE))
     taken = stack(frame.select(PARTICIPANT_ID) for frame in (table.rows, feed, *past))
+    # The table may have been enrolled into before it came to this folder.
+    has_enrolled = SOURCE_CHANGE_ID in table.rows.columns
+    sources = [table.rows.select(SOURCE_CHANGE_ID).toDF(CHANGE_ID)] if has_enrolled else []
     with scratch_scope():
-        requests = stored(feed.where(needs_id).distinct())
-        if SOURCE_CHANGE_ID in table.rows.columns:
-            # The table may have been enrolled into before it came to this folder.
-            requests = without_known(requests, table.rows.select(SOURCE_CHANGE_ID).toDF(CHANGE_ID))
-        waiting = stored(_as_logged(table, table.unseen(requests, AUDIT_LOG)).drop(PARTICIPANT_ID))
-        if SOURCE_CHANGE_ID in table.rows.columns and waiting.isEmpty():
+        requests = table.unseen(stored(feed.where(needs_id).distinct()), AUDIT_LOG, known=sources)
+        waiting = stored(_as_logged(table, requests).drop(PARTICIPANT_ID))
+        if has_enrolled and waiting.isEmpty():
             return 0
         enrolled = stored(with_serial_ids(waiting, PARTICIPANT_ID, [CHANGE_ID], taken))
         source = F.col(CHANGE_ID).alias(SOURCE_CHANGE_ID)

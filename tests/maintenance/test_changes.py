@@ -7,7 +7,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from gravida.maintenance import audited, changes, guards
-from gravida.maintenance.audited import AUDIT_LOG
+from gravida.maintenance.audited import AUDIT_LOG, GREATEST_ID
+from gravida.maintenance.statements import Delete, run_script
 from gravida.operators.change_feed import refused_changes
 from gravida.operators.edits import DuplicateKeyError
 from gravida.sources.schemas import CHANGE_FEED
@@ -102,6 +103,24 @@ def test_only_the_log_keeps_a_repeated_id_from_being_applied(spark, study, outpu
     assert rows(table.read(QUARANTINE), "change_id") == [(2,), (4,)]
 
 
+@pytest.mark.parametrize("is_noted", [True, False])
+def test_an_id_that_only_the_log_holds_is_not_given_out(spark, study, output_dir, is_noted):
+    def delete(condition):
+        run_script(spark, study.path, [Delete(condition)], output_dir=output_dir)
+
+    study.add_rows("demographics", "", (None,), (1,), (2,), (9,), (9,))
+    delete("participant_id = 9 OR participant_id IS NULL")
+    if not is_noted:
+        with output_table(spark, output_dir, "demographics").new_version(keep_parts=True) as draft:
+            del draft.progress[GREATEST_ID]
+    delete("false")
+    delete("participant_id = 2")
+
+    study.add(CHANGE_FEED, [change(1, None, "INSERT")] * 2)
+    enrolled = changes.enrol_with_serial_ids(spark, study.path, output_dir=output_dir)
+    assert rows(enrolled, "participant_id") == [(1,), (10,)]
+
+
 def test_a_later_enrolment_takes_up_deliveries_and_stops_at_a_clash(spark, study, output_dir):
     def enrol(folders):
         changes.enrol_with_serial_ids(spark, folders, output_dir=output_dir)

@@ -107,6 +107,18 @@ def test_scans_of_a_writer_that_finds_nothing_new(spark, study, plans, writer, f
     assert len(re.findall(rf"Location: .*{CHANGE_FEED}", "".join(plans))) == feed_scans
 
 
+def test_an_enrolment_scans_the_log_once(spark, study, output_dir, plans):
+    def enrol(change_id):
+        study.add(CHANGE_FEED, [change(change_id, None, "INSERT")])
+        plans.clear()
+        changes.enrol_with_serial_ids(spark, study.path, output_dir=output_dir)
+        return [plan for plan in plans if re.search(rf"Location: .*{audited.AUDIT_LOG}-", plan)]
+
+    assert not enrol(1)
+    (comparison,) = enrol(2)
+    assert "struct<source_change_id:bigint>" in comparison
+
+
 def test_written_rows_are_not_read_back_to_be_counted(spark, study, plans):
     study.add(CHANGE_FEED, [change(1, 1, "UPDATE"), change(2, 2, "DELETE")])
     script = [Merge(read_table(spark, study.path, CHANGE_FEED))] * 2
